@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
+from py4j.java_collections import JavaArray
 from pyspark.ml import Model
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector
@@ -47,9 +48,14 @@ def _first_trees(spark: SparkSession, booster: Model, n_trees: int) -> Model:
     fitted = booster._java_obj
     if n_trees == fitted.getNumTrees():
         return booster
-    prefix = spark._jvm.java.util.Arrays.copyOf
+
+    def prefix(items: JavaArray) -> JavaArray:
+        first = spark._jvm.java.lang.reflect.Array.newInstance(items.getClass().getComponentType(), n_trees)
+        spark._jvm.System.arraycopy(items, 0, first, 0, n_trees)
+        return first
+
     construct = getattr(spark._jvm, fitted.getClass().getName())
-    return type(booster)(construct(fitted.uid(), prefix(fitted.trees(), n_trees), prefix(fitted.treeWeights(), n_trees)))
+    return type(booster)(construct(fitted.uid(), prefix(fitted.trees()), prefix(fitted.treeWeights())))
 
 
 def boost(

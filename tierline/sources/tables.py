@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import dataclass
 from typing import Any
 
@@ -11,17 +11,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType
 
+from tierline.errors import MissingInput
 from tierline.settings import fingerprint
 from tierline.sources.schemas import TABLE_SCHEMAS
+from tierline.sources.storage import exists
 
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def scan(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Read a table of the kind ``name`` as stored. NaN stays NaN, so that range filters still reach Parquet."""
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(path)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan a table as it is stored. NaN stays NaN, so that range filters still reach the Parquet reader."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
+    return scan(spark, table_path(data_dir, name), name)
 
 
 def nan_as_null(frame: DataFrame) -> DataFrame:
@@ -52,21 +58,23 @@ def content_fingerprint(frame: DataFrame) -> str:
 
 def files_fingerprint(spark: SparkSession, path: str) -> str:
     """A digest of the names, sizes and times of the files under ``path``; no file is opened."""
+    if not exists(spark, path):
+        raise MissingInput(f"there is nothing to read at {path}")
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
     return content_fingerprint(listing.select("path", "length", "modificationTime"))
 
 
 @dataclass(frozen=True)
 class Source:
-    """Rows together with a fingerprint that changes whenever they do."""
+    """A fingerprint that changes whenever some rows do, and a way to ``read`` them should that be necessary."""
 
-    rows: DataFrame
     fingerprint: str
+    read: Callable[[], DataFrame]
 
     @classmethod
     def of_rows(cls, rows: DataFrame) -> Source:
-        return cls(rows, content_fingerprint(rows))
+        return cls(content_fingerprint(rows), lambda: rows)
 
     @classmethod
     def of_table(cls, spark: SparkSession, path: str, name: str) -> Source:
-        return cls(spark.read.schema(TABLE_SCHEMAS[name]).parquet(path), files_fingerprint(spark, path))
+        return cls(files_fingerprint(spark, path), lambda: scan(spark, path, name))
