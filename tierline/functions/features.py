@@ -1,13 +1,14 @@
 """The feature definitions. Each depends on one row alone and never on its price.
 
-A group maps feature names to expressions over ``year``, ``odometer`` and the tidied categories.
+A group maps feature names to expressions over ``year``, ``odometer`` and the tidied categories, in which
+empty text stands for a missing one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
-from tierline.functions.sql import band, literal, one_of
+from tierline.functions.sql import array, band, literal, position_in
 from tierline.settings import Features
 
 FeatureGroup = Callable[[Features], Mapping[str, str]]
@@ -30,7 +31,8 @@ NULLABLE_FEATURES = ("condition_numeric", "condition_age_interaction")
 
 
 def _is(category: str, *values: str) -> str:
-    return f"coalesce({one_of(category, values)}, false)"
+    """Unlike ``IN``, this compiles to a loop, which keeps the whole projection small enough for the JIT."""
+    return f"array_contains({array(map(literal, values))}, {category})" if values[1:] else f"{category} = '{values[0]}'"
 
 
 def vehicle_age(settings: Features) -> str:
@@ -43,8 +45,7 @@ def _mileage_per_year(settings: Features) -> str:
 
 
 def _condition_score(settings: Features) -> str:
-    cases = " ".join(f"WHEN {literal(name)} THEN {score}" for score, name in enumerate(settings.condition_scale))
-    return f"CASE condition {cases} END"
+    return position_in("condition", settings.condition_scale)
 
 
 def age_group(settings: Features) -> dict[str, str]:

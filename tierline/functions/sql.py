@@ -56,6 +56,11 @@ def one_of(value: str, choices: Sequence[str]) -> str:
     return f"{value} IN ({', '.join(map(literal, choices))})" if choices else "false"
 
 
+def position_in(value: str, choices: Sequence[str]) -> str:
+    """The position of ``value`` among the choices, from 0; null if it is none of them."""
+    return f"map_from_arrays({array(map(literal, choices))}, sequence(0, {len(choices) - 1}))[{value}]"
+
+
 def within(value: str, bounds: Bounds) -> str:
     """Null for a null, and false for NaN, which Spark places above every bound."""
     above = ">=" if bounds.low_inclusive else ">"

@@ -22,7 +22,9 @@ def tidied(value: str) -> str:
 def content_digest() -> str:
     """The SHA-256 of a listing without its identity, so that finding copies shuffles 32 bytes, not descriptions.
 
-    JSON keeps field boundaries and tells null from empty text; adding 0 folds -0.0 into 0.0.
+    JSON keeps field boundaries and tells null from empty text. Adding 0 folds -0.0 into 0.0, and the description
+    enters by its own digest, which is cheaper than escaping it.
     """
     fields = {name: f"nanvl({name}, NULL) + 0D" if name in NUMERIC_COLUMNS else name for name in CONTENT_COLUMNS}
+    fields["description"] = "sha2(description, 256)"
     return f"unhex(sha2(to_json({struct(**fields)}), 256))"

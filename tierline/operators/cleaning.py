@@ -44,8 +44,8 @@ def is_clean(quality: Quality = DEFAULTS.quality) -> str:
 
 
 def clean_listings(listings: DataFrame, quality: Quality = DEFAULTS.quality) -> DataFrame:
-    """The rows and columns of silver."""
-    return nan_as_null(listings.where(is_clean(quality)).selectExpr(*SILVER_COLUMNS))
+    """The rows and columns of silver. Only the coordinates can still be NaN behind the gates."""
+    return nan_as_null(listings.where(is_clean(quality)).selectExpr(*SILVER_COLUMNS), ["lat", "long"])
 
 
 def count_survivors(listings: DataFrame, quality: Quality = DEFAULTS.quality) -> list[tuple[Gate, int, int]]:

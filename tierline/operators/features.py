@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from tierline.errors import ContractViolation
 from tierline.functions.features import FEATURE_GROUPS, NULLABLE_FEATURES, FeatureGroup
-from tierline.functions.sql import array, columns, is_finite, one_of
+from tierline.functions.sql import aliased, array, columns, is_finite, one_of
 from tierline.functions.text import tidied
 from tierline.functions.tiers import price_code, tier_code, tier_name
 from tierline.settings import DEFAULTS, Features, Settings
@@ -52,7 +52,8 @@ def derive_features(
     groups: Mapping[str, FeatureGroup] = FEATURE_GROUPS,
 ) -> DataFrame:
     """The ``keep`` columns and then the features of rows with a year, an odometer and the six categories."""
-    tidy = vehicles.selectExpr(*keep, "year", "odometer", *(f"{tidied(name)} AS {name}" for name in CATEGORY_COLUMNS))
+    categories = {name: tidied(f"coalesce({name}, '')") for name in CATEGORY_COLUMNS}
+    tidy = vehicles.selectExpr(*keep, "year", "odometer", *aliased(**categories))
     return tidy.selectExpr(*keep, *(f"{item.expression} AS {item.name}" for item in define_features(settings, groups)))
 
 

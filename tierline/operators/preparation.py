@@ -28,6 +28,7 @@ QUARTILES = {"q1": 0.25, "centre": 0.5, "q3": 0.75}
 _SCALE = "if(q3 = q1, 1D, q3 - q1)"
 # F scores this close are equal but for floating-point noise.
 _TIE_TOLERANCE = 1e-9
+_SKETCH_SIZE = 2000
 _GRID_STEPS = 1000
 _KEY = ["scope", "index"]
 
@@ -158,31 +159,31 @@ def describe_features(
 
 
 def estimate_scales(gold: DataFrame) -> DataFrame:
-    """Fill values and quartiles of all features from one sketch each, with a rank error well below 1%."""
+    """Fill values and quartiles of all features from one KLL sketch each, with a rank error of about 0.2%."""
+
     def sketched(rank: str) -> str:
         return f"get(grid, int(round(try_divide({rank} + 0.5D, n_values) * {_GRID_STEPS})))"
 
-    quartiles = {}
-    for name, share in QUARTILES.items():
-        rank = f"floor({share}D * (n_values + n_null))"
-        shifted = sketched(f"{rank} - n_null")
-        quartiles[name] = _filled_value(rank, "n_values", "n_null", sketched(rank), shifted, "fill_value")
+    def quartile(share: float) -> str:
+        rank = f"floor({share}D * n_rows)"
+        return _filled_value(rank, "n_values", "n_null", sketched(rank), sketched(f"{rank} - n_null"), "fill_value")
+
+    names = feature_names(gold)
+    sketches = array(f"kll_sketch_agg_double({name}, {_SKETCH_SIZE})" for name in names)
+    # A sketch answers only for constant shares, and where the filled nulls move a quartile depends on the data.
     shares = array(f"{step / _GRID_STEPS}D" for step in range(_GRID_STEPS + 1))
-    sketches = (
-        gold.selectExpr(f"posexplode({array(feature_names(gold))}) AS (index, value)")
-        .groupBy("index")
-        .agg(
-            *columns(
-                n_values="count(value)",
-                n_null="count_if(value IS NULL)",
-                grid=f"approx_percentile(value, {shares}, {2 * _GRID_STEPS})",
-            )
+    return (
+        gold.selectExpr("count(*) AS n_rows", f"{sketches} AS sketches")
+        .selectExpr("n_rows", f"explode(map_from_arrays({array(map(literal, names))}, sketches)) AS (feature, sketch)")
+        .selectExpr("*", "kll_sketch_get_n_double(sketch) AS n_values")
+        .selectExpr(
+            "*",
+            "n_rows - n_values AS n_null",
+            f"if(n_values > 0, kll_sketch_get_quantile_double(sketch, {shares}), NULL) AS grid",
         )
         .selectExpr("*", f"{sketched('n_values DIV 2')} AS fill_value")
-        .selectExpr("index", "n_values", "fill_value", *aliased(**quartiles))
-    )
-    return _feature_rows(gold, ["all"]).join(sketches, "index", "left").selectExpr(
-        "feature", "coalesce(n_values, 0L) AS n_values", "fill_value", *QUARTILES, f"{_SCALE} AS scale"
+        .selectExpr("feature", "n_values", "fill_value", *aliased(**{q: quartile(p) for q, p in QUARTILES.items()}))
+        .selectExpr("*", f"{_SCALE} AS scale")
     )
 
 

@@ -121,9 +121,10 @@ def deal(
         for part, end in zip(parts, accumulate(sizes[part][code] for part in parts))
         if sizes[part][code]
     }
+    last_keys = dict(zip(cuts, _keys_at(keyed, list(cuts.values()), sorted_rows)))
     cases = [
-        f"WHEN tier_code = {code} AND {key} <= '{last_key}' THEN {literal(part)}"
-        for (part, code), last_key in zip(cuts, _keys_at(keyed, list(cuts.values()), sorted_rows))
+        f"WHEN {key} <= {by_tier([last_keys.get((part, code), '') for code in CODES])} THEN {literal(part)}"
+        for part in parts
     ]
     part_of = f"CASE {' '.join(cases)} ELSE {literal(last_part)} END" if cases else literal(last_part)
     return Dealt(rows.drop(column).selectExpr("*", f"{part_of} AS {column}"), sizes)
@@ -184,7 +185,7 @@ def balanced_weights(tier_rows: Counts) -> tuple[float, ...]:
     return tuple(sum(tier_rows) / (n_tiers * n) if n else 0.0 for n in tier_rows)
 
 
-def by_tier(values: Sequence[float]) -> str:
+def by_tier(values: Sequence[float | str]) -> str:
     """The expression that picks the value of a row's ``tier_code``."""
     return f"{array(map(literal, values))}[tier_code]"
 

@@ -34,7 +34,7 @@ DECLARED_FACTS_CHECK = f"""
             SELECT 'raw' AS basis, COLUMNS(*)::DOUBLE FROM raw
             UNION ALL SELECT 'post_dropna', COLUMNS(*)::DOUBLE FROM post_dropna)
         ON COLUMNS(* EXCLUDE basis) INTO NAME fact VALUE observed)
-    SELECT basis, fact, nullif(expected, 'nan') AS expected, observed,
+    SELECT basis, fact, if(isnan(expected), NULL, expected) AS expected, observed,
         coalesce(abs(observed - expected) <= if(suffix(fact, '_pct'), 0.1 + 1e-12, 0), false) AS passed,
         if(observed IS NULL, 'not measured', NULL) AS note
     FROM declared_facts LEFT JOIN measured USING (basis, fact)"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from typing import Any
 
@@ -30,11 +30,10 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return scan(spark, table_path(data_dir, name), name)
 
 
-def nan_as_null(frame: DataFrame) -> DataFrame:
-    """Make null the only missing value; Spark would otherwise sort NaN above every number."""
-    return frame.selectExpr(
-        *(f"nanvl(`{name}`, NULL) AS `{name}`" if kind == "double" else f"`{name}`" for name, kind in frame.dtypes)
-    )
+def nan_as_null(frame: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
+    """Make null the only missing value, in the named or all double columns; Spark sorts NaN above every number."""
+    names = names or [name for name, kind in frame.dtypes if kind == "double"]
+    return frame.selectExpr(*(f"nanvl({name}, NULL) AS {name}" if name in names else name for name in frame.columns))
 
 
 def from_records(spark: SparkSession, records: Iterable[Mapping[str, Any]], ddl: str) -> DataFrame:
