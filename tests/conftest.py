@@ -3,7 +3,9 @@ import os
 import pytest
 
 from tests import odd_tables
+from tierline.queries.inputs import examples_of
 from tierline.session import start_session
+from tierline.sources.lake import Lake
 
 
 @pytest.fixture(scope="session")
@@ -35,3 +37,14 @@ def odd_dir(tmp_path_factory):
 def empty_dir(tmp_path_factory):
     """Every table, without a single row."""
     return odd_tables.write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def examples(spark, small_dir):
+    """The prepared listings, with some 3300 train rows."""
+    return examples_of(spark, small_dir)
+
+
+@pytest.fixture
+def lake(spark, tmp_path):
+    return Lake(spark, str(tmp_path / "lake"))

@@ -3,6 +3,7 @@
 import csv
 import io
 import math
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 
 import duckdb
@@ -81,7 +82,8 @@ def is_close(actual, expected):
 
 
 def assert_same_rows(actual, expected):
-    for found, wanted in zip(sorted(actual, key=_sort_key), sorted(expected, key=_sort_key)):
+    in_order = (sorted(rows, key=lambda row: (_sort_key(row), repr(row))) for rows in (actual, expected))
+    for found, wanted in zip(*in_order):
         assert is_close(found, wanted), f"\nfound  {found}\nwanted {wanted}"
     assert len(actual) == len(expected)
 
@@ -96,3 +98,26 @@ def macro_f1(confusion):
     matrix = np.reshape(confusion, (4, 4))
     involved = matrix.sum(0) + matrix.sum(1)
     return float(np.mean(2 * np.diag(matrix)[involved > 0] / involved[involved > 0]))
+
+
+@contextmanager
+def session_options(spark, options):
+    """Change session options for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in options}
+    try:
+        for name, value in options.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def explained(frame, mode="simple"):
+    printed = io.StringIO()
+    with redirect_stdout(printed):
+        frame.explain(mode)
+    return printed.getvalue()

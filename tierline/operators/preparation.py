@@ -69,9 +69,8 @@ def _with_moments(counts: DataFrame, ordered: DataFrame) -> DataFrame:
         return f"aggregate(tiers, 0D, (so_far, t) -> so_far + {term})"
 
     # Measured from the median, the sums of squares stay small enough to subtract without losing digits.
-    centred = counts.join(F.broadcast(ordered.where("fill_value IS NOT NULL")), _KEY).selectExpr(
-        "*", "coalesce(value - fill_value, 0D) AS offset"
-    )
+    offset = "coalesce(value, fill_value) - fill_value AS offset"
+    centred = counts.join(F.broadcast(ordered), _KEY).selectExpr("*", offset)
     per_tier = centred.groupBy(*ordered.columns, "tier_code").agg(
         *columns(
             n="sum(n_rows)",
