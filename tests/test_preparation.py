@@ -2,9 +2,16 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from tests.support import rows_of
 from tierline.errors import ContractViolation
-from tierline.operators.preparation import ALL_ROWS, TRAIN_ROWS, describe_features, fit_preparation, fit_preparations
+from tierline.operators.feature_statistics import describe_features
+from tierline.operators.preparation import (
+    ALL_ROWS,
+    TRAIN_ROWS,
+    fit_preparation,
+    fit_preparations,
+    rank_features,
+    select_features,
+)
 from tierline.settings import Selection
 from tierline.sources.tables import nan_as_null
 
@@ -37,8 +44,7 @@ def as_frame(spark, table):
 
 @pytest.fixture(scope="module")
 def statistics(spark, table):
-    described = describe_features(as_frame(spark, table), {"train": TRAIN_ROWS}, Selection(k_best=2))
-    return {row["feature"]: row for row in rows_of(described)}
+    return {item.feature: item for item in describe_features(as_frame(spark, table), {"train": TRAIN_ROWS})["train"]}
 
 
 @pytest.mark.parametrize("feature", ["signal", "far_from_zero", "some_missing", "mostly_missing", "rare_flag"])
@@ -48,26 +54,26 @@ def test_statistics_equal_brute_force(table, statistics, feature):
     centred = filled - filled.median()
     tier_means = centred.groupby(train.tier_code).transform("mean")
     f_score = ((tier_means - centred.mean()) ** 2).sum() / 3 / (((centred - tier_means) ** 2).sum() / (len(train) - 4))
-    assert (found["n_null"], found["fill_value"]) == (train[feature].isna().sum(), train[feature].median())
-    assert [found["q1"], found["centre"], found["q3"]] == pytest.approx(list(filled.quantile([0.25, 0.5, 0.75])), rel=1e-14)
-    assert [found["variance"], found["f_score"]] == pytest.approx([centred.var(ddof=0), f_score], rel=1e-10)
-    assert found["abs_correlation"] == pytest.approx(abs(centred.corr(train.tier_code)), rel=1e-10)
+    assert (found.n_null, found.fill_value) == (train[feature].isna().sum(), train[feature].median())
+    assert [found.q1, found.centre, found.q3] == pytest.approx(list(filled.quantile([0.25, 0.5, 0.75])), rel=1e-14)
+    assert [found.variance, found.f_score] == pytest.approx([centred.var(ddof=0), f_score], rel=1e-10)
+    assert found.abs_correlation == pytest.approx(abs(centred.corr(train.tier_code)), rel=1e-10)
 
 
 def test_degenerate_features(statistics):
-    def figures(feature):
-        return [statistics[feature][name] for name in ("variance", "kept", "f_score", "abs_correlation")]
-
-    assert figures("all_missing") == [None, False, None, None]
-    assert statistics["all_missing"]["n_null"] == 402
-    assert figures("constant") == [0, False, None, None]
-    assert figures("the_tier")[1:] == [True, float("inf"), pytest.approx(1)]
-    assert statistics["rare_flag"]["scale"] == 1
-
-
-def test_of_equal_scores_the_later_feature_ranks_first(statistics):
-    assert [statistics[name]["f_rank"] for name in ("the_tier", "mirrored", "signal")] == [1, 2, 3]
-    assert {name for name, row in statistics.items() if row["selected"]} == {"the_tier", "mirrored"}
+    figures = {name: (item.variance, item.f_score, item.abs_correlation) for name, item in statistics.items()}
+    assert figures["all_missing"] == (None, None, None) and statistics["all_missing"].n_null == 402
+    assert (statistics["constant"].variance, statistics["constant"].abs_correlation) == (0, None)
+    assert figures["the_tier"][1:] == (float("inf"), pytest.approx(1))
+    assert statistics["rare_flag"].scale == 1
+
+
+def test_features_that_do_not_vary_are_dropped_and_of_equal_ones_the_later_ranks_first(statistics):
+    in_order = list(statistics.values())
+    ranked = [item.feature for item in rank_features(in_order)]
+    assert ranked[:3] == ["the_tier", "mirrored", "signal"]
+    assert statistics.keys() - set(ranked) == {"all_missing", "constant"}
+    assert [item.feature for item in select_features(in_order, Selection(k_best=2))] == ["mirrored", "the_tier"]
 
 
 def test_held_out_rows_cannot_change_the_fit(spark, table):

@@ -48,6 +48,11 @@ def evaluated_once(expression: str) -> str:
     return f"explode(array({expression}))"
 
 
+def all_evaluated_once(**expressions: str) -> str:
+    """``evaluated_once`` for several named expressions. It also ends a generated method before it grows too long."""
+    return inline([struct(**expressions)])
+
+
 def total(terms: Iterable[str]) -> str:
     return f"({' + '.join(terms)})"
 

@@ -17,7 +17,7 @@ from tierline.operators.sampling import Counts, Dealt, balanced_weights, by_tier
 from tierline.settings import DEFAULTS, Settings
 from tierline.sources.storage import checkpoint
 
-_ROWS_FOR_ONE_PARTITION = 4000
+_ROWS_FOR_ONE_PARTITION = 10_000
 _MAX_PARTITION_ROWS = 1_000_000
 
 

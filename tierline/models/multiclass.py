@@ -15,7 +15,7 @@ from tierline.models.examples import Examples, lay_out
 from tierline.settings import Forest, Logistic, Tree
 
 # A forest grows all its trees in the same few stages, which are worth more tasks than a single tree's.
-_FOREST_SPREAD = 3
+_FOREST_SPREAD = 4
 
 
 @dataclass(frozen=True, kw_only=True)

@@ -20,9 +20,10 @@ NULL_WORDS = (
 )
 
 _WIDTH = len(LISTING_COLUMNS)
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
-_NEXT_FIELD = literal(rf"\G({_FIELD}),")
-_RECORD = literal(rf"\A{_FIELD}(?:,{_FIELD}){{{_WIDTH - 1}}}\z")
+_QUOTED, _BARE = r'(?:[^"]++|"")*+', r'[^",]*+'
+_RECORD = literal(rf'\A(?:"{_QUOTED}"|{_BARE})(?:,(?:"{_QUOTED}"|{_BARE})){{{_WIDTH - 1}}}\z')
+# The next field and its comma, with the text inside any quotes as group 2; failing that, all that is left.
+_NEXT_FIELD = literal(rf'(?s)("?+)((?<="){_QUOTED}|{_BARE})\1,|.+')
 _DECIMAL = literal(r"\A *+[+-]?(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z")
 _ESCAPE = literal(r"(?s)\\.")
 
@@ -47,10 +48,10 @@ def type_lines(lines: DataFrame, skip: str) -> DataFrame:
     The listing columns are null unless the line is typed. Works on streams too.
     """
     given = lines.columns
-    pieces = f"regexp_extract_all(concat(line, ','), {_NEXT_FIELD}, 1)"
-    whole = f"size(pieces) = {_WIDTH} AND octet_length(concat_ws(',', pieces)) = octet_length(line)"
-    unquoted = """if(startswith(piece, '"'), replace(substr(piece, 2, length(piece) - 2), '""', '"'), piece)"""
-    fields = f"transform(transform(pieces, piece -> {unquoted}), word -> if({one_of('word', NULL_WORDS)}, NULL, word))"
+    # A closing field is added, which is found only if the whole line before it splits cleanly.
+    pieces = f"regexp_extract_all(concat(line, ',end,'), {_NEXT_FIELD}, 2)"
+    whole = f"size(pieces) = {_WIDTH + 1} AND get(pieces, {_WIDTH}) = 'end'"
+    fields = f"""transform(pieces, piece -> if({one_of("piece", NULL_WORDS)}, NULL, replace(piece, '""', '"')))"""
 
     field = {name: f"fields[{position}]" for position, name in enumerate(LISTING_COLUMNS)}
     number = {name: f"try_cast({field[name]} AS DOUBLE)" for name in NUMERIC_COLUMNS}

@@ -73,12 +73,16 @@ def feature_names(gold: DataFrame) -> list[str]:
     return names
 
 
-def feature_array(frame: DataFrame, expected: Sequence[str]) -> str:
-    """The expression that lists the ``expected`` features in their order. Fails if ``frame`` lacks one."""
+def require_features(frame: DataFrame, expected: Sequence[str]) -> None:
     present = set(frame.columns)
     missing = [name for name in expected if name not in present]
     if missing:
         raise ContractViolation(f"expected features are missing: {', '.join(missing)}")
+
+
+def feature_array(frame: DataFrame, expected: Sequence[str]) -> str:
+    """The expression that lists the ``expected`` features in their order. Fails if ``frame`` lacks one."""
+    require_features(frame, expected)
     return array(expected)
 
 

@@ -1,189 +1,48 @@
-"""Median filling, variance filter, ANOVA selection and robust scaling, all learnt from one scan.
-
-The scan counts each feature's distinct values per tier; every statistic follows from those counts. MLlib's stages
-would each scan again and compute something else: an approximate median, the sample variance, a ranking by
-p-values that underflow to 0, and a scale that wipes out rare flags.
-"""
+"""From gold features to a model's input: median filling, variance filter, ANOVA selection and robust scaling."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Any
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tierline.functions.sql import aliased, array, columns, literal
-from tierline.operators.features import feature_array, feature_names
-from tierline.operators.quantiles import count_values, median, rank_counts, value_at
+from tierline.functions.sql import array, literal
+from tierline.operators.feature_statistics import FeatureStatistics, describe_features
+from tierline.operators.features import require_features
 from tierline.settings import DEFAULTS, Selection
-from tierline.sources.tables import from_records
 
 TRAIN_ROWS = "split = 'train'"
 ALL_ROWS = "true"
-QUARTILES = {"q1": 0.25, "centre": 0.5, "q3": 0.75}
 
-# A feature whose quartiles coincide, such as a rare flag, keeps its values.
-_SCALE = "if(q3 = q1, 1D, q3 - q1)"
 # F scores this close are equal but for floating-point noise.
 _TIE_TOLERANCE = 1e-9
-_SKETCH_SIZE = 2000
-_GRID_STEPS = 1000
-_KEY = ["scope", "index"]
-
-
-def _filled_value(rank: str, n_values: str, n_null: str, unshifted: str, shifted: str, fill: str) -> str:
-    """The value at ``rank`` once nulls are filled: they enter at the middle and shift the upper half."""
-    return (
-        f"CASE WHEN {rank} < {n_values} DIV 2 THEN {unshifted}"
-        f" WHEN {rank} < {n_values} DIV 2 + {n_null} THEN {fill} ELSE {shifted} END"
-    )
-
-
-def _order_statistics(counts: DataFrame) -> DataFrame:
-    """Each feature's median, and its quartiles after filling with it."""
-    n_null = "(total_n_rows - total_n_values)"
-    lookups, quartiles = {}, {}
-    for name, share in QUARTILES.items():
-        place = f"{share}D * (total_n_rows - 1)"
-        ends = []
-        for side in ("floor", "ceil"):
-            rank, found = f"{side}({place})", f"{name}_{side}"
-            lookups[found] = value_at("value", rank)
-            lookups[f"{found}_shifted"] = value_at("value", f"{rank} - {n_null}")
-            ends.append(_filled_value(rank, "total_n_values", n_null, found, f"{found}_shifted", "fill_value"))
-        quartiles[name] = f"{ends[0]} + ({place} - floor({place})) * ({ends[1]} - {ends[0]})"
-    return (
-        rank_counts(counts, _KEY, "value")
-        .groupBy(*_KEY, "total_n_rows", "total_n_values")
-        .agg(*columns(fill_value=median("value"), **lookups))
-        .selectExpr(*_KEY, f"{n_null} AS n_null", "fill_value", *aliased(**quartiles))
-    )
-
-
-def _with_moments(counts: DataFrame, ordered: DataFrame) -> DataFrame:
-    """Add the variance, F score and correlation with the tier code of each filled feature."""
-
-    def over_tiers(term: str) -> str:
-        return f"aggregate(tiers, 0D, (so_far, t) -> so_far + {term})"
-
-    # Measured from the median, the sums of squares stay small enough to subtract without losing digits.
-    offset = "coalesce(value, fill_value) - fill_value AS offset"
-    centred = counts.join(F.broadcast(ordered), _KEY).selectExpr("*", offset)
-    per_tier = centred.groupBy(*ordered.columns, "tier_code").agg(
-        *columns(
-            n="sum(n_rows)",
-            mean="sum(n_rows * offset) / sum(n_rows)",
-            squares="if(min(offset) = max(offset), 0D,"
-            " sum(n_rows * offset * offset) - pow(sum(n_rows * offset), 2) / sum(n_rows))",
-        )
-    )
-    return (
-        per_tier.groupBy(*ordered.columns)
-        .agg(
-            *columns(
-                tiers="sort_array(collect_list(struct(tier_code, n, mean)))",
-                n_rows="sum(n)",
-                overall="sum(n * mean) / sum(n)",
-                mean_code="sum(n * tier_code) / sum(n)",
-                inside="sum(squares)",
-            )
-        )
-        .selectExpr(
-            "*",
-            *aliased(
-                across=over_tiers("t.n * pow(t.mean - overall, 2)"),
-                code_squares=over_tiers("t.n * pow(t.tier_code - mean_code, 2)"),
-                products=over_tiers("t.n * (t.mean - overall) * (t.tier_code - mean_code)"),
-            ),
-        )
-        .selectExpr(
-            *ordered.columns,
-            *aliased(
-                variance="(inside + across) / n_rows",
-                f_score="CASE WHEN size(tiers) IN (1, n_rows) THEN NULL WHEN inside = 0 THEN double('inf')"
-                " ELSE across / (size(tiers) - 1) / (inside / (n_rows - size(tiers))) END",
-                abs_correlation="least(try_divide(abs(products), sqrt((inside + across) * code_squares)),"
-                " if(inside + across > 0 AND code_squares > 0, 1D, NULL))",
-            ),
-        )
-    )
-
-
-def _with_selection(statistics: DataFrame, selection: Selection) -> DataFrame:
-    """Add ``kept``, ``f_rank`` and ``selected``. Of features with equal scores the later one ranks first."""
-    by_score = "OVER (PARTITION BY scope ORDER BY kept DESC, f_score DESC NULLS LAST, index DESC)"
-    ahead = f"lag(f_score) {by_score}"
-    ties = f"f_score <=> {ahead} OR coalesce(f_score >= {ahead} * {literal(1 - _TIE_TOLERANCE)}, false)"
-    rank = "row_number() OVER (PARTITION BY scope ORDER BY kept DESC, score_level, index DESC)"
-    return (
-        statistics.selectExpr("*", f"coalesce(variance > {literal(selection.variance_threshold)}, false) AS kept")
-        .withColumn("f_score", F.expr("if(kept, f_score, NULL)"))
-        .selectExpr("*", f"int(NOT ({ties})) AS steps_down")
-        .selectExpr("*", f"sum(steps_down) {by_score} AS score_level")
-        .selectExpr(*statistics.columns, "kept", f"if(kept, {rank}, NULL) AS f_rank")
-        .selectExpr("*", f"coalesce(f_rank <= {selection.k_best}, false) AS selected")
-    )
-
-
-def _feature_rows(frame: DataFrame, scopes: Sequence[str]) -> DataFrame:
-    records = (
-        {"scope": scope, "index": index, "feature": name}
-        for scope in scopes
-        for index, name in enumerate(feature_names(frame))
-    )
-    return from_records(frame.sparkSession, records, "scope string, index int, feature string")
-
-
-def describe_features(
-    labelled: DataFrame, scopes: Mapping[str, str], selection: Selection = DEFAULTS.selection
-) -> DataFrame:
-    """Exact statistics of gold rows with a ``tier_code``: one row per feature and scope.
-
-    ``scopes`` names the sets of rows to measure by their conditions; they may overlap and share the scan. Besides
-    ``scope``, ``feature`` and its ``index``, the result has ``n_null``, ``fill_value``, ``q1``, ``centre``, ``q3``,
-    ``scale``, ``variance``, ``f_score``, ``abs_correlation``, ``kept``, ``f_rank`` and ``selected``.
-    """
-    memberships = array(f"if({condition}, {literal(name)}, NULL)" for name, condition in scopes.items())
-    cells = (
-        labelled.selectExpr("tier_code", f"{array(feature_names(labelled))} AS row", f"explode({memberships}) AS scope")
-        .where("scope IS NOT NULL")
-        .selectExpr("scope", "tier_code", "posexplode(row) AS (index, value)")
-    )
-    counts = count_values(cells, [*_KEY, "tier_code"], "value")
-    measured = _with_moments(counts, _order_statistics(counts))
-    statistics = _feature_rows(labelled, list(scopes)).join(measured, _KEY, "left").fillna(0, ["n_null"])
-    return _with_selection(statistics.selectExpr("*", f"{_SCALE} AS scale"), selection)
-
-
-def estimate_scales(gold: DataFrame) -> DataFrame:
-    """Fill values and quartiles of all features from one KLL sketch each, with a rank error of about 0.2%."""
-
-    def sketched(rank: str) -> str:
-        return f"get(grid, int(round(try_divide({rank} + 0.5D, n_values) * {_GRID_STEPS})))"
-
-    def quartile(share: float) -> str:
-        rank = f"floor({share}D * n_rows)"
-        return _filled_value(rank, "n_values", "n_null", sketched(rank), sketched(f"{rank} - n_null"), "fill_value")
-
-    names = feature_names(gold)
-    sketches = array(f"kll_sketch_agg_double({name}, {_SKETCH_SIZE})" for name in names)
-    # A sketch answers only for constant shares, and where the filled nulls move a quartile depends on the data.
-    shares = array(f"{step / _GRID_STEPS}D" for step in range(_GRID_STEPS + 1))
-    return (
-        gold.selectExpr("count(*) AS n_rows", f"{sketches} AS sketches")
-        .selectExpr("n_rows", f"explode(map_from_arrays({array(map(literal, names))}, sketches)) AS (feature, sketch)")
-        .selectExpr("*", "kll_sketch_get_n_double(sketch) AS n_values")
-        .selectExpr(
-            "*",
-            "n_rows - n_values AS n_null",
-            f"if(n_values > 0, kll_sketch_get_quantile_double(sketch, {shares}), NULL) AS grid",
-        )
-        .selectExpr("*", f"{sketched('n_values DIV 2')} AS fill_value")
-        .selectExpr("feature", "n_values", "fill_value", *aliased(**{q: quartile(p) for q, p in QUARTILES.items()}))
-        .selectExpr("*", f"{_SCALE} AS scale")
-    )
+
+
+def rank_features(
+    statistics: Sequence[FeatureStatistics], selection: Selection = DEFAULTS.selection
+) -> list[FeatureStatistics]:
+    """The features that pass the variance filter, by falling F score. Of equal ones the later comes first."""
+    scores = {
+        item: -math.inf if item.f_score is None else item.f_score
+        for item in reversed(statistics)
+        if item.variance is not None and item.variance > selection.variance_threshold
+    }
+
+    def highest_equal_score(item: FeatureStatistics) -> float:
+        return max(score for score in scores.values() if math.isclose(score, scores[item], rel_tol=_TIE_TOLERANCE))
+
+    return sorted(scores, key=highest_equal_score, reverse=True)
+
+
+def select_features(
+    statistics: Sequence[FeatureStatistics], selection: Selection = DEFAULTS.selection
+) -> list[FeatureStatistics]:
+    """The best ranked features, in feature order."""
+    best = rank_features(statistics, selection)[: selection.k_best]
+    return [item for item in statistics if item in best]
 
 
 @dataclass(frozen=True)
@@ -200,6 +59,10 @@ class Preparation:
 
     steps: tuple[PreparedFeature, ...]
 
+    @classmethod
+    def of_selected(cls, selected: Sequence[FeatureStatistics]) -> Preparation:
+        return cls(tuple(PreparedFeature(item.feature, item.fill_value, item.centre, item.scale) for item in selected))
+
     @classmethod
     def from_records(cls, records: Sequence[Mapping[str, Any]]) -> Preparation:
         return cls(tuple(PreparedFeature(**record) for record in records))
@@ -217,7 +80,7 @@ class Preparation:
 
     def apply(self, frame: DataFrame, keep: Sequence[str]) -> DataFrame:
         """The ``keep`` columns and ``features``, the array of prepared values."""
-        feature_array(frame, self.features)
+        require_features(frame, self.features)
         values = array(
             f"(coalesce({step.feature}, {literal(step.fill_value)}) - {literal(step.centre)}) / {literal(step.scale)}"
             for step in self.steps
@@ -229,13 +92,9 @@ def fit_preparations(
     labelled: DataFrame, scopes: Mapping[str, str], selection: Selection = DEFAULTS.selection
 ) -> dict[str, Preparation]:
     """One preparation per scope, each learnt from the rows of that scope alone."""
-    selected = describe_features(labelled, scopes, selection).where("selected").collect()
-    selected.sort(key=lambda row: row["index"])
     return {
-        scope: Preparation(
-            tuple(PreparedFeature(r.feature, r.fill_value, r.centre, r.scale) for r in selected if r.scope == scope)
-        )
-        for scope in scopes
+        scope: Preparation.of_selected(select_features(statistics, selection))
+        for scope, statistics in describe_features(labelled, scopes).items()
     }
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tierline.functions.documents import as_number, as_string, is_missing, member, with_document
-from tierline.functions.sql import aliased, array, inline, literal, struct, within
+from tierline.functions.sql import all_evaluated_once, array, literal, within
 from tierline.functions.text import stripped
 from tierline.operators.features import derive_features
 from tierline.settings import DEFAULTS, Features, Quality
@@ -45,21 +45,17 @@ def validate_requests(requests: DataFrame, quality: Quality = DEFAULTS.quality)
         "odometer": "odometer",
         **{name: f"nullif({stripped(name)}, '')" for name in CATEGORY_COLUMNS},
     }
+    if_accepted = {name: f"if(accepted, {value}, NULL)" for name, value in typed.items()}
     failures = "flatten(" + array(f"if({check}, array(), array('{name}'))" for name, check in valid.items()) + ")"
     return (
         with_document(requests, "body")
         .selectExpr(
             *given, "document IS NOT NULL AS readable", *(f"{member('document', name)} AS {name}" for name in valid)
         )
-        .selectExpr(*given, "readable", inline([struct(**values)]))
+        .selectExpr(*given, "readable", all_evaluated_once(**values))
         .selectExpr("*", f"if(readable, {failures}, array('body')) AS failed_fields")
         .selectExpr("*", "size(failed_fields) = 0 AS accepted")
-        .selectExpr(
-            *given,
-            "accepted",
-            "failed_fields",
-            *aliased(**{name: f"if(accepted, {value}, NULL)" for name, value in typed.items()}),
-        )
+        .selectExpr(*given, all_evaluated_once(accepted="accepted", failed_fields="failed_fields", **if_accepted))
     )
 
 

@@ -43,56 +43,43 @@ class Dealt:
 
 
 class _Cut(NamedTuple):
-    """The row at ``rank``, from 1, among the ``n_rows`` of a tier whose keys start with ``prefix``."""
+    """The row at ``rank``, from 1, among the ``n_rows`` whose keys start with ``prefix``."""
 
-    tier_code: int
     prefix: str
     rank: int
     n_rows: int
 
-    @property
-    def bucket(self) -> str:
-        return f"tier_code = {self.tier_code} AND startswith(key, '{self.prefix}')"
 
+def _count_prefixes(keys: DataFrame, length: int) -> list[tuple[str, int]]:
+    """The key prefixes in order, with their rows."""
+    counts = keys.selectExpr(f"left(key, {length}) AS prefix").groupBy("prefix").count().toArrow()
+    return sorted(zip(*counts.to_pydict().values()))
 
-def _count_prefixes(keyed: DataFrame, digits: int) -> dict[int, list[tuple[str, int]]]:
-    """Per tier, the key prefixes in order with their rows."""
-    table = keyed.selectExpr("tier_code", f"left(key, {digits}) AS prefix").groupBy("tier_code", "prefix").count()
-    counts = defaultdict(list)
-    for tier_code, prefix, n_rows in zip(*table.toArrow().to_pydict().values()):
-        counts[tier_code].append((prefix, n_rows))
-    if counts.keys() - set(CODES):
-        raise ContractViolation(f"every row needs one of the tiers {', '.join(TIERS)}")
-    return {code: sorted(counts[code]) for code in CODES}
 
-
-def _narrow(cut: _Cut, counts: Mapping[int, Sequence[tuple[str, int]]]) -> _Cut:
-    """Locate the same row within a longer prefix."""
-    rank = cut.rank
-    for prefix, n_rows in counts[cut.tier_code]:
-        if prefix.startswith(cut.prefix):
+def _narrow(prefix: str, rank: int, counts: Sequence[tuple[str, int]]) -> _Cut:
+    """Locate the row at ``rank`` among the keys with ``prefix`` within one of the longer, counted prefixes."""
+    for longer, n_rows in counts:
+        if longer.startswith(prefix):
             if rank <= n_rows:
-                return _Cut(cut.tier_code, prefix, rank, n_rows)
+                return _Cut(longer, rank, n_rows)
             rank -= n_rows
     raise ContractViolation("the rows changed while they were being split")
 
 
-def _keys_at(keyed: DataFrame, cuts: Sequence[_Cut], sorted_rows: int) -> list[str]:
+def _keys_at(keys: DataFrame, cuts: Sequence[_Cut], sorted_rows: int) -> list[str]:
     """The full key of each cut's row."""
     if not cuts:
         return []
-    digits = len(cuts[0].prefix)
-    candidates = keyed.where(" OR ".join(cut.bucket for cut in cuts))
-    if max(cut.n_rows for cut in cuts) > sorted_rows and digits + DIGITS_PER_PASS <= _HASH_DIGITS:
-        counts = _count_prefixes(candidates, digits + DIGITS_PER_PASS)
-        return _keys_at(keyed, [_narrow(cut, counts) for cut in cuts], sorted_rows)
-    found = (
-        candidates.selectExpr("*", f"row_number() OVER (PARTITION BY tier_code, left(key, {digits}) ORDER BY key) rank")
-        .where(" OR ".join(f"{cut.bucket} AND rank = {cut.rank}" for cut in cuts))
-        .collect()
-    )
-    keys = {(row.tier_code, row.key[:digits], row.rank): row.key for row in found}
-    return [keys[cut.tier_code, cut.prefix, cut.rank] for cut in cuts]
+    length = len(cuts[0].prefix)
+    prefix = f"left(key, {length})"
+    candidates = keys.where(one_of(prefix, [cut.prefix for cut in cuts]))
+    if max(cut.n_rows for cut in cuts) > sorted_rows and length + DIGITS_PER_PASS <= _HASH_DIGITS:
+        counts = _count_prefixes(candidates, length + DIGITS_PER_PASS)
+        return _keys_at(keys, [_narrow(cut.prefix, cut.rank, counts) for cut in cuts], sorted_rows)
+    places = [f"{cut.prefix}#{cut.rank}" for cut in cuts]
+    place = f"concat({prefix}, '#', row_number() OVER (PARTITION BY {prefix} ORDER BY key)) AS place"
+    found = dict(candidates.selectExpr(place, "key").where(one_of("place", places)).collect())
+    return [found[place] for place in places]
 
 
 def deal(
@@ -106,22 +93,23 @@ def deal(
 
     ``plan`` gets the rows per tier and returns how many of them each part takes, in dealing order.
     """
-    digest = f"md5(concat(id, {literal(f':{salt}')}))"
-    # The id breaks ties; in hex it keeps its order and is safe in a literal.
-    key = f"concat({digest}, hex(id))"
-    keyed = rows.selectExpr("tier_code", f"{key} AS key")
-    counts = _count_prefixes(keyed, DIGITS_PER_PASS)
-    tier_rows = tuple(sum(n_rows for _, n_rows in counts[code]) for code in CODES)
+    # Keys sort by tier, hash and id. In hex, the id keeps its order and is safe in a literal.
+    key = f"concat(tier_code, md5(concat(id, {literal(f':{salt}')})), hex(id))"
+    keys = rows.selectExpr(f"coalesce({key}, '') AS key")
+    counts = _count_prefixes(keys, 1 + DIGITS_PER_PASS)
+    tier_rows = tuple(sum(n_rows for prefix, n_rows in counts if prefix.startswith(str(code))) for code in CODES)
+    if sum(tier_rows) < sum(n_rows for _, n_rows in counts):
+        raise ContractViolation(f"every row needs an id and one of the tiers {', '.join(TIERS)}")
     sizes = {part: tuple(size) for part, size in plan(tier_rows).items()}
 
     *parts, last_part = sizes
     cuts = {
-        (part, code): _narrow(_Cut(code, "", end, tier_rows[code]), counts)
+        (part, code): _narrow(str(code), end, counts)
         for code in CODES
         for part, end in zip(parts, accumulate(sizes[part][code] for part in parts))
         if sizes[part][code]
     }
-    last_keys = dict(zip(cuts, _keys_at(keyed, list(cuts.values()), sorted_rows)))
+    last_keys = dict(zip(cuts, _keys_at(keys, list(cuts.values()), sorted_rows)))
     cases = [
         f"WHEN {key} <= {by_tier([last_keys.get((part, code), '') for code in CODES])} THEN {literal(part)}"
         for part in parts
@@ -153,7 +141,12 @@ def assign_folds(rows: DataFrame, n_folds: int, seed: int = DEFAULTS.seed) -> De
 
 def _draw(rows: DataFrame, salt: str, take: Callable[[Counts], Sequence[int]]) -> Dealt:
     """The drawn rows alone, with the sizes of the parts 'drawn' and 'left'."""
-    dealt = deal(rows, "draw", salt, lambda tier_rows: {"drawn": take(tier_rows), "left": _minus(tier_rows, take(tier_rows))})
+
+    def plan(tier_rows: Counts) -> dict[Part, Sequence[int]]:
+        drawn = take(tier_rows)
+        return {"drawn": drawn, "left": _minus(tier_rows, drawn)}
+
+    dealt = deal(rows, "draw", salt, plan)
     return Dealt(dealt.rows.where("draw = 'drawn'").drop("draw"), dealt.sizes)
 
 

@@ -4,14 +4,16 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tierline.functions.sql import aliased, columns, literal
+from tierline.functions.sql import aliased
 from tierline.operators import sampling
 from tierline.operators.evaluation import score_baseline
-from tierline.operators.preparation import ALL_ROWS, TRAIN_ROWS, describe_features, estimate_scales, fit_preparation
+from tierline.operators.feature_statistics import FeatureStatistics, describe_features, estimate_scales
+from tierline.operators.preparation import ALL_ROWS, TRAIN_ROWS, fit_preparation, rank_features, select_features
 from tierline.queries.inputs import labelled_of, split_of
 from tierline.session import map_together
 from tierline.settings import DEFAULTS
 from tierline.sources.lake import Lake
+from tierline.sources.tables import from_records
 
 # The sizes for a smoke run and for a search over settings.
 SUBSAMPLE_TARGETS = (300, 120_000)
@@ -64,25 +66,38 @@ def majority_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_baseline(split_of(spark, data_dir)).drop("confusion")
 
 
-def _train_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    return describe_features(split_of(spark, data_dir).rows, {"train": TRAIN_ROWS})
+def _train_statistics(spark: SparkSession, data_dir: str) -> list[FeatureStatistics]:
+    return describe_features(split_of(spark, data_dir).rows, {"train": TRAIN_ROWS})["train"]
 
 
 def impute_variance_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's fill value and variance on the train rows."""
-    return _train_statistics(spark, data_dir).select("feature", "n_null", "fill_value", "variance", "kept")
+    statistics = _train_statistics(spark, data_dir)
+    kept = rank_features(statistics)
+    return from_records(
+        spark,
+        ({**vars(item), "variance": item.variance, "kept": item in kept} for item in statistics),
+        "feature string, n_null bigint, fill_value double, variance double, kept boolean",
+    )
 
 
 def anova_feature_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The varying features, ranked by how well they separate the tiers on the train rows."""
-    return _train_statistics(spark, data_dir).where("kept").select("feature", "f_score", "f_rank", "selected")
+    records = (
+        {"feature": item.feature, "f_score": item.f_score, "f_rank": rank, "selected": rank <= DEFAULTS.selection.k_best}
+        for rank, item in enumerate(rank_features(_train_statistics(spark, data_dir)), 1)
+    )
+    return from_records(spark, records, "feature string, f_score double, f_rank int, selected boolean")
 
 
 def robust_scaler_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quartiles and scale of each selected feature on the train rows."""
-    selected = _train_statistics(spark, data_dir).where("selected")
-    position = "row_number() OVER (PARTITION BY scope ORDER BY index) AS position"
-    return selected.selectExpr("feature", position, "q1", "centre", "q3", "scale")
+    selected = select_features(_train_statistics(spark, data_dir))
+    return from_records(
+        spark,
+        ({**vars(item), "position": position, "scale": item.scale} for position, item in enumerate(selected, 1)),
+        "feature string, position int, q1 double, centre double, q3 double, scale double",
+    )
 
 
 def approx_scaler_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,18 +115,27 @@ def prepared_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def leaky_fit_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the preparation learns from the train rows, beside what it would learn from all rows."""
-    scopes = {"train": TRAIN_ROWS, "all": ALL_ROWS}
-    side_by_side = {
-        f"{scope}_{name}": f"max(if(scope = '{scope}', {statistic}, NULL))"
-        for name, statistic in (("fill", "fill_value"), ("f_score", "f_score"), ("selected", "selected"))
-        for scope in scopes
-    }
-    compared = describe_features(split_of(spark, data_dir).rows, scopes).groupBy("feature").agg(*columns(**side_by_side))
-    return compared.selectExpr("*", "train_selected != all_selected AS selection_differs")
+    described = describe_features(split_of(spark, data_dir).rows, {"train": TRAIN_ROWS, "all": ALL_ROWS})
+    records = [{"feature": item.feature} for item in described["all"]]
+    for scope, statistics in described.items():
+        kept, selected = rank_features(statistics), select_features(statistics)
+        for record, item in zip(records, statistics):
+            record[f"{scope}_fill"] = item.fill_value
+            record[f"{scope}_f_score"] = item.f_score if item in kept else None
+            record[f"{scope}_selected"] = item in selected
+    return from_records(
+        spark,
+        records,
+        "feature string, train_fill double, all_fill double, train_f_score double, all_f_score double,"
+        " train_selected boolean, all_selected boolean",
+    ).selectExpr("*", "train_selected != all_selected AS selection_differs")
 
 
 def leakage_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feature's correlation with the tier; one close to 1 would be the price in disguise."""
-    offender = f"coalesce(abs_correlation > {literal(DEFAULTS.evaluation.leakage_threshold)}, false) AS offender"
-    statistics = describe_features(labelled_of(spark, data_dir), {"all": ALL_ROWS})
-    return statistics.selectExpr("feature", "fill_value", "abs_correlation", offender)
+    statistics = describe_features(labelled_of(spark, data_dir), {"all": ALL_ROWS})["all"]
+    return from_records(
+        spark,
+        ({**vars(item), "abs_correlation": item.abs_correlation} for item in statistics),
+        "feature string, fill_value double, abs_correlation double",
+    ).selectExpr("*", f"coalesce(abs_correlation > {DEFAULTS.evaluation.leakage_threshold}D, false) AS offender")
