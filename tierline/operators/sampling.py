@@ -8,7 +8,6 @@ ends and the next begins. Those are found from counts per hash prefix; the rows
 from __future__ import annotations
 
 import math
-from collections import defaultdict
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
@@ -18,7 +17,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from tierline.errors import ContractViolation
-from tierline.functions.sql import array, literal
+from tierline.functions.sql import array, literal, one_of
 from tierline.functions.tiers import CODES, TIERS
 from tierline.settings import DEFAULTS, Settings
 
