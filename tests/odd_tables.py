@@ -10,7 +10,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from tests.support import HEADER, csv_line, listing, numbered_lines
 from tierline.functions.tiers import TIERS
-from tierline.sources.schemas import TABLE_SCHEMAS
+from tierline.sources.schemas import LISTING_COLUMNS, NUMERIC_COLUMNS, TABLE_SCHEMAS
 
 NAN, INF = float("nan"), float("inf")
 START = datetime(2021, 3, 1, tzinfo=UTC)
@@ -29,7 +29,7 @@ def _listings(draw):
         year = draw.choice([1900, 1989, 1990, 1996, 2006, 2009.5, 2010, 2014, 2018, 2019.5, 2021, 2022])
         varied = {
             "year": float(year),
-            "price": draw.choice([0.01, 8000, 8000.01, 14000, 20000, 30000, 40000, 44000, 200000, 31.5 * (year - 1800)]),
+            "price": draw.choice([0.01, 8000, 8000.01, 14000, 20000, 30000, 40000, 44000, 2e5, 31.5 * (year - 1800)]),
             "odometer": draw.choice([0, -0.0, 30000, 50000, 100000, 150000, 500000, draw.uniform(0, 250000)]),
             "manufacturer": draw.choice(["bmw", " BMW\t", "\xa0Honda", "land rover", "ford", "", " ", "o'neil", None]),
             "condition": draw.choice(["new", "Like New ", "fair", "salvage", "unknown", "", None, None]),
@@ -53,8 +53,8 @@ def _listings(draw):
     ]
     rows = [vehicle(n) for n in range(400)] + [vehicle(1000 + n, **fault) for n, fault in enumerate(faults)]
     copies = [listing(2000 + n, lat=(None, NAN)[n % 2], long=(0.0, -0.0)[n % 3 == 0]) for n in range(200)]
-    shifted = [listing(3000, model="ab", size=None), listing(3001, model=None, size="ab"), listing(3002, model="a", size="b")]
-    complete = {**{name: "x" for name in listing(0)}, **{name: 2000.0 for name in ("price", "year", "odometer", "lat", "long")}}
+    shifted = [listing(3000, model="ab"), listing(3001, size="ab"), listing(3002, model="a", size="b")]
+    complete = {name: 2000.0 if name in NUMERIC_COLUMNS else "x" for name in LISTING_COLUMNS}
     return [*rows, *copies, *shifted, complete]
 
 
@@ -170,9 +170,10 @@ def _model_scores(draw, listings):
 
     labels = [*TIERS, *TIERS, "budget", "Premium ", "2", None]
     mid_range = [row for row in listings if row["price"] == 15000]
+    repeated_and_unknown = [*listings, *listings[:1] * 300, {"id": "?"}]
     twins = scores("twin a", listings, ["test"], TIERS, coarse)
     return [
-        *scores("noisy", [*listings, *listings[:1] * 300, {"id": "?"}], ["test", "train", "val", "Test"], labels, noisy),
+        *scores("noisy", repeated_and_unknown, ["test", "train", "val", "Test"], labels, noisy),
         *twins,
         *({**row, "model_name": "twin b"} for row in twins),
         *scores("never luxury", listings, ["test", "train"], TIERS[:3], lambda: [0.25] * 4),
@@ -187,7 +188,8 @@ def _ordinal_scores(draw):
     chances = [0.0, 1.0, 0.25, 0.5, 0.75, 0.9, 0.6, 0.1, -0.2, 1.3, None, NAN, INF]
     columns = ("above_budget", "above_mid_range", "above_premium")
     rows = [
-        {"score_id": n, "listing_id": str(n % 7), "model_name": "ab"[n % 2], **{c: draw.choice(chances) for c in columns}}
+        {"score_id": n, "listing_id": str(n % 7), "model_name": "ab"[n % 2]}
+        | {name: draw.choice(chances) for name in columns}
         for n in range(300)
     ]
     return [*rows, {"score_id": -1, "listing_id": "1", "model_name": "silent"}]
@@ -216,7 +218,8 @@ def _run_reports():
         {"model": "a", "macro_f1": 0.5, "ordinal": [0.9]},
         {"model": "c", "macro_f1": 1, "ordinal": {"quadratic_weighted_kappa": -1e-3}},
     ]
-    unusable = [3, None, [models[0]], json.dumps(models[0]), {"model": 5, "macro_f1": 1}, {"model": "d", "macro_f1": True}]
+    unusable = [3, None, [models[0]], json.dumps(models[0])]
+    unusable += [{"model": 5, "macro_f1": 1}, {"model": "d", "macro_f1": True}]
     original = {"run_metadata": {"took": 1}, "baseline": {"macro_f1": 0.25}, "n": 1, "note": None, "models": models}
     changes = [
         {},

@@ -40,7 +40,8 @@ def stopped(examples):
 )
 def test_patience(losses, rounds_run, best_round, early_stopped):
     history = apply_patience(losses, Boosting(round_budget=5, patience=2))
-    assert (len(history.val_losses), history.best_round, history.early_stopped) == (rounds_run, best_round, early_stopped)
+    assert (history.val_losses, history.best_round) == (losses[:rounds_run], best_round)
+    assert history.early_stopped == early_stopped
 
 
 def test_a_stopped_fit_is_cut_back_to_its_best_round(examples, stopped):
@@ -52,7 +53,8 @@ def test_a_stopped_fit_is_cut_back_to_its_best_round(examples, stopped):
 
 def test_without_validation_rows_the_same_trees_grow_to_the_budget(examples, stopped):
     losses = stopped[1].val_losses
-    (booster,), history = boost(examples.without_validation(), [LABEL], replace(HASTY, round_budget=len(losses)), seed=42)
+    as_long = replace(HASTY, round_budget=len(losses))
+    (booster,), history = boost(examples.without_validation(), [LABEL], as_long, seed=42)
     assert (booster.getNumTrees, history.val_losses, history.early_stopped) == (len(losses), [], False)
     assert val_loss(booster, examples) == pytest.approx(losses[-1])
 

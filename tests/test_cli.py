@@ -17,7 +17,7 @@ def home(spark, tmp_path_factory):
     home = tmp_path_factory.mktemp("home")
     (home / "csv").mkdir()
     for part in range(2):
-        rows = [listing(n, year=2000 + n % 22, price=2500.0 * (1 + n % 22)) for n in range(150 * part, 150 * part + 150)]
+        rows = [listing(n, year=2000 + n % 22, price=2500.0 * (1 + n % 22)) for n in range(part, 300, 2)]
         (home / "csv" / f"{part}.csv").write_text("\n".join([HEADER, *map(csv_line, rows)]) + "\n")
     assert main(["run", str(home / "lake"), "--csv", str(home / "csv"), "--sample", "200", *TREE_ONLY]) == 0
     return home

@@ -35,7 +35,9 @@ def test_written_listings_come_back_unchanged(spark):
     def text():
         return "".join(draw.choices(SCRAPS, k=draw.randrange(2, 9)))
 
-    listings = [listing(n, price=draw.uniform(-1e20, 1e20), **{name: text() for name in text_columns}) for n in range(200)]
+    listings = [
+        listing(n, price=draw.uniform(-1e20, 1e20), **{name: text() for name in text_columns}) for n in range(200)
+    ]
     lines = frame_of(spark, "export_lines", numbered_lines({"a.csv": [HEADER, *map(csv_line, listings)]}))
     expected = [{name: None if value in NULL_WORDS else value for name, value in row.items()} for row in listings]
     assert rows_of(typed_rows(parse_files(lines)).orderBy("line_id").select(*LISTING_COLUMNS)) == expected

@@ -30,7 +30,11 @@ def test_reruns(spark):
         ('{"a": 100}', '{"a": 1e2}', [("$.a", "type")]),
         ('{"a": 100.0}', '{"a": 1e2}', []),
         ('{"a": 9007199254740993}', '{"a": 9007199254740992}', [("$.a", "value")]),
-        ('{"a": [[1, {"b": 0}], [2]]}', '{"a": [[1, {"b": false}], []]}', [("$.a[0][1].b", "type"), ("$.a[1]", "length")]),
+        (
+            '{"a": [[1, {"b": 0}], [2]]}',
+            '{"a": [[1, {"b": false}], []]}',
+            [("$.a[0][1].b", "type"), ("$.a[1]", "length")],
+        ),
         ('{"a": {"run_metadata": 1}}', '{"a": {}, "run_metadata": 1}', [("$.a.run_metadata", "missing_second")]),
         ('{"a": NaN}', '{"a": NaN}', [("$", "unreadable")]),
     ]

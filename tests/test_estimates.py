@@ -27,7 +27,8 @@ def is_quantile(estimate, values, share):
 
 
 def test_median_prices(spark, data_dir, gold):
-    bands = gold.mileage_category_numeric.map({1: "1 <=30k", 2: "2 30-60k", 3: "3 60-100k", 4: "4 100-150k", 5: "5 >150k"})
+    labels = {1: "1 <=30k", 2: "2 30-60k", 3: "3 60-100k", 4: "4 100-150k", 5: "5 >150k"}
+    bands = gold.mileage_category_numeric.map(labels)
     dimensions = {"all": gold.everything, "state": gold.state, "brand": gold.manufacturer, "mileage_band": bands}
     groups = {(name, item): prices for name, by in dimensions.items() for item, prices in gold.price.groupby(by)}
     estimates = {(row["dimension"], row["item"]): row for row in rows_of(approx_price_medians(spark, data_dir))}

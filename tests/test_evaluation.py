@@ -67,7 +67,8 @@ def test_curves_do_not_depend_on_the_score_ranges(outcomes, trace):
 
 
 def test_sigmoids_sit_at_the_minimum_of_their_loss(spark, odd_dir, scores):
-    fits = {(row["model_name"], row["tier"]): row for row in rows_of(evaluation.sigmoid_calibration_fit(spark, odd_dir))}
+    rows = rows_of(evaluation.sigmoid_calibration_fit(spark, odd_dir))
+    fits = {(row["model_name"], row["tier"]): row for row in rows}
     assert fits.keys() == scores.keys()
     for key, (inside, outside) in scores.items():
         fit, values = fits[key], np.concatenate([inside, outside])
@@ -75,7 +76,8 @@ def test_sigmoids_sit_at_the_minimum_of_their_loss(spark, odd_dir, scores):
         if not len(inside) or not len(outside) or np.ptp(values) == 0:
             assert fit["slope"] is fit["intercept"] is fit["loss"] is None
             continue
-        targets = np.repeat([(len(inside) + 1) / (len(inside) + 2), 1 / (len(outside) + 2)], [len(inside), len(outside)])
+        n_in, n_out = len(inside), len(outside)
+        targets = np.repeat([(n_in + 1) / (n_in + 2), 1 / (n_out + 2)], [n_in, n_out])
         chances = 1 / (1 + np.exp(fit["slope"] * values + fit["intercept"]))
         assert [np.mean(targets - chances), np.mean((targets - chances) * values)] == pytest.approx([0, 0], abs=1e-9)
         assert fit["loss"] == pytest.approx(-np.mean(targets * np.log(chances) + (1 - targets) * np.log1p(-chances)))
@@ -92,7 +94,8 @@ def test_newton_recovers_from_overshooting():
 
 def test_bootstrap_agrees_with_resampling_rows(spark):
     counts = [30, 9, 2, 0, 8, 51, 11, 1, 1, 10, 33, 7, 0, 1, 6, 9]
-    table = from_records(spark, [{"model_name": "m", "confusion": counts}], "model_name string, confusion array<bigint>")
+    matrix = {"model_name": "m", "confusion": counts}
+    table = from_records(spark, [matrix], "model_name string, confusion array<bigint>")
     (interval,) = rows_of(bootstrap_metrics(table, ["macro_f1"]))
     resamples = np.random.default_rng(5).choice(np.repeat(np.arange(16), counts), (20_000, sum(counts)))
     ideal = np.quantile([macro_f1(np.bincount(rows, minlength=16)) for rows in resamples], [0.005, 0.055, 0.945, 0.995])
@@ -103,7 +106,7 @@ def test_bootstrap_agrees_with_resampling_rows(spark):
 def test_bootstrap_repeats_and_leaves_undefined_metrics_null(spark, odd_dir):
     intervals = rows_of(evaluation.bootstrap_intervals(spark, odd_dir))
     assert_same_rows(rows_of(evaluation.bootstrap_intervals(spark, odd_dir)), intervals)
-    perfect = {row["metric"]: (row["ci_lower"], row["ci_upper"]) for row in intervals if row["model_name"] == "one tier"}
+    perfect = {r["metric"]: (r["ci_lower"], r["ci_upper"]) for r in intervals if r["model_name"] == "one tier"}
     assert (len(perfect), perfect["macro_f1"], perfect["quadratic_weighted_kappa"]) == (6, (1, 1), (None, None))
 
 
@@ -117,4 +120,5 @@ def test_bootstrap_repeats_and_leaves_undefined_metrics_null(spark, odd_dir):
 )
 def test_decoding_cumulative_chances(spark, cumulative, probabilities, code, inverted):
     (row,) = rows_of(decode_cumulative(from_records(spark, [{"cumulative": cumulative}], "cumulative array<double>")))
-    assert (row["probabilities"], row["predicted_code"], row["inverted"]) == (pytest.approx(probabilities), code, inverted)
+    assert row["probabilities"] == pytest.approx(probabilities)
+    assert (row["predicted_code"], row["inverted"]) == (code, inverted)

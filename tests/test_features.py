@@ -31,7 +31,8 @@ def test_untidy_categories_match_and_missing_ones_do_not(spark):
     )
     assert (untidy["is_reliable"], untidy["brand_tier_numeric"], untidy["condition_numeric"]) == (1, 2, 5)
     assert (missing["is_gas"], missing["brand_tier_numeric"], missing["is_other_transmission"]) == (0, 1, 1)
-    assert {name for name, value in missing.items() if value is None} == {"condition_numeric", "condition_age_interaction"}
+    null_features = {name for name, value in missing.items() if value is None}
+    assert null_features == {"condition_numeric", "condition_age_interaction"}
 
 
 def test_thresholds_come_from_the_settings(spark):

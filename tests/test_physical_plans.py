@@ -55,7 +55,8 @@ def hot_listing(rows):
 
 
 def hot_run(rows):
-    return apply_drop_guard(rows.selectExpr("n AS record_id", "key AS run_id", "noise AS stage", "n AS rows_in", "9 AS rows_out"))
+    log = rows.selectExpr("n AS record_id", "key AS run_id", "noise AS stage", "n AS rows_in", "9 AS rows_out")
+    return apply_drop_guard(log)
 
 
 def hot_original(rows):
@@ -69,7 +70,8 @@ def hot_id(rows):
 
 @pytest.mark.parametrize("join", [hot_listing, hot_run, hot_original, hot_id])
 def test_a_key_with_a_third_of_the_rows_is_split_over_tasks(spark, join):
-    rows = spark.range(0, 9000, numPartitions=8).selectExpr("id AS n", "if(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS noise")
+    numbers = spark.range(0, 9000, numPartitions=8)
+    rows = numbers.selectExpr("id AS n", "if(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS noise")
     with session_options(spark, MINIATURE_CLUSTER):
         joined = join(rows)
         joined.collect()

@@ -27,9 +27,11 @@ def test_requests_are_routed_once(spark, tmp_path):
     def requests(*numbers):
         return [{"request_id": n, "body": '{"year": 2015, "odometer": 1}' if n % 2 else "{}"} for n in numbers]
 
-    outputs = feed_with_crashes(spark, tmp_path, "score_requests", jobs.gate_requests, requests(1, 1, 2), requests(1, 2, 3, 4))
+    first, second = requests(1, 1, 2), requests(1, 2, 3, 4)
+    outputs = feed_with_crashes(spark, tmp_path, "score_requests", jobs.gate_requests, first, second)
     assert sorted(row["request_id"] for row in rows_of(outputs.read("accepted"))) == [1, 3]
-    assert sorted((row["request_id"], row["body"]) for row in rows_of(outputs.read("rejected"))) == [(2, "{}"), (4, "{}")]
+    rejected = rows_of(outputs.read("rejected"))
+    assert sorted((row["request_id"], row["body"]) for row in rejected) == [(2, "{}"), (4, "{}")]
 
 
 def test_facts_are_published_per_batch_and_count_copies_across_batches(spark, tmp_path):

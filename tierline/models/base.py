@@ -47,7 +47,8 @@ class TierModel(ABC):
 
     def importances(self, n_features: int) -> list[float] | None:
         """Each prepared feature's share of the split gain, averaged over the members; None without trees."""
-        gains = [member.featureImportances.toArray() for member in self.members if hasattr(type(member), "featureImportances")]
+        with_trees = [member for member in self.members if hasattr(type(member), "featureImportances")]
+        gains = [member.featureImportances.toArray() for member in with_trees]
         if not gains:
             return None
         summed = sum(np.pad(gain, (0, n_features - len(gain))) for gain in gains)

@@ -24,6 +24,8 @@ from tierline.settings import Boosting
 # Every running fit caches its own binned copy of the train rows, so only this many run at a time.
 _FIT_SLOTS = threading.BoundedSemaphore(16)
 _GROWTH = 4
+# MLlib insists that two leaves can share the weight of a tree.
+_MAX_LEAF_SHARE = 0.49
 
 # What each price regression learns, and how its ``prediction`` becomes dollars again.
 PRICE_FRAMINGS = {
@@ -68,13 +70,14 @@ def boost(
     Without validation rows the whole budget is used.
     """
     validated = examples.size("val") > 0
+    weight_per_tree = settings.row_share * examples.size("train")
 
     def fit(label: str, n_rounds: int) -> tuple[Model, list[float]]:
         learner = (GBTRegressor if regression else GBTClassifier)(
             maxIter=n_rounds,
             maxDepth=settings.max_depth,
             maxBins=settings.max_bins,
-            minWeightFractionPerNode=min(settings.min_leaf_weight / (settings.row_share * examples.size("train")), 0.49),
+            minWeightFractionPerNode=min(settings.min_leaf_weight / weight_per_tree, _MAX_LEAF_SHARE),
             stepSize=settings.learning_rate,
             subsamplingRate=settings.row_share,
             featureSubsetStrategy=str(float(settings.feature_share)),

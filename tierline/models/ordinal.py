@@ -22,7 +22,7 @@ YesNoLearner = Callable[[Examples, str], tuple[Model, History | None]]
 
 @dataclass(frozen=True, kw_only=True)
 class OrdinalModel(TierModel):
-    """Its predictions also carry the three ``cumulative`` chances, and ``inverted`` where they contradict each other."""
+    """Its predictions also carry the three ``cumulative`` chances, and ``inverted`` where those conflict."""
 
     def predict(self, rows: DataFrame) -> DataFrame:
         return decode_cumulative(with_yes_chances(rows, self.members, "cumulative"))

@@ -41,11 +41,12 @@ def sweep_thresholds(outcomes: DataFrame, range_rows: int = RANGE_ROWS) -> DataF
 def measure_areas(thresholds: DataFrame) -> DataFrame:
     """``auc`` and ``average_precision`` per model and ``tier``, and for the tiers 'macro' and 'weighted'."""
     precision = ratio("running_positives", "running_positives + running_negatives")
+    # A negative is outscored by the positives before it and by half of those with its own score.
+    pairs_won = "sum(negatives * (running_positives - positives / 2))"
     per_tier = thresholds.groupBy(*_KEYS).agg(
         *columns(
             support="sum(positives)",
-            # A negative is outscored by the positives before it and by half of those with its own score.
-            auc=ratio("sum(negatives * (running_positives - positives / 2))", "double(sum(positives)) * sum(negatives)"),
+            auc=ratio(pairs_won, "double(sum(positives)) * sum(negatives)"),
             average_precision=ratio(f"sum(positives * {precision})", "sum(positives)"),
         )
     )

@@ -205,12 +205,12 @@ def measure_boundary_effect(outcomes: DataFrame, edges: Sequence[float] = DEFAUL
     rows = outcomes.selectExpr(
         "model_name", "true_code != predicted_code AS wrong", f"{edge_distance('price', edges)} AS distance"
     )
-    keys = ["model_name", "wrong"]
+    keys, near = ["model_name", "wrong"], "sum(if(distance <= band_pct / 100, n_rows, 0))"
     sides = (
         ranked_values(rows, keys, "distance")
         .selectExpr("*", f"explode({array(map(str, EDGE_BANDS_PCT))}) AS band_pct")
         .groupBy(*keys, "band_pct")
-        .agg(*columns(n="sum(n_rows)", near="sum(if(distance <= band_pct / 100, n_rows, 0))", middle=median("distance")))
+        .agg(*columns(n="sum(n_rows)", near=near, middle=median("distance")))
     )
     bands = sides.groupBy("model_name", "band_pct").agg(
         *columns(

@@ -57,7 +57,9 @@ def count_tiers(silver: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     return (
         silver.selectExpr(f"{counts} AS counts", "count(*) AS all_rows")
         .selectExpr("posexplode(counts) AS (tier_code, n_rows)", "all_rows")
-        .selectExpr(f"{tier_name('tier_code')} AS tier", "tier_code", "n_rows", f"{percent('n_rows', 'all_rows')} AS pct")
+        .selectExpr(
+            f"{tier_name('tier_code')} AS tier", "tier_code", "n_rows", f"{percent('n_rows', 'all_rows')} AS pct"
+        )
     )
 
 

@@ -61,7 +61,8 @@ CSV_DIALECT_AUDIT = rf"""
         FROM lines)
     SELECT file_name, dialect, count(*) FILTER (is_data) AS data_lines,
         count(*) FILTER (is_data AND parses) AS parsed_lines, data_lines - parsed_lines AS skipped_lines,
-        parsed_lines - max(if(dialect = 'standard', parsed_lines, 0)) OVER (PARTITION BY file_name) AS delta_vs_standard,
+        parsed_lines - max(if(dialect = 'standard', parsed_lines, 0)) OVER (PARTITION BY file_name)
+            AS delta_vs_standard,
         delta_vs_standard = 0 AS matches_standard
     FROM readings GROUP BY file_name, dialect"""
 

@@ -109,7 +109,8 @@ def sigmoid_calibration_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     return from_records(
         spark,
         ({**fit, "tier": TIERS[fit["tier_code"]]} for fit in fit_sigmoids(_outcomes(spark, data_dir))),
-        "model_name string, tier string, positives bigint, negatives bigint, slope double, intercept double, loss double",
+        "model_name string, tier string, positives bigint, negatives bigint, slope double, intercept double,"
+        " loss double",
     )
 
 

@@ -32,7 +32,8 @@ SILVER = f"""{BRONZE},
             AND state <> ''),
     tiered AS (
         SELECT * FROM silver JOIN tiers
-        ON tier_code = CASE WHEN price <= 8000 THEN 0 WHEN price <= 20000 THEN 1 WHEN price <= 40000 THEN 2 ELSE 3 END)"""
+        ON tier_code = CASE WHEN price <= 8000 THEN 0 WHEN price <= 20000 THEN 1 WHEN price <= 40000 THEN 2
+            ELSE 3 END)"""
 
 
 def _flag(category: str, words: str) -> str:

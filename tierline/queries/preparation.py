@@ -41,9 +41,8 @@ def tier_quota_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     sample = sampling.draw_quotas(labelled_of(spark, data_dir), quotas)
     quota, available = sampling.by_tier(quotas), sampling.by_tier([sum(n) for n in zip(*sample.sizes.values())])
     return sample.rows.selectExpr(
-        *aliased(
-            tier="price_tier", quota=f"bigint({quota})", available=f"bigint({available})", too_few=f"{available} < {quota}"
-        ),
+        "price_tier AS tier",
+        *aliased(quota=f"bigint({quota})", available=f"bigint({available})", too_few=f"{available} < {quota}"),
         "id",
     )
 
@@ -83,8 +82,9 @@ def impute_variance_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def anova_feature_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """The varying features, ranked by how well they separate the tiers on the train rows."""
+    k_best = DEFAULTS.selection.k_best
     records = (
-        {"feature": item.feature, "f_score": item.f_score, "f_rank": rank, "selected": rank <= DEFAULTS.selection.k_best}
+        {"feature": item.feature, "f_score": item.f_score, "f_rank": rank, "selected": rank <= k_best}
         for rank, item in enumerate(rank_features(_train_statistics(spark, data_dir)), 1)
     )
     return from_records(spark, records, "feature string, f_score double, f_rank int, selected boolean")
