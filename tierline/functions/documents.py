@@ -24,6 +24,11 @@ def member(document: str, path: str) -> str:
     return f"try_variant_get({document}, '$.{path}')"
 
 
+def elements(document: str, path: str) -> str:
+    """The variants in the JSON array under a dotted path; none if there is no array."""
+    return f"coalesce(try_variant_get({document}, '$.{path}', 'array<variant>'), array())"
+
+
 def is_missing(value: str) -> str:
     return f"({value} IS NULL OR is_variant_null({value}))"
 

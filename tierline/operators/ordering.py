@@ -11,7 +11,6 @@ from collections.abc import Sequence
 
 from pyspark.ml.feature import QuantileDiscretizer
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tierline.functions.sql import columns
 
@@ -59,20 +58,29 @@ def running_totals(
 
     ranged = _with_range(table, order, n_ranges)
     part = [*keys, "value_range"]
-    across, inside = _over(keys, f"ORDER BY value_range {so_far}"), _over(part, f"ORDER BY {order} {so_far}")
-    offsets = (
+    across = _over(keys, f"ORDER BY value_range {so_far}")
+    # Each range of a group is opened by an extra row that carries what the ranges before it add up to.
+    carried = (
         ranged.groupBy(*part)
         .agg(*columns(**{name: f"sum({name})" for name in amounts}))
         .selectExpr(
-            *(f"{key} AS of_{key}" for key in part),
-            *(f"sum({name}) {across} - {name} AS before_{name}" for name in amounts),
+            *part,
+            "true AS is_carry",
             *(f"sum({name}) {_over(keys)} AS total_{name}" for name in amounts),
+            *(f"sum({name}) {across} - {name} AS {name}" for name in amounts),
         )
     )
-    return ranged.join(offsets, F.expr(" AND ".join(f"{key} <=> of_{key}" for key in part))).selectExpr(
-        *table.columns,
-        *(f"before_{name} + sum({name}) {inside} AS running_{name}" for name in amounts),
-        *(f"total_{name}" for name in amounts),
+    inside = _over(part, f"ORDER BY is_carry NULLS LAST, {order} {so_far}")
+    return (
+        ranged.unionByName(carried, allowMissingColumns=True)
+        .selectExpr(
+            *table.columns,
+            "is_carry",
+            *(f"sum({name}) {inside} AS running_{name}" for name in amounts),
+            *(f"first(total_{name}) {inside} AS total_{name}" for name in amounts),
+        )
+        .where("is_carry IS NULL")
+        .drop("is_carry")
     )
 
 

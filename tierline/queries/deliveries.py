@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tierline.functions.sql import columns
 from tierline.operators import csv_lines
-from tierline.operators.deliveries import inspect_lines
+from tierline.operators.deliveries import explain_refusals, inspect_lines, judge_files
 from tierline.operators.rules import RAW_CONTRACT, find_violations
 from tierline.plans.diagnosis import diagnose_load
 from tierline.plans.layers import build_layers, measure_layers, read_audit
@@ -20,6 +20,11 @@ def csv_typed_read(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_lines.typed_rows(write_table(staged, new_folder(spark, "staged"), partition_by="status"))
 
 
+def malformed_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every data line that cannot be typed, in full, to send back to whoever delivered it."""
+    return csv_lines.malformed_lines(csv_lines.parse_files(read_table(spark, data_dir, "export_lines")))
+
+
 def csv_dialect_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines of each file would be lost by reading it without quoting or with backslash escapes."""
     return csv_lines.audit_dialects(read_table(spark, data_dir, "export_lines"))
@@ -44,6 +49,12 @@ def bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_audit(lake, "verdicts").drop("csv_bytes").join(stored, "file_name", "left").fillna(0, ["bronze_rows"])
 
 
+def bronze_refusals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why ingest would refuse each file: its failed checks with examples, without building anything."""
+    inspected = inspect_lines(read_table(spark, data_dir, "export_lines"))
+    return explain_refusals(inspected, judge_files(inspected))
+
+
 def run_data_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build bronze, silver and gold from the delivered files; returns the run's lineage."""
     run = build_layers(Lake.fresh(spark), lines_of(spark, data_dir))

@@ -49,6 +49,10 @@ _VERDICTS = f"""{_TYPED},
 
 CSV_TYPED_READ = f"WITH {_TYPED} SELECT * FROM typed"
 
+MALFORMED_CSV_LINES = f"""
+    WITH {_TYPED}
+    SELECT line_id, file_name, line FROM lines ANTI JOIN typed USING (line_id) WHERE NOT is_header AND line <> ''"""
+
 CSV_DIALECT_AUDIT = rf"""
     WITH {_TYPED},
     readings AS (
@@ -97,6 +101,21 @@ LOAD_DIAGNOSIS = f"""
 
 BRONZE_INGEST = f"WITH {_VERDICTS} SELECT *, if(accepted, typed_rows, 0) AS bronze_rows FROM verdicts"
 
+BRONZE_REFUSALS = f"""
+    WITH {_VERDICTS},
+    cases(file_name, "check", line_id, value) AS (
+        SELECT file_name, 'header', line_id, line FROM lines JOIN verdicts USING (file_name)
+        WHERE is_header AND NOT header_ok
+        UNION ALL SELECT file_name, 'well_formed', line_id, line FROM ({MALFORMED_CSV_LINES})
+        UNION ALL SELECT file_name, 'has_rows', NULL, '0' FROM verdicts WHERE typed_rows = 0
+        UNION ALL SELECT file_name, 'county_null_pct', NULL, county_null_pct::VARCHAR FROM verdicts
+        WHERE county_null_pct < 99.9
+        UNION ALL SELECT file_name, column_name || '_' || check_name, line_id, coalesce(failing_number::VARCHAR, id)
+        FROM ({RAW_RULE_VIOLATIONS}))
+    SELECT file_name, "check", count(*) AS n_failed,
+        list({{'line_id': line_id, 'value': value}} ORDER BY line_id)[:10] AS examples
+    FROM cases GROUP BY 1, 2"""
+
 RUN_DATA_STAGES = f"""
     WITH {_VERDICTS},
     bronze AS (SELECT typed.* FROM typed JOIN verdicts USING (file_name) WHERE accepted),

@@ -6,7 +6,13 @@ from tierline.models.catalogue import fit_model
 from tierline.models.examples import Examples
 from tierline.models.store import Predictor
 from tierline.operators.features import define_features, feature_array, feature_names
-from tierline.operators.requests import REQUEST_FIELDS, featurise_requests, once_per_request, validate_requests
+from tierline.operators.requests import (
+    REQUEST_FIELDS,
+    featurise_requests,
+    once_per_request,
+    rejected_requests,
+    validate_requests,
+)
 from tierline.plans.scoring import score_batch
 from tierline.queries.inputs import gold_of
 from tierline.settings import DEFAULTS
@@ -36,6 +42,11 @@ def request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_table(judged, new_folder(spark, "requests"), partition_by="accepted").select(*verdict)
 
 
+def request_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every rejected request with its body and failing fields, for whoever has to fix the sender."""
+    return rejected_requests(_validated(spark, data_dir))
+
+
 def request_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features of every accepted request, in the order of gold."""
     featured = featurise_requests(_validated(spark, data_dir))

@@ -20,7 +20,7 @@ _CATEGORY_VALUES = ", ".join(
 JUDGED_REQUESTS = f"""
     parsed AS (
         SELECT *, {_number("year")} AS year, {_number("odometer")} AS odometer
-        FROM (SELECT DISTINCT request_id, received_at, try_cast(body AS JSON) AS document FROM score_requests)),
+        FROM (SELECT DISTINCT *, try_cast(body AS JSON) AS document FROM score_requests)),
     judged AS (
         SELECT *, if(json_type(document) = 'OBJECT', list_filter([
                 if(year BETWEEN 1900 AND 2022 AND year = floor(year), NULL, 'year'),
@@ -35,6 +35,9 @@ REQUEST_VALIDATION = f"""
         if(accepted, odometer, NULL) AS odometer, {_CATEGORY_VALUES}
     FROM judged"""
 
+REQUEST_REJECTIONS = f"""
+    WITH {JUDGED_REQUESTS} SELECT request_id, received_at, body, failed_fields FROM judged WHERE NOT accepted"""
+
 REQUEST_FEATURES = f"""
     WITH vehicles AS (FROM ({REQUEST_VALIDATION}) WHERE accepted)
     SELECT request_id, [{FEATURE_LIST}] AS features FROM ({featured("vehicles")})"""

@@ -24,3 +24,8 @@ def report_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_leaderboards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The models of every training run, ranked."""
     return reports.rank_reported_models(read_table(spark, data_dir, "run_reports"))
+
+
+def reported_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every figure of every model in every training run as one long table, for following them over time."""
+    return reports.list_reported_metrics(read_table(spark, data_dir, "run_reports"))

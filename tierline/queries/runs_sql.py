@@ -45,6 +45,22 @@ REPORT_LEADERBOARDS = f"""
         model, macro_f1, kappa AS quadratic_weighted_kappa, macro_f1 - baseline AS vs_baseline, position = 1 AS is_best
     FROM scores"""
 
+REPORTED_METRICS = f"""
+    WITH {_DOCUMENTS},
+    entries AS (
+        SELECT run_id, entry ->> '$.model' AS model, entry
+        FROM (SELECT run_id, unnest(json_extract(document, '$.models[*]')) AS entry FROM documents)
+        WHERE json_type(entry, '$.model') = 'VARCHAR'),
+    blocks AS (
+        SELECT run_id, model, NULL AS tier, unnest([entry, json_extract(entry, '$.ordinal')]) AS block FROM entries
+        UNION ALL
+        SELECT run_id, model, block ->> '$.class', block
+        FROM (SELECT *, unnest(json_extract(entry, '$.per_class[*]')) AS block FROM entries)
+        WHERE json_type(block, '$.class') = 'VARCHAR')
+    SELECT run_id, model, tier, metric, try_cast(block ->> metric AS DOUBLE) AS value
+    FROM (SELECT *, unnest(json_keys(block)) AS metric FROM blocks)
+    WHERE json_type(block, metric) IN ('BIGINT', 'UBIGINT', 'DOUBLE')"""
+
 REPORT_DIFF = f"""
     WITH RECURSIVE {_DOCUMENTS},
     pairs AS (

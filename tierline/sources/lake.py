@@ -28,13 +28,15 @@ _REGULAR_STATE = r"state RLIKE r'\A[A-Za-z0-9]{1,64}\z'"
 
 
 def with_state_folder(silver: DataFrame) -> DataFrame:
-    """Make ``state`` safe to partition by; ``restore_state`` undoes it."""
-    return silver.withColumns(
-        {
-            "irregular_state": F.expr(f"if({_REGULAR_STATE}, NULL, state)"),
-            "state": F.expr(f"if({_REGULAR_STATE}, state, '{IRREGULAR_STATE}')"),
-        }
-    )
+    """Get rows ready to be written by ``state``; ``restore_state`` reads them back.
+
+    Rebalancing splits a large state over many tasks and packs small states together, so files are few and even.
+    """
+    folder_safe = {
+        "irregular_state": F.expr(f"if({_REGULAR_STATE}, NULL, state)"),
+        "state": F.expr(f"if({_REGULAR_STATE}, state, '{IRREGULAR_STATE}')"),
+    }
+    return silver.withColumns(folder_safe).hint("rebalance", "state")
 
 
 def restore_state(stored: DataFrame) -> DataFrame:
@@ -90,8 +92,7 @@ class Layer:
         """Write a new build, still unpublished, and return the manifest entries that describe its files."""
         build = storage.unique_name("build")
         path = f"{self.folder}/{build}"
-        # Rebalancing splits a large state over many tasks and packs small states together.
-        stored = with_state_folder(rows).hint("rebalance", "state") if self.by_state else rows
+        stored = with_state_folder(rows) if self.by_state else rows
         stored.write.parquet(path, partitionBy="state" if self.by_state else None, compression=compression)
         return {
             "build": build,
