@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from tierline.functions.sql import evaluated_once
+from tierline.sources.tables import spread_if_small
 
 
 def with_document(frame: DataFrame, text: str) -> DataFrame:
@@ -16,7 +17,8 @@ def with_document(frame: DataFrame, text: str) -> DataFrame:
     sealed = evaluated_once(f"try_parse_json(concat('[', {text}, ',', string({seal}), ']'))")
     is_object = rf"{text} RLIKE r'\A\s*\{{' AND try_variant_get(sealed, '$[1]', 'bigint') = {seal}"
     document = evaluated_once(f"if({is_object}, try_variant_get(sealed, '$[0]'), NULL)")
-    return frame.selectExpr("*", f"{sealed} AS sealed").selectExpr(*frame.columns, f"{document} AS document")
+    parsed = spread_if_small(frame).selectExpr("*", f"{sealed} AS sealed")
+    return parsed.selectExpr(*frame.columns, f"{document} AS document")
 
 
 def member(document: str, path: str) -> str:
@@ -40,4 +42,5 @@ def as_string(value: str) -> str:
 
 def as_number(value: str) -> str:
     """The value of a JSON number; null for every other type, including those that Spark would convert."""
-    return f"if(schema_of_variant({value}) IN ('STRING', 'BOOLEAN'), NULL, try_cast({value} AS DOUBLE))"
+    number = f"try_cast({value} AS DOUBLE)"
+    return f"if({number} IS NULL OR schema_of_variant({value}) IN ('STRING', 'BOOLEAN'), NULL, {number})"

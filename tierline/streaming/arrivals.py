@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tierline.sources import storage
+from tierline.sources.tables import spread_if_small
 from tierline.streaming.outputs import StreamOutputs
 
 StreamJob = Callable[[DataFrame, StreamOutputs], None]
@@ -27,7 +28,8 @@ def replay(table: DataFrame, job: StreamJob, folder: str, n_pieces: int = 3) ->
     spark = table.sparkSession
     staging = storage.scratch_folder(spark, "replay")
     pieces, inbox = f"{staging}/pieces", f"{staging}/inbox"
-    table.selectExpr("*", f"int(rand(0) * {n_pieces}) AS piece").write.parquet(pieces, partitionBy="piece")
+    dealt = spread_if_small(table).selectExpr("*", f"int(rand(0) * {n_pieces}) AS piece")
+    dealt.write.parquet(pieces, partitionBy="piece")
     storage.make_folder(spark, inbox)
     for piece in range(n_pieces):
         if storage.exists(spark, f"{pieces}/piece={piece}"):
