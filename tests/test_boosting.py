@@ -65,7 +65,7 @@ def test_a_cut_back_booster_survives_saving(spark, examples, stopped, tmp_path):
     Predictor("cut", model, examples.preparation, [], DEFAULTS).save(spark, str(tmp_path))
     loaded = Predictor.load(spark, str(tmp_path)).model
     assert val_loss(loaded.members[0], examples) == pytest.approx(min(history.val_losses))
-    assert loaded.importances(25) == pytest.approx(model.importances(25))
+    assert loaded.importances() == pytest.approx(model.importances())
 
 
 @pytest.mark.parametrize("query", [models.boosted_tiers, models.boosted_ordinal_tiers])

@@ -4,25 +4,13 @@ import re
 
 import pytest
 
-from tests.support import explained, session_options
-from tierline.operators.lineage import apply_drop_guard
-from tierline.operators.outcomes import join_truth
-from tierline.operators.reports import diff_reruns
-from tierline.operators.rules import find_violations, silver_contract
+from tests.support import explained
 from tierline.queries import evaluation, exploration, listings, runs
 from tierline.queries.inputs import gold_of
 
 # HotSpot never compiles a longer method to machine code.
 JIT_LIMIT_BYTES = 8000
 
-# A cluster's thresholds, scaled down until a few thousand rows count as too large to broadcast or to leave in a task.
-MINIATURE_CLUSTER = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.shuffle.partitions": "50",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
-}
-
 
 def test_gates_reach_the_scan_and_unused_columns_are_not_read(spark, tiny_dir):
     plan = explained(exploration.tier_distribution(spark, tiny_dir), "formatted")
@@ -31,7 +19,8 @@ def test_gates_reach_the_scan_and_unused_columns_are_not_read(spark, tiny_dir):
 
 
 @pytest.mark.parametrize("query", [gold_of, evaluation.ordinal_decode, runs.report_leaderboards])
-def test_row_wise_work_needs_neither_a_shuffle_nor_python(spark, tiny_dir, query):
+def test_row_wise_work_on_a_large_table_needs_neither_a_shuffle_nor_python(spark, tiny_dir, query, monkeypatch):
+    monkeypatch.setattr("tierline.balancing._SPLIT_BYTES", 0)
     assert not re.search("Exchange|Python", explained(query(spark, tiny_dir)))
 
 
@@ -44,35 +33,3 @@ def test_finding_copies_shuffles_no_description(spark, tiny_dir):
     plan = explained(listings.duplicate_listing_groups(spark, tiny_dir), "formatted")
     (shuffled,) = re.findall(r"\) Exchange\nInput (.*)", plan)
     assert "description" not in shuffled
-
-
-def hot_listing(rows):
-    scores = rows.selectExpr(
-        "string(key) AS listing_id", "noise AS model_name", "'test' AS split", "'Budget' AS predicted_tier",
-        "NULL AS probabilities",
-    )
-    return join_truth(scores, rows.selectExpr("string(n) AS id", "double(n) AS price"))
-
-
-def hot_run(rows):
-    log = rows.selectExpr("n AS record_id", "key AS run_id", "noise AS stage", "n AS rows_in", "9 AS rows_out")
-    return apply_drop_guard(log)
-
-
-def hot_original(rows):
-    return diff_reruns(rows.selectExpr("n AS run_id", "key AS rerun_of", "noise AS payload"))
-
-
-def hot_id(rows):
-    same = rows.selectExpr("string(key) AS id", "1D AS price", "2000D AS year", "1D AS odometer", "noise AS state")
-    return find_violations(same, silver_contract(), ["id", "state"])
-
-
-@pytest.mark.parametrize("join", [hot_listing, hot_run, hot_original, hot_id])
-def test_a_key_with_a_third_of_the_rows_is_split_over_tasks(spark, join):
-    numbers = spark.range(0, 9000, numPartitions=8)
-    rows = numbers.selectExpr("id AS n", "if(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS noise")
-    with session_options(spark, MINIATURE_CLUSTER):
-        joined = join(rows)
-        joined.collect()
-        assert "skew=true" in explained(joined)

@@ -1,24 +1,4 @@
-"""Typed access to JSON text through Spark's variant type."""
-
-from pyspark.sql import DataFrame
-
-from tierline.functions.sql import evaluated_once
-from tierline.sources.tables import spread_if_small
-
-
-def with_document(frame: DataFrame, text: str) -> DataFrame:
-    """Add ``document``: the column ``text`` as a variant if it is exactly one JSON object, else null.
-
-    Turns on the session option by which the last of repeated keys counts; Spark would otherwise refuse them.
-    """
-    frame.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # The parser ignores whatever follows a value. In a list, closed by its own hash, trailing text is an error.
-    seal = f"xxhash64({text})"
-    sealed = evaluated_once(f"try_parse_json(concat('[', {text}, ',', string({seal}), ']'))")
-    is_object = rf"{text} RLIKE r'\A\s*\{{' AND try_variant_get(sealed, '$[1]', 'bigint') = {seal}"
-    document = evaluated_once(f"if({is_object}, try_variant_get(sealed, '$[0]'), NULL)")
-    parsed = spread_if_small(frame).selectExpr("*", f"{sealed} AS sealed")
-    return parsed.selectExpr(*frame.columns, f"{document} AS document")
+"""Typed access to JSON values held in Spark's variant type."""
 
 
 def member(document: str, path: str) -> str:

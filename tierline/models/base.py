@@ -45,14 +45,13 @@ class TierModel(ABC):
         """The last boosting round that any member uses."""
         return max((history.best_round for history in self.histories), default=None)
 
-    def importances(self, n_features: int) -> list[float] | None:
+    def importances(self) -> list[float] | None:
         """Each prepared feature's share of the split gain, averaged over the members; None without trees."""
         with_trees = [member for member in self.members if hasattr(type(member), "featureImportances")]
-        gains = [member.featureImportances.toArray() for member in with_trees]
-        if not gains:
+        if not with_trees:
             return None
-        summed = sum(np.pad(gain, (0, n_features - len(gain))) for gain in gains)
-        return (summed / summed.sum() if summed.any() else np.full(n_features, 1 / n_features)).tolist()
+        summed = sum(member.featureImportances.toArray() for member in with_trees)
+        return (summed / summed.sum() if summed.any() else np.full(len(summed), 1 / len(summed))).tolist()
 
 
 def with_member_outputs(rows: DataFrame, members: Sequence[Model], column: str, expression: str) -> DataFrame:

@@ -57,7 +57,8 @@ def _first_trees(spark: SparkSession, booster: Model, n_trees: int) -> Model:
         return first
 
     construct = getattr(spark._jvm, fitted.getClass().getName())
-    return type(booster)(construct(fitted.uid(), prefix(fitted.trees()), prefix(fitted.treeWeights())))
+    trees, weights = prefix(fitted.trees()), prefix(fitted.treeWeights())
+    return type(booster)(construct(fitted.uid(), trees, weights, fitted.numFeatures()))
 
 
 def boost(
@@ -124,8 +125,12 @@ def regress_price(examples: Examples, framing: str, settings: Boosting, edges: S
     """Learn ``price``, unweighted, and return the test rows with ``predicted_price`` and its ``predicted_code``."""
     target, dollars = PRICE_FRAMINGS[framing]
     test = examples.part("test")
-    (booster,), _ = boost(examples.unweighted(), [target], settings, seed, regression=True)
-    estimates = booster.transform(test.withColumn("features", array_to_vector(F.col("features"))))
+    if examples.preparation.steps:
+        (booster,), _ = boost(examples.unweighted(), [target], settings, seed, regression=True)
+        estimates = booster.transform(test.withColumn("features", array_to_vector(F.col("features"))))
+    else:
+        mean = examples.part("train").selectExpr(f"avg({target})").first()[0]
+        estimates = test.withColumn("prediction", F.lit(mean).cast("double"))
     return estimates.selectExpr("id", "price", "tier_code", f"{dollars} AS predicted_price").selectExpr(
         "*", f"{price_code('predicted_price', edges)} AS predicted_code"
     )

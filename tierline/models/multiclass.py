@@ -54,7 +54,7 @@ def fit_tree(examples: Examples, settings: Tree, seed: int) -> MulticlassModel:
 
 def fit_forest(examples: Examples, settings: Forest, seed: int) -> MulticlassModel:
     forest = RandomForestClassifier(
-        numTrees=settings.n_trees, featureSubsetStrategy="sqrt", **_tree_options(settings, seed)
+        numTrees=settings.n_trees, featureSubsetStrategy="sqrt", cacheNodeIds=True, **_tree_options(settings, seed)
     )
     spread_out = lay_out(examples.part("train"), examples.size("train"), _FOREST_SPREAD)
     return _fit(forest, replace(examples, rows=spread_out))

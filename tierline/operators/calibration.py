@@ -6,7 +6,9 @@ from typing import Any
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tierline.balancing import BROADCAST_ROWS
 from tierline.functions.sql import array, columns
 from tierline.operators.curves import count_scores
 from tierline.operators.newton import minimise
@@ -34,9 +36,9 @@ def _loss_and_derivatives(scores: DataFrame, fits: list[dict[str, Any]], points:
         "model_name string, tier_code int, fit int, low double, high double, yes double, no double, a double, b double",
     )
     terms = (
-        scores.join(parameters, _KEYS)
+        scores.join(F.broadcast(parameters) if len(fits) <= BROADCAST_ROWS else parameters, _KEYS)
         .selectExpr(
-            "fit", "a", "b",
+            *("fit", "a", "b"),
             "(score - low) / (high - low) AS x",
             "positives + negatives AS n",
             "positives * yes + negatives * no AS target",

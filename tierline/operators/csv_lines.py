@@ -9,10 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierline.balancing import join_lookup, spread_if_small
 from tierline.functions.sql import columns, evaluated_once, inline, is_finite, literal, one_of, struct
 from tierline.sources.schemas import LISTING_COLUMNS, NUMERIC_COLUMNS
 from tierline.sources.storage import materialize
-from tierline.sources.tables import spread_if_small
 
 # The words that exports use for a missing value.
 NULL_WORDS = (
@@ -40,7 +40,7 @@ def mark_headers(lines: DataFrame) -> DataFrame:
     """Add ``is_header``, true for each file's first line. The join is on the unique line id, so it cannot skew."""
     first_lines = lines.groupBy("file_name").agg(F.min("line_id").alias("line_id"))
     headers = materialize(first_lines.selectExpr("line_id", "true AS is_header"))
-    return spread_if_small(lines).join(headers, "line_id", "left").fillna(False, ["is_header"])
+    return join_lookup(spread_if_small(lines), headers, ["line_id"], "left").fillna(False, ["is_header"])
 
 
 def type_lines(lines: DataFrame, skip: str) -> DataFrame:

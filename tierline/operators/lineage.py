@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from tierline.balancing import join_lookup
 from tierline.functions.sql import literal, one_of, percent
 from tierline.operators.ordering import RANGE_ROWS, with_previous
 from tierline.settings import DEFAULTS, DropGuard
@@ -27,7 +28,8 @@ def apply_drop_guard(log: DataFrame, guard: DropGuard = DEFAULTS.drop_guard) ->
         " ELSE 'ok' END AS verdict",
     )
     failed_runs = materialize(judged.where("verdict != 'ok'").selectExpr("run_id", "true AS failed").distinct())
-    return judged.join(failed_runs, "run_id", "left").selectExpr(*judged.columns, "failed IS NOT NULL AS run_failed")
+    flagged = join_lookup(judged, failed_runs, ["run_id"], "left")
+    return flagged.selectExpr(*judged.columns, "failed IS NOT NULL AS run_failed")
 
 
 def find_broken_links(log: DataFrame, range_rows: int = RANGE_ROWS) -> DataFrame:

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from tierline.balancing import join_salted
 from tierline.errors import ContractViolation
 from tierline.functions.sql import columns, one_of
 from tierline.functions.tiers import TIERS, price_code, tier_code
@@ -19,17 +20,21 @@ _LABELS_IN_MESSAGE = 50
 
 
 def join_truth(
-    scores: DataFrame, silver: DataFrame, splits: Sequence[str] = ("test",), settings: Settings = DEFAULTS
+    scores: DataFrame,
+    silver: DataFrame,
+    splits: Sequence[str] = ("test",),
+    settings: Settings = DEFAULTS,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """The outcomes, with ``price``, of the logged rows that name a tier and a clean listing.
 
-    Both sides enter the join unaggregated, so adaptive execution can split a listing that was logged very often.
+    The ``carry`` columns of ``silver`` come along.
     """
     predictions = scores.where(f"{one_of('split', splits)} AND {one_of('predicted_tier', TIERS)}").selectExpr(
         "listing_id AS id", "model_name", "split", f"{tier_code('predicted_tier')} AS predicted_code", "probabilities"
     )
-    truth = silver.selectExpr("id", "price", f"{price_code('price', settings.tier_edges)} AS true_code")
-    return predictions.join(truth, "id")
+    truth = silver.selectExpr("id", "price", f"{price_code('price', settings.tier_edges)} AS true_code", *carry)
+    return join_salted(predictions, truth, ["id"])
 
 
 def count_labels(scores: DataFrame) -> DataFrame:

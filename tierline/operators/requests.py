@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tierline.functions.documents import as_number, as_string, is_missing, member, with_document
+from tierline.functions.documents import as_number, as_string, is_missing, member
 from tierline.functions.sql import all_evaluated_once, array, literal, within
 from tierline.functions.text import stripped
+from tierline.operators.documents import with_document
 from tierline.operators.features import derive_features
 from tierline.settings import DEFAULTS, Features, Quality
 from tierline.sources.schemas import CATEGORY_COLUMNS

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from tierline.balancing import join_lookup
 from tierline.errors import ContractViolation
 from tierline.functions.sql import array, columns, literal, struct, within
 from tierline.settings import DEFAULTS, Bounds, Quality
@@ -85,7 +86,7 @@ def find_violations(rows: DataFrame, contract: Contract, keep: Sequence[str] = (
 
     key = [*contract.id_scope, "id"]
     shared_ids = materialize(rows.where("id IS NOT NULL").groupBy(*key).count().where("count > 1").select(*key))
-    repeated = rows.join(shared_ids, key, "left_semi").selectExpr(*keep, "'id'", "'unique'", "double(NULL)")
+    repeated = join_lookup(rows, shared_ids, key, "left_semi").selectExpr(*keep, "'id'", "'unique'", "double(NULL)")
     return broken.union(repeated)
 
 

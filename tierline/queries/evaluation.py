@@ -6,9 +6,10 @@ from tierline.functions.tiers import TIERS
 from tierline.operators import curves, evaluation, ordinal
 from tierline.operators.bootstrap import bootstrap_metrics
 from tierline.operators.calibration import fit_sigmoids
+from tierline.operators.features import derive_features
 from tierline.operators.outcomes import count_labels, join_truth
-from tierline.operators.redundancy import check_memorisation
-from tierline.queries.inputs import gold_of, silver_of
+from tierline.operators.redundancy import check_memorisation, with_signature
+from tierline.queries.inputs import silver_of
 from tierline.sources.tables import from_records, read_table
 
 
@@ -96,7 +97,9 @@ def boundary_effect(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def memorisation_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each model does better on test rows that look exactly like its train rows."""
-    return check_memorisation(_outcomes(spark, data_dir, "train"), gold_of(spark, data_dir))
+    signed = with_signature(derive_features(silver_of(spark, data_dir), ["id", "price"]), ["id", "price"])
+    scores = read_table(spark, data_dir, "model_scores")
+    return check_memorisation(join_truth(scores, signed, ["test", "train"], carry=["signature"]))
 
 
 def bootstrap_intervals(spark: SparkSession, data_dir: str) -> DataFrame:

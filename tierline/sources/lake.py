@@ -7,7 +7,6 @@ So readers never see half a build or rows of an older one, and a failed build le
 from __future__ import annotations
 
 import json
-import math
 from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import Any
@@ -16,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tierline.balancing import count_shards
 from tierline.errors import MissingInput
-from tierline.functions.sql import literal
 from tierline.settings import fingerprint
 from tierline.sources import storage
 
@@ -27,15 +26,6 @@ LAYER_VERSION = 1
 # States that no file system is sure to keep as a folder name share this partition and ride in a column.
 IRREGULAR_STATE = "_irregular"
 _REGULAR_STATE = r"state RLIKE r'\A[A-Za-z0-9]{1,64}\z'"
-_MAX_LARGE_STATES = 100
-
-
-def _large_state_shards(silver: DataFrame) -> dict[str, int]:
-    """For each state with more rows than one core's share, the number of tasks that should write it."""
-    cores = silver.sparkSession.sparkContext.defaultParallelism
-    totals = silver.rollup("state").count().orderBy(F.desc("count"), "state").take(min(cores, _MAX_LARGE_STATES) + 1)
-    shards = {state: math.ceil(cores * n_rows / totals[0]["count"]) for state, n_rows in totals[1:]}
-    return {state: n_shards for state, n_shards in shards.items() if n_shards > 1}
 
 
 def with_state_folder(silver: DataFrame) -> DataFrame:
@@ -44,9 +34,8 @@ def with_state_folder(silver: DataFrame) -> DataFrame:
     Large states are salted over several tasks. Rebalancing then splits whatever is still too large, which is all
     that a stream relies on, and packs small states together, so that files are few and even.
     """
-    shards = {} if silver.isStreaming else _large_state_shards(silver)
-    salts = " ".join(f"WHEN {literal(state)} THEN pmod(hash(id), {n_shards})" for state, n_shards in shards.items())
-    shard = F.expr(f"CASE state {salts} ELSE 0 END" if shards else "0")
+    shards = None if silver.isStreaming else count_shards(silver, "state")
+    shard = F.expr(f"pmod(hash(id), {shards or 1})")
     folder_safe = {
         "irregular_state": F.expr(f"if({_REGULAR_STATE}, NULL, state)"),
         "state": F.expr(f"if({_REGULAR_STATE}, state, '{IRREGULAR_STATE}')"),

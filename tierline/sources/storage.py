@@ -129,12 +129,7 @@ def write_table(frame: DataFrame, path: str, partition_by: str | None = None) ->
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute ``frame`` once into a scratch table, which outlives any executor.
-
-    The planner knows the true size of the result. As a join side it is therefore broadcast only while it
-    is below ``spark.sql.autoBroadcastJoinThreshold``; beyond that it is a plain shuffle input, which
-    lets adaptive execution split the partitions of hot keys.
-    """
+    """Compute ``frame`` once into a scratch table, which outlives any executor and is cheap to count."""
     return write_table(frame, f"{scratch_folder(frame.sparkSession, 'table')}/rows")
 
 

@@ -16,9 +16,6 @@ from tierline.settings import fingerprint
 from tierline.sources.schemas import TABLE_SCHEMAS
 from tierline.sources.storage import exists
 
-# A scan with this many stored bytes per core keeps every core busy by itself.
-_SPLIT_BYTES = 8 * 2**20
-
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
@@ -33,17 +30,6 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return scan(spark, table_path(data_dir, name), name)
 
 
-def spread_if_small(frame: DataFrame) -> DataFrame:
-    """Share a small table out over all cores before costly work per row. Large tables and streams stay as they are.
-
-    Scans are split by compressed size, so rows that compress well can put minutes of work into a single task.
-    """
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    if frame.isStreaming or frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() > cores * _SPLIT_BYTES:
-        return frame
-    return frame.repartition(cores)
-
-
 def nan_as_null(frame: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
     """Make null the only missing value, in the named or all double columns; Spark sorts NaN above every number."""
     names = names or [name for name, kind in frame.dtypes if kind == "double"]

@@ -7,8 +7,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from tierline.balancing import spread_if_small
 from tierline.sources import storage
-from tierline.sources.tables import spread_if_small
 from tierline.streaming.outputs import StreamOutputs
 
 StreamJob = Callable[[DataFrame, StreamOutputs], None]
