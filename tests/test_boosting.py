@@ -6,7 +6,7 @@ import pytest
 from tests.support import confusion_counts, macro_f1, rows_of
 from tierline.functions.tiers import TIERS
 from tierline.models.base import with_yes_chances
-from tierline.models.boosting import OneAgainstRestModel, apply_patience, boost
+from tierline.models.boosting import OneAgainstRestModel, apply_patience, boost, round_schedule
 from tierline.models.store import Predictor
 from tierline.queries import models
 from tierline.settings import DEFAULTS, Boosting
@@ -44,6 +44,11 @@ def test_patience(losses, rounds_run, best_round, early_stopped):
     assert history.early_stopped == early_stopped
 
 
+def test_a_large_budget_is_approached_in_steps():
+    assert round_schedule(DEFAULTS.models.boosted_tuned) == [187, 750, 3000]
+    assert round_schedule(SETTINGS.models.boosted) == [4]
+
+
 def test_a_stopped_fit_is_cut_back_to_its_best_round(examples, stopped):
     booster, history = stopped
     assert history.early_stopped and len(history.val_losses) == history.best_round + HASTY.patience + 1

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -67,3 +69,17 @@ def join_lookup(
     if lookup.count() <= max_rows:
         return many.join(F.broadcast(lookup), list(keys), how)
     return join_salted(many, lookup, keys, how)
+
+
+def drop_repeats(frame: DataFrame, key: str) -> DataFrame:
+    """One row per ``key``. A stream remembers every key, so that no repeat comes too late.
+
+    Spark thins out repeats before the shuffle only in a batch. On a stream all rows of a hot key would go to one
+    task, so each Arrow batch is thinned out first.
+    """
+
+    def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch[key].unique(), batch[key]))
+
+    return (frame.mapInArrow(first_of_each, frame.schema) if frame.isStreaming else frame).dropDuplicates([key])

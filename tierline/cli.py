@@ -57,7 +57,7 @@ def _show(records: Iterable[Mapping[str, Any]], *columns: str) -> None:
 def _delivery(lake: Lake, args: argparse.Namespace) -> Source | None:
     if args.csv:
         return delivered_files(lake.spark, args.csv)
-    return args.lines and Source.of_table(lake.spark, args.lines, "export_lines")
+    return Source.of_table(lake.spark, args.lines, "export_lines") if args.lines else None
 
 
 def _run(lake: Lake, settings: Settings, args: argparse.Namespace) -> None:
@@ -66,7 +66,8 @@ def _run(lake: Lake, settings: Settings, args: argparse.Namespace) -> None:
     check_model_names(args.models)
     facts = scan(lake.spark, args.facts, "declared_facts") if args.facts else None
     data_stages = [stage for stage in args.stages if stage in DATA_STAGES]
-    run = build_layers(lake, _delivery(lake, args), data_stages, settings, args.force, facts)
+    source = Source.of_table(lake.spark, args.listings, "listings") if args.listings else _delivery(lake, args)
+    run = build_layers(lake, source, data_stages, settings, args.force, facts, typed=bool(args.listings))
     if run.actions:
         _show({"layer": layer, "action": action} for layer, action in run.actions.items())
         _show(run.lineage.records, "stage", "rows_in", "rows_out", "rows_dropped", "pct_dropped", "whitelisted")
@@ -169,10 +170,12 @@ def _parser() -> argparse.ArgumentParser:
             add_options(added)
         return added
 
-    def delivery(to: argparse.ArgumentParser, required: bool = False) -> None:
-        group = to.add_mutually_exclusive_group(required=required)
+    def delivery(to: argparse.ArgumentParser, text_only: bool = False) -> None:
+        group = to.add_mutually_exclusive_group(required=text_only)
         group.add_argument("--csv", help="delivered CSV file, or a folder of them")
         group.add_argument("--lines", help="Parquet table of delivered lines")
+        if not text_only:
+            group.add_argument("--listings", help="Parquet table of listings that are already typed")
 
     def sample(to: argparse.ArgumentParser) -> None:
         to.add_argument("--sample", type=int, metavar="ROWS", help="train on a stratified subsample")
@@ -187,7 +190,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--cv", action=argparse.BooleanOptionalAction, default=True, help="cross-validate each model")
     command("status", _status)
     command("explore", _explore)
-    command("diagnose-load", _diagnose_load, partial(delivery, required=True))
+    command("diagnose-load", _diagnose_load, partial(delivery, text_only=True))
     command("diagnose-row-loss", _diagnose_row_loss)
     command("tune", _tune, sample).add_argument("--trials", type=int, default=15, help="random settings to try")
     command("ablate", _ablate)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import threading
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from py4j.java_collections import JavaArray
@@ -35,8 +36,11 @@ PRICE_FRAMINGS = {
 
 
 def apply_patience(val_losses: Sequence[float], settings: Boosting) -> History:
-    """Cut the losses off at the first round that lies ``patience`` past the best one so far."""
-    best = 0
+    """Cut the losses off at the first round that lies ``patience`` past the best one so far.
+
+    Without any losses, the best round is the last of the budget.
+    """
+    best = 0 if val_losses else settings.round_budget - 1
     for current, loss in enumerate(val_losses):
         if loss < val_losses[best]:
             best = current
@@ -45,6 +49,14 @@ def apply_patience(val_losses: Sequence[float], settings: Boosting) -> History:
     return History(list(val_losses), best, settings.round_budget)
 
 
+def round_schedule(settings: Boosting) -> list[int]:
+    """The lengths to try, up to the budget. The shorter fits together add at most a third to the longest."""
+    lengths = [settings.round_budget]
+    while lengths[0] // _GROWTH >= 2 * settings.patience:
+        lengths.insert(0, lengths[0] // _GROWTH)
+    return lengths
+
+
 def _first_trees(spark: SparkSession, booster: Model, n_trees: int) -> Model:
     """The booster as it was after ``n_trees`` rounds, through a constructor that PySpark does not wrap."""
     fitted = booster._java_obj
@@ -95,16 +107,12 @@ def boost(
         # MLlib's logistic loss is twice the natural log loss.
         return booster, [loss / 2 for loss in booster.evaluateEachIteration(val)]
 
-    def attempt(n_rounds: int) -> tuple[list[Model], History]:
-        boosters, losses = zip(*map_together(examples.spark, lambda label: fit(label, n_rounds), labels))
-        if not validated:
-            return list(boosters), History([], n_rounds - 1, n_rounds)
+    for n_rounds in round_schedule(settings) if validated else [settings.round_budget]:
+        boosters, losses = zip(*map_together(examples.spark, partial(fit, n_rounds=n_rounds), labels))
         history = apply_patience(np.mean(losses, axis=0).tolist(), settings)
-        if n_rounds < settings.round_budget and history.best_round + settings.patience >= n_rounds:
-            return attempt(min(_GROWTH * n_rounds, settings.round_budget))
-        return [_first_trees(examples.spark, booster, history.best_round + 1) for booster in boosters], history
-
-    return attempt(min(_GROWTH * settings.patience, settings.round_budget) if validated else settings.round_budget)
+        if history.best_round + settings.patience < n_rounds:
+            break
+    return [_first_trees(examples.spark, booster, history.best_round + 1) for booster in boosters], history
 
 
 @dataclass(frozen=True, kw_only=True)

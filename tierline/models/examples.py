@@ -19,6 +19,8 @@ from tierline.sources.storage import checkpoint
 
 _ROWS_FOR_ONE_PARTITION = 10_000
 _MAX_PARTITION_ROWS = 1_000_000
+# A resample can weigh more than the rows that it was drawn from.
+_SUM_HEADROOM = 4
 
 
 def lay_out(rows: DataFrame, n_rows: int, spread: int = 1) -> DataFrame:
@@ -60,8 +62,14 @@ class Examples:
 
     @property
     def tier_weights(self) -> tuple[float, ...]:
-        """The weight of a train row per tier. Either way the weights add up to the number of train rows."""
-        return balanced_weights(self.sizes["train"]) if self.balanced else (1.0,) * len(CODES)
+        """The weight of a train row per tier. Either way the weights add up to the number of train rows.
+
+        They keep only as many binary places as make every sum of them exact, so that a classification tree comes
+        out the same in whichever order the executors' counts arrive.
+        """
+        weights = balanced_weights(self.sizes["train"]) if self.balanced else (1.0,) * len(CODES)
+        unit = math.ulp(_SUM_HEADROOM * max(self.size("train"), 1))
+        return tuple(round(weight / unit) * unit for weight in weights)
 
     def size(self, split: str) -> int:
         return sum(self.sizes.get(split, ()))

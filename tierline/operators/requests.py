@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from tierline.balancing import drop_repeats
 from tierline.functions.documents import as_number, as_string, is_missing, member
 from tierline.functions.sql import all_evaluated_once, array, literal, within
 from tierline.functions.text import stripped
@@ -23,8 +24,8 @@ def _number(value: str) -> str:
 
 
 def once_per_request(deliveries: DataFrame) -> DataFrame:
-    """Drop redeliveries. On a stream this remembers every id, so that no redelivery is too late."""
-    return deliveries.dropDuplicates(["request_id"])
+    """Drop redeliveries, however late they come."""
+    return drop_repeats(deliveries, "request_id")
 
 
 def validate_requests(requests: DataFrame, quality: Quality = DEFAULTS.quality) -> DataFrame:

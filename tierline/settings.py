@@ -129,6 +129,10 @@ class Boosting:
     round_budget: int = 500
     patience: int = 30
 
+    def __post_init__(self) -> None:
+        if min(self.round_budget, self.patience) < 1:
+            raise SettingsError("round_budget and patience must be at least 1")
+
 
 @dataclass(frozen=True)
 class Models:

@@ -80,7 +80,7 @@ class Layer:
     def manifest(self) -> dict[str, Any] | None:
         """The manifest of the current build, or None if it or its data is missing or incomplete."""
         manifest = storage.read_json(self.spark, self.manifest_path)
-        if not isinstance(manifest, dict) or not {"fingerprint", "schema", "lineage"} <= manifest.keys():
+        if not isinstance(manifest, dict) or not {"fingerprint", "bytes", "schema", "lineage"} <= manifest.keys():
             return None
         path = self.data_path(manifest)
         intact = storage.exists(self.spark, path) and storage.data_bytes(self.spark, path) == manifest["bytes"]

@@ -6,6 +6,7 @@ import time
 
 from pyspark.sql import DataFrame
 
+from tierline.balancing import drop_repeats
 from tierline.functions.sql import aliased, literal
 from tierline.functions.text import content_digest
 from tierline.models.store import Predictor
@@ -39,7 +40,8 @@ def running_facts(listings: DataFrame) -> DataFrame:
     """One row with the raw facts of all listings so far. Its state is that row and a digest per distinct listing."""
     listings = nan_as_null(listings)
     flags = listings.selectExpr("price", *aliased(**{fact: COUNTED_FACTS[fact] for fact in RUNNING_COUNTS}))
-    originals = listings.selectExpr(f"{content_digest()} AS content").dropDuplicates().selectExpr("true AS original")
+    contents = listings.selectExpr(f"{content_digest()} AS content")
+    originals = drop_repeats(contents, "content").selectExpr("true AS original")
     return flags.unionByName(originals, allowMissingColumns=True).selectExpr(
         *aliased(
             **{fact: f"count_if({fact})" for fact in RUNNING_COUNTS},
