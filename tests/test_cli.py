@@ -41,6 +41,14 @@ def test_a_changed_setting_rebuilds_only_what_depends_on_it(home, tmp_path, caps
     assert "bronze reused silver reused gold built" in " ".join(capsys.readouterr().out.split())
 
 
+def test_typed_listings_are_held_to_their_declared_facts(lake, odd_dir, capsys):
+    command = ["run", lake.root, "--stages", "ingest", "--listings", f"{odd_dir}/listings.parquet"]
+    assert main([*command, "--facts", f"{odd_dir}/declared_facts.parquet"]) == 1
+    assert "declared facts do not hold" in capsys.readouterr().err and lake.bronze.manifest() is None
+    assert main(command) == 0
+    assert lake.bronze.require()["statistics"]["duplicates_excluding_identity"] == 199
+
+
 def test_diagnoses_leave_their_reports(spark, home):
     assert main(["diagnose-load", str(home / "lake"), "--csv", str(home / "csv")]) == 0
     sections = report(home, "load_diagnosis")

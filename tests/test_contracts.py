@@ -8,6 +8,10 @@ from tierline.operators.facts import check_facts, enforce_facts
 from tierline.operators.outcomes import enforce_labels
 from tierline.operators.rules import RAW_CONTRACT, enforce, report_violations, silver_contract
 from tierline.plans.lineage import Lineage
+from tierline.queries.deliveries import raw_rule_violations
+from tierline.queries.evaluation import tier_label_check
+from tierline.queries.listings import declared_facts_check, silver_rule_report
+from tierline.queries.preparation import tier_quota_sample
 from tierline.settings import DEFAULTS
 from tierline.sources.tables import read_table
 
@@ -64,6 +68,26 @@ def test_unknown_labels_are_listed(spark, odd_dir):
         enforce_labels(scores, "predicted_tier")
 
 
+def test_the_raw_contract_lets_files_share_an_id(spark):
+    rows = frame_of(spark, "listings", [listing(1, region="a.csv"), listing(1, region="b.csv")])
+    enforce(rows.withColumnRenamed("region", "file_name"), RAW_CONTRACT)
+
+
+@pytest.mark.parametrize(
+    ("query", "message"),
+    [
+        (raw_rule_violations, "id unique: 3 rows"),
+        (silver_rule_report, "state not_null: 2 rows"),
+        (declared_facts_check, "raw Rows"),
+        (tier_label_check, "'budget'"),
+        (tier_quota_sample, "of 1295"),
+    ],
+)
+def test_strict_queries_fail_on_odd_tables(spark, odd_dir, query, message):
+    with pytest.raises(ContractViolation, match=message):
+        query(spark, odd_dir, strict=True)
+
+
 def test_drop_guard_fails_above_the_limit_and_keeps_the_record():
     lineage = Lineage()
     lineage.record("at_the_limit", 100, 75, "made up", 0)

@@ -25,15 +25,19 @@ def _cores(frame: DataFrame) -> int:
     return frame.sparkSession.sparkContext.defaultParallelism
 
 
+def _estimated_bytes(frame: DataFrame) -> int:
+    """The planner's estimate, which goes by the size of the files."""
+    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def spread_if_small(frame: DataFrame) -> DataFrame:
     """Share a small table out over all cores before costly work per row. Large tables and streams stay as they are.
 
     Scans are split by compressed size, so rows that compress well can put minutes of work into a single task.
     """
-    if frame.isStreaming:
+    if frame.isStreaming or _estimated_bytes(frame) > _cores(frame) * _SPLIT_BYTES:
         return frame
-    estimated_bytes = frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return frame.repartition(_cores(frame)) if estimated_bytes <= _cores(frame) * _SPLIT_BYTES else frame
+    return frame.repartition(_cores(frame))
 
 
 def count_shards(frame: DataFrame, key: str) -> str | None:
@@ -47,13 +51,22 @@ def count_shards(frame: DataFrame, key: str) -> str | None:
     return f"CASE {key} {cases} ELSE 1 END" if cases else None
 
 
-def join_salted(many: DataFrame, one: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_salted(
+    many: DataFrame, one: DataFrame, keys: Sequence[str], how: str = "inner", bulky: bool = False
+) -> DataFrame:
     """Join each row of ``many`` to the row of ``one`` with its keys, however many rows share the last key.
 
     The rows of a hot key are dealt over several shards, and only that key's partner is copied to each of them.
     Dealing goes by position, so that identical rows spread too; ``many`` should therefore be a filtered scan, whose
     order is the same when a task is run again.
+
+    No salt is needed where Spark broadcasts ``one`` anyway. ``bulky`` forbids that, for rows that are far larger in
+    memory than the planner believes.
     """
+    if bulky:
+        one = one.hint("merge")
+    elif _estimated_bytes(one) <= one.sparkSession._jconf.autoBroadcastJoinThreshold():
+        return many.join(one, list(keys), how)
     shards = count_shards(many, keys[-1])
     if shards is None:
         return many.join(one, list(keys), how)

@@ -173,24 +173,30 @@ def rank_models(outcomes: DataFrame) -> DataFrame:
         for split in ("train", "test")
     }
     listings = outcomes.select("split", "id", "true_code").distinct()
-    baseline = guess_majority(listings.selectExpr(*aliased(**tier_counts)))
+    guess = guess_majority(listings.selectExpr(*aliased(**tier_counts)))
+    baseline = guess.selectExpr("confusion", *metrics.named("macro_f1")).first()
+    baseline_row = from_records(
+        outcomes.sparkSession,
+        [{"is_baseline": True, "model_name": BASELINE_NAME, "confusion": baseline.confusion}],
+        "is_baseline boolean, model_name string, confusion array<bigint>",
+    )
     shown = ("macro_f1", "accuracy", "quadratic_weighted_kappa", "adjacent_accuracy", "tier_mae")
-    scored = (
+    rank = (
+        "row_number() OVER (PARTITION BY is_baseline"
+        " ORDER BY round(macro_f1, 12) DESC, round(quadratic_weighted_kappa, 12) DESC NULLS LAST, model_name)"
+    )
+    return (
         count_confusions(outcomes.where("split = 'test'"))
         .selectExpr("false AS is_baseline", "model_name", "confusion")
-        .union(baseline.selectExpr("true", literal(BASELINE_NAME), "confusion"))
-        .where("array_max(confusion) > 0")
+        .union(baseline_row.where("array_max(confusion) > 0"))
         .selectExpr("is_baseline", "model_name", f"{N_ROWS} AS n_test", *metrics.named(*shown))
+        .selectExpr(
+            f"if(is_baseline, 0, {rank}) AS position",
+            *("model_name", "n_test", *shown),
+            f"macro_f1 - {literal(baseline.macro_f1)} AS vs_baseline",
+        )
+        .selectExpr("*", "position = 1 AS is_best")
     )
-    ranking = (
-        "OVER (ORDER BY is_baseline DESC, round(macro_f1, 12) DESC,"
-        " round(quadratic_weighted_kappa, 12) DESC NULLS LAST, model_name)"
-    )
-    return scored.selectExpr(
-        f"row_number() {ranking} - 1 AS position",
-        *("model_name", "n_test", *shown),
-        f"macro_f1 - first(macro_f1) {ranking} AS vs_baseline",
-    ).selectExpr("*", "position = 1 AS is_best")
 
 
 def edge_distance(price: str, edges: Sequence[float]) -> str:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tierline.functions.features import vehicle_age
 from tierline.functions.sql import aliased, array, band, columns, inline, literal, percent, struct
@@ -22,9 +23,13 @@ def _median_prices(silver: DataFrame, key: str, expression: str, **more: str) ->
     return prices.groupBy(key).agg(*columns(n_rows="sum(n_rows)", median_price=f"round({median('price')})", **more))
 
 
-def _top(groups: DataFrame, order: str, size: int, position: str) -> DataFrame:
-    """The first rows by ``order``, numbered from 1. Spark plans this as a top-k, without a full sort."""
-    return groups.selectExpr("*", f"row_number() OVER (ORDER BY {order}) AS {position}").where(f"{position} <= {size}")
+def _top(groups: DataFrame, key: str, by: str, size: int, position: str) -> DataFrame:
+    """The ``size`` groups with the highest ``by``, the lower key on ties, numbered from 1 in ``position``."""
+    best = groups.orderBy(F.desc(by), key).limit(size)
+    listed = best.selectExpr(f"sort_array(collect_list(struct(-{by}, {key} AS tie_break, *))) AS listed")
+    return listed.selectExpr("posexplode(listed) AS (ahead, entry)").selectExpr(
+        *(f"entry.{name}" for name in groups.columns), f"ahead + 1 AS {position}"
+    )
 
 
 def _mileage_band(features: Features) -> str:
@@ -66,15 +71,16 @@ def count_tiers(silver: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
 def profile_missingness(bronze: DataFrame) -> DataFrame:
     """The columns, ranked by how often they are null or NaN."""
     nulls = aliased(**{name: f"count_if({name} IS NULL)" for name in bronze.columns})
+    entries = array(struct(n_values=f"all_rows - {name}", column_name=literal(name)) for name in bronze.columns)
     return (
         nan_as_null(bronze)
         .selectExpr("count(*) AS all_rows", *nulls)
-        .selectExpr("all_rows", inline(struct(column_name=literal(name), n_null=name) for name in bronze.columns))
+        .selectExpr("all_rows", f"posexplode(sort_array({entries})) AS (ahead, entry)")
         .selectExpr(
-            "column_name",
-            "n_null",
-            f"{percent('n_null', 'all_rows')} AS pct_null",
-            "row_number() OVER (ORDER BY n_null DESC, column_name) AS position",
+            "entry.column_name",
+            "all_rows - entry.n_values AS n_null",
+            f"{percent('all_rows - entry.n_values', 'all_rows')} AS pct_null",
+            "ahead + 1 AS position",
         )
     )
 
@@ -113,13 +119,13 @@ def rank_brands(silver: DataFrame, settings: Settings = DEFAULTS, min_rows: int
     luxury_share = percent(f"sum(if(price > {literal(settings.tier_edges[-1])}, n_rows, 0))", "sum(n_rows)", 1)
     named = silver.where("manufacturer IS NOT NULL")
     brands = _median_prices(named, "brand", tidied("manufacturer"), pct_luxury_tier=luxury_share)
-    dearest = _top(brands.where(f"n_rows > {min_rows}"), "median_price DESC, brand", size, "top_rank")
+    dearest = _top(brands.where(f"n_rows > {min_rows}"), "brand", "median_price", size, "top_rank")
     return brands.join(dearest.select("brand", "top_rank"), "brand", "left")
 
 
 def rank_states(silver: DataFrame, size: int = 10) -> DataFrame:
     """The states with the most listings, and their median price."""
-    largest = _top(_median_prices(silver, "state", "state"), "n_rows DESC, state", size, "position")
+    largest = _top(_median_prices(silver, "state", "state"), "state", "n_rows", size, "position")
     return largest.select("state", "position", "n_rows", "median_price")
 
 

@@ -117,7 +117,8 @@ def report_violations(rows: DataFrame, contract: Contract) -> DataFrame:
 
 def enforce(rows: DataFrame, contract: Contract) -> None:
     """Fail with counts and examples per broken check. Sound data costs a single aggregation."""
-    n_broken, n_repeats = rows.selectExpr(f"count_if({contract.any_broken})", "count(id) - count(DISTINCT id)").first()
+    repeats = f"count(id) - count(DISTINCT {', '.join([*contract.id_scope, 'id'])})"
+    n_broken, n_repeats = rows.selectExpr(f"count_if({contract.any_broken})", repeats).first()
     if not n_broken and not n_repeats:
         return
     failed = report_violations(rows, contract).where("NOT passed").collect()

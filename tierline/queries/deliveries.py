@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tierline.functions.sql import columns
 from tierline.operators import csv_lines
 from tierline.operators.deliveries import explain_refusals, inspect_lines, judge_files
-from tierline.operators.rules import RAW_CONTRACT, find_violations
+from tierline.operators.rules import RAW_CONTRACT, enforce, find_violations
 from tierline.plans.diagnosis import diagnose_load
 from tierline.plans.layers import build_layers, measure_layers, read_audit
 from tierline.queries.inputs import lines_of
@@ -30,9 +30,11 @@ def csv_dialect_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_lines.audit_dialects(read_table(spark, data_dir, "export_lines"))
 
 
-def raw_rule_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every typed line and rule of the raw contract that it breaks."""
+def raw_rule_violations(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Every typed line and rule of the raw contract that it breaks. With ``strict``, any such line is an error."""
     typed = inspect_lines(read_table(spark, data_dir, "export_lines")).where("status = 'typed'")
+    if strict:
+        enforce(typed, RAW_CONTRACT)
     cases = find_violations(typed, RAW_CONTRACT, ["line_id", "file_name", "id"])
     return cases.select("line_id", "column_name", "check_name", "file_name", "id", "failing_number")
 

@@ -7,7 +7,7 @@ from tierline.operators import curves, evaluation, ordinal
 from tierline.operators.bootstrap import bootstrap_metrics
 from tierline.operators.calibration import fit_sigmoids
 from tierline.operators.features import derive_features
-from tierline.operators.outcomes import count_labels, join_truth
+from tierline.operators.outcomes import count_labels, enforce_labels, join_truth
 from tierline.operators.redundancy import check_memorisation, with_signature
 from tierline.queries.inputs import silver_of
 from tierline.sources.tables import from_records, read_table
@@ -25,9 +25,12 @@ def _thresholds(spark: SparkSession, data_dir: str) -> DataFrame:
     return curves.sweep_thresholds(_outcomes(spark, data_dir))
 
 
-def tier_label_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every label that a model logged, and whether it names a tier."""
-    return count_labels(read_table(spark, data_dir, "model_scores"))
+def tier_label_check(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Every label that a model logged, and whether it names a tier. With ``strict``, any other is an error."""
+    scores = read_table(spark, data_dir, "model_scores")
+    if strict:
+        enforce_labels(scores, "predicted_tier")
+    return count_labels(scores)
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:

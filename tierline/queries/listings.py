@@ -17,14 +17,20 @@ def raw_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     return facts.summarise_delivery(read_table(spark, data_dir, "listings"))
 
 
-def declared_facts_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every row of ``declared_facts`` with what the listings really show."""
-    return facts.check_facts(read_table(spark, data_dir, "listings"), read_table(spark, data_dir, "declared_facts"))
-
-
-def silver_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The silver contract applied to the uncleaned listings, with examples per check."""
-    return rules.report_violations(read_table(spark, data_dir, "listings"), rules.silver_contract())
+def declared_facts_check(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """Every declared fact with what the listings really show. With ``strict``, a broken one is an error."""
+    listings, declared = read_table(spark, data_dir, "listings"), read_table(spark, data_dir, "declared_facts")
+    if strict:
+        facts.enforce_facts(listings, declared)
+    return facts.check_facts(listings, declared)
+
+
+def silver_rule_report(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """The silver contract applied to the uncleaned listings. With ``strict``, a failed check is an error."""
+    listings = read_table(spark, data_dir, "listings")
+    if strict:
+        rules.enforce(listings, rules.silver_contract())
+    return rules.report_violations(listings, rules.silver_contract())
 
 
 def duplicate_listing_groups(spark: SparkSession, data_dir: str) -> DataFrame:

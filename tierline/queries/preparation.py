@@ -35,10 +35,10 @@ def stratified_subsample(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, map_together(spark, draw, SUBSAMPLE_TARGETS))
 
 
-def tier_quota_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A sample with a fixed number of listings per tier."""
+def tier_quota_sample(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+    """A sample with a fixed number of listings per tier. With ``strict``, a tier with too few is an error."""
     quotas = DEFAULTS.sampling.tier_quotas
-    sample = sampling.draw_quotas(labelled_of(spark, data_dir), quotas)
+    sample = sampling.draw_quotas(labelled_of(spark, data_dir), quotas, strict=strict)
     quota, available = sampling.by_tier(quotas), sampling.by_tier([sum(n) for n in zip(*sample.sizes.values())])
     return sample.rows.selectExpr(
         "price_tier AS tier",
