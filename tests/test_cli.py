@@ -5,8 +5,10 @@ import shutil
 
 import pytest
 
-from tests.support import HEADER, csv_line, listing
+from tests.support import HEADER, assert_same_rows, csv_line, listing, rows_of
 from tierline.cli import main
+from tierline.sources.sample_data import sample_listings
+from tierline.sources.schemas import LISTING_COLUMNS
 
 TREE_ONLY = ["--models", "decision_tree", "--no-cv"]
 
@@ -34,6 +36,19 @@ def test_a_run_leaves_lineage_metrics_and_a_model(home, capsys):
     assert "decision_tree" in capsys.readouterr().out
 
 
+def test_sample_data_goes_through_every_stage_and_model(lake):
+    assert main(["sample-data", lake.root, "--rows", "3000"]) == 0
+    brief = json.dumps({"boosted.round_budget": 2, "boosted_tuned.round_budget": 2, "random_forest.n_trees": 10})
+    assert main(["run", lake.root, "--csv", f"{lake.root}/sample_csv", "--no-cv", "--set", f"models={brief}"]) == 0
+    assert_same_rows(
+        rows_of(lake.bronze.read().select(*LISTING_COLUMNS)), rows_of(sample_listings(lake.spark, 3000, seed=42))
+    )
+    assert [record["pct_dropped"] for record in lake.read_report("lineage")] == pytest.approx([0, 1, 5, 0, 0], abs=1)
+    metrics = lake.read_report("metrics")
+    assert len(metrics["models"]) == 8
+    assert all(entry["macro_f1"] > metrics["baseline"]["macro_f1"] + 0.25 for entry in metrics["models"])
+
+
 def test_a_changed_setting_rebuilds_only_what_depends_on_it(home, tmp_path, capsys):
     moved = shutil.copytree(home / "lake", tmp_path / "moved")
     options = ["--csv", str(home / "csv"), "--stages", "ingest,silver,gold", "--set", "features.age_old=12"]

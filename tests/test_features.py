@@ -36,8 +36,9 @@ def test_untidy_categories_match_and_missing_ones_do_not(spark):
 
 
 def test_thresholds_come_from_the_settings(spark):
-    settings = DEFAULTS.override({"features.current_year": 2030, "tier_edges": [1, 2, 3]})
-    (row,) = gold_of(spark, {}, settings=settings)
+    changes = {"features.current_year": 2030, "features.condition_scale.worn": 1.5, "tier_edges": [1, 2, 3]}
+    (row,) = gold_of(spark, {"condition": "worn"}, settings=DEFAULTS.override(changes))
+    assert row["condition_numeric"] == 1.5
     assert (row["vehicle_age"], row["is_old"], row["price_tier"]) == (15, 1, "Luxury")
 
 

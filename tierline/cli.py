@@ -30,6 +30,7 @@ from tierline.session import start_session
 from tierline.settings import DEFAULTS, Settings
 from tierline.sources.deliveries import delivered_files
 from tierline.sources.lake import Lake
+from tierline.sources.sample_data import sample_listings, write_delivery
 from tierline.sources.schemas import TABLE_SCHEMAS
 from tierline.sources.tables import Source, scan, to_records
 from tierline.streaming import jobs
@@ -78,6 +79,13 @@ def _run(lake: Lake, settings: Settings, args: argparse.Namespace) -> None:
         print(f"saved {report['selection']['best_model']} in {lake.model_folder}")
 
 
+def _sample_data(lake: Lake, settings: Settings, args: argparse.Namespace) -> None:
+    """Write made-up CSV files to try the other commands on."""
+    folder = f"{lake.root}/sample_csv"
+    write_delivery(sample_listings(lake.spark, args.rows, settings.seed), folder)
+    print(f"{args.rows} listings in {folder}")
+
+
 def _status(lake: Lake, _: Settings, __: argparse.Namespace) -> None:
     """Show the layers' sizes, their superseded builds and the saved model."""
     _show(to_records(measure_layers(lake)))
@@ -188,6 +196,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--force", action="store_true", help="rebuild layers even if they are current")
     run.add_argument("--facts", help="Parquet table of declared facts that bronze must bear out")
     run.add_argument("--cv", action=argparse.BooleanOptionalAction, default=True, help="cross-validate each model")
+    command("sample-data", _sample_data).add_argument("--rows", type=int, default=5000, help="listings to make up")
     command("status", _status)
     command("explore", _explore)
     command("diagnose-load", _diagnose_load, partial(delivery, text_only=True))

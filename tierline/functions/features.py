@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 
-from tierline.functions.sql import array, band, literal, position_in
+from tierline.functions.sql import array, band, literal, look_up
 from tierline.settings import Features
 
 FeatureGroup = Callable[[Features], Mapping[str, str]]
@@ -45,7 +45,7 @@ def _mileage_per_year(settings: Features) -> str:
 
 
 def _condition_score(settings: Features) -> str:
-    return position_in("condition", settings.condition_scale)
+    return look_up("condition", settings.condition_scale)
 
 
 def age_group(settings: Features) -> dict[str, str]:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -61,9 +61,9 @@ def one_of(value: str, choices: Sequence[str]) -> str:
     return f"{value} IN ({', '.join(map(literal, choices))})" if choices else "false"
 
 
-def position_in(value: str, choices: Sequence[str]) -> str:
-    """The position of ``value`` among the choices, from 0; null if it is none of them."""
-    return f"map_from_arrays({array(map(literal, choices))}, sequence(0, {len(choices) - 1}))[{value}]"
+def look_up(value: str, table: Mapping[str, float]) -> str:
+    """The entry of ``table`` for ``value``, which is evaluated only once; null if there is none."""
+    return f"map_from_arrays({array(map(literal, table))}, {array(map(literal, table.values()))})[{value}]"
 
 
 def within(value: str, bounds: Bounds) -> str:

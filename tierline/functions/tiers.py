@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from tierline.functions.sql import array, band, literal, position_in, total
+from tierline.functions.sql import array, band, literal, look_up, total
 
 # In price order; a tier's code is its position.
 TIERS = ("Budget", "Mid-Range", "Premium", "Luxury")
@@ -20,7 +20,7 @@ def tier_name(code: str) -> str:
 
 def tier_code(name: str) -> str:
     """Null for anything but exactly a tier's name."""
-    return position_in(name, TIERS)
+    return look_up(name, dict(zip(TIERS, CODES)))
 
 
 def likeliest_code(scores: str) -> str:

@@ -40,6 +40,7 @@ def _flag(category: str, words: str) -> str:
     return f"coalesce(list_contains(string_split('{words}', ', '), {category}), false)"
 
 
+# The feature definitions with their thresholds and word lists, stated apart from those that Spark uses.
 AGE_FEATURES = {
     "vehicle_age": "greatest(2021 - year, 0)",
     "age_squared": "vehicle_age * vehicle_age",

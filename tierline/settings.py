@@ -67,8 +67,10 @@ class Features:
     mileage_very_high: float = 150_000.0
     mileage_per_year_low: float = 10_000.0
     mileage_per_year_high: float = 15_000.0
-    # Seller-reported conditions from worst to best; a condition's score is its position, from 0.
-    condition_scale: tuple[str, ...] = ("salvage", "poor", "fair", "good", "excellent", "like new", "new")
+    # The score of each condition that a seller can report; any other stays missing.
+    condition_scale: dict[str, float] = field(
+        default_factory=lambda: {"new": 6, "like new": 5, "excellent": 4, "good": 3, "fair": 2, "poor": 1, "salvage": 0}
+    )
 
 
 @dataclass(frozen=True)
@@ -202,6 +204,8 @@ def _changed(current: Any, change: Any, path: str) -> Any:
                 raise SettingsError(f"{path} has no '{name}'; it has {', '.join(values)}")
             values[name] = _changed(values[name], {rest: value} if rest else value, f"{path}.{name}")
         return replace(current, **values)
+    if isinstance(current, dict) and isinstance(change, Mapping):
+        return {**current, **change}
     if isinstance(current, tuple) and isinstance(change, (list, tuple)):
         return tuple(_changed(current[0], item, path) if current else item for item in change)
     if type(change) is type(current) or (type(current), type(change)) == (float, int):

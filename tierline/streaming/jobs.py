@@ -2,20 +2,18 @@
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import DataFrame
 
 from tierline.balancing import drop_repeats
 from tierline.functions.sql import aliased, literal
 from tierline.functions.text import content_digest
 from tierline.models.store import Predictor
-from tierline.operators.cleaning import clean_listings, count_survivors
+from tierline.operators.cleaning import clean_listings
 from tierline.operators.csv_lines import for_staging, type_lines
 from tierline.operators.facts import COUNTED_FACTS
 from tierline.operators.features import gold_rows
 from tierline.operators.requests import REQUEST_FIELDS, once_per_request, rejected_requests, validate_requests
-from tierline.plans.lineage import Record, stage_record
+from tierline.plans.lineage import Record, measure_gates, stage_record
 from tierline.plans.scoring import answer_requests
 from tierline.settings import DEFAULTS, Settings
 from tierline.sources.lake import with_state_folder
@@ -57,13 +55,13 @@ def track_facts(listings: DataFrame, outputs: StreamOutputs) -> None:
 
 
 def extend_layers(listings: DataFrame, outputs: StreamOutputs, settings: Settings = DEFAULTS) -> None:
-    """Append clean listings to ``silver`` and their features to ``gold``, and publish each batch's ``lineage``."""
+    """Append clean listings to ``silver`` and their features to ``gold``, and publish each batch's ``lineage``.
+
+    The three are separate queries: each reads only the columns that it needs, and takes every listing exactly once.
+    """
 
     def account_for(batch: DataFrame) -> list[Record]:
-        started = time.perf_counter()
-        survivors = count_survivors(batch, settings.quality)
-        seconds = (time.perf_counter() - started) / len(survivors)
-        return [stage_record(gate.stage, *rows, gate.reason, seconds, settings.drop_guard) for gate, *rows in survivors]
+        return [stage_record(*measured, settings.drop_guard) for measured in measure_gates(batch, settings.quality)]
 
     silver = clean_listings(listings, settings.quality)
     outputs.append("silver", with_state_folder(silver), partition_by="state")
