@@ -4,7 +4,8 @@ import importlib
 
 import pytest
 
-from tests.support import assert_same_rows, rows_of, run_sql
+from tests.support import assert_same_rows, run_sql
+from tierline.session import map_together
 
 MODULES = ("deliveries", "listings", "exploration", "preparation", "evaluation", "runs", "requests", "streams")
 
@@ -15,13 +16,20 @@ def stated_queries():
         statements = vars(importlib.import_module(f"tierline.queries.{module}_sql"))
         for name, query in vars(queries).items():
             if callable(query) and not name.startswith("_") and name.upper() in statements:
-                yield pytest.param(query, statements[name.upper()], id=name)
+                yield pytest.param((query, statements[name.upper()]), id=name)
+
+
+@pytest.fixture(scope="module", params=list(stated_queries()))
+def case(request, spark, small_dir, odd_dir, empty_dir):
+    """A statement, and its query's result on each set of tables. The three runs overlap, to save time."""
+    query, statement = request.param
+    folders = [small_dir, odd_dir, empty_dir]
+    return statement, dict(zip(folders, map_together(spark, lambda folder: query(spark, folder).toArrow(), folders)))
 
 
 @pytest.mark.parametrize("tables", ["small_dir", "odd_dir", "empty_dir"])
-@pytest.mark.parametrize(("query", "statement"), list(stated_queries()))
-def test_query_equals_its_statement(spark, request, query, statement, tables):
-    data_dir = request.getfixturevalue(tables)
-    expected, actual = run_sql(statement, data_dir), query(spark, data_dir)
-    assert actual.columns == expected.column_names
-    assert_same_rows(rows_of(actual), expected.to_pylist())
+def test_query_equals_its_statement(request, case, tables):
+    (statement, results), data_dir = case, request.getfixturevalue(tables)
+    actual, expected = results[data_dir], run_sql(statement, data_dir)
+    assert actual.column_names == expected.column_names
+    assert_same_rows(actual.to_pylist(), expected.to_pylist())

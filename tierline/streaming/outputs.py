@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import threading
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +15,20 @@ from tierline.sources import storage
 
 _STATE_STORE_OPTION = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_OPTION_LOCK = threading.Lock()
+
+
+@contextmanager
+def _state_on_disk(spark: SparkSession) -> Iterator[None]:
+    """Deduplication state grows with the data, so queries start with RocksDB unless the session has chosen a store."""
+    with _OPTION_LOCK:
+        chosen = spark.conf.get(_STATE_STORE_OPTION, None)
+        spark.conf.set(_STATE_STORE_OPTION, chosen or _ROCKSDB)
+        try:
+            yield
+        finally:
+            if not chosen:
+                spark.conf.unset(_STATE_STORE_OPTION)
 
 
 class StreamOutputs:
@@ -28,15 +44,9 @@ class StreamOutputs:
         self._schemas: dict[str, StructType] = {}
 
     def _start(self, name: str, writer: DataStreamWriter) -> None:
-        """Deduplication state grows with the data, so it is kept on disk unless the session has chosen a store."""
-        chosen = self.spark.conf.get(_STATE_STORE_OPTION, None)
-        self.spark.conf.set(_STATE_STORE_OPTION, chosen or _ROCKSDB)
-        try:
-            resumable = writer.option("checkpointLocation", f"{self.folder}/checkpoints/{name}")
+        resumable = writer.option("checkpointLocation", f"{self.folder}/checkpoints/{name}")
+        with _state_on_disk(self.spark):
             self._queries.append(resumable.trigger(**self._trigger).start())
-        finally:
-            if not chosen:
-                self.spark.conf.unset(_STATE_STORE_OPTION)
 
     def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
         """Append to a Parquet table. The sink's commit log hides the files of a batch that did not finish."""
