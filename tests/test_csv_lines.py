@@ -1,7 +1,7 @@
 import random
 
 from tests.support import HEADER, csv_line, frame_of, listing, numbered_lines, rows_of, session_options
-from tierline.operators.csv_lines import NULL_WORDS, malformed_lines, parse_files, typed_rows
+from tierline.operators.csv_lines import NULL_WORDS, join_broken_records, malformed_lines, parse_files, typed_rows
 from tierline.sources.deliveries import read_lines
 from tierline.sources.schemas import LISTING_COLUMNS, NUMERIC_COLUMNS
 
@@ -65,6 +65,19 @@ def test_damaged_lines_are_judged_like_a_strict_reader_would(spark):
     assert {row["line_id"] for row in rows_of(malformed_lines(parsed))} == read.keys() - expected.keys()
 
 
+def test_broken_records_are_joined_and_no_other_line_is_touched(spark):
+    def record(number, n_lines):
+        return csv_line(listing(number, description="\n".join(['a, "b"'] + [""] * (n_lines - 1))))
+
+    stray = record(9, 1) + '"'
+    kept_whole = [HEADER, record(1, 3), record(2, 1), record(3, 2), stray, record(4, 1), stray]
+    too_long, unclosed = record(5, 4), [stray, record(6, 1)]
+    files = dict.fromkeys(["a.csv", "b.csv"], "\n".join([*kept_whole, too_long, *unclosed]).split("\n"))
+    joined = join_broken_records(frame_of(spark, "export_lines", numbered_lines(files)), max_lines=3)
+    expected = [(name, line) for name in files for line in [*kept_whole, *too_long.split("\n"), *unclosed]]
+    assert [(row["file_name"], row["line"]) for row in rows_of(joined.orderBy("line_id"))] == expected
+
+
 def test_files_read_in_many_splits_keep_their_line_order(spark, tmp_path):
     files = {"big one.csv": [f"line {n}" if n % 9 else "" for n in range(1, 2000)], "small.csv": ["only"]}
     for name, lines in files.items():

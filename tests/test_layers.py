@@ -89,6 +89,14 @@ def test_strict_ingest_fails_on_a_refused_file(spark, lake):
     assert lake.bronze.manifest() is None
 
 
+def test_line_breaks_in_quoted_fields_can_be_allowed(spark, lake):
+    lines = numbered_lines({"a.csv": [HEADER, *csv_line(listing(1, description="two\nlines")).split("\n")]})
+    settings = DEFAULTS.override({"ingest.max_record_lines": 2})
+    build_layers(lake, Source.of_rows(frame_of(spark, "export_lines", lines)), ["ingest"], settings)
+    assert [row["description"] for row in rows_of(lake.bronze.read())] == ["two\nlines"]
+    assert lake.bronze.require()["csv_bytes"] == sum(len(line["line"]) + 1 for line in lines)
+
+
 def test_bronze_that_contradicts_its_declared_facts_is_not_published(spark, lake):
     declared = frame_of(spark, "declared_facts", [{"basis": "raw", "fact": "rows", "expected": 2}])
     with pytest.raises(ContractViolation, match="rows: expected 2.0, observed 1.0"):

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tierline.balancing import join_lookup, spread_if_small
 from tierline.functions.sql import columns, evaluated_once, inline, is_finite, literal, one_of, struct
+from tierline.operators.ordering import running_totals
 from tierline.sources.schemas import LISTING_COLUMNS, NUMERIC_COLUMNS
 from tierline.sources.storage import materialize
 
@@ -27,6 +28,7 @@ _RECORD = literal(rf'\A(?:"{_QUOTED}"|{_BARE})(?:,(?:"{_QUOTED}"|{_BARE})){{{_WI
 _NEXT_FIELD = literal(rf'(?s)("?+)((?<="){_QUOTED}|{_BARE})\1,|.+')
 _DECIMAL = literal(r"\A *+[+-]?(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z")
 _ESCAPE = literal(r"(?s)\\.")
+N_QUOTES = """octet_length(line) - octet_length(replace(line, '"'))"""
 
 # Whether a line has the right number of fields when it is read in each way.
 DIALECTS = {
@@ -36,6 +38,35 @@ DIALECTS = {
 }
 
 
+def join_broken_records(lines: DataFrame, max_lines: int) -> DataFrame:
+    """Put the lines of each record with line breaks in quoted fields together again, under its first line id.
+
+    A line with an odd number of quotes opens such a record and the file's next one closes it. A stray quote must
+    not swallow sound lines, so a span's lines stay as they are unless at most ``max_lines`` make one whole record.
+    """
+    span = ["file_name", "span"]
+    flagged = materialize(spread_if_small(lines).selectExpr("line_id", "file_name", f"({N_QUOTES}) % 2 AS odd"))
+    inside = materialize(
+        running_totals(flagged, ["file_name"], "line_id", ["odd"])
+        .where("odd = 1 OR running_odd % 2 = 1")
+        .selectExpr("line_id", "file_name", "odd", "(running_odd + 1) DIV 2 AS span")
+    )
+    spans = inside.groupBy(*span).agg(*columns(record_id="min(line_id)", n_lines="count(*)", n_odd="sum(odd)"))
+    records = materialize(spans.where(f"n_odd = 2 AND n_lines <= {max_lines}").select(*span, "record_id"))
+    members = materialize(join_lookup(inside, records, span).select("line_id", "record_id"))
+
+    marked = join_lookup(lines, members, ["line_id"], "left")
+    text = r"array_join(parts.line, '\n')"
+    joined = (
+        marked.where("record_id IS NOT NULL")
+        .groupBy("record_id", "file_name")
+        .agg(*columns(parts="sort_array(collect_list(struct(line_id, file_name, line)))"))
+        .selectExpr("parts", f"{struct(line_id='record_id', file_name='file_name', line=text)} AS whole")
+        .selectExpr(f"inline(if(whole.line RLIKE {_RECORD}, array(whole), parts))")
+    )
+    return marked.where("record_id IS NULL").select("line_id", "file_name", "line").union(joined)
+
+
 def mark_headers(lines: DataFrame) -> DataFrame:
     """Add ``is_header``, true for each file's first line. The join is on the unique line id, so it cannot skew."""
     first_lines = lines.groupBy("file_name").agg(F.min("line_id").alias("line_id"))

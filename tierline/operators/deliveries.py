@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from tierline.functions.sql import aliased, columns, inline, literal, percent, struct, within
 from tierline.functions.text import content_digest
-from tierline.operators.csv_lines import parse_files
+from tierline.operators.csv_lines import N_QUOTES, parse_files
 from tierline.operators.ordering import running_totals
 from tierline.operators.rules import N_EXAMPLES, RAW_CONTRACT, find_violations
 from tierline.settings import DEFAULTS, Ingest, Quality
@@ -79,7 +79,7 @@ def diagnose_files(lines: DataFrame, quality: Quality = DEFAULTS.quality) -> Dat
     """Per file: physical lines against records, duplicates, and what the price filter would keep."""
     measures = aliased(
         n_bytes=_LINE_BYTES,
-        quotes="""octet_length(line) - octet_length(replace(line, '"'))""",
+        quotes=N_QUOTES,
         content=f"if({_TYPED}, {content_digest()}, NULL)",
         priced=within("price", quality.price),
     )

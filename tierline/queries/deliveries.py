@@ -20,6 +20,12 @@ def csv_typed_read(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_lines.typed_rows(write_table(staged, new_folder(spark, "staged"), partition_by="status"))
 
 
+def csv_multiline_read(spark: SparkSession, data_dir: str, max_lines: int = 100) -> DataFrame:
+    """Like ``csv_typed_read``, but quoted fields may hold line breaks; a record takes the id of its first line."""
+    records = csv_lines.join_broken_records(read_table(spark, data_dir, "export_lines"), max_lines)
+    return csv_lines.typed_rows(csv_lines.parse_files(records))
+
+
 def malformed_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every data line that cannot be typed, in full, to send back to whoever delivered it."""
     return csv_lines.malformed_lines(csv_lines.parse_files(read_table(spark, data_dir, "export_lines")))

@@ -13,10 +13,10 @@ _NUMBERS_HOLD = " AND ".join(
 )
 
 
-def typed_lines(is_header: str) -> str:
+def typed_lines(is_header: str, source: str = "export_lines") -> str:
     """The tables ``lines``, with ``is_header``, and ``typed``."""
     return f"""
-    lines AS (SELECT *, {is_header} AS is_header FROM export_lines),
+    lines AS (SELECT *, {is_header} AS is_header FROM {source}),
     pieces AS (
         SELECT line_id, file_name, list_transform(
             regexp_extract_all(line || ',', '{_FIELD},', 1),
@@ -30,7 +30,8 @@ def typed_lines(is_header: str) -> str:
         FROM fields WHERE {_NUMBERS_HOLD})"""
 
 
-_TYPED = typed_lines("line_id = min(line_id) OVER (PARTITION BY file_name)")
+_FIRST_LINE = "line_id = min(line_id) OVER (PARTITION BY file_name)"
+_TYPED = typed_lines(_FIRST_LINE)
 
 _VERDICTS = f"""{_TYPED},
     findings AS (
@@ -49,6 +50,25 @@ _VERDICTS = f"""{_TYPED},
 
 CSV_TYPED_READ = f"WITH {_TYPED} SELECT * FROM typed"
 
+CSV_MULTILINE_READ = f"""
+    WITH counted AS (
+        SELECT *, (len(string_split(line, '"')) - 1) % 2 AS odd,
+            sum(odd) OVER (PARTITION BY file_name ORDER BY line_id) AS odd_so_far
+        FROM export_lines),
+    spans AS (
+        SELECT *, max(if((odd_so_far - odd) % 2 = 0, line_id, NULL)) OVER (PARTITION BY file_name ORDER BY line_id)
+            AS first_id
+        FROM counted),
+    whole AS (
+        SELECT first_id FROM spans GROUP BY first_id
+        HAVING count(*) <= 100 AND regexp_full_match(string_agg(line, chr(10) ORDER BY line_id), {_RECORD})),
+    placed AS (
+        SELECT *, if(first_id IN (FROM whole), first_id, line_id) AS record_id FROM spans),
+    records(line_id, file_name, line) AS (
+        SELECT record_id, file_name, string_agg(line, chr(10) ORDER BY line_id) FROM placed GROUP BY 1, 2),
+    {typed_lines(_FIRST_LINE, "records")}
+    SELECT * FROM typed"""
+
 MALFORMED_CSV_LINES = f"""
     WITH {_TYPED}
     SELECT line_id, file_name, line FROM lines ANTI JOIN typed USING (line_id) WHERE NOT is_header AND line <> ''"""

@@ -26,9 +26,13 @@ class Bounds:
 
 @dataclass(frozen=True)
 class Ingest:
-    """What a delivery must look like to enter bronze. With ``strict``, a refused file fails the run."""
+    """What a delivery must look like to enter bronze.
+
+    ``max_record_lines`` above 1 allows line breaks in quoted fields. With ``strict``, a refused file fails the run.
+    """
 
     header: str = ",".join(LISTING_COLUMNS)
+    max_record_lines: int = 1
     min_county_null_pct: float = 99.9
     pct_tolerance: float = 0.1
     strict: bool = False
