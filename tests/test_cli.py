@@ -82,6 +82,16 @@ def test_requests_are_answered_in_a_batch_and_as_they_arrive(spark, home, odd_di
     assert in_batch and sorted(in_batch) == sorted(streamed)
 
 
+def test_a_query_is_stored_among_the_reports(lake, tiny_dir, capsys):
+    command = ["query", lake.root, "--name", "tier_distribution", "--tables", tiny_dir]
+    assert main(command) == 0
+    assert lake.spark.read.parquet(capsys.readouterr().out.split()[-1]).count() == 4
+    assert main([*command, "--set", "seed=1"]) == 1
+    with pytest.raises(SystemExit):
+        main(["query", "--help"])
+    assert "bootstrap_intervals: 95% intervals" in capsys.readouterr().out
+
+
 @pytest.mark.parametrize(
     ("options", "message"),
     [

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import json
 import sys
 import tomllib
@@ -26,12 +27,14 @@ from tierline.plans.reproducibility import check_reproducibility
 from tierline.plans.scoring import score_batch
 from tierline.plans.training import train_models
 from tierline.plans.tuning import search_boosting
+from tierline.queries.catalogue import QUERIES
 from tierline.session import start_session
 from tierline.settings import DEFAULTS, Settings
 from tierline.sources.deliveries import delivered_files
 from tierline.sources.lake import Lake
 from tierline.sources.sample_data import sample_listings, write_delivery
 from tierline.sources.schemas import TABLE_SCHEMAS
+from tierline.sources.storage import unique_name, write_table
 from tierline.sources.tables import Source, scan, to_records
 from tierline.streaming import jobs
 from tierline.streaming.arrivals import read_arrivals
@@ -160,6 +163,17 @@ def _stream(lake: Lake, settings: Settings, args: argparse.Namespace) -> None:
     outputs.wait()
 
 
+def _query(lake: Lake, settings: Settings, args: argparse.Namespace) -> None:
+    """Run a ready-made query on a folder of tables, and store its result among the lake's reports."""
+    query = QUERIES[args.name]
+    changed = {"settings": settings} if args.config or args.set else {}
+    if changed and "settings" not in inspect.signature(query).parameters:
+        raise SettingsError(f"{args.name} takes no settings")
+    path = f"{lake.root}/reports/{unique_name(args.name)}"
+    write_table(query(lake.spark, args.tables, **changed), path).show()
+    print(f"all rows: {path}")
+
+
 def _names(text: str) -> list[str]:
     return [name.strip() for name in text.split(",") if name.strip()]
 
@@ -212,6 +226,11 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--job", required=True, choices=_STREAM_INPUTS)
     stream.add_argument("--inbox", required=True, help="folder in which files arrive")
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '1 minute'; otherwise end when done")
+    query = command("query", _query)
+    query.add_argument("--name", required=True, choices=QUERIES, metavar="NAME", help="one of the queries below")
+    query.add_argument("--tables", required=True, help="folder of the input tables")
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name}: {job.__doc__}" for name, job in QUERIES.items())
     return parser
 
 
