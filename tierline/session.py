@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -33,6 +34,19 @@ def start_session(name: str = "tierline", options: Mapping[str, str] | None = No
     return SparkSession.builder.appName(name).config(map={**SESSION_OPTIONS, **(options or {})}).getOrCreate()
 
 
+@contextmanager
+def default_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
+    """Apply those of ``options`` that the session has not chosen itself, and take them back afterwards."""
+    unchosen = [name for name in options if spark.conf.get(name, None) is None]
+    for name in unchosen:
+        spark.conf.set(name, options[name])
+    try:
+        yield
+    finally:
+        for name in unchosen:
+            spark.conf.unset(name)
+
+
 def map_together(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item], at_once: int = 8
 ) -> list[Result]:

@@ -6,6 +6,7 @@ import json
 import tempfile
 import uuid
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tierline.errors import SettingsError
 
 _DAMAGED_FILE_ERRORS = ("org.apache.hadoop.fs.ChecksumException", "java.io.EOFException")
+_SCRATCH_TABLES: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
@@ -100,7 +102,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise SettingsError("set spark.checkpoint.dir to a folder that every executor can reach")
         folder = tempfile.mkdtemp(prefix="tierline-")
     if not context.getCheckpointDir():
@@ -130,7 +132,31 @@ def write_table(frame: DataFrame, path: str, partition_by: str | None = None) ->
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into a scratch table, which outlives any executor and is cheap to count."""
-    return write_table(frame, f"{scratch_folder(frame.sparkSession, 'table')}/rows")
+    folder = scratch_folder(frame.sparkSession, "table")
+    table = write_table(frame, f"{folder}/rows")
+    _SCRATCH_TABLES[table] = folder
+    return table
+
+
+def materialize_bucketed(frame: DataFrame, key: str, n_buckets: int) -> DataFrame:
+    """Like ``materialize``, for a table that is grouped or joined by ``key`` again and again without a shuffle."""
+    spark = frame.sparkSession
+    folder, name = scratch_folder(spark, "table"), f"tierline_{uuid.uuid4().hex}"
+    frame.write.bucketBy(n_buckets, key).saveAsTable(name, "parquet", path=f"{folder}/rows")
+    table = spark.table(name)
+    # The scan keeps the layout, and an external table keeps its files, so the catalogue is left as it was.
+    spark.sql(f"DROP TABLE {name}")
+    _SCRATCH_TABLES[table] = folder
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free scratch tables that nothing will read again. Frames that this run did not materialize are left alone."""
+    for table in tables:
+        if folder := _SCRATCH_TABLES.pop(table, None):
+            file_system, location = _locate(table.sparkSession, folder)
+            file_system.delete(location, True)
+            file_system.cancelDeleteOnExit(location)
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:

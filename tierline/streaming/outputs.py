@@ -3,32 +3,24 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from tierline.session import default_options
 from tierline.sources import storage
 
-_STATE_STORE_OPTION = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_OPTION_LOCK = threading.Lock()
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Deduplication state grows with the data, so queries start with RocksDB unless the session has chosen a store."""
-    with _OPTION_LOCK:
-        chosen = spark.conf.get(_STATE_STORE_OPTION, None)
-        spark.conf.set(_STATE_STORE_OPTION, chosen or _ROCKSDB)
-        try:
-            yield
-        finally:
-            if not chosen:
-                spark.conf.unset(_STATE_STORE_OPTION)
+# Deduplication state grows with the data, so it is kept on disk. No space is reserved ahead for each partition.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
+_START_LOCK = threading.Lock()
 
 
 class StreamOutputs:
@@ -45,7 +37,7 @@ class StreamOutputs:
 
     def _start(self, name: str, writer: DataStreamWriter) -> None:
         resumable = writer.option("checkpointLocation", f"{self.folder}/checkpoints/{name}")
-        with _state_on_disk(self.spark):
+        with _START_LOCK, default_options(self.spark, _STATE_ON_DISK):
             self._queries.append(resumable.trigger(**self._trigger).start())
 
     def append(self, name: str, rows: DataFrame, partition_by: str | None = None) -> None:
@@ -54,6 +46,12 @@ class StreamOutputs:
         writer = rows.writeStream.format("parquet").option("path", f"{self.folder}/{name}")
         self._start(name, writer.partitionBy(partition_by) if partition_by else writer)
 
+    def for_each_batch(
+        self, name: str, rows: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
+    ) -> None:
+        """Hand every batch and its id to ``handle``, which gets the same batch again after a stop."""
+        self._start(name, rows.writeStream.outputMode(mode).foreachBatch(handle))
+
     def publish(self, name: str, rows: DataFrame, describe: Callable[[DataFrame], Any], mode: str = "append") -> None:
         """Write a small JSON document per batch. A repeated batch writes the same file again."""
 
@@ -62,7 +60,7 @@ class StreamOutputs:
             storage.write_json(self.spark, f"{self.folder}/{name}/batch-{batch_id:012d}.json", document)
 
         storage.make_folder(self.spark, f"{self.folder}/{name}")
-        self._start(name, rows.writeStream.outputMode(mode).foreachBatch(write))
+        self.for_each_batch(name, rows, write, mode)
 
     def wait(self) -> None:
         """Block until every query has ended. If one fails, the others are stopped and its error is raised."""
