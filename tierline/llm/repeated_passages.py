@@ -2,7 +2,8 @@
 
 No index of a whole corpus fits a task, so the corpus is cut up such that equal windows always meet. A window's
 *anchor* is the least hash of the shorter strings inside it, which depends on its bytes alone. Consecutive windows
-with one anchor form a *piece*. Pieces go to an index by anchor, and the matching statistics mark their long matches.
+that take their anchor from one place form a *piece*, so equal windows lie in different pieces with the same anchor.
+Pieces go to an index by anchor, and the matching statistics mark their long matches.
 
 Three steps keep that small and even, and none loses a match. A piece whose anchor occurs once cannot repeat and stays
 at home. Equal pieces are indexed once, with their number of copies. The pieces of an anchor that has too many are cut
@@ -43,27 +44,23 @@ class Windows:
     def cut(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         """The text, start, end and anchor of each piece. Every window of every text lies in exactly one piece."""
         data, offsets = bytes_of(texts)
-        anchors = self._anchors(data)
-        stops = offsets[1:] - self.length + 1
-        cuts = np.unique(np.concatenate([run_starts(anchors), offsets, stops.clip(0)]))
+        hashes, anchors = self._hash(data)
+        stops, passed = offsets[1:] - self.length + 1, np.flatnonzero(hashes[: len(anchors)] == anchors) + 1
+        cuts = np.unique(np.concatenate([run_starts(anchors), passed, offsets, np.maximum(stops, offsets[:-1])]))
         text = np.searchsorted(offsets, cuts[:-1], "right") - 1
-
-        # Periodic text keeps one anchor for ever, so runs are divided further.
-        most = self.length - self.anchor_length + 1
-        n_parts = np.where(cuts[:-1] < stops[text], -(-np.diff(cuts) // most), 0)
-        text, starts = np.repeat(text, n_parts), np.repeat(cuts[:-1], n_parts) + most * positions_within(n_parts)
-        ends = np.minimum(starts + most, np.repeat(cuts[1:], n_parts)) + self.length - 1
+        inside = cuts[:-1] < stops[text]
+        text, starts, ends = text[inside], cuts[:-1][inside], cuts[1:][inside] + self.length - 1
         return text, starts - offsets[text], ends - offsets[text], anchors[starts]
 
-    def _anchors(self, data: np.ndarray) -> np.ndarray:
-        """The anchor of the window at each position. Both the hash and the minimum double their reach in a step."""
+    def _hash(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """At each position, the hash of the short string and the window's anchor. Each step doubles their reach."""
         hashes = data.astype(np.uint64)
         for level, step in enumerate(_doubling_steps(self.anchor_length)):
             hashes = hashes[:-step] * np.uint64(pow(_ODD_MULTIPLIER, 2**level, 2**64)) + hashes[step:]
-        hashes = (hashes * np.uint64(_ODD_MULTIPLIER)).view(np.int64)
+        anchors = hashes = (hashes * np.uint64(_ODD_MULTIPLIER)).view(np.int64)
         for step in _doubling_steps(self.length - self.anchor_length + 1):
-            hashes = np.minimum(hashes[:-step], hashes[step:])
-        return hashes
+            anchors = np.minimum(anchors[:-step], anchors[step:])
+        return hashes, anchors
 
     def narrowed(self) -> Windows:
         """Anchors that are four times nearer to the length of a window."""
