@@ -1,8 +1,13 @@
-"""Language identification by compression: a text is shortest under the dictionary of its own language."""
+"""Language identification by compression: a text is shortest under the dictionary of its own language.
+
+A text is compressed as the list of its distinct words, so that case, marks and its own repetitions carry no weight.
+Literals are not entropy-coded, which leaves matches in the dictionary as nearly the only way to save a byte.
+"""
 
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
@@ -17,7 +22,20 @@ UNDETERMINED = "und"
 
 # A long text is compressed in chunks, as it would otherwise serve as its own dictionary.
 _CHUNK_BYTES = 4096
-_EXCERPT_BYTES = 256
+_NON_LETTERS_TO_SPACE = bytes(byte if byte > 127 or chr(byte).isalpha() else 32 for byte in range(256))
+# Without something to save, a short chunk would be stored as it is, and small gains would not show.
+_PADDING = bytes(24)
+
+
+def _distinct_words(text: str) -> list[bytes]:
+    return list(dict.fromkeys(text.lower().encode().translate(_NON_LETTERS_TO_SPACE).split()))
+
+
+def _compressor(content: bytes) -> Callable[[bytes], bytes]:
+    options = zstandard.ZstdCompressionParameters.from_level(-1, min_match=5, hash_log=15, write_content_size=0)
+    dictionary = zstandard.ZstdCompressionDict(content.rjust(8), zstandard.DICT_TYPE_RAWCONTENT)
+    dictionary.precompute_compress(compression_params=options)
+    return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=options).compress
 
 
 @dataclass(frozen=True)
@@ -25,18 +43,17 @@ class LanguageModel:
     """Raw dictionary content by language. A winner must be ``min_margin`` shorter than the runner-up, as a share."""
 
     dictionaries: Mapping[str, bytes]
-    min_margin: float = 0.02
-    level: int = 3
+    min_margin: float = 0.05
 
     def identifier(self) -> Callable[[str], dict]:
         """A function from a text to the fields that ``identify_languages`` returns."""
-        compressors = {lang: self._compressor(content) for lang, content in self.dictionaries.items()}
+        compressors = {lang: _compressor(content) for lang, content in self.dictionaries.items()}
 
         def identify(text: str) -> dict:
             if not compressors or not any(map(str.isalpha, text)):
                 return {"lang": UNDETERMINED, "closest": UNDETERMINED, "margin": 0.0, "confidence": 0.0}
-            data = text.lower().encode()
-            chunks = [data[start : start + _CHUNK_BYTES] for start in range(0, len(data), _CHUNK_BYTES)]
+            data = b" ".join([b"", *_distinct_words(text), b""])
+            chunks = [data[start : start + _CHUNK_BYTES] + _PADDING for start in range(0, len(data), _CHUNK_BYTES)]
             sizes = sorted((sum(map(len, map(compress, chunks))), lang) for lang, compress in compressors.items())
             least, closest = sizes[0]
             margin = 1 - least / sizes[1][0] if len(sizes) > 1 else 1.0
@@ -47,26 +64,20 @@ class LanguageModel:
 
         return identify
 
-    def _compressor(self, content: bytes) -> Callable[[bytes], bytes]:
-        dictionary = zstandard.ZstdCompressionDict(content.rjust(8), zstandard.DICT_TYPE_RAWCONTENT)
-        dictionary.precompute_compress(level=self.level)
-        return zstandard.ZstdCompressor(self.level, dictionary, write_content_size=False).compress
-
 
-def _thin_out(texts: list[str], n_bytes: int) -> bytes:
-    """Evenly spaced excerpts of the distinct texts, ``n_bytes`` in all, so that many authors have a say."""
-    data = "\n".join(dict.fromkeys(texts)).lower().encode()
-    stride = max(_EXCERPT_BYTES, len(data) * _EXCERPT_BYTES // n_bytes)
-    return b"".join(data[start : start + _EXCERPT_BYTES] for start in range(0, len(data), stride))[:n_bytes]
+def _dictionary(texts: list[str], n_bytes: int) -> bytes:
+    """The words that most texts use, the commonest last, where references to them are shortest."""
+    uses = Counter(word for text in dict.fromkeys(texts) for word in _distinct_words(text))
+    return b"".join(word + b" " for word, _ in reversed(uses.most_common()))[-n_bytes:]
 
 
-def fit_languages(docs: DataFrame, sample_bytes: int = 2**20, dictionary_bytes: int = 112 * 2**10) -> LanguageModel:
+def fit_languages(docs: DataFrame, sample_bytes: int = 2**20, dictionary_bytes: int = 32 * 2**10) -> LanguageModel:
     """Build a dictionary for each value of ``lang`` from a sample of at most ``sample_bytes`` of its texts.
 
     Rows without a language or without a letter teach nothing. With no other rows, every text is undetermined.
     """
     samples = sample_strata(docs.where(F.col("text").rlike(r"\p{L}")), F.col("lang"), sample_bytes)
-    return LanguageModel({lang: _thin_out(sample.texts, dictionary_bytes) for lang, sample in samples.items()})
+    return LanguageModel({lang: _dictionary(sample.texts, dictionary_bytes) for lang, sample in samples.items()})
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
