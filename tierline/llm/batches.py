@@ -48,12 +48,6 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.concatenate([np.ones(min(len(values), 1), bool), values[1:] != values[:-1]]))
 
 
-def positions_within(lengths: np.ndarray) -> np.ndarray:
-    """0, 1, 2, ... within each of some consecutive pieces."""
-    offsets = offsets_of(lengths)
-    return np.arange(offsets[-1]) - np.repeat(offsets[:-1], lengths)
-
-
 def bytes_of(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All bytes of a string or binary array without nulls, and the offsets of its values in them."""
     strings = strings.cast(pa.large_binary())
@@ -64,6 +58,12 @@ def bytes_of(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def binary_array(offsets: np.ndarray, data: np.ndarray) -> pa.Array:
+    """The reverse of ``bytes_of``."""
+    buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
+
+
 def list_array(offsets: np.ndarray, values: Any) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tierline.balancing import join_lookup, spread_if_small
-from tierline.functions.sql import one_of
+from tierline.functions.sql import columns, one_of
 from tierline.llm.corpus import BROADCAST_ROWS, for_text_join, settle, whole_text
 from tierline.session import default_options
 from tierline.sources import storage
@@ -45,7 +45,7 @@ def _locator() -> Column:
 
 
 class CopyStream:
-    """Deduplicates the Parquet files (``doc_id``, ``text``) at ``source``, keeping its state and verdicts in ``folder``.
+    """Deduplicates the Parquet files (``doc_id``, ``text``) at ``source``, with its state and verdicts in ``folder``.
 
     The files must stay in place unchanged, since the state points into them. ``digest`` may be any function from text
     to a string: a weak one costs comparisons, but never merges different texts.
@@ -59,7 +59,8 @@ class CopyStream:
         digest: Callable[[Column], Column] = sha256,
         batch_bytes: int = BATCH_BYTES,
     ) -> None:
-        self.spark, self.source, self.folder, self._digest, self._batch_bytes = spark, source, folder, digest, batch_bytes
+        self.spark, self.source, self.folder = spark, source, folder
+        self._digest, self._batch_bytes = digest, batch_bytes
         storage.make_folder(spark, f"{folder}/verdicts")
 
     def catch_up(self) -> CopyStream:
@@ -125,7 +126,7 @@ class CopyStream:
         """
         verdicts = self.spark.read.schema(_VERDICTS).parquet(f"{self.folder}/verdicts", recursiveFileLookup=True)
         members = verdicts.selectExpr("*", "concat_ws(' ', first.file, first.row, differing) AS copy_of")
-        sizes = members.groupBy("copy_of").agg(F.expr("min(struct(doc_id, locator)) AS keeper"), F.expr("count(*) AS n"))
+        sizes = members.groupBy("copy_of").agg(*columns(keeper="min(struct(doc_id, locator))", n="count(*)"))
         # Only a digest collision makes the key long, and such keys must not be broadcast.
         max_rows = BROADCAST_ROWS if verdicts.where("differing IS NOT NULL").isEmpty() else -1
         return join_lookup(members, settle(sizes.where("n > 1")), ["copy_of"], "left", max_rows).selectExpr(
@@ -156,8 +157,9 @@ def find_copies(docs: DataFrame) -> DataFrame:
 def drop_copies(docs: DataFrame) -> DataFrame:
     """Keep one row, unchanged, of each group of equal texts: that with the smallest id, also among repeated rows."""
     others = {name: f"column_{at}" for at, name in enumerate(docs.columns) if name != "text"}
-    carried = docs.toDF(*(others.get(name, name) for name in docs.columns)).withColumn("doc_id", F.col(others["doc_id"]))
+    renamed = [others.get(name, name) for name in docs.columns]
+    carried = docs.toDF(*renamed).withColumn("doc_id", F.col(others["doc_id"]))
     groups, delivered = _stream_rows(carried, *map(F.col, others.values()))
     dropped = for_text_join(settle(groups.where("NOT kept").select("locator")))
     kept = delivered.join(dropped, "locator", "anti")
-    return kept.select(*(others.get(name, name) for name in docs.columns)).toDF(*docs.columns)
+    return kept.select(*renamed).toDF(*docs.columns)

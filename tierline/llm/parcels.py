@@ -9,7 +9,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 
-from tierline.llm.batches import bytes_of, offsets_of
+from tierline.llm.batches import binary_array, bytes_of, offsets_of
 
 _OPENS_VALUE = 128
 
@@ -36,8 +36,7 @@ def pack(rows: np.ndarray, starts: np.ndarray | None = None) -> pa.Array:
     data[offsets[:-1]] = values.astype(np.uint8) | _OPENS_VALUE
     for place, (longer, digit) in enumerate(digits, 1):
         data[offsets[longer] + place] = digit
-    bounds = offsets[np.append(starts, len(rows)) * rows.shape[1]].astype(np.int32)
-    return pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(bounds), pa.py_buffer(data)])
+    return binary_array(offsets[np.append(starts, len(rows)) * rows.shape[1]], data)
 
 
 def unpack(parcels: pa.ChunkedArray, n_columns: int) -> tuple[np.ndarray, np.ndarray]:

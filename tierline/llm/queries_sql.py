@@ -13,10 +13,11 @@ WINDOW copies AS (PARTITION BY text)
 QUALITY_MEASURES = r"""
 WITH parts AS (
     SELECT doc_id, coalesce(text, '') AS whole, regexp_extract_all(whole, '[^\x20\x09-\x0D]+') AS words,
-           list_filter(string_split(whole, chr(10)), line -> regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
+           list_filter(string_split(whole, chr(10)), lambda line: regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
     FROM documents
 ), triples AS (
-    SELECT doc_id, unnest(range(len(words))) AS place, unnest(words) AS a, unnest(words[2:]) AS b, unnest(words[3:]) AS c
+    SELECT doc_id, unnest(range(len(words))) AS place,
+           unnest(words) AS a, unnest(words[2:]) AS b, unnest(words[3:]) AS c
     FROM parts
 ), repeated AS (
     SELECT doc_id, place FROM triples WHERE c IS NOT NULL QUALIFY count(*) OVER (PARTITION BY doc_id, a, b, c) > 1

@@ -20,8 +20,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tierline.balancing import join_lookup
-from tierline.llm.batches import bytes_of, list_array, offsets_of, positions_within, run_starts, slices
+from tierline.balancing import join_lookup, join_salted
+from tierline.llm.batches import binary_array, bytes_of, list_array, offsets_of, run_starts, slices
 from tierline.llm.corpus import select_texts, settle
 from tierline.llm.run_length_index import RunLengthIndex
 from tierline.sources.storage import release
@@ -98,7 +98,8 @@ def _shared_pieces(texts: DataFrame, windows: Windows) -> DataFrame:
             text, starts, ends, anchors = (column[wanted] for column in pieces)
             whole = batch["data"].to_pylist()
             data = [whole[at][start:end] for at, start, end in zip(text.tolist(), starts.tolist(), ends.tolist())]
-            columns = [*batch.select(["key", "copies"]).take(text).columns, starts, anchors, pa.array(data, pa.binary())]
+            parents = batch.select(["key", "copies"]).take(text).columns
+            columns = [*parents, starts, anchors, pa.array(data, pa.binary())]
             yield pa.record_batch(columns, ["parent", "copies", "start", "anchor", "data"])
 
     held = texts.where(f"length(data) >= {windows.length}").selectExpr("*", "xxhash64(key) AS holder")
@@ -164,7 +165,8 @@ def _repeated_spans(texts: DataFrame, windows: Windows) -> DataFrame:
         spans = _index_pieces(join_lookup(distinct, crowded, ["anchor"], "anti"), windows).union(finer)
         scratch = [finer]
     placed = pieces.select("key", "parent", "start").join(spans, "key")
-    found = settle(placed.selectExpr("parent AS key", "start + span_start AS span_start", "start + span_end AS span_end"))
+    shifted = (f"start + {name} AS {name}" for name in ("span_start", "span_end"))
+    found = settle(placed.selectExpr("parent AS key", *shifted))
     release(pieces, distinct, crowded, *scratch)
     return found
 
@@ -184,13 +186,13 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bounds = np.concatenate([[0], (np.column_stack([starts, ends]) + offsets[text, None]).ravel(), [len(data)]])
         kept = data[np.repeat(np.arange(len(bounds) - 1) % 2 == 0, np.diff(bounds))]
         first_spans = np.searchsorted(text, np.arange(len(batch) + 1))
-        kept_offsets = (offsets - offsets_of(ends - starts)[first_spans]).astype(np.int32)
+        kept_offsets = offsets - offsets_of(ends - starts)[first_spans]
         yield pa.record_batch(
             {
                 "doc_id": batch["doc_id"],
                 "n_bytes": np.diff(offsets),
                 "spans": list_array(first_spans, pa.StructArray.from_arrays([starts, ends], ["start", "end"])),
-                "kept": pa.Array.from_buffers(pa.binary(), len(batch), [None, *map(pa.py_buffer, (kept_offsets, kept))]),
+                "kept": binary_array(kept_offsets, kept),
             }
         )
 

@@ -19,7 +19,8 @@ from tierline.llm.corpus import for_text_join, settle, whole_text
 from tierline.settings import fingerprint
 from tierline.sources import storage
 
-_ENTRIES = "blob string, rule_versions array<string>, findings array<struct<rule_version: string, start: bigint, end: bigint>>"
+_FINDING = "struct<rule_version: string, start: bigint, end: bigint>"
+_ENTRIES = f"blob string, rule_versions array<string>, findings array<{_FINDING}>"
 
 
 @dataclass(frozen=True)
@@ -62,7 +63,7 @@ BASE_RULES = (
 # With the published shapes of PEM keys, vendor tokens, signed web tokens and passwords in addresses.
 RULES = (
     *BASE_RULES,
-    SecretRule("private_key", r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----(?:[^-]*+-----END [A-Z ]{0,20}PRIVATE KEY-----)?"),
+    SecretRule("private_key", r"-----BEGIN ([A-Z ]{0,20})PRIVATE KEY-----(?:[^-]*+-----END \1PRIVATE KEY-----)?"),
     SecretRule("vendor_token", r"(?=[gxs])(?:gh[pousr]_|xox[abprs]-|sk_live_)[A-Za-z0-9-]{20,}"),
     SecretRule("web_token", r"eyJ(?<![\w-]eyJ)[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}"),
     SecretRule("url_password", r"://[^\s:/@]++:[^\s/@]{3,}+@"),
@@ -136,10 +137,12 @@ def _redacted(mask: str) -> str:
 
     With starts and ends sorted apart, what stays is the text from each end to the following start, if that is later.
     """
-    starts, ends = "concat(array_sort(secrets.start), array(size(chars) + 1L))", "concat(array(-1L), array_sort(secrets.end))"
+    starts = "concat(array_sort(secrets.start), array(size(chars) + 1L))"
+    ends = "concat(array(-1L), array_sort(secrets.end))"
     gaps = f"filter(zip_with({ends}, {starts}, (low, high) -> struct(low, high)), gap -> gap.low < gap.high)"
     between = "array_join(slice(chars, int(greatest(gap.low, 0)) + 1, int(gap.high - greatest(gap.low, 0))), '')"
-    return f"transform(array(split(text, '')), chars -> array_join(transform({gaps}, gap -> {between}), {literal(mask)}))[0]"
+    joined = f"array_join(transform({gaps}, gap -> {between}), {literal(mask)})"
+    return f"transform(array(split(text, '')), chars -> {joined})[0]"
 
 
 def redact_secrets(

@@ -98,7 +98,8 @@ def _lay_tiles(fingerprints: DataFrame, simhash: SimHash) -> DataFrame:
 
 def pair_tiles(tiles: DataFrame, radius: int) -> DataFrame:
     """Each ``pair`` of tiles whose population counts are within ``radius``, once, with its ``n_comparisons``."""
-    lighter = tiles.selectExpr("tile", "n", "tile.bucket", f"explode(sequence(tile.weight, tile.weight + {radius})) weight")
+    in_reach = f"explode(sequence(tile.weight, tile.weight + {radius})) AS weight"
+    lighter = tiles.selectExpr("tile", "n", "tile.bucket", in_reach)
     heavier = tiles.selectExpr("tile AS other", "n AS n_other", "tile.bucket", "tile.weight")
     pairs = lighter.join(heavier, ["bucket", "weight"]).where("tile < other OR tile = other AND n > 1")
     return pairs.selectExpr("array_distinct(array(tile, other)) AS pair", "n * n_other AS n_comparisons")
@@ -160,7 +161,7 @@ def find_near_copies(docs: DataFrame, simhash: SimHash = SimHash()) -> DataFrame
 def drop_near_copies(docs: DataFrame, simhash: SimHash = SimHash()) -> DataFrame:
     """Keep one row, unchanged, of each component: that with the smallest id, also if rows or ids are repeated."""
     verdicts = _group_rows(docs, simhash).where("group_size > 1").groupBy("doc_id", "text_hash", "leads").count()
-    named = settle(verdicts.where("NOT leads OR count > 1").select(F.struct("doc_id", "text_hash").alias("key"), "leads"))
+    named = settle(verdicts.where("NOT leads OR count > 1").selectExpr("struct(doc_id, text_hash) AS key", "leads"))
     key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(whole_text()).alias("text_hash"))
     keyed = docs.select(key.alias("key"), F.struct("*").alias("row"))
     kept = keyed.join(for_text_join(named), "key", "anti")

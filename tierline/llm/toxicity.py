@@ -119,7 +119,8 @@ def _count_settings(examples: DataFrame) -> DataFrame:
 
     Counting those, and not occurrences, keeps copies of a toxic document from making all of its words look toxic.
     """
-    places = "transform(codes, (word, at) -> struct(word, xxhash64(get(codes, at - 1), 0, get(codes, at + 1)) AS setting))"
+    setting = "xxhash64(get(codes, at - 1), 0, get(codes, at + 1))"
+    places = f"transform(codes, (word, at) -> struct(word, {setting} AS setting))"
     seen = examples.selectExpr("toxic", "fold", f"inline({places})")
     settings = seen.groupBy("word", "setting", "toxic").agg(F.expr("bit_or(shiftleft(1, fold)) AS folds"))
     return settle(settings.groupBy("word", "toxic", "folds").count())
@@ -194,7 +195,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, training: ToxicityTraining
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         measurers = [dictionaries.measurer() for dictionaries in by_fold]
         for batch in batches:
-            hits = [measurers[fold](codes) for fold, codes in zip(np.asarray(batch["fold"]), np.asarray(batch["codes"]))]
+            texts = zip(np.asarray(batch["fold"]), np.asarray(batch["codes"]))
+            hits = [measurers[fold](codes) for fold, codes in texts]
             yield batch.select(["doc_id", "toxic", "weight"]).append_column("hits", pa.array(hits))
 
     measured = examples.mapInArrow(measure, "doc_id bigint, toxic boolean, weight double, hits array<double>").collect()
