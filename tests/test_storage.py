@@ -3,7 +3,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.errors import AnalysisException
 
-from tests.support import session_options
+from tests.support import explained, session_options
 from tierline.errors import SettingsError
 from tierline.session import map_together
 from tierline.sources import storage
@@ -45,3 +45,24 @@ def test_overlapping_jobs_keep_their_order_and_their_errors(spark):
     assert map_together(spark, lambda n: spark.range(n).count(), [5, 0, 2]) == [5, 0, 2]
     with pytest.raises(ZeroDivisionError):
         map_together(spark, lambda n: 1 / n, [1, 0, 2])
+
+
+def test_a_stop_while_a_document_is_written_leaves_the_old_one(spark, tmp_path):
+    path = str(tmp_path / "manifest.json")
+    storage.write_json(spark, path, {"build": "good"})
+    with pytest.raises(UnicodeEncodeError):
+        storage.write_text(spark, path, "half a surrogate pair cannot be written: \ud800")
+    assert storage.read_json(spark, path) == {"build": "good"}
+
+
+def test_only_scratch_tables_of_this_run_can_be_released(spark, tmp_path):
+    scratch, kept = storage.materialize(spark.range(3)), storage.write_table(spark.range(3), str(tmp_path / "kept"))
+    files = scratch.inputFiles()
+    storage.release(scratch, kept, spark.read.parquet(str(tmp_path / "kept")))
+    assert kept.count() == 3 and not any(storage.exists(spark, path) for path in files)
+
+
+def test_a_bucketed_table_is_grouped_without_a_shuffle_and_leaves_no_catalogue_entry(spark):
+    counted = storage.materialize_bucketed(spark.range(9).selectExpr("id % 3 AS key"), "key", 4).groupBy("key").count()
+    assert "Exchange" not in explained(counted) and sorted(counted.collect()) == [(0, 3), (1, 3), (2, 3)]
+    assert not spark.catalog.listTables()

@@ -23,6 +23,12 @@ def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _locate_document(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """Like ``_locate``, but without the checksum files of a local disk, which no rename can switch in the same step."""
+    file_system, location = _locate(spark, path)
+    return file_system.getRawFileSystem() if file_system.getUri().getScheme() == "file" else file_system, location
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
     return file_system.exists(location)
@@ -58,16 +64,24 @@ def data_bytes(spark: SparkSession, folder: str) -> int:
 
 
 def write_text(spark: SparkSession, path: str, content: str) -> None:
-    file_system, location = _locate(spark, path)
-    stream = file_system.create(location, True)
+    """Write beside ``path`` and then rename, so that a stop leaves the old document or the new one, never a part."""
+    file_system, location = _locate_document(spark, path)
+    _, draft = _locate(spark, f"{location.getParent().toString()}/.{unique_name(location.getName())}")
+    stream = file_system.create(draft, False)
     try:
         stream.write(content.encode())
     finally:
         stream.close()
+    if not file_system.rename(draft, location):
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        modes = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        modes[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(file_system.getUri(), spark._jsc.hadoopConfiguration())
+        context.rename(draft, location, modes)
 
 
 def read_text(spark: SparkSession, path: str) -> str:
-    file_system, location = _locate(spark, path)
+    file_system, location = _locate_document(spark, path)
     stream = file_system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -75,8 +89,8 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def write_json(spark: SparkSession, path: str, document: Any) -> None:
-    write_text(spark, path, json.dumps(document, indent=2) + "\n")
+def write_json(spark: SparkSession, path: str, document: Any, indent: int | None = 2) -> None:
+    write_text(spark, path, json.dumps(document, indent=indent) + "\n")
 
 
 def read_json(spark: SparkSession, path: str) -> Any | None:
