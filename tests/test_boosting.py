@@ -2,20 +2,23 @@ from dataclasses import replace
 
 import numpy as np
 import pytest
+from pyspark.ml.regression import RandomForestRegressor
 
 from tests.support import confusion_counts, macro_f1, rows_of
 from tierline.functions.tiers import TIERS
 from tierline.models.base import with_yes_chances
-from tierline.models.boosting import OneAgainstRestModel, apply_patience, boost, round_schedule
+from tierline.models.boosting import apply_patience, boost, fit_boosted
+from tierline.models.ordinal import OrdinalModel
 from tierline.models.store import Predictor
+from tierline.models.trees import Trees
 from tierline.queries import models
 from tierline.settings import DEFAULTS, Boosting
 
 LABEL = "tier_code > 1"
-SETTINGS = DEFAULTS.with_round_budget(4)
+SETTINGS = DEFAULTS.with_round_budget(15)
 
 # Large steps make these trees overfit within a few rounds.
-HASTY = Boosting(max_depth=3, learning_rate=0.7, round_budget=500, patience=2)
+HASTY = Boosting(max_depth=7, min_leaf_weight=1.0, learning_rate=0.25, round_budget=500, patience=3)
 
 
 def val_loss(booster, examples):
@@ -25,7 +28,7 @@ def val_loss(booster, examples):
 
 @pytest.fixture(scope="module")
 def stopped(examples):
-    (booster,), history = boost(examples, [LABEL], HASTY, seed=42)
+    booster, history = boost(examples, [LABEL], HASTY, seed=42)
     return booster, history
 
 
@@ -44,29 +47,42 @@ def test_patience(losses, rounds_run, best_round, early_stopped):
     assert history.early_stopped == early_stopped
 
 
-def test_a_large_budget_is_approached_in_steps():
-    assert round_schedule(DEFAULTS.models.boosted_tuned) == [187, 750, 3000]
-    assert round_schedule(SETTINGS.models.boosted) == [4]
+def test_exported_trees_predict_what_their_forest_does(examples):
+    train = examples.labelled("train", "tier_code")
+    forest = RandomForestRegressor(numTrees=3, maxDepth=6, seed=1).fit(train)
+    rows = forest.transform(train).collect()
+    outputs = Trees.of_forest(forest, 1 / 3).outputs(np.array([row.features for row in rows]))
+    assert outputs.sum(axis=1) == pytest.approx([row.prediction for row in rows], abs=1e-12)
+
+
+def test_tiers_stop_on_the_loss_of_their_four_probabilities_and_no_round_is_fitted_twice(examples, monkeypatch):
+    grown, fit = [], RandomForestRegressor.fit
+    monkeypatch.setattr(RandomForestRegressor, "fit", lambda it, rows: grown.append(it.getNumTrees()) or fit(it, rows))
+    model = fit_boosted(examples, HASTY, seed=42)
+    (history,) = model.histories
+    chances = [row["probabilities"][row["tier_code"]] for row in rows_of(model.predict(examples.part("val")))]
+    assert history.early_stopped and -np.mean(np.log(chances)) == pytest.approx(min(history.val_losses))
+    assert len(history.val_losses) <= sum(grown) / len(TIERS) < len(history.val_losses) + max(grown)
 
 
 def test_a_stopped_fit_is_cut_back_to_its_best_round(examples, stopped):
     booster, history = stopped
     assert history.early_stopped and len(history.val_losses) == history.best_round + HASTY.patience + 1
-    assert booster.getNumTrees == history.best_round + 1
+    assert booster.n_rounds == history.best_round + 1
     assert val_loss(booster, examples) == pytest.approx(min(history.val_losses))
 
 
 def test_without_validation_rows_the_same_trees_grow_to_the_budget(examples, stopped):
-    losses = stopped[1].val_losses
+    losses = stopped[1].val_losses[:6]
     as_long = replace(HASTY, round_budget=len(losses))
-    (booster,), history = boost(examples.without_validation(), [LABEL], as_long, seed=42)
-    assert (booster.getNumTrees, history.val_losses, history.early_stopped) == (len(losses), [], False)
+    booster, history = boost(examples.without_validation(), [LABEL], as_long, seed=42)
+    assert (booster.n_rounds, history.val_losses, history.early_stopped) == (len(losses), [], False)
     assert val_loss(booster, examples) == pytest.approx(losses[-1])
 
 
 def test_a_cut_back_booster_survives_saving(spark, examples, stopped, tmp_path):
     booster, history = stopped
-    model = OneAgainstRestModel(members=[booster], histories=[history])
+    model = OrdinalModel(members=[booster], histories=[history])
     Predictor("cut", model, examples.preparation, [], DEFAULTS).save(spark, str(tmp_path))
     loaded = Predictor.load(spark, str(tmp_path)).model
     assert val_loss(loaded.members[0], examples) == pytest.approx(min(history.val_losses))
@@ -82,13 +98,21 @@ def test_boosted_queries_predict_every_test_listing(spark, small_dir, examples,
 
 def test_the_loss_curve_has_every_round_of_every_member(spark, small_dir, examples):
     rows = rows_of(models.early_stopping_curve(spark, small_dir, SETTINGS))
-    assert [(row["above_tier"], row["round"]) for row in rows] == list(np.ndindex(3, 4))
-    for curve in (rows[:4], rows[4:8], rows[8:]):
+    assert [(row["above_tier"], row["round"]) for row in rows] == list(np.ndindex(3, 15))
+    for curve in (rows[:15], rows[15:30], rows[30:]):
         (best,) = (row for row in curve if row["is_best"])
         assert best["val_loss"] == min(row["val_loss"] for row in curve) < min(curve[0]["val_loss"], 0.69)
     assert {(row["n_val"], row["early_stopped"]) for row in rows} == {(examples.size("val"), False)}
 
 
+def test_with_its_default_settings_a_query_stops_on_patience(spark, tiny_dir):
+    rows = rows_of(models.early_stopping_curve(spark, tiny_dir))
+    for above_tier in range(3):
+        curve = [row for row in rows if row["above_tier"] == above_tier]
+        assert {(row["round_budget"], row["early_stopped"]) for row in curve} == {(500, True)}
+        assert [row["round"] + 30 for row in curve if row["is_best"]] == [curve[-1]["round"]]
+
+
 def test_price_estimates_are_dollars_in_their_tier(spark, small_dir):
     rows = rows_of(models.price_regression_tiers(spark, small_dir, SETTINGS))
     for row in rows:

@@ -1,4 +1,4 @@
-"""The ways in which a job refuses to go on."""
+"""The ways in which a job refuses to go on, or warns of a doubtful result."""
 
 
 class TierlineError(Exception):
@@ -13,6 +13,14 @@ class ContractViolation(TierlineError):
     """The data breaks a declared rule or fact."""
 
 
+class NothingAccepted(TierlineError):
+    """A delivery holds no acceptable row."""
+
+
+class Untrainable(TierlineError):
+    """The train rows have fewer than two tiers, or no feature worth selecting."""
+
+
 class DropLimitExceeded(TierlineError):
     """A stage that is not whitelisted lost too many rows."""
 
@@ -23,3 +31,11 @@ class MissingInput(TierlineError):
 
 class NotReproducible(TierlineError):
     """Two training runs on the same data and settings disagree."""
+
+
+class StandInWarning(UserWarning):
+    """There was nothing to learn, so a constant guess stands in for the model that was asked for."""
+
+
+class ConvergenceWarning(UserWarning):
+    """A fit ran out of passes before it reached its optimum."""

@@ -31,7 +31,7 @@ class History:
 
 @dataclass(frozen=True, kw_only=True)
 class TierModel(ABC):
-    """``members`` are the MLlib models inside. Every field that a subclass adds must be expressible as JSON."""
+    """``members`` are the MLlib models or boosters inside. Fields that a subclass adds must be expressible as JSON."""
 
     members: Sequence[Model] = ()
     histories: Sequence[History] = ()

@@ -1,32 +1,48 @@
-"""Gradient-boosted trees with patience-based early stopping, on top of MLlib's yes/no and regression boosters."""
+"""Gradient boosting with patience-based early stopping, on trees that MLlib grows.
+
+MLlib's own booster has two classes, no patience and no way to resume. Here every row carries its margins in a stored
+table, and each round adds one regression tree per output, fitted to the Newton step of the loss. Neighbouring rounds
+see almost the same gradients, so they are grown in blocks: as one forest, whose trees share their passes over the rows.
+"""
 
 from __future__ import annotations
 
+import math
 import threading
-from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import partial
+import warnings
+from collections.abc import Iterator, Sequence
+from dataclasses import astuple, dataclass, replace
 
 import numpy as np
-from py4j.java_collections import JavaArray
-from pyspark.ml import Model
-from pyspark.ml.classification import GBTClassifier
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GBTRegressor
+import pyarrow as pa
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.linalg import DenseVector
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tierline.errors import StandInWarning
+from tierline.functions.sql import array, literal
 from tierline.functions.tiers import CODES, price_code
-from tierline.models.base import History, TierModel, decide, with_yes_chances
+from tierline.models.base import History
 from tierline.models.examples import Examples
+from tierline.models.multiclass import MulticlassModel
+from tierline.models.trees import Trees
+from tierline.operators.sampling import by_tier
 from tierline.session import map_together
 from tierline.settings import Boosting
+from tierline.sources.storage import checkpoint, read_json, write_json
+
+# The learning rates of a block add up to at most this share of a Newton step, so stale gradients never overshoot.
+BLOCK_STEP = 0.75
 
 # Every running fit caches its own binned copy of the train rows, so only this many run at a time.
 _FIT_SLOTS = threading.BoundedSemaphore(16)
-_GROWTH = 4
 # MLlib insists that two leaves can share the weight of a tree.
 _MAX_LEAF_SHARE = 0.49
+# Without a floor, a row that the model is sure of, and wrong about, would ask for an endless step.
+_MIN_CURVATURE = 0.02
+_MIN_CHANCE = 1e-12
 
 # What each price regression learns, and how its ``prediction`` becomes dollars again.
 PRICE_FRAMINGS = {
@@ -49,84 +65,186 @@ def apply_patience(val_losses: Sequence[float], settings: Boosting) -> History:
     return History(list(val_losses), best, settings.round_budget)
 
 
-def round_schedule(settings: Boosting) -> list[int]:
-    """The lengths to try, up to the budget. The shorter fits together add at most a third to the longest."""
-    lengths = [settings.round_budget]
-    while lengths[0] // _GROWTH >= 2 * settings.patience:
-        lengths.insert(0, lengths[0] // _GROWTH)
-    return lengths
+def _matrix(lists: pa.Array) -> np.ndarray:
+    return lists.flatten().to_numpy().reshape(len(lists), -1)
 
 
-def _first_trees(spark: SparkSession, booster: Model, n_trees: int) -> Model:
-    """The booster as it was after ``n_trees`` rounds, through a constructor that PySpark does not wrap."""
-    fitted = booster._java_obj
-    if n_trees == fitted.getNumTrees():
-        return booster
+def _lists(matrix: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1], matrix.ravel())
 
-    def prefix(items: JavaArray) -> JavaArray:
-        first = spark._jvm.java.lang.reflect.Array.newInstance(items.getClass().getComponentType(), n_trees)
-        spark._jvm.System.arraycopy(items, 0, first, 0, n_trees)
-        return first
 
-    construct = getattr(spark._jvm, fitted.getClass().getName())
-    trees, weights = prefix(fitted.trees()), prefix(fitted.treeWeights())
-    return type(booster)(construct(fitted.uid(), trees, weights, fitted.numFeatures()))
+def _chances(margins: np.ndarray) -> np.ndarray:
+    """The softmax of each row. A single margin is that of "yes", beside a "no" whose margin is 0."""
+    logits = margins if margins.shape[1] > 1 else np.column_stack([np.zeros(len(margins)), margins])
+    odds = np.exp(logits - logits.max(axis=1, keepdims=True))
+    return odds / odds.sum(axis=1, keepdims=True)
 
 
-def boost(
-    examples: Examples, labels: Sequence[str], settings: Boosting, seed: int, regression: bool = False
-) -> tuple[list[Model], History]:
-    """Fit one booster per label expression, and stop them together on the mean of their validation losses.
+def _losses(margins: np.ndarray, targets: np.ndarray, regression: bool) -> np.ndarray:
+    """Each row's squared error, or the natural log loss of the very probabilities that the model returns."""
+    if regression:
+        return ((targets - margins) ** 2)[:, 0]
+    truth = targets.argmax(axis=1) if targets.shape[1] > 1 else targets[:, 0].astype(int)
+    return -np.log(_chances(margins)[np.arange(len(truth)), truth].clip(_MIN_CHANCE, 1 - _MIN_CHANCE))
+
+
+@dataclass(frozen=True)
+class Booster:
+    """Starting margins, and blocks of trees with one entry per output. It is used like an MLlib model."""
+
+    start: Sequence[float]
+    blocks: Sequence[Sequence[Trees]]
+    gains: Sequence[Sequence[float]]
+    regression: bool
+
+    @property
+    def n_rounds(self) -> int:
+        return sum(len(block[0].roots) for block in self.blocks)
+
+    @property
+    def featureImportances(self) -> DenseVector:
+        summed = np.sum(self.gains, axis=0)
+        return DenseVector(summed / (summed.sum() or 1))
 
-    MLlib knows no patience and cannot resume a fit. A seeded fit does start with the trees of any shorter one,
-    though, so the rounds are raised in steps until patience runs out, and the trees after the best are dropped.
-    Without validation rows the whole budget is used.
+    def first_rounds(self, n_rounds: int) -> Booster:
+        blocks = []
+        for block in self.blocks:
+            if n_rounds > 0:
+                blocks.append([replace(trees, roots=trees.roots[:n_rounds]) for trees in block])
+            n_rounds -= len(block[0].roots)
+        return replace(self, blocks=blocks, gains=self.gains[: len(blocks)])
+
+    def transform(self, rows: DataFrame) -> DataFrame:
+        """Add ``prediction`` for a regression, else the vector ``probability``, to rows with a ``features`` vector."""
+
+        def predict(lists: pa.Array) -> pa.Array:
+            features = _matrix(lists)
+            margins = np.tile(self.start, (len(features), 1))
+            for block in self.blocks:
+                margins += np.column_stack([trees.outputs(features).sum(axis=1) for trees in block])
+            return _lists(margins if self.regression else _chances(margins))
+
+        outputs = F.arrow_udf(predict, "array<double>")(vector_to_array(F.col("features")))
+        if self.regression:
+            return rows.withColumn("prediction", outputs[0])
+        return rows.withColumn("probability", array_to_vector(outputs))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        blocks = [[[values.tolist() for values in astuple(trees)] for trees in block] for block in self.blocks]
+        write_json(spark, path, {**vars(self), "blocks": blocks}, indent=None)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> Booster:
+        saved = read_json(spark, path)
+        blocks = [[Trees(*map(np.array, trees)) for trees in block] for block in saved["blocks"]]
+        return cls(**saved | {"blocks": blocks})
+
+
+def _advance(rows: DataFrame, block: Sequence[Trees], regression: bool) -> DataFrame:
+    """Store the rows with a block added to their ``margins``, and their ``losses`` after each of its rounds.
+
+    ``steps`` and ``curvatures`` are the labels and weights for which a tree's leaves are the next Newton step.
     """
-    validated = examples.size("val") > 0
-    weight_per_tree = settings.row_share * examples.size("train")
-
-    def fit(label: str, n_rounds: int) -> tuple[Model, list[float]]:
-        learner = (GBTRegressor if regression else GBTClassifier)(
-            maxIter=n_rounds,
-            maxDepth=settings.max_depth,
-            maxBins=settings.max_bins,
-            minWeightFractionPerNode=min(settings.min_leaf_weight / weight_per_tree, _MAX_LEAF_SHARE),
-            stepSize=settings.learning_rate,
-            subsamplingRate=settings.row_share,
-            featureSubsetStrategy=str(float(settings.feature_share)),
-            weightCol="weight",
-            seed=seed,
-        )
-        with _FIT_SLOTS:
-            booster = learner.fit(examples.labelled("train", label))
-        if not validated:
-            return booster, []
-        val = examples.labelled("val", label)
-        if regression:
-            return booster, booster.evaluateEachIteration(val, "squared")
-        # MLlib's logistic loss is twice the natural log loss.
-        return booster, [loss / 2 for loss in booster.evaluateEachIteration(val)]
-
-    for n_rounds in round_schedule(settings) if validated else [settings.round_budget]:
-        boosters, losses = zip(*map_together(examples.spark, partial(fit, n_rounds=n_rounds), labels))
-        history = apply_patience(np.mean(losses, axis=0).tolist(), settings)
-        if history.best_round + settings.patience < n_rounds:
-            break
-    return [_first_trees(examples.spark, booster, history.best_round + 1) for booster in boosters], history
+    given, added = ["split", "features", "weight", "targets"], ["margins", "losses", "steps", "curvatures"]
 
+    def advance(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            features, targets, margins = (_matrix(batch[name]) for name in ("features", "targets", "margins"))
+            losses = [_losses(margins, targets, regression)]
+            for outputs in zip(*(trees.outputs(features).T for trees in block)):
+                margins = margins + np.column_stack(outputs)
+                losses.append(_losses(margins, targets, regression))
+            expected = margins if regression else _chances(margins)[:, -margins.shape[1] :]
+            curvatures = np.ones_like(margins) if regression else (expected * (1 - expected)).clip(_MIN_CURVATURE)
+            steps, weights = (targets - expected) / curvatures, batch["weight"].to_numpy()[:, None]
+            results = map(_lists, (margins, np.column_stack(losses), steps, weights * curvatures))
+            yield pa.record_batch([*batch.select(given).columns, *results], given + added)
 
-@dataclass(frozen=True, kw_only=True)
-class OneAgainstRestModel(TierModel):
-    """One yes/no model per tier; their chances are normalised into a distribution."""
+    ddl = "split string, features array<double>, weight double, " + ", ".join(
+        f"{name} array<double>" for name in ("targets", *added)
+    )
+    return checkpoint(rows.select(*given, "margins").mapInArrow(advance, ddl))
+
+
+def _grow(rows: DataFrame, output: int, curvature: float, n_rounds: int, settings: Boosting, seed: int) -> tuple:
+    """One output's trees for a block, and each feature's share of their split gain."""
+    forest = RandomForestRegressor(
+        numTrees=n_rounds,
+        bootstrap=False,
+        maxDepth=settings.max_depth,
+        maxBins=settings.max_bins,
+        minWeightFractionPerNode=min(settings.min_leaf_weight / curvature, _MAX_LEAF_SHARE),
+        subsamplingRate=settings.row_share,
+        featureSubsetStrategy=str(float(settings.feature_share)),
+        weightCol="weight",
+        seed=seed,
+    )
+    train = rows.where("split = 'train'").select(
+        array_to_vector(F.col("features")).alias("features"),
+        F.expr(f"steps[{output}] AS label"),
+        F.expr(f"curvatures[{output}] AS weight"),
+    )
+    with _FIT_SLOTS:
+        fitted = forest.fit(train)
+    return Trees.of_forest(fitted, settings.learning_rate), fitted.featureImportances.toArray()
+
+
+def _summarise(rows: DataFrame, n_outputs: int, n_rounds: int) -> tuple[float, list[float], list[float]]:
+    """The train rows' weighted loss and curvature per output, and the validation loss after each round of a block."""
+    train, val = "FILTER (WHERE split = 'train')", "FILTER (WHERE split = 'val')"
+    train_loss, curvatures, val_losses = rows.selectExpr(
+        f"sum(weight * losses[{n_rounds}]) {train}",
+        array(f"sum(curvatures[{output}]) {train}" for output in range(n_outputs)),
+        array(f"avg(losses[{1 + done}]) {val}" for done in range(n_rounds)),
+    ).first()
+    return train_loss, curvatures, [loss for loss in val_losses if loss is not None]
+
+
+def _starting_margins(rows: DataFrame, n_outputs: int, regression: bool) -> list[float]:
+    """The best constant model."""
+    means = (f"sum(weight * targets[{output}]) / sum(weight)" for output in range(n_outputs))
+    means = np.array(rows.where("split = 'train'").selectExpr(*means).first())
+    shares = means.clip(_MIN_CHANCE, 1 - _MIN_CHANCE)
+    return (means if regression else np.log(shares if n_outputs > 1 else shares / (1 - shares))).tolist()
 
-    def predict(self, rows: DataFrame) -> DataFrame:
-        return decide(with_yes_chances(rows, self.members, "scores"))
+
+def boost(
+    examples: Examples, labels: Sequence[str], settings: Boosting, seed: int, regression: bool = False
+) -> tuple[Booster, History]:
+    """Learn one number, one condition, or which of several conditions holds. No round is fitted twice.
+
+    Boosting ends when patience or the budget runs out, and the rounds after the best are dropped. Without validation
+    rows the whole budget is used.
+    """
+    rows = examples.rows.where("split != 'test'" if examples.size("val") else "split = 'train'").selectExpr(
+        *("split", "features", f"{by_tier(examples.tier_weights)} AS weight"),
+        f"{array(f'double({label})' for label in labels)} AS targets",
+    )
+    outputs, start = range(len(labels)), _starting_margins(rows, len(labels), regression)
+    rows = _advance(rows.selectExpr("*", f"{array(map(literal, start))} AS margins"), [], regression)
+    train_loss, curvatures, val_losses = _summarise(rows, len(outputs), 0)
+
+    blocks, gains, block_rounds = [], [], max(1, math.floor(BLOCK_STEP / settings.learning_rate))
+    for done in range(0, settings.round_budget, block_rounds):
+        n_rounds = min(block_rounds, settings.round_budget - done)
+        seeds = np.random.default_rng([seed, done]).integers(2**31, size=len(outputs)).tolist()
+        jobs = [(rows, output, curvatures[output], n_rounds, settings, seeds[output]) for output in outputs]
+        block, shares = zip(*map_together(examples.spark, lambda job: _grow(*job), jobs))
+        rows, loss_before = _advance(rows, block, regression), train_loss
+        train_loss, curvatures, latest = _summarise(rows, len(outputs), n_rounds)
+        blocks.append(block)
+        gains.append((max(loss_before - train_loss, 0) * np.mean(shares, axis=0)).tolist())
+        val_losses += latest
+        history = apply_patience(val_losses, settings)
+        if history.best_round + settings.patience < len(val_losses):
+            break
+    return Booster(start, blocks, gains, regression).first_rounds(history.best_round + 1), history
 
 
-def fit_boosted(examples: Examples, settings: Boosting, seed: int) -> OneAgainstRestModel:
-    """Boosted trees that treat the tiers as unordered."""
-    boosters, history = boost(examples, [f"tier_code = {code}" for code in CODES], settings, seed)
-    return OneAgainstRestModel(members=boosters, histories=[history])
+def fit_boosted(examples: Examples, settings: Boosting, seed: int) -> MulticlassModel:
+    """Boosted trees that treat the tiers as unordered, fitted to and stopped on the four-tier log loss."""
+    booster, history = boost(examples, [f"tier_code = {code}" for code in CODES], settings, seed)
+    return MulticlassModel(members=[booster], histories=[history], tier_codes=list(CODES))
 
 
 def regress_price(examples: Examples, framing: str, settings: Boosting, edges: Sequence[float], seed: int) -> DataFrame:
@@ -134,9 +252,10 @@ def regress_price(examples: Examples, framing: str, settings: Boosting, edges: S
     target, dollars = PRICE_FRAMINGS[framing]
     test = examples.part("test")
     if examples.preparation.steps:
-        (booster,), _ = boost(examples.unweighted(), [target], settings, seed, regression=True)
+        booster, _ = boost(examples.unweighted(), [target], settings, seed, regression=True)
         estimates = booster.transform(test.withColumn("features", array_to_vector(F.col("features"))))
     else:
+        warnings.warn(f"no feature is selected, so the mean stands in for {framing}", StandInWarning, stacklevel=2)
         mean = examples.part("train").selectExpr(f"avg({target})").first()[0]
         estimates = test.withColumn("prediction", F.lit(mean).cast("double"))
     return estimates.selectExpr("id", "price", "tier_code", f"{dollars} AS predicted_price").selectExpr(

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 
-from tierline.errors import SettingsError
+from tierline.errors import SettingsError, StandInWarning
 from tierline.models.base import PriorModel, TierModel
 from tierline.models.boosting import fit_boosted
 from tierline.models.examples import Examples
@@ -37,11 +38,14 @@ def check_model_names(names: Iterable[str]) -> None:
 
 
 def fit_model(name: str, examples: Examples, settings: Settings = DEFAULTS) -> TierModel:
-    """Fit on the train rows. Boosted models also see the validation rows, only to know when to stop."""
+    """Fit on the train rows. Boosted models also see the validation rows, only to know when to stop.
+
+    With nothing to learn, this warns and returns a ``PriorModel``.
+    """
     check_model_names([name])
-    tier_rows = examples.sizes["train"]
-    if not examples.preparation.steps or sum(n > 0 for n in tier_rows) < 2:
-        return PriorModel(tier_totals=[n * weight for n, weight in zip(tier_rows, examples.tier_weights)])
+    if examples.obstacle:
+        warnings.warn(f"{examples.obstacle}, so the tier shares stand in for {name}", StandInWarning, stacklevel=2)
+        return PriorModel(tier_totals=[n * weight for n, weight in zip(examples.sizes["train"], examples.tier_weights)])
     return LEARNERS[name](examples, settings.models, settings.seed)
 
 

@@ -15,22 +15,15 @@ from tierline.operators.features import with_tier_code
 from tierline.operators.preparation import Preparation, fit_preparation
 from tierline.operators.sampling import Counts, Dealt, balanced_weights, by_tier, split_rows
 from tierline.settings import DEFAULTS, Settings
-from tierline.sources.storage import checkpoint
+from tierline.sources.storage import checkpoint, materialize, release
 
-_ROWS_FOR_ONE_PARTITION = 10_000
-_MAX_PARTITION_ROWS = 1_000_000
 # A resample can weigh more than the rows that it was drawn from.
 _SUM_HEADROOM = 4
 
 
-def lay_out(rows: DataFrame, n_rows: int, spread: int = 1) -> DataFrame:
-    """Arrange rows by id alone. MLlib draws its samples by position, so this is what makes a seed repeatable.
-
-    Tree learners run thousands of short stages, whose scheduling grows with the partitions while their work
-    shrinks; hence the square root. ``spread`` multiplies the partitions for learners with heavier stages.
-    """
-    n_partitions = max(math.sqrt(n_rows / _ROWS_FOR_ONE_PARTITION), n_rows / _MAX_PARTITION_ROWS, 1)
-    return rows.repartition(spread * math.ceil(n_partitions), "id").sortWithinPartitions("id")
+def lay_out(rows: DataFrame, n_partitions: int) -> DataFrame:
+    """Arrange rows by id alone. MLlib draws its samples by position, so this is what makes a seed repeatable."""
+    return rows.repartition(n_partitions, "id").sortWithinPartitions("id")
 
 
 @dataclass(frozen=True)
@@ -40,26 +33,40 @@ class Examples:
     rows: DataFrame
     sizes: Mapping[str, Counts]
     preparation: Preparation
+    n_partitions: int
     balanced: bool = True
 
     @classmethod
-    def of_split(cls, split: Dealt, preparation: Preparation, prices: DataFrame | None = None) -> Examples:
+    def of_split(
+        cls, split: Dealt, preparation: Preparation, settings: Settings, prices: DataFrame | None = None
+    ) -> Examples:
         """Prepare and store split gold rows. ``prices``, from silver, adds each row's ``price`` beside its features."""
         rows = preparation.apply(split.rows, ["id", "split", "tier_code"])
         if prices is not None:
             rows = rows.join(prices.select("id", "price"), "id")
-        return cls(checkpoint(lay_out(rows, split.size("train"))), split.sizes, preparation)
+        n_partitions = max(1, math.ceil(split.size("train") / settings.models.partition_rows))
+        return cls(checkpoint(lay_out(rows, n_partitions)), split.sizes, preparation, n_partitions)
 
     @classmethod
     def of_gold(cls, gold: DataFrame, settings: Settings = DEFAULTS, prices: DataFrame | None = None) -> Examples:
-        """Split gold, and prepare all of it with what its train rows teach."""
-        split = split_rows(with_tier_code(gold), settings)
-        return cls.of_split(split, fit_preparation(split.rows, settings.selection), prices)
+        """Split gold, which is computed only once, and prepare all of it with what its train rows teach."""
+        stored = materialize(gold)
+        split = split_rows(with_tier_code(stored), settings)
+        examples = cls.of_split(split, fit_preparation(split.rows, settings.selection), settings, prices)
+        release(stored)
+        return examples
 
     @property
     def spark(self) -> SparkSession:
         return self.rows.sparkSession
 
+    @property
+    def obstacle(self) -> str | None:
+        """Why no classifier can be learnt from these rows, if that is so."""
+        if sum(n_rows > 0 for n_rows in self.sizes["train"]) < 2:
+            return "the train rows have fewer than two tiers"
+        return None if self.preparation.steps else "no feature is selected"
+
     @property
     def tier_weights(self) -> tuple[float, ...]:
         """The weight of a train row per tier. Either way the weights add up to the number of train rows.

@@ -20,7 +20,7 @@ _FOREST_SPREAD = 4
 
 @dataclass(frozen=True, kw_only=True)
 class MulticlassModel(TierModel):
-    """One MLlib classifier whose classes are the ``tier_codes`` that occurred in training."""
+    """One classifier whose classes are the ``tier_codes`` that occurred in training."""
 
     tier_codes: list[int]
 
@@ -56,7 +56,7 @@ def fit_forest(examples: Examples, settings: Forest, seed: int) -> MulticlassMod
     forest = RandomForestClassifier(
         numTrees=settings.n_trees, featureSubsetStrategy="sqrt", cacheNodeIds=True, **_tree_options(settings, seed)
     )
-    spread_out = lay_out(examples.part("train"), examples.size("train"), _FOREST_SPREAD)
+    spread_out = lay_out(examples.part("train"), _FOREST_SPREAD * examples.n_partitions)
     return _fit(forest, replace(examples, rows=spread_out))
 
 

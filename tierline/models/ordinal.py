@@ -29,11 +29,7 @@ class OrdinalModel(TierModel):
 
 
 def boosted_learner(settings: Boosting, seed: int) -> YesNoLearner:
-    def fit(examples: Examples, condition: str) -> tuple[Model, History]:
-        (booster,), history = boost(examples, [condition], settings, seed)
-        return booster, history
-
-    return fit
+    return lambda examples, condition: boost(examples, [condition], settings, seed)
 
 
 def mllib_learner(classifier: Estimator) -> YesNoLearner:

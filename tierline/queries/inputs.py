@@ -8,6 +8,7 @@ from tierline.operators.features import gold_rows, with_tier_code
 from tierline.operators.sampling import Dealt, split_rows
 from tierline.plans.layers import DataRun
 from tierline.sources.lake import Lake
+from tierline.sources.storage import materialize
 from tierline.sources.tables import Source, read_table, table_path
 
 
@@ -19,6 +20,11 @@ def gold_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold_rows(silver_of(spark, data_dir))
 
 
+def stored_gold_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gold for a study, which reads it many times."""
+    return materialize(gold_of(spark, data_dir))
+
+
 def labelled_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_tier_code(gold_of(spark, data_dir))
 

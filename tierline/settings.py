@@ -28,11 +28,17 @@ class Bounds:
 class Ingest:
     """What a delivery must look like to enter bronze.
 
-    ``max_record_lines`` above 1 allows line breaks in quoted fields. With ``strict``, a refused file fails the run.
+    ``header_aliases`` maps other spellings in a header to their columns. ``multiline_records`` allows line breaks in
+    quoted fields. ``declared_facts`` are figures that the accepted rows must have, named ``fact`` or ``basis.fact``.
+    With ``by_content``, files are told apart by their SHA-256 rather than by name, size and time. With ``strict``, a
+    refused file fails the run.
     """
 
     header: str = ",".join(LISTING_COLUMNS)
-    max_record_lines: int = 1
+    header_aliases: dict[str, str] = field(default_factory=dict)
+    multiline_records: bool = False
+    declared_facts: dict[str, float] = field(default_factory=dict)
+    by_content: bool = False
     min_county_null_pct: float = 99.9
     pct_tolerance: float = 0.1
     strict: bool = False
@@ -126,6 +132,8 @@ class Svm:
 
 @dataclass(frozen=True)
 class Boosting:
+    """A leaf's weight is the curvature of the loss, summed over its weighted rows."""
+
     max_depth: int = 4
     min_leaf_weight: float = 7.0
     learning_rate: float = 0.05
@@ -142,15 +150,16 @@ class Boosting:
 
 @dataclass(frozen=True)
 class Models:
+    """``partition_rows`` train rows make one task of a fit. Like the seed, it decides which rows a tree draws."""
+
+    partition_rows: int = 20_000
     decision_tree: Tree = Tree()
     random_forest: Forest = Forest()
     logistic: Logistic = Logistic()
     calibrated_svm: Svm = Svm()
     boosted: Boosting = Boosting()
-    # MLlib cannot shrink leaf values, so the deep trees are held back by heavier leaves instead.
     boosted_tuned: Boosting = Boosting(
         max_depth=8,
-        min_leaf_weight=20.0,
         learning_rate=0.15,
         row_share=0.8,
         feature_share=0.8,
