@@ -1,6 +1,7 @@
 import random
+import re
 
-from tests.support import HEADER, csv_line, frame_of, listing, numbered_lines, rows_of, session_options
+from tests.support import HEADER, csv_line, explained, frame_of, listing, numbered_lines, rows_of, session_options
 from tierline.operators.csv_lines import NULL_WORDS, join_broken_records, malformed_lines, parse_files, typed_rows
 from tierline.sources.deliveries import read_lines
 from tierline.sources.schemas import LISTING_COLUMNS, NUMERIC_COLUMNS
@@ -65,25 +66,43 @@ def test_damaged_lines_are_judged_like_a_strict_reader_would(spark):
     assert {row["line_id"] for row in rows_of(malformed_lines(parsed))} == read.keys() - expected.keys()
 
 
-def test_broken_records_are_joined_and_no_other_line_is_touched(spark):
-    def record(number, n_lines):
-        return csv_line(listing(number, description="\n".join(['a, "b"'] + [""] * (n_lines - 1))))
+def assert_records_are_restored(spark, files):
+    lines = numbered_lines({name: "\n".join(records).split("\n") for name, records in files.items()})
+    joined = rows_of(join_broken_records(frame_of(spark, "export_lines", lines)).orderBy("line_id"))
+    assert [(row["file_name"], row["line"]) for row in joined] == [(name, it) for name in files for it in files[name]]
+
+
+def test_broken_records_of_any_length_are_joined_and_stray_quotes_harm_only_their_lines(spark):
+    def record(number, n_lines, **more):
+        return csv_line(listing(number, description="\n".join(['a, "b"'] + [""] * (n_lines - 1)), **more))
 
     stray = record(9, 1) + '"'
-    kept_whole = [HEADER, record(1, 3), record(2, 1), record(3, 2), stray, record(4, 1), stray]
-    too_long, unclosed = record(5, 4), [stray, record(6, 1)]
-    files = dict.fromkeys(["a.csv", "b.csv"], "\n".join([*kept_whole, too_long, *unclosed]).split("\n"))
-    joined = join_broken_records(frame_of(spark, "export_lines", numbered_lines(files)), max_lines=3)
-    expected = [(name, line) for name in files for line in [*kept_whole, *too_long.split("\n"), *unclosed]]
-    assert [(row["file_name"], row["line"]) for row in rows_of(joined.orderBy("line_id"))] == expected
+    # Each inner line of this chain could close the record before it, or open one with the line after it.
+    link = "," * 13 + '"' + "," * 12
+    files = {
+        "two strays.csv": [HEADER, record(1, 3), record(2, 1), record(3, 2), stray, record(4, 1), stray],
+        "one stray.csv": [HEADER, stray, *(record(number, 2) for number in range(5)), stray, record(6, 1)],
+        "long.csv": [HEADER, record(7, 1000), record(8, 3, model="two\nfields")],
+        "chain.csv": [HEADER, f"{link}\n{link}", f"{link}\n{link}", link],
+    }
+    assert_records_are_restored(spark, files)
 
 
 def test_files_read_in_many_splits_keep_their_line_order(spark, tmp_path):
     files = {"big one.csv": [f"line {n}" if n % 9 else "" for n in range(1, 2000)], "small.csv": ["only"]}
+    files["blank.csv"] = [""] * 5000
     for name, lines in files.items():
-        (tmp_path / name).write_text("\r\n".join(lines) + "\r\n")
+        (tmp_path / name).write_text("".join(line + ("\n" if name == "blank.csv" else "\r\n") for line in lines))
     with session_options(spark, {"spark.sql.files.maxPartitionBytes": "1500"}):
         rows = sorted(rows_of(read_lines(spark, str(tmp_path))), key=lambda row: row["line_id"])
-    assert [row["line"] for row in rows] == files["big one.csv"] + files["small.csv"]
+    assert [row["line"] for row in rows] == files["big one.csv"] + files["blank.csv"] + files["small.csv"]
     assert len({row["line_id"] for row in rows}) == len(rows)
-    assert len({row["file_name"] for row in rows}) == 2
+    assert len({row["file_name"] for row in rows}) == 3
+
+
+def test_numbering_lines_neither_copies_nor_shuffles_them(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("first\nsecond\n")
+    with session_options(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        lines = read_lines(spark, str(tmp_path))
+        assert not re.search("Exchange|Join|parquet", explained(lines))
+    assert rows_of(lines.where("line = 'second'")) == rows_of(lines)[1:]

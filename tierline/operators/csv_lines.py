@@ -13,7 +13,7 @@ from tierline.balancing import join_lookup, spread_if_small
 from tierline.functions.sql import columns, evaluated_once, inline, is_finite, literal, one_of, struct
 from tierline.operators.ordering import running_totals
 from tierline.sources.schemas import LISTING_COLUMNS, NUMERIC_COLUMNS
-from tierline.sources.storage import materialize
+from tierline.sources.storage import materialize, release
 
 # The words that exports use for a missing value.
 NULL_WORDS = (
@@ -24,6 +24,7 @@ NULL_WORDS = (
 _WIDTH = len(LISTING_COLUMNS)
 _QUOTED, _BARE = r'(?:[^"]++|"")*+', r'[^",]*+'
 _RECORD = literal(rf'\A(?:"{_QUOTED}"|{_BARE})(?:,(?:"{_QUOTED}"|{_BARE})){{{_WIDTH - 1}}}\z')
+_FIELDS = literal(rf'\A(?:"{_QUOTED}"|{_BARE})(?:,(?:"{_QUOTED}"|{_BARE})){{0,{_WIDTH - 1}}}\z')
 # The next field and its comma, with the text inside any quotes as group 2; failing that, all that is left.
 _NEXT_FIELD = literal(rf'(?s)("?+)((?<="){_QUOTED}|{_BARE})\1,|.+')
 _DECIMAL = literal(r"\A *+[+-]?(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z")
@@ -38,31 +39,52 @@ DIALECTS = {
 }
 
 
-def join_broken_records(lines: DataFrame, max_lines: int) -> DataFrame:
-    """Put the lines of each record with line breaks in quoted fields together again, under its first line id.
+def _find_record_spans(lines: DataFrame) -> DataFrame:
+    """The ``line_id`` of every line of a multi-line record, with that of its first line as ``record_id``.
 
-    A line with an odd number of quotes opens such a record and the file's next one closes it. A stray quote must
-    not swallow sound lines, so a span's lines stay as they are unless at most ``max_lines`` make one whole record.
+    Span ``n`` of a file runs from its n-th line with an odd number of quotes to the next such line. Whether it is one
+    record follows from two figures per line, so no text is gathered for a span that turns out to be none.
     """
+
+    def separators(before: str, after: str) -> str:
+        """The field separators in a line with its open quotes closed; more than any record has if it is unsound."""
+        closed = f"concat('{before}', line, '{after}')"
+        return f"""if({closed} RLIKE {_FIELDS}, length(regexp_replace({closed}, '"[^"]*+"|[^",]++', '')), {_WIDTH})"""
+
     span = ["file_name", "span"]
-    flagged = materialize(spread_if_small(lines).selectExpr("line_id", "file_name", f"({N_QUOTES}) % 2 AS odd"))
-    inside = materialize(
-        running_totals(flagged, ["file_name"], "line_id", ["odd"])
-        .where("odd = 1 OR running_odd % 2 = 1")
-        .selectExpr("line_id", "file_name", "odd", "(running_odd + 1) DIV 2 AS span")
+    flagged = spread_if_small(lines).selectExpr("*", f"({N_QUOTES}) % 2 AS odd")
+    roles = f"""if(odd = 1, array({separators("", '"')}, {separators('"', "")}), array({separators('"', '"')}))"""
+    measured = materialize(flagged.selectExpr("line_id", "file_name", "odd", f"{roles} AS roles"))
+    members = materialize(
+        running_totals(measured, ["file_name"], "line_id", ["odd"])
+        .selectExpr("*", "posexplode(roles) AS (closes, separators)")
+        .selectExpr("line_id", "file_name", "odd", "separators", "running_odd - closes AS span")
+        .where("span > 0")
     )
-    spans = inside.groupBy(*span).agg(*columns(record_id="min(line_id)", n_lines="count(*)", n_odd="sum(odd)"))
-    records = materialize(spans.where(f"n_odd = 2 AND n_lines <= {max_lines}").select(*span, "record_id"))
-    members = materialize(join_lookup(inside, records, span).select("line_id", "record_id"))
+    sums = columns(record_id="min(line_id)", n_odd="sum(odd)", separators="sum(separators)")
+    sound = materialize(members.groupBy(*span).agg(*sums).where(f"n_odd = 2 AND separators = {_WIDTH - 1}"))
+
+    # Neighbouring spans share a line. Of a chain of sound ones, the first is a record, and then every other one.
+    counted = running_totals(sound.selectExpr("*", "1 AS one"), ["file_name"], "span", ["one"])
+    chained = counted.selectExpr(*span, "record_id", "span - running_one AS chain")
+    starts = materialize(chained.groupBy("file_name", "chain").agg(*columns(first_span="min(span)")))
+    chosen = join_lookup(chained, starts, ["file_name", "chain"]).where("(span - first_span) % 2 = 0")
+    records = materialize(chosen.select(*span, "record_id"))
+    placed = materialize(join_lookup(members, records, span).select("line_id", "record_id"))
+    release(measured, members, sound, starts, records)
+    return placed
+
 
-    marked = join_lookup(lines, members, ["line_id"], "left")
-    text = r"array_join(parts.line, '\n')"
+def join_broken_records(lines: DataFrame) -> DataFrame:
+    """Put the lines of each record with line breaks in quoted fields together again, under its first line id.
+
+    A record may have any number of lines. All other lines stay as they are, so a stray quote harms only its own.
+    """
+    marked = join_lookup(lines, _find_record_spans(lines), ["line_id"], "left")
     joined = (
         marked.where("record_id IS NOT NULL")
         .groupBy("record_id", "file_name")
-        .agg(*columns(parts="sort_array(collect_list(struct(line_id, file_name, line)))"))
-        .selectExpr("parts", f"{struct(line_id='record_id', file_name='file_name', line=text)} AS whole")
-        .selectExpr(f"inline(if(whole.line RLIKE {_RECORD}, array(whole), parts))")
+        .agg(*columns(line=r"array_join(sort_array(collect_list(struct(line_id, line))).line, '\n')"))
     )
     return marked.where("record_id IS NULL").select("line_id", "file_name", "line").union(joined)
 
@@ -138,3 +160,9 @@ def audit_dialects(lines: DataFrame) -> DataFrame:
             "parsed_lines = standard AS matches_standard",
         )
     )
+
+
+def count_dialect_rows(lines: DataFrame) -> dict[str, int]:
+    """The rows that each way of reading finds in all files together."""
+    found = dict(audit_dialects(lines).groupBy("dialect").sum("parsed_lines").collect())
+    return {dialect: found.get(dialect, 0) for dialect in DIALECTS}

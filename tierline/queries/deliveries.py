@@ -9,21 +9,30 @@ from tierline.operators.rules import RAW_CONTRACT, enforce, find_violations
 from tierline.plans.diagnosis import diagnose_load
 from tierline.plans.layers import build_layers, measure_layers, read_audit
 from tierline.queries.inputs import lines_of
+from tierline.sources.deliveries import fingerprint_files
 from tierline.sources.lake import Lake
 from tierline.sources.storage import new_folder, write_table
 from tierline.sources.tables import from_records, read_table
 
 
+def _stage(lines: DataFrame) -> DataFrame:
+    staged = csv_lines.for_staging(csv_lines.parse_files(lines))
+    return csv_lines.typed_rows(write_table(staged, new_folder(lines.sparkSession, "staged"), partition_by="status"))
+
+
 def csv_typed_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every well-formed data line as a typed listing; the malformed ones are stored beside them."""
-    staged = csv_lines.for_staging(csv_lines.parse_files(read_table(spark, data_dir, "export_lines")))
-    return csv_lines.typed_rows(write_table(staged, new_folder(spark, "staged"), partition_by="status"))
+    return _stage(read_table(spark, data_dir, "export_lines"))
 
 
-def csv_multiline_read(spark: SparkSession, data_dir: str, max_lines: int = 100) -> DataFrame:
+def csv_multiline_read(spark: SparkSession, data_dir: str) -> DataFrame:
     """Like ``csv_typed_read``, but quoted fields may hold line breaks; a record takes the id of its first line."""
-    records = csv_lines.join_broken_records(read_table(spark, data_dir, "export_lines"), max_lines)
-    return csv_lines.typed_rows(csv_lines.parse_files(records))
+    return _stage(csv_lines.join_broken_records(read_table(spark, data_dir, "export_lines")))
+
+
+def delivery_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size and SHA-256 of every delivered file's whole content."""
+    return fingerprint_files(read_table(spark, data_dir, "export_lines"))
 
 
 def malformed_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:

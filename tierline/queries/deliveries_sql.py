@@ -53,22 +53,27 @@ CSV_TYPED_READ = f"WITH {_TYPED} SELECT * FROM typed"
 CSV_MULTILINE_READ = f"""
     WITH counted AS (
         SELECT *, (len(string_split(line, '"')) - 1) % 2 AS odd,
-            sum(odd) OVER (PARTITION BY file_name ORDER BY line_id) AS odd_so_far
+            sum(odd) OVER (PARTITION BY file_name ORDER BY line_id) AS span
         FROM export_lines),
-    spans AS (
-        SELECT *, max(if((odd_so_far - odd) % 2 = 0, line_id, NULL)) OVER (PARTITION BY file_name ORDER BY line_id)
-            AS first_id
-        FROM counted),
-    whole AS (
-        SELECT first_id FROM spans GROUP BY first_id
-        HAVING count(*) <= 100 AND regexp_full_match(string_agg(line, chr(10) ORDER BY line_id), {_RECORD})),
+    members AS (FROM counted UNION ALL SELECT * REPLACE (span - 1 AS span) FROM counted WHERE odd = 1),
+    sound AS (
+        SELECT file_name, span, min(line_id) AS first_id, max(line_id) AS last_id,
+            span - row_number() OVER (PARTITION BY file_name ORDER BY span) AS chain
+        FROM members GROUP BY file_name, span
+        HAVING sum(odd) = 2 AND regexp_full_match(string_agg(line, chr(10) ORDER BY line_id), {_RECORD})),
+    whole AS (FROM sound QUALIFY row_number() OVER (PARTITION BY file_name, chain ORDER BY span) % 2 = 1),
     placed AS (
-        SELECT *, if(first_id IN (FROM whole), first_id, line_id) AS record_id FROM spans),
+        SELECT counted.*, coalesce(first_id, line_id) AS record_id
+        FROM counted LEFT JOIN whole ON whole.file_name = counted.file_name AND line_id BETWEEN first_id AND last_id),
     records(line_id, file_name, line) AS (
         SELECT record_id, file_name, string_agg(line, chr(10) ORDER BY line_id) FROM placed GROUP BY 1, 2),
     {typed_lines(_FIRST_LINE, "records")}
     SELECT * FROM typed"""
 
+DELIVERY_FINGERPRINTS = """
+    SELECT file_name, strlen(content) AS size_bytes, sha256(content) AS sha256
+    FROM (SELECT file_name, string_agg(line || chr(10), '' ORDER BY line_id) AS content FROM export_lines GROUP BY 1)"""
+
 MALFORMED_CSV_LINES = f"""
     WITH {_TYPED}
     SELECT line_id, file_name, line FROM lines ANTI JOIN typed USING (line_id) WHERE NOT is_header AND line <> ''"""
