@@ -25,6 +25,9 @@ def test_request_bodies(spark):
 
 
 def test_reruns(spark):
+    def nested(depth, leaf):
+        return '{"a":' * depth + leaf + "}" * depth
+
     cases = [
         ('{"a": 1, "a": 2}', '{"a": 2}', []),
         ('{"a": 100}', '{"a": 1e2}', [("$.a", "type")]),
@@ -37,6 +40,12 @@ def test_reruns(spark):
         ),
         ('{"a": {"run_metadata": 1}}', '{"a": {}, "run_metadata": 1}', [("$.a.run_metadata", "missing_second")]),
         ('{"a": NaN}', '{"a": NaN}', [("$", "unreadable")]),
+        ('{"a": 1} x', '{"a": 1} x', [("$", "unreadable")]),
+        ('{"a": 1}', None, [("$", "unreadable")]),
+        ('{"a": 1}', '{"a": 1}', []),
+        (nested(1200, "1"), nested(1200, "1"), []),
+        (nested(30_000, "1"), nested(30_000, " 1"), []),
+        (nested(30_000, "1"), nested(30_000, "2"), [("$" + ".a" * 30_000, "value")]),
     ]
     reports = [{"run_id": -n - 1, "payload": case[0]} for n, case in enumerate(cases)]
     reports += [{"run_id": n, "rerun_of": -n - 1, "payload": case[1]} for n, case in enumerate(cases)]

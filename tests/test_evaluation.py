@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from tests.support import assert_same_rows, macro_f1, rows_of
+from tierline.errors import ConvergenceWarning
 from tierline.functions.tiers import TIERS
 from tierline.operators import curves
 from tierline.operators.bootstrap import bootstrap_metrics
@@ -90,6 +91,8 @@ def test_newton_recovers_from_overshooting():
 
     points, losses = minimise(objective, np.array([[0.5], [30.0]]), max_passes=100)
     assert points.ravel() == pytest.approx([0, 0], abs=1e-9) and losses == pytest.approx([1, 1])
+    with pytest.warns(ConvergenceWarning, match=r"fits \[1\] did not converge"):
+        minimise(objective, np.array([[0.5], [30.0]]), max_passes=6)
 
 
 def test_bootstrap_agrees_with_resampling_rows(spark):

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tests.support import explained
+from tests.support import explained, session_options
 from tierline.queries import evaluation, exploration, listings, runs
 from tierline.queries.inputs import gold_of
 
@@ -33,3 +33,10 @@ def test_finding_copies_shuffles_no_description(spark, tiny_dir):
     plan = explained(listings.duplicate_listing_groups(spark, tiny_dir), "formatted")
     (shuffled,) = re.findall(r"\) Exchange\nInput (.*)", plan)
     assert "description" not in shuffled
+
+
+def test_the_memorisation_check_joins_source_fields_and_no_signature(spark, tiny_dir):
+    with session_options(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        plan = explained(evaluation.memorisation_check(spark, tiny_dir), "formatted")
+    joined = re.findall(r"\) Exchange\nInput (.*)\nArguments: hashpartitioning\(id", plan)
+    assert len(joined) == 2 and "signature" not in "".join(joined)

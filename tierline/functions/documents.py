@@ -1,6 +1,16 @@
 """Typed access to JSON values held in Spark's variant type."""
 
 
+def sealed_parse(text: str) -> str:
+    """A list of the value in ``text`` and its hash. The parser ignores what follows a value, but not inside a list."""
+    return f"try_parse_json(concat('[', {text}, ',', string(xxhash64({text})), ']'))"
+
+
+def holds_object(text: str, sealed: str) -> str:
+    """Whether ``text``, of which ``sealed`` is the ``sealed_parse``, is exactly one JSON object."""
+    return rf"{text} RLIKE r'\A\s*\{{' AND try_variant_get({sealed}, '$[1]', 'bigint') = xxhash64({text})"
+
+
 def member(document: str, path: str) -> str:
     """The variant under a dotted path, null if any step of it is absent or no object."""
     return f"try_variant_get({document}, '$.{path}')"

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierline.balancing import BROADCAST_ROWS
+from tierline.errors import ContractViolation
 from tierline.functions.sql import array, columns
 from tierline.operators.curves import count_scores
 from tierline.operators.newton import minimise
@@ -36,7 +37,7 @@ def _loss_and_derivatives(scores: DataFrame, fits: list[dict[str, Any]], points:
         "model_name string, tier_code int, fit int, low double, high double, yes double, no double, a double, b double",
     )
     terms = (
-        scores.join(F.broadcast(parameters) if len(fits) <= BROADCAST_ROWS else parameters, _KEYS)
+        scores.join(F.broadcast(parameters), _KEYS)
         .selectExpr(
             *("fit", "a", "b"),
             "(score - low) / (high - low) AS x",
@@ -62,10 +63,10 @@ def fit_sigmoids(outcomes: DataFrame) -> list[dict[str, Any]]:
     """
     scores = count_scores(outcomes).where("score IS NOT NULL")
     extents = columns(positives="sum(positives)", negatives="sum(negatives)", low="min(score)", high="max(score)")
-    records = [
-        {**record, "slope": None, "intercept": None, "loss": None}
-        for record in to_records(scores.groupBy(*_KEYS).agg(*extents))
-    ]
+    found = to_records(scores.groupBy(*_KEYS).agg(*extents).limit(BROADCAST_ROWS + 1))
+    if len(found) > BROADCAST_ROWS:
+        raise ContractViolation(f"over {BROADCAST_ROWS} sigmoids are asked for; calibrate some of the models at a time")
+    records = [{**record, "slope": None, "intercept": None, "loss": None} for record in found]
     fits = [fit for fit in records if fit["positives"] and fit["negatives"] and fit["low"] < fit["high"]]
     flat = np.array([[0, np.log((fit["negatives"] + 1) / (fit["positives"] + 1))] for fit in fits])
     points, losses = minimise(lambda trial: _loss_and_derivatives(scores, fits, trial), flat, MAX_PASSES)

@@ -1,21 +1,23 @@
 """Parsing a column of JSON text strictly."""
 
+import threading
+
 from pyspark.sql import DataFrame
 
 from tierline.balancing import spread_if_small
+from tierline.functions.documents import holds_object, sealed_parse
 from tierline.functions.sql import evaluated_once
+from tierline.session import default_options
+
+_OPTION_LOCK = threading.Lock()
 
 
 def with_document(frame: DataFrame, text: str) -> DataFrame:
     """Add ``document``: the column ``text`` as a variant if it is exactly one JSON object, else null.
 
-    Turns on the session option by which the last of repeated keys counts; Spark would otherwise refuse them.
+    Of repeated keys the last counts. The option for that is read when the expression is analysed, and set only then.
     """
-    frame.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    # The parser ignores whatever follows a value. In a list, closed by its own hash, trailing text is an error.
-    seal = f"xxhash64({text})"
-    sealed = evaluated_once(f"try_parse_json(concat('[', {text}, ',', string({seal}), ']'))")
-    is_object = rf"{text} RLIKE r'\A\s*\{{' AND try_variant_get(sealed, '$[1]', 'bigint') = {seal}"
-    document = evaluated_once(f"if({is_object}, try_variant_get(sealed, '$[0]'), NULL)")
-    parsed = spread_if_small(frame).selectExpr("*", f"{sealed} AS sealed")
-    return parsed.selectExpr(*frame.columns, f"{document} AS document")
+    with _OPTION_LOCK, default_options(frame.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
+        parsed = spread_if_small(frame).selectExpr("*", f"{evaluated_once(sealed_parse(text))} AS sealed")
+        document = evaluated_once(f"if({holds_object(text, 'sealed')}, try_variant_get(sealed, '$[0]'), NULL)")
+        return parsed.selectExpr(*frame.columns, f"{document} AS document")

@@ -6,10 +6,13 @@ second derivatives bring the passes down to about ten.
 
 from __future__ import annotations
 
+import warnings
 from collections.abc import Callable
 
 import numpy as np
 
+from tierline.errors import ConvergenceWarning
+
 # For fits x parameters, the losses (fits), gradients (fits x parameters) and Hessians (fits x parameters^2).
 Objective = Callable[[np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
@@ -26,7 +29,10 @@ def _newton_steps(gradients: np.ndarray, hessians: np.ndarray) -> np.ndarray:
 
 
 def minimise(objective: Objective, start: np.ndarray, max_passes: int) -> tuple[np.ndarray, np.ndarray]:
-    """The best parameters and the loss of every fit. A step that raises a loss is halved in the next pass."""
+    """The best parameters and the loss of every fit. A step that raises a loss is halved in the next pass.
+
+    Fits that are still improving after ``max_passes`` are named in a ``ConvergenceWarning``.
+    """
     points, steps = start.astype(float), np.zeros(start.shape)
     losses, promised = np.full(len(start), np.inf), np.full(len(start), np.inf)
     running = np.ones(len(start), dtype=bool)
@@ -43,4 +49,7 @@ def minimise(objective: Objective, start: np.ndarray, max_passes: int) -> tuple[
 
         running &= promised > TOLERANCE * np.maximum(losses, 1)
         points[better & ~running] += steps[better & ~running]
+    if running.any():
+        unfinished = np.flatnonzero(running).tolist()
+        warnings.warn(f"fits {unfinished} did not converge in {max_passes} passes", ConvergenceWarning, stacklevel=2)
     return points, losses

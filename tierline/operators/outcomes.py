@@ -26,15 +26,12 @@ def join_truth(
     settings: Settings = DEFAULTS,
     carry: Sequence[str] = (),
 ) -> DataFrame:
-    """The outcomes, with ``price``, of the logged rows that name a tier and a clean listing.
-
-    The ``carry`` columns of ``silver`` come along; as they may be wide, they are never broadcast.
-    """
+    """The outcomes, with ``price`` and the ``carry`` columns, of logged rows that name a tier and a clean listing."""
     predictions = scores.where(f"{one_of('split', splits)} AND {one_of('predicted_tier', TIERS)}").selectExpr(
         "listing_id AS id", "model_name", "split", f"{tier_code('predicted_tier')} AS predicted_code", "probabilities"
     )
     truth = silver.selectExpr("id", "price", f"{price_code('price', settings.tier_edges)} AS true_code", *carry)
-    return join_salted(predictions, truth, ["id"], bulky=bool(carry))
+    return join_salted(predictions, truth, ["id"])
 
 
 def count_labels(scores: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from tierline.operators.features import derive_features
 from tierline.operators.outcomes import count_labels, enforce_labels, join_truth
 from tierline.operators.redundancy import check_memorisation, with_signature
 from tierline.queries.inputs import silver_of
+from tierline.sources.schemas import CATEGORY_COLUMNS
 from tierline.sources.tables import from_records, read_table
 
 
@@ -100,9 +101,11 @@ def boundary_effect(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def memorisation_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each model does better on test rows that look exactly like its train rows."""
-    signed = with_signature(derive_features(silver_of(spark, data_dir), ["id", "price"]), ["id", "price"])
-    scores = read_table(spark, data_dir, "model_scores")
-    return check_memorisation(join_truth(scores, signed, ["test", "train"], carry=["signature"]))
+    scores, fields = read_table(spark, data_dir, "model_scores"), ["year", "odometer", *CATEGORY_COLUMNS]
+    # The join moves the eight fields, and only the listings that were scored get their features.
+    outcomes = join_truth(scores, silver_of(spark, data_dir), ["test", "train"], carry=fields)
+    keep = ["model_name", "split", "true_code", "predicted_code"]
+    return check_memorisation(with_signature(derive_features(outcomes, keep), keep))
 
 
 def bootstrap_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
