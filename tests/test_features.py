@@ -2,7 +2,7 @@ import pytest
 
 from tests.support import frame_of, listing, rows_of
 from tierline.errors import ContractViolation
-from tierline.functions.features import FEATURE_GROUPS
+from tierline.functions.features import FEATURE_GROUPS, FLAG_PREFIXES
 from tierline.operators.features import audit_features, define_features, derive_features, feature_names, gold_rows
 from tierline.settings import DEFAULTS
 
@@ -62,3 +62,10 @@ def test_audit_catches_the_division_by_zero_of_unclipped_ages(spark):
     gold = gold_rows(frame_of(spark, "listings", [listing(1, year=2022, condition=None)]), settings)
     failed = {row["feature"] for row in rows_of(audit_features(gold).where("NOT passed"))}
     assert failed == {"mileage_per_year", "low_mileage_for_age", "high_mileage_for_age", "luxury_mileage_interaction"}
+
+
+def test_exactly_the_conditions_are_named_as_flags(spark):
+    rules = [rule for group in FEATURE_GROUPS.values() for rule in group(DEFAULTS.features).items()]
+    defined = [f"{expression} AS {name}" for name, expression in rules]
+    types = frame_of(spark, "listings", []).selectExpr(*defined).dtypes
+    assert all((kind == "boolean") == name.startswith(FLAG_PREFIXES) for name, kind in types)

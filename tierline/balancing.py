@@ -43,10 +43,12 @@ def spread_if_small(frame: DataFrame) -> DataFrame:
 def count_shards(frame: DataFrame, key: str) -> str | None:
     """An expression for the number of tasks that a row's ``key`` deserves, or None if every key fits into one.
 
-    The commonest keys are found with a fixed-size sketch in one pass over that column.
+    The commonest keys are found with a fixed-size sketch in one pass over that column. Tasks are counted by shuffle
+    partitions too, since a cluster that grows on demand has few cores when a job is planned.
     """
     commonest, n_rows = frame.selectExpr(f"approx_top_k({key}, {_MAX_HOT_KEYS})", "count(*)").first()
-    shards = {value: math.ceil(_cores(frame) * count / n_rows) for value, count in commonest or ()}
+    n_tasks = max(_cores(frame), int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    shards = {value: math.ceil(n_tasks * count / n_rows) for value, count in commonest or ()}
     cases = " ".join(f"WHEN {literal(value)} THEN {n_shards}" for value, n_shards in shards.items() if n_shards > 1)
     return f"CASE {key} {cases} ELSE 1 END" if cases else None
 

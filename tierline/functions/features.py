@@ -29,6 +29,9 @@ JAPANESE_BRANDS = ("toyota", "honda", "nissan", "mazda", "subaru", "lexus", "acu
 # An unreported condition stays missing until a fitted preparation fills it.
 NULLABLE_FEATURES = ("condition_numeric", "condition_age_interaction")
 
+# A feature whose name starts like this is a flag: always 0 or 1.
+FLAG_PREFIXES = ("is_", "has_", "low_", "high_", "very_high_", "needs_", "title_issues")
+
 
 def _is(category: str, *values: str) -> str:
     """Unlike ``IN``, this compiles to a loop, which keeps the whole projection small enough for the JIT."""

@@ -1,6 +1,6 @@
 """Per-feature statistics of gold rows: exact ones from a table of value counts, estimates from sketches.
 
-One scan counts each feature's distinct values per tier, and every exact statistic follows from those counts.
+Each feature's distinct values are counted per tier, and every exact statistic follows from those counts.
 MLlib's stages would each scan again and compute something else: an approximate median, the sample variance, a
 ranking by p-values that underflow to 0, and a scale that wipes out rare flags.
 """
@@ -9,15 +9,17 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from tierline.functions.features import FLAG_PREFIXES
 from tierline.functions.sql import aliased, array, columns, literal
 from tierline.operators.features import feature_names
-from tierline.operators.quantiles import count_values, median, rank_counts, value_at
+from tierline.operators.quantiles import median, rank_counts, value_at
+from tierline.sources.storage import materialize, release
 
 QUARTILES = {"q1": 0.25, "centre": 0.5, "q3": 0.75}
 _SKETCH_SIZE = 2000
@@ -130,6 +132,30 @@ def _tier_moments(counts: DataFrame, fill_values: list[float | None]) -> DataFra
     )
 
 
+def _count_values(scoped: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Store ``n_rows`` and ``n_values`` per series, tier and value. Flags need only a sum, so they are not exploded."""
+    flags = [name for name in names if name.startswith(FLAG_PREFIXES)]
+    others = [name for name in names if name not in flags]
+
+    def series(of: Sequence[str]) -> str:
+        return f"start + {array(str(names.index(name)) for name in of)}[place] AS series"
+
+    of_flags = (
+        scoped.groupBy("start", "tier_code")
+        .agg(*columns(n="count(*)", sums=array(f"bigint(sum({name}))" for name in flags)))
+        .selectExpr("start", "tier_code", "n", "posexplode(sums) AS (place, ones)")
+        .selectExpr(series(flags), "tier_code", "stack(2, 0D, n - ones, 1D, ones) AS (value, n)")
+        .where("n > 0")
+    )
+    of_others = (
+        scoped.selectExpr("start", "tier_code", f"posexplode({array(others)}) AS (place, value)")
+        .selectExpr(series(others), "tier_code", "value")
+        .groupBy("series", "tier_code", "value")
+        .agg(*columns(n_rows="count(*)"))
+    )
+    return materialize(of_others.union(of_flags).selectExpr("*", "nvl2(value, n_rows, 0L) AS n_values"))
+
+
 def describe_features(labelled: DataFrame, scopes: Mapping[str, str]) -> dict[str, list[FeatureStatistics]]:
     """Exact statistics of gold rows with a ``tier_code``, per scope in feature order.
 
@@ -140,18 +166,14 @@ def describe_features(labelled: DataFrame, scopes: Mapping[str, str]) -> dict[st
     # Each feature in each scope is one numbered series of values.
     starts = dict(zip(scopes, range(0, n_series, len(names))))
     memberships = array(f"if({condition}, {starts[scope]}, NULL)" for scope, condition in scopes.items())
-    cells = (
-        labelled.selectExpr("tier_code", f"{array(names)} AS row", f"explode({memberships}) AS start")
-        .where("start IS NOT NULL")
-        .selectExpr("start", "tier_code", "posexplode(row) AS (index, value)")
-        .selectExpr("start + index AS series", "tier_code", "value")
-    )
-    counts = count_values(cells, ["series", "tier_code"], "value")
+    scoped = labelled.selectExpr("tier_code", *names, f"explode({memberships}) AS start").where("start IS NOT NULL")
+    counts = _count_values(scoped, names)
     ordered = {series: figures for series, *figures in _order_statistics(counts).collect()}
     fill_values = [ordered[series][1] if series in ordered else None for series in range(n_series)]
     moments = defaultdict(tuple)
     for series, *figures in sorted(_tier_moments(counts, fill_values).collect()):
         moments[series] += (TierMoments(*figures),)
+    release(counts)
     return {
         scope: [
             FeatureStatistics(name, *ordered.get(series, ()), tiers=moments[series])
