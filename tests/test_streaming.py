@@ -1,9 +1,12 @@
 """Resuming after a stop in the worst place: when a batch's output is written but the batch is not yet committed."""
 
+from functools import partial
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.support import frame_of, listing, rows_of
+from tierline.errors import DropLimitExceeded
 from tierline.sources.lake import restore_state
 from tierline.sources.schemas import TABLE_SCHEMAS
 from tierline.streaming import jobs
@@ -29,8 +32,8 @@ def test_requests_are_routed_once(spark, tmp_path):
 
     first, second = requests(1, 1, 2), requests(1, 2, 3, 4)
     outputs = feed_with_crashes(spark, tmp_path, "score_requests", jobs.gate_requests, first, second)
-    assert sorted(row["request_id"] for row in rows_of(outputs.read("accepted"))) == [1, 3]
-    rejected = rows_of(outputs.read("rejected"))
+    assert sorted(row["request_id"] for row in rows_of(outputs.read("requests").where("accepted"))) == [1, 3]
+    rejected = rows_of(outputs.read("requests").where("NOT accepted"))
     assert sorted((row["request_id"], row["body"]) for row in rejected) == [(2, "{}"), (4, "{}")]
 
 
@@ -50,6 +53,33 @@ def test_layers_grow_without_doubling_a_row(spark, tmp_path):
     assert [(record["rows_in"], record["rows_out"]) for record in outputs.latest("lineage")] == [(2, 2), (2, 2), (2, 1)]
 
 
+def posted(day, first_id, years):
+    return [listing(first_id + n, year=year, posting_date=day) for n, year in enumerate(years)]
+
+
+ONE_IN_FOUR_LOST = posted("2021-04-01T23:59:59-0700", 0, [2015, 2015, 2015, None])
+HALF_LOST = posted("2021-04-01", 10, [None]) + posted("1 April", 20, [2015])
+
+
+def test_the_guard_judges_every_batch_and_day_without_doubling_a_row(spark, tmp_path):
+    outputs = feed_with_crashes(spark, tmp_path, "listings", jobs.guard_layers, ONE_IN_FOUR_LOST, HALF_LOST)
+    batches = outputs.published("lineage", "array<struct<verdict: string>>").orderBy("batch_id")
+    assert [row.lineage[0].verdict for row in batches.collect()] == ["ok", "violation"]
+    days = outputs.read("days").where("stage = 'drop_null_year_odometer'").drop("stage", "whitelisted")
+    assert sorted(days.collect()) == [("2021-04-01", 5, 3, 40.0, "violation"), ("unknown", 1, 1, 0.0, "ok")]
+    for layer in ("silver", "gold"):
+        stored = spark.read.parquet(f"{outputs.folder}/{layer}")
+        assert sorted(row.id for row in stored.collect()) == ["0", "1", "2", "20"]
+
+
+def test_a_strict_guard_keeps_the_record_of_a_bad_batch_but_none_of_its_rows(spark, tmp_path):
+    with pytest.raises(DropLimitExceeded, match="kept 1 of 2 rows"):
+        strict = partial(jobs.guard_layers, strict=True)
+        feed_with_crashes(spark, tmp_path, "listings", strict, ONE_IN_FOUR_LOST, HALF_LOST)
+    assert StreamOutputs(spark, str(tmp_path / "out")).latest("lineage")[0]["verdict"] == "violation"
+    assert [spark.read.parquet(str(tmp_path / "out" / layer)).count() for layer in ("silver", "gold")] == [3, 3]
+
+
 def test_one_failing_query_stops_a_job_that_would_run_on(spark, tmp_path):
     frame_of(spark, "listings", [listing(1)]).write.parquet(str(tmp_path / "inbox"))
     arrivals = read_arrivals(spark, str(tmp_path / "inbox"), TABLE_SCHEMAS["listings"])

@@ -48,9 +48,14 @@ def clean_listings(listings: DataFrame, quality: Quality = DEFAULTS.quality) ->
     return nan_as_null(listings.where(is_clean(quality)).selectExpr(*SILVER_COLUMNS), ["lat", "long"])
 
 
-def count_survivors(listings: DataFrame, quality: Quality = DEFAULTS.quality) -> list[tuple[Gate, int, int]]:
-    """Each gate with the rows that enter and leave it, from one pass over four columns."""
+def survivor_counts(quality: Quality = DEFAULTS.quality) -> list[str]:
+    """Aggregates for the rows before the first gate and after each one."""
     ordered = gates(quality)
     passed = [" AND ".join(gate.keeps for gate in ordered[: last + 1]) for last in range(len(ordered))]
-    counts = listings.selectExpr("count(*)", *(f"count_if({condition})" for condition in passed)).first()
-    return list(zip(ordered, counts, counts[1:]))
+    return ["count(*)", *(f"count_if({condition})" for condition in passed)]
+
+
+def count_survivors(listings: DataFrame, quality: Quality = DEFAULTS.quality) -> list[tuple[Gate, int, int]]:
+    """Each gate with the rows that enter and leave it, from one pass over four columns."""
+    counts = listings.selectExpr(*survivor_counts(quality)).first()
+    return list(zip(gates(quality), counts, counts[1:]))

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 
+from tierline.balancing import join_lookup, spread_if_small
 from tierline.functions.sql import aliased, columns, inline, literal, percent, struct, within
 from tierline.functions.text import content_digest
-from tierline.operators.csv_lines import N_QUOTES, parse_files
+from tierline.operators.csv_lines import N_QUOTES, parse_files, type_lines, typed_rows
 from tierline.operators.ordering import running_totals
 from tierline.operators.rules import N_EXAMPLES, RAW_CONTRACT, find_violations
 from tierline.settings import DEFAULTS, Ingest, Quality
@@ -17,6 +20,16 @@ _TYPED = "status = 'typed'"
 _LINE_BYTES = "octet_length(line) + 1L"
 
 
+def is_sound_header(ingest: Ingest) -> str:
+    """Whether ``line`` names exactly the expected columns in their order, each by its name or by an alias."""
+    spellings = (
+        [name, *(alias for alias, column in ingest.header_aliases.items() if column == name)]
+        for name in ingest.header.split(",")
+    )
+    pattern = ",".join(f"(?:{'|'.join(map(re.escape, names))})" for names in spellings)
+    return "line RLIKE " + literal(rf"\A{pattern}\z")
+
+
 def inspect_lines(lines: DataFrame) -> DataFrame:
     """Parse once and store what judging a file needs. Only headers and malformed lines keep their text."""
     return materialize(
@@ -32,7 +45,7 @@ def judge_files(inspected: DataFrame, ingest: Ingest = DEFAULTS.ingest) -> DataF
     """One row per file with its findings, its ``csv_bytes`` and whether it is ``accepted``."""
     findings = inspected.groupBy("file_name").agg(
         *columns(
-            header_ok=f"bool_or(is_header AND line = {literal(ingest.header)})",
+            header_ok=f"bool_or(is_header AND {is_sound_header(ingest)})",
             typed_rows=f"count_if({_TYPED})",
             malformed_lines="count_if(status = 'malformed')",
             invalid_rows=f"count_if({_TYPED} AND ({RAW_CONTRACT.any_broken}))",
@@ -48,9 +61,15 @@ def judge_files(inspected: DataFrame, ingest: Ingest = DEFAULTS.ingest) -> DataF
     )
 
 
+def accepted_rows(lines: DataFrame, verdicts: DataFrame, ingest: Ingest = DEFAULTS.ingest) -> DataFrame:
+    """The typed rows of the accepted files. Parsing them again is cheaper than staging every description."""
+    accepted = join_lookup(lines, verdicts.where("accepted").select("file_name"), ["file_name"], "left_semi")
+    return typed_rows(type_lines(spread_if_small(accepted), skip=is_sound_header(ingest)))
+
+
 def explain_refusals(inspected: DataFrame, verdicts: DataFrame, ingest: Ingest = DEFAULTS.ingest) -> DataFrame:
     """One row per refused file and failed check: ``n_failed`` and its first ten ``examples`` in file order."""
-    header = struct(check="'header'", failed=f"is_header AND line != {literal(ingest.header)}", value="line")
+    header = struct(check="'header'", failed=f"is_header AND NOT {is_sound_header(ingest)}", value="line")
     malformed = struct(check="'well_formed'", failed="status = 'malformed'", value="line")
     no_rows = struct(check="'has_rows'", failed="typed_rows = 0", value="string(typed_rows)")
     county = struct(

@@ -1,21 +1,48 @@
-"""Audits of the stage records that many runs have logged."""
+"""Audits of row loss: in the stage records that many runs have logged, and in listings by posting day."""
 
 from pyspark.sql import DataFrame
 
 from tierline.balancing import join_lookup
-from tierline.functions.sql import literal, one_of, percent
+from tierline.functions.sql import array, columns, inline, literal, one_of, percent, struct
+from tierline.operators.cleaning import gates, survivor_counts
 from tierline.operators.ordering import RANGE_ROWS, with_previous
-from tierline.settings import DEFAULTS, DropGuard
+from tierline.settings import DEFAULTS, DropGuard, Settings
 from tierline.sources.storage import materialize
 
 
-def apply_drop_guard(log: DataFrame, guard: DropGuard = DEFAULTS.drop_guard) -> DataFrame:
-    """Every record with its verdict, 'ok', 'violation' or 'unreported', and whether its run failed."""
-    # Compared in decimals, so that a drop of exactly the limit passes at any row count.
-    too_many = (
+def _drops_too_many(guard: DropGuard) -> str:
+    """Compared in decimals, so that a drop of exactly the limit passes at any row count."""
+    return (
         "100 * sign(rows_in)::INT * rows_dropped::DECIMAL(20, 0)"
         f" > {literal(guard.max_drop_pct)}::DECIMAL(12, 8) * abs(rows_in)"
     )
+
+
+def judge_posting_days(listings: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """What each cleaning gate loses of each posting day's listings, and its verdict. Works on streams too."""
+    day = r"if(posting_date RLIKE r'\A[0-9]{4}-[0-9]{2}-[0-9]{2}', left(posting_date, 10), 'unknown')"
+    stages = inline(
+        struct(stage=literal(gate.stage), rows_in=f"counts[{at}]", rows_out=f"counts[{at + 1}]")
+        for at, gate in enumerate(gates(settings.quality))
+    )
+    guard = settings.drop_guard
+    return (
+        listings.groupBy(*columns(posting_day=day))
+        .agg(*columns(counts=array(survivor_counts(settings.quality))))
+        .selectExpr("posting_day", stages)
+        .selectExpr("*", "rows_in - rows_out AS rows_dropped", f"{one_of('stage', guard.whitelist)} AS whitelisted")
+        .selectExpr(
+            *("posting_day", "stage", "rows_in", "rows_out"),
+            f"coalesce({percent('rows_dropped', 'rows_in', 4)}, 0D) AS pct_dropped",
+            "whitelisted",
+            f"if({_drops_too_many(guard)} AND NOT whitelisted, 'violation', 'ok') AS verdict",
+        )
+    )
+
+
+def apply_drop_guard(log: DataFrame, guard: DropGuard = DEFAULTS.drop_guard) -> DataFrame:
+    """Every record with its verdict, 'ok', 'violation' or 'unreported', and whether its run failed."""
+    too_many = _drops_too_many(guard)
     judged = log.selectExpr(
         *("record_id", "run_id", "stage", "rows_in"),
         "rows_in - rows_out AS rows_dropped",

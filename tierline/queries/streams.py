@@ -52,13 +52,16 @@ def stream_silver_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def stream_drop_guard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each cleaning gate's loss and verdict per posting day, as published after the last batch."""
+    return _replay(spark, data_dir, "listings", jobs.guard_layers).read("days")
+
+
 def stream_request_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The requests in the two outputs, tallied by why they were rejected."""
-    outputs = _replay(spark, data_dir, "score_requests", jobs.gate_requests)
-    accepted = outputs.read("accepted").selectExpr("'accepted' AS outcome", "received_at")
-    rejected = outputs.read("rejected").selectExpr("array_join(failed_fields, ',')", "received_at")
+    """The accepted and rejected requests, tallied by why they were rejected."""
+    requests = _replay(spark, data_dir, "score_requests", jobs.gate_requests).read("requests")
     tally = columns(n_requests="count(*)", first_received_at="min(received_at)", last_received_at="max(received_at)")
-    return accepted.union(rejected).groupBy("outcome").agg(*tally)
+    return requests.groupBy(*columns(outcome="if(accepted, 'accepted', array_join(failed_fields, ','))")).agg(*tally)
 
 
 def score_requests_stream(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """The results of ``streams`` in DuckDB SQL: what a single pass over each table gives."""
 
 from tierline.queries.deliveries_sql import typed_lines
-from tierline.queries.inputs_sql import BRONZE, CONTENT, SILVER
+from tierline.queries.inputs_sql import BRONZE, CONTENT, SILVER, percent
 from tierline.queries.requests_sql import JUDGED_REQUESTS
 from tierline.sources.schemas import LISTING_COLUMNS
 
@@ -33,6 +33,23 @@ STREAM_SILVER_GOLD = f"""
         UNION ALL SELECT tier FROM tiers)
     SELECT outcome, count(id) AS n_rows FROM possible LEFT JOIN ended USING (outcome) GROUP BY outcome"""
 
+STREAM_DROP_GUARD = f"""
+    WITH {SILVER},
+    reached AS (
+        SELECT coalesce(nullif(regexp_extract(b.posting_date, '^[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}'), ''), 'unknown')
+                AS posting_day,
+            CASE WHEN b.year IS NULL OR b.odometer IS NULL THEN 1
+                WHEN b.price IS NULL OR b.price <= 0 OR b.price > 200000 THEN 2
+                WHEN silver.id IS NULL THEN 3 ELSE 4 END AS last_step
+        FROM bronze b LEFT JOIN silver ON b.id = silver.id),
+    stages(step, stage) AS (
+        VALUES (1, 'drop_null_year_odometer'), (2, 'drop_invalid_price'), (3, 'apply_quality_gates'))
+    SELECT posting_day, stage, count(*) FILTER (last_step >= step) AS rows_in,
+        count(*) FILTER (last_step > step) AS rows_out,
+        coalesce({percent("rows_in - rows_out", "rows_in", 4)}, 0) AS pct_dropped, step = 2 AS whitelisted,
+        if(4 * rows_out < 3 * rows_in AND step <> 2, 'violation', 'ok') AS verdict
+    FROM reached, stages GROUP BY posting_day, step, stage"""
+
 STREAM_REQUEST_GATE = f"""
     WITH {JUDGED_REQUESTS}
     SELECT if(accepted, 'accepted', array_to_string(failed_fields, ',')) AS outcome, count(*) AS n_requests,

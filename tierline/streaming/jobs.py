@@ -5,19 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tierline.balancing import drop_repeats
-from tierline.functions.sql import aliased, literal
+from tierline.functions.sql import aliased
 from tierline.functions.text import content_digest
 from tierline.models.store import Predictor
 from tierline.operators.cleaning import clean_listings
 from tierline.operators.csv_lines import for_staging, type_lines
+from tierline.operators.deliveries import is_sound_header
 from tierline.operators.facts import COUNTED_FACTS
 from tierline.operators.features import gold_rows
+from tierline.operators.lineage import judge_posting_days
 from tierline.operators.requests import REQUEST_FIELDS, once_per_request, rejected_requests, validate_requests
-from tierline.plans.lineage import Record, measure_gates, stage_record
+from tierline.plans.lineage import Record, enforce_drop_limit, measure_gates, stage_record
 from tierline.plans.scoring import answer_requests
 from tierline.settings import DEFAULTS, Settings
 from tierline.sources.lake import with_state_folder
-from tierline.sources.schemas import LISTING_COLUMNS
+from tierline.sources.schemas import LISTING_COLUMNS, SILVER_COLUMNS
 from tierline.sources.tables import nan_as_null, to_records
 from tierline.streaming.outputs import StreamOutputs
 
@@ -30,7 +32,7 @@ def stage_lines(lines: DataFrame, outputs: StreamOutputs, settings: Settings = D
 
     Its partitions 'typed', 'malformed' and 'skipped' are committed together, and the last two keep the line's text.
     """
-    parsed = type_lines(lines, skip=f"line IN ('', {literal(settings.ingest.header)})")
+    parsed = type_lines(lines, skip=f"line = '' OR {is_sound_header(settings.ingest)}")
     outputs.append("staged", for_staging(parsed), partition_by="status")
 
 
@@ -54,33 +56,56 @@ def track_facts(listings: DataFrame, outputs: StreamOutputs) -> None:
     outputs.publish("facts", running_facts(listings), lambda totals: to_records(totals)[0], mode="complete")
 
 
+def _account_for(batch: DataFrame, settings: Settings) -> list[Record]:
+    return [stage_record(*measured, settings.drop_guard) for measured in measure_gates(batch, settings.quality)]
+
+
 def extend_layers(listings: DataFrame, outputs: StreamOutputs, settings: Settings = DEFAULTS) -> None:
     """Append clean listings to ``silver`` and their features to ``gold``, and publish each batch's ``lineage``.
 
     The three are separate queries: each reads only the columns that it needs, and takes every listing exactly once.
     """
-
-    def account_for(batch: DataFrame) -> list[Record]:
-        return [stage_record(*measured, settings.drop_guard) for measured in measure_gates(batch, settings.quality)]
-
-    silver = clean_listings(listings, settings.quality)
+    silver, gated = clean_listings(listings, settings.quality), listings.select("price", "year", "odometer", "state")
     outputs.append("silver", with_state_folder(silver), partition_by="state")
     outputs.append("gold", gold_rows(silver, settings))
-    outputs.publish("lineage", listings.select("price", "year", "odometer", "state"), account_for)
+    outputs.publish("lineage", gated, lambda batch: _account_for(batch, settings))
 
 
-def _admit(requests: DataFrame, outputs: StreamOutputs, settings: Settings) -> DataFrame:
-    """Append invalid requests to ``rejected`` and return the valid ones. Each side remembers only its own ids."""
-    validated = validate_requests(requests, settings.quality)
-    outputs.append("rejected", once_per_request(rejected_requests(validated)))
-    return once_per_request(validated.where("accepted").drop("body", "failed_fields"))
+def guard_layers(
+    listings: DataFrame, outputs: StreamOutputs, settings: Settings = DEFAULTS, strict: bool = False
+) -> None:
+    """Like ``extend_layers``, but each batch is judged before it is written, and ``days`` keeps verdicts per day.
+
+    With ``strict``, a batch that loses too many rows leaves its record and fails the job. It comes again on a restart.
+    """
+
+    def admit(batch: DataFrame, batch_id: int) -> None:
+        records = _account_for(batch, settings)
+        outputs.write_document("lineage", batch_id, records)
+        for record in records if strict else ():
+            enforce_drop_limit(record, settings.drop_guard)
+        silver = clean_listings(batch, settings.quality)
+        outputs.write_batch("silver", batch_id, with_state_folder(silver), partition_by="state")
+        outputs.write_batch("gold", batch_id, gold_rows(silver, settings))
+
+    outputs.for_each_batch("layers", listings.select(*SILVER_COLUMNS), admit)
+    outputs.snapshot("days", judge_posting_days(listings, settings))
 
 
 def gate_requests(requests: DataFrame, outputs: StreamOutputs, settings: Settings = DEFAULTS) -> None:
-    """Route every request, once, to ``accepted`` with its typed fields or to ``rejected`` with its body."""
-    outputs.append("accepted", _admit(requests, outputs, settings).select("request_id", "received_at", *REQUEST_FIELDS))
+    """Parse every request once into ``requests``: accepted ones with their typed fields, the others with their body.
+
+    The table is partitioned by ``accepted``, and both partitions are committed together.
+    """
+    verdict = ["failed_fields", "if(accepted, NULL, body) AS body", "accepted"]
+    kept = ["request_id", "received_at", *REQUEST_FIELDS, *verdict]
+    judged = validate_requests(requests, settings.quality).selectExpr(*kept)
+    outputs.append("requests", once_per_request(judged), partition_by="accepted")
 
 
 def score_requests(requests: DataFrame, outputs: StreamOutputs, predictor: Predictor) -> None:
-    """Route every request, once, to ``predictions`` or to ``rejected``."""
-    outputs.append("predictions", answer_requests(_admit(requests, outputs, predictor.settings), predictor))
+    """Route every request, once, to ``predictions`` or to ``rejected``. Each side remembers only its own ids."""
+    validated = validate_requests(requests, predictor.settings.quality)
+    outputs.append("rejected", once_per_request(rejected_requests(validated)))
+    accepted = once_per_request(validated.where("accepted").drop("body", "failed_fields"))
+    outputs.append("predictions", answer_requests(accepted, predictor))

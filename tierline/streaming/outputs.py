@@ -6,10 +6,12 @@ import threading
 from collections.abc import Callable
 from typing import Any
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
+from tierline.errors import TierlineError
 from tierline.session import default_options
 from tierline.sources import storage
 
@@ -34,6 +36,7 @@ class StreamOutputs:
         self._trigger = {"processingTime": interval} if interval else {"availableNow": True}
         self._queries: list[StreamingQuery] = []
         self._schemas: dict[str, StructType] = {}
+        self._refusal: TierlineError | None = None
 
     def _start(self, name: str, writer: DataStreamWriter) -> None:
         resumable = writer.option("checkpointLocation", f"{self.folder}/checkpoints/{name}")
@@ -50,30 +53,60 @@ class StreamOutputs:
         self, name: str, rows: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
     ) -> None:
         """Hand every batch and its id to ``handle``, which gets the same batch again after a stop."""
-        self._start(name, rows.writeStream.outputMode(mode).foreachBatch(handle))
+
+        def handle_or_note(batch: DataFrame, batch_id: int) -> None:
+            try:
+                handle(batch, batch_id)
+            except TierlineError as refusal:
+                self._refusal = refusal
+                raise
+
+        self._start(name, rows.writeStream.outputMode(mode).foreachBatch(handle_or_note))
+
+    def write_batch(self, name: str, batch_id: int, rows: DataFrame, partition_by: str | None = None) -> None:
+        """Add one batch's rows to a table. They are written aside and moved in, so a repeated batch counts once."""
+        target, draft = f"{self.folder}/{name}/batch={batch_id}", f"{self.folder}/drafts/{storage.unique_name(name)}"
+        if not storage.exists(self.spark, target):
+            rows.write.parquet(draft, partitionBy=partition_by)
+            storage.make_folder(self.spark, f"{self.folder}/{name}")
+            storage.move(self.spark, draft, target)
+
+    def write_document(self, name: str, batch_id: int, content: Any) -> None:
+        """Publish a small JSON document about one batch. A repeated batch writes the same file again."""
+        for path in (f"{name}/batch-{batch_id:012d}.json", f"latest/{name}.json"):
+            storage.write_json(self.spark, f"{self.folder}/{path}", {"batch_id": batch_id, name: content})
 
     def publish(self, name: str, rows: DataFrame, describe: Callable[[DataFrame], Any], mode: str = "append") -> None:
-        """Write a small JSON document per batch. A repeated batch writes the same file again."""
+        """Publish a document that describes each batch."""
+        storage.make_folder(self.spark, f"{self.folder}/{name}")
+        self.for_each_batch(name, rows, lambda batch, number: self.write_document(name, number, describe(batch)), mode)
+
+    def snapshot(self, name: str, totals: DataFrame) -> None:
+        """Store all rows of a running aggregate after each batch; ``read`` gives the latest."""
 
-        def write(batch: DataFrame, batch_id: int) -> None:
-            document = {"batch_id": batch_id, name: describe(batch)}
-            storage.write_json(self.spark, f"{self.folder}/{name}/batch-{batch_id:012d}.json", document)
+        def store(batch: DataFrame, batch_id: int) -> None:
+            table = f"{name}_tables/{storage.unique_name(f'batch-{batch_id}')}"
+            batch.write.parquet(f"{self.folder}/{table}")
+            self.write_document(name, batch_id, table)
 
+        self._schemas[name] = totals.schema
         storage.make_folder(self.spark, f"{self.folder}/{name}")
-        self.for_each_batch(name, rows, write, mode)
+        self.for_each_batch(name, totals, store, "complete")
 
     def wait(self) -> None:
         """Block until every query has ended. If one fails, the others are stopped and its error is raised."""
         try:
             while not all([query.awaitTermination(1) for query in self._queries]):
                 pass
+        except StreamingQueryException as failure:
+            raise self._refusal or failure from None
         finally:
             for query in self._queries:
                 query.stop()
 
     def read(self, name: str) -> DataFrame:
-        """The committed rows of an appended table."""
-        return self.spark.read.schema(self._schemas[name]).parquet(f"{self.folder}/{name}")
+        """The committed rows of an appended table, or the latest snapshot."""
+        return self.spark.read.schema(self._schemas[name]).parquet(f"{self.folder}/{self.latest(name) or name}")
 
     def published(self, name: str, ddl_type: str) -> DataFrame:
         """``batch_id`` and, in the column ``name``, what each batch published."""
@@ -81,7 +114,5 @@ class StreamOutputs:
 
     def latest(self, name: str) -> Any | None:
         """What the last finished batch published, or None before the first."""
-        for file_name in reversed(storage.list_names(self.spark, f"{self.folder}/{name}")):
-            if document := storage.read_json(self.spark, f"{self.folder}/{name}/{file_name}"):
-                return document[name]
-        return None
+        document = storage.read_json(self.spark, f"{self.folder}/latest/{name}.json")
+        return document and document[name]
