@@ -22,10 +22,12 @@ from tierline.plans.ablation import run_ablation
 from tierline.plans.approach import UNWEIGHTED, validate_approach
 from tierline.plans.diagnosis import diagnose_load, diagnose_row_loss
 from tierline.plans.exploration import explore
-from tierline.plans.layers import DATA_STAGES, build_layers, check_stage_names, measure_layers
+from tierline.plans.layers import measure_layers
+from tierline.plans.refresh import STAGES, refresh_lake
 from tierline.plans.reproducibility import check_reproducibility
 from tierline.plans.scoring import score_batch
 from tierline.plans.training import train_models
+from tierline.plans.triage import triage_prices
 from tierline.plans.tuning import search_boosting
 from tierline.queries.catalogue import QUERIES
 from tierline.session import start_session
@@ -40,7 +42,6 @@ from tierline.streaming import jobs
 from tierline.streaming.arrivals import read_arrivals
 from tierline.streaming.outputs import StreamOutputs
 
-STAGES = (*DATA_STAGES, "train")
 _SCORES = ("macro_f1", "accuracy", "quadratic_weighted_kappa", "adjacent_accuracy", "tier_mae")
 
 # The table that each streaming job reads.
@@ -48,6 +49,7 @@ _STREAM_INPUTS = {
     "ingest": "export_lines",
     "facts": "listings",
     "layers": "listings",
+    "guarded-layers": "listings",
     "gate": "score_requests",
     "score": "score_requests",
 }
@@ -65,18 +67,19 @@ def _delivery(lake: Lake, args: argparse.Namespace) -> Source | None:
 
 
 def _run(lake: Lake, settings: Settings, args: argparse.Namespace) -> None:
-    """Build the layers that are stale, then train, evaluate and save a model."""
-    check_stage_names(args.stages, STAGES)
+    """Build the layers that are stale and train a model. All of it goes into use, or none."""
     check_model_names(args.models)
     facts = scan(lake.spark, args.facts, "declared_facts") if args.facts else None
-    data_stages = [stage for stage in args.stages if stage in DATA_STAGES]
     source = Source.of_table(lake.spark, args.listings, "listings") if args.listings else _delivery(lake, args)
-    run = build_layers(lake, source, data_stages, settings, args.force, facts, typed=bool(args.listings))
+    train = partial(train_models, names=args.models, sample_rows=args.sample, with_cross_validation=args.cv)
+    refresh = refresh_lake(lake, source, settings, args.stages, train, args.force, facts, typed=bool(args.listings))
+    run = refresh.data
+    if run.refusals:
+        print(*run.refusals, sep="\n  ", file=sys.stderr)
     if run.actions:
         _show({"layer": layer, "action": action} for layer, action in run.actions.items())
         _show(run.lineage.records, "stage", "rows_in", "rows_out", "rows_dropped", "pct_dropped", "whitelisted")
-    if "train" in args.stages:
-        report = train_models(lake, settings, args.models, args.sample, with_cross_validation=args.cv).report
+    if report := refresh.metrics:
         entries = [{**entry, **entry["ordinal"]} for entry in report["models"]]
         _show([{**report["baseline"], "model": BASELINE_NAME}, *entries], "model", *_SCORES)
         print(f"saved {report['selection']['best_model']} in {lake.model_folder}")
@@ -148,6 +151,14 @@ def _score(lake: Lake, _: Settings, args: argparse.Namespace) -> None:
     print(f"{predictions.count()} predictions in {args.output}")
 
 
+def _triage(lake: Lake, _: Settings, __: argparse.Namespace) -> None:
+    """Flag the listings whose price is two or more tiers from where the saved model puts them."""
+    triage_prices(lake)
+    report = lake.read_report("price_triage")
+    _show([report["verdicts"]])
+    print(f"all verdicts: {report['table']}")
+
+
 def _stream(lake: Lake, settings: Settings, args: argparse.Namespace) -> None:
     """Run a streaming job on the Parquet files that arrive in a folder, resuming where it last stopped."""
     arrivals = read_arrivals(lake.spark, args.inbox, TABLE_SCHEMAS[_STREAM_INPUTS[args.job]])
@@ -156,6 +167,7 @@ def _stream(lake: Lake, settings: Settings, args: argparse.Namespace) -> None:
         "ingest": partial(jobs.stage_lines, settings=settings),
         "facts": jobs.track_facts,
         "layers": partial(jobs.extend_layers, settings=settings),
+        "guarded-layers": partial(jobs.guard_layers, settings=settings, strict=args.strict),
         "gate": partial(jobs.gate_requests, settings=settings),
         "score": lambda *given: jobs.score_requests(*given, Predictor.load(lake.spark, lake.model_folder)),
     }
@@ -219,12 +231,14 @@ def _parser() -> argparse.ArgumentParser:
     command("ablate", _ablate)
     command("validate-approach", _validate_approach)
     command("reproduce", _reproduce, sample, models)
+    command("triage", _triage)
     score = command("score", _score)
     score.add_argument("--requests", required=True, help="Parquet table of requests")
     score.add_argument("--output", required=True, help="new folder for predictions and rejected requests")
     stream = command("stream", _stream)
     stream.add_argument("--job", required=True, choices=_STREAM_INPUTS)
     stream.add_argument("--inbox", required=True, help="folder in which files arrive")
+    stream.add_argument("--strict", action="store_true", help="guarded-layers: stop before a batch that loses too much")
     stream.add_argument("--every", metavar="INTERVAL", help="keep running, e.g. '1 minute'; otherwise end when done")
     query = command("query", _query)
     query.add_argument("--name", required=True, choices=QUERIES, metavar="NAME", help="one of the queries below")

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tierline.errors import ContractViolation
 from tierline.functions.sql import aliased, columns, inline, literal, one_of, percent, struct
 from tierline.functions.text import content_digest
 from tierline.settings import DEFAULTS
 from tierline.sources.schemas import LISTING_COLUMNS
-from tierline.sources.tables import nan_as_null
+from tierline.sources.tables import from_records, nan_as_null, to_records
 
 # The sets of rows that a fact can be measured on.
 BASES = {"raw": "true", "post_dropna": "year IS NOT NULL AND odometer IS NOT NULL"}
@@ -105,17 +106,28 @@ def check_facts(
     )
 
 
+def declare_facts(spark: SparkSession, figures: Mapping[str, float | None]) -> DataFrame:
+    """A table of declared facts from figures named ``basis.fact``, or just ``fact`` for the raw basis."""
+    named = ((name.rpartition("."), expected) for name, expected in figures.items())
+    records = ({"basis": basis or "raw", "fact": fact, "expected": expected} for (basis, _, fact), expected in named)
+    return from_records(spark, records, "basis string, fact string, expected double")
+
+
+def describe_broken(broken: Sequence[Mapping[str, Any]]) -> list[str]:
+    """A headline, and a line for each of these results of ``check_facts``."""
+
+    def describe(basis: str, fact: str, expected: float, observed: float, note: str | None, **_: Any) -> str:
+        return f"{basis} {fact}: expected {expected}, {note or f'observed {observed}'}"
+
+    return ["declared facts do not hold:", *sorted(describe(**fact) for fact in broken)]
+
+
 def enforce_facts(
     listings: DataFrame, declared: DataFrame, pct_tolerance: float = DEFAULTS.ingest.pct_tolerance
 ) -> None:
     """Fail, listing every declared fact that the listings do not bear out."""
-    broken = check_facts(listings, declared, pct_tolerance).where("NOT passed").collect()
-    if broken:
-        lines = sorted(
-            f"{row.basis} {row.fact}: expected {row.expected}, {row.note or f'observed {row.observed}'}"
-            for row in broken
-        )
-        raise ContractViolation("\n  ".join(["declared facts do not hold:", *lines]))
+    if broken := to_records(check_facts(listings, declared, pct_tolerance).where("NOT passed")):
+        raise ContractViolation("\n  ".join(describe_broken(broken)))
 
 
 def duplicate_groups(listings: DataFrame) -> DataFrame:

@@ -58,8 +58,9 @@ def derive_features(
 
 
 def gold_rows(silver: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The features, ``price_tier`` and ``id`` of every clean listing."""
-    labelled = silver.selectExpr("*", f"{tier_name(price_code('price', settings.tier_edges))} AS price_tier")
+    """The features, ``price_tier`` and ``id`` of every clean listing. A price of 0 or less has no tier, and no row."""
+    priced = silver.where("price > 0")
+    labelled = priced.selectExpr("*", f"{tier_name(price_code('price', settings.tier_edges))} AS price_tier")
     featured = derive_features(labelled, ["price_tier", "id"], settings.features)
     return featured.selectExpr(*feature_names(featured), "price_tier", "id")
 

@@ -1,4 +1,4 @@
-"""Validating and answering ``score_requests`` in a batch."""
+"""Using a saved model in a batch: on validated ``score_requests``, and on the listings themselves."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,7 +14,8 @@ from tierline.operators.requests import (
     validate_requests,
 )
 from tierline.plans.scoring import score_batch
-from tierline.queries.inputs import gold_of
+from tierline.plans.triage import triage_prices
+from tierline.queries.inputs import gold_of, lake_of
 from tierline.settings import DEFAULTS
 from tierline.sources.storage import new_folder, write_table
 from tierline.sources.tables import read_table
@@ -26,15 +27,18 @@ def _validated(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate_requests(once_per_request(read_table(spark, data_dir, "score_requests")))
 
 
-def save_served_model(spark: SparkSession, data_dir: str) -> str:
-    """Fit the model that the scoring queries use, save it, and return its folder."""
-    gold, folder = gold_of(spark, data_dir), new_folder(spark, "model")
+def _save_model(gold: DataFrame, folder: str) -> str:
     examples = Examples.of_gold(gold)
     model = fit_model(SERVED_MODEL, examples)
-    Predictor(SERVED_MODEL, model, examples.preparation, feature_names(gold), DEFAULTS).save(spark, folder)
+    Predictor(SERVED_MODEL, model, examples.preparation, feature_names(gold), DEFAULTS).save(gold.sparkSession, folder)
     return folder
 
 
+def save_served_model(spark: SparkSession, data_dir: str) -> str:
+    """Fit the model that the scoring queries use, save it, and return its folder."""
+    return _save_model(gold_of(spark, data_dir), new_folder(spark, "model"))
+
+
 def request_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every request's verdict and typed fields. The rejected ones are stored apart, with their bodies."""
     verdict = ["request_id", "accepted", "failed_fields", *REQUEST_FIELDS]
@@ -58,3 +62,10 @@ def score_requests_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every accepted request's answer from a model that was fitted, saved and loaded again."""
     requests = read_table(spark, data_dir, "score_requests")
     return score_batch(requests, save_served_model(spark, data_dir), new_folder(spark, "scores"))
+
+
+def listing_price_triage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every clean listing's asking tier against the tier that a saved model predicts, with a verdict on the gap."""
+    lake = lake_of(spark, data_dir)
+    _save_model(lake.gold.read(), lake.model_folder)
+    return triage_prices(lake)

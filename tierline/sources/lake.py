@@ -2,13 +2,14 @@
 
 Every build of a layer goes into a folder of its own, and the manifest, written last, names the current one.
 So readers never see half a build or rows of an older one, and a failed build leaves the previous one in use.
+A staged view of the lake holds its manifests back, so that several layers and a model can succeed or fail together.
 """
 
 from __future__ import annotations
 
 import json
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,14 +63,21 @@ def cache_key(input_fingerprint: str, *settings: Any) -> dict[str, Any]:
 
 @dataclass(frozen=True)
 class Layer:
-    """One layer's folder; ``stage`` names the stage that builds it."""
+    """One layer of a lake; ``stage`` names the stage that builds it."""
 
-    spark: SparkSession
-    folder: str
+    lake: Lake
     name: str
     stage: str
     by_state: bool = False
 
+    @property
+    def spark(self) -> SparkSession:
+        return self.lake.spark
+
+    @property
+    def folder(self) -> str:
+        return f"{self.lake.root}/{self.name}"
+
     @property
     def manifest_path(self) -> str:
         return f"{self.folder}/manifest.json"
@@ -79,7 +87,14 @@ class Layer:
 
     def manifest(self) -> dict[str, Any] | None:
         """The manifest of the current build, or None if it or its data is missing or incomplete."""
-        manifest = storage.read_json(self.spark, self.manifest_path)
+        return self._if_intact(self.lake.read_document(self.manifest_path))
+
+    def finished_build(self, wanted: str) -> dict[str, Any] | None:
+        """The manifest of a build with the ``wanted`` fingerprint: the current one, or one that was never committed."""
+        known = self.manifest(), self._if_intact(storage.read_json(self.spark, f"{self.folder}/staged.json"))
+        return next((manifest for manifest in known if manifest and manifest["fingerprint"] == wanted), None)
+
+    def _if_intact(self, manifest: Any) -> dict[str, Any] | None:
         if not isinstance(manifest, dict) or not {"fingerprint", "bytes", "schema", "lineage"} <= manifest.keys():
             return None
         path = self.data_path(manifest)
@@ -106,7 +121,9 @@ class Layer:
         }
 
     def publish(self, manifest: Mapping[str, Any]) -> None:
-        storage.write_json(self.spark, self.manifest_path, manifest)
+        if self.lake.is_staged:
+            storage.write_json(self.spark, f"{self.folder}/staged.json", manifest)
+        self.lake.publish(self.manifest_path, manifest)
 
     def read(self, manifest: Mapping[str, Any] | None = None) -> DataFrame:
         """The rows of the current build, or of the build that ``manifest`` describes."""
@@ -130,23 +147,47 @@ class Lake:
 
     spark: SparkSession
     root: str
+    held_back: dict[str, Any] | None = field(default=None, compare=False)
 
     @classmethod
     def fresh(cls, spark: SparkSession) -> Lake:
         """An empty lake in the session's shared folder."""
         return cls(spark, storage.new_folder(spark, "lake"))
 
+    def staged(self) -> Lake:
+        """A view that sees its own builds, while everyone else goes on seeing those in use until it commits."""
+        return Lake(self.spark, self.root, held_back={})
+
+    @property
+    def is_staged(self) -> bool:
+        return self.held_back is not None
+
+    def publish(self, path: str, document: Any) -> None:
+        """Write a document that puts a build into use or describes it, or hold it back for ``commit``."""
+        if self.is_staged:
+            self.held_back[path] = document
+        else:
+            storage.write_json(self.spark, path, document)
+
+    def read_document(self, path: str) -> Any | None:
+        return (self.held_back or {}).get(path) or storage.read_json(self.spark, path)
+
+    def commit(self) -> None:
+        """Publish all that was held back. A stop halfway leaves only good builds in use, and the next run finishes."""
+        for path, document in self.held_back.items():
+            storage.write_json(self.spark, path, document)
+
     @property
     def bronze(self) -> Layer:
-        return Layer(self.spark, f"{self.root}/bronze", "bronze", stage="ingest")
+        return Layer(self, "bronze", stage="ingest")
 
     @property
     def silver(self) -> Layer:
-        return Layer(self.spark, f"{self.root}/silver", "silver", stage="silver", by_state=True)
+        return Layer(self, "silver", stage="silver", by_state=True)
 
     @property
     def gold(self) -> Layer:
-        return Layer(self.spark, f"{self.root}/gold", "gold", stage="gold")
+        return Layer(self, "gold", stage="gold")
 
     @property
     def layers(self) -> tuple[Layer, ...]:
