@@ -91,7 +91,7 @@ def test_strict_ingest_fails_on_a_refused_file(spark, lake):
 
 def test_line_breaks_in_quoted_fields_can_be_allowed(spark, lake):
     lines = numbered_lines({"a.csv": [HEADER, *csv_line(listing(1, description="two\nlines")).split("\n")]})
-    settings = DEFAULTS.override({"ingest.max_record_lines": 2})
+    settings = DEFAULTS.override({"ingest.multiline_records": True})
     build_layers(lake, Source.of_rows(frame_of(spark, "export_lines", lines)), ["ingest"], settings)
     assert [row["description"] for row in rows_of(lake.bronze.read())] == ["two\nlines"]
     assert lake.bronze.require()["csv_bytes"] == sum(len(line["line"]) + 1 for line in lines)
