@@ -46,7 +46,7 @@ def test_the_query_equals_brute_force(spark, tiny_dir):
     assert tuples(near_copy_components(spark, tiny_dir).drop("group_size")) == in_order(expected)
 
 
-@pytest.mark.parametrize("simhash", [SimHash(tile_size=16), SimHash(tile_size=4, blocks=6)])
+@pytest.mark.parametrize("simhash", [SimHash(tile_size=16), SimHash(tile_size=2, bucket_size=100)])
 def test_tiles_find_every_chain_of_links(spark, simhash):
     draw, values = random.Random(4), {0, 15, 31 << 20, 2**64 - 1, 2**60 - 1}
     for _ in range(12):
@@ -60,6 +60,13 @@ def test_tiles_find_every_chain_of_links(spark, simhash):
     assert tuples(link_fingerprints(frame, simhash)) == in_order(links)
 
 
+@pytest.mark.parametrize(("n_fingerprints", "n_masks"), [(10**6, 1), (10**9, 5), (10**11, 15), (10**14, 35)])
+def test_four_differing_bits_always_leave_one_mask_untouched(n_fingerprints, n_masks):
+    masks, draw = SimHash().bucket_masks(n_fingerprints), random.Random(2)
+    differences = [sum(1 << bit for bit in draw.sample(range(64), 4)) for _ in range(3000)]
+    assert len(masks) == n_masks and all(any(not bits & mask for mask in masks) for bits in differences)
+
+
 def test_tiles_whose_population_counts_differ_beyond_the_radius_are_not_paired(spark):
     weights = spark.sql("SELECT explode(array(10, 14, 15, 20)) AS weight")
     tiles = weights.selectExpr("struct(0 AS bucket, weight, 0 AS part) AS tile", "2 AS n")

@@ -4,7 +4,9 @@ Equal fingerprints are merged first. The distinct ones are laid out in tiles by
 differ in at least as many bits as their counts do, so tile pairs whose counts differ beyond the radius are never
 formed. The others are compared by exclusive-or and bit counts, and give a spanning forest in place of all their links.
 
-That work grows with the square of the distinct fingerprints. For more than some ten million, set ``SimHash.blocks``.
+That work grows with the square of the distinct fingerprints, so beyond a million they are first dealt into buckets.
+If the 64 bits are cut into blocks, linked fingerprints are equal in all but ``radius`` of them; each choice of equal
+blocks gives a set of buckets, in which the tiles are laid. No link is lost, and the work per fingerprint is bounded.
 """
 
 from __future__ import annotations
@@ -20,7 +22,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierline.balancing import join_lookup
-from tierline.errors import SettingsError
 from tierline.llm.batches import per_text
 from tierline.llm.components import connected_components, unite
 from tierline.llm.corpus import for_text_join, select_texts, settle, whole_text
@@ -35,21 +36,13 @@ _MAX_TASKS = 200_000
 
 @dataclass(frozen=True)
 class SimHash:
-    """Fingerprints of ``shingle_words`` link at up to ``radius`` differing bits. The rest does not change the result.
-
-    With ``blocks`` above the radius, fingerprints are cut into that many blocks, of which linked ones share all but
-    ``radius``. Tiles are then laid within each choice of shared blocks: eight blocks make 70 choices of 32 bits.
-    """
+    """Fingerprints of ``shingle_words`` link at up to ``radius`` differing bits. The sizes only divide the work."""
 
     shingle_words: int = 4
     radius: int = 4
     seed: int = 42
     tile_size: int = 16384
-    blocks: int | None = None
-
-    def __post_init__(self) -> None:
-        if self.blocks is not None and not self.radius < self.blocks <= 64:
-            raise SettingsError("blocks must be above the radius, and 64 at most")
+    bucket_size: int = 2**20
 
     def fingerprint(self, text: str) -> int:
         """The bits that are set in over half of the shingles' XXH64, as a signed number; zero if there is no word."""
@@ -59,12 +52,15 @@ class SimHash:
         votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, 64).sum(axis=0, dtype=np.uint32)
         return int.from_bytes(np.packbits(votes > len(hashes) // 2).tobytes(), signed=True)
 
-    def shared_masks(self) -> list[int]:
-        """Bit masks, as signed numbers, under at least one of which any two linked fingerprints are equal."""
-        if self.blocks is None:
-            return [0]
-        blocks = [sum(1 << bit for bit in range(first, 64, self.blocks)) for first in range(self.blocks)]
-        return [(sum(shared) + 2**63) % 2**64 - 2**63 for shared in combinations(blocks, self.blocks - self.radius)]
+    def bucket_masks(self, n_fingerprints: int) -> list[int]:
+        """Signed bit masks, under one of which any two linked fingerprints are equal; as few as keep buckets small."""
+        masks = [0]
+        for n_blocks in range(self.radius + 1, 65):
+            if n_fingerprints >> masks[-1].bit_count() <= self.bucket_size:
+                break
+            blocks = [sum(1 << bit for bit in range(first, 64, n_blocks)) for first in range(n_blocks)]
+            masks = list(map(sum, combinations(blocks, n_blocks - self.radius)))
+        return [(mask + 2**63) % 2**64 - 2**63 for mask in masks]
 
 
 def compare_tiles(left: np.ndarray, right: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
@@ -83,7 +79,8 @@ def compare_tiles(left: np.ndarray, right: np.ndarray, radius: int) -> tuple[np.
 
 def _lay_tiles(fingerprints: DataFrame, simhash: SimHash) -> DataFrame:
     """Tiles of about ``tile_size`` distinct fingerprints at most, each from one ``bucket`` and one ``weight``."""
-    placed = fingerprints.select("fingerprint", F.explode(F.lit(simhash.shared_masks())).alias("mask")).selectExpr(
+    masks = F.lit(simhash.bucket_masks(fingerprints.count()))
+    placed = fingerprints.select("fingerprint", F.explode(masks).alias("mask")).selectExpr(
         "fingerprint", "xxhash64(mask, fingerprint & mask) AS bucket", "bit_count(fingerprint) AS weight"
     )
     sizes = placed.groupBy("bucket", "weight").agg(F.expr(f"ceil(count(*) / {simhash.tile_size}) AS n_parts"))
