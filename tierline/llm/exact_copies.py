@@ -61,11 +61,12 @@ class CopyStream:
     ) -> None:
         self.spark, self.source, self.folder = spark, source, folder
         self._digest, self._batch_bytes = digest, batch_bytes
+        self._outputs = StreamOutputs(spark, folder)
         storage.make_folder(spark, f"{folder}/verdicts")
 
     def catch_up(self) -> CopyStream:
         """Work off the files that have arrived since the last call, by this application or an earlier one."""
-        outputs = StreamOutputs(self.spark, self.folder)
+        outputs = self._outputs
         arriving = read_arrivals(self.spark, self.source, _SOURCE, self._batch_bytes)
         digested = arriving.select("doc_id", _locator(), self._digest(normalised_text()).alias("digest"))
         outputs.append("digests", digested)
@@ -81,27 +82,21 @@ class CopyStream:
         return self
 
     def _record_verdicts(self, batch: DataFrame, batch_id: int) -> None:
-        """Store each arrival with its entry of the state. The rename makes a repeated batch count only once."""
-        stored, target = settle(batch), f"{self.folder}/verdicts/batch-{batch_id:012d}"
-        if not storage.exists(self.spark, target):
-            # A stream's own session plans without adaptive execution.
-            rows = self.spark.read.schema(stored.schema).parquet(*stored.inputFiles())
-            hit = settle(rows.where("seen > 1").select("digest", "first_id", "first", "seen"))
-            arrivals = rows.where("seen IS NULL").select("doc_id", "locator", "digest")
-            looked_up = join_lookup(arrivals, hit, ["digest"], "left", BROADCAST_ROWS)
-            differing = self._compare_bytes(looked_up.where("locator != first"))
-            verdicts = looked_up.join(differing, "locator", "left").selectExpr(
-                "doc_id",
-                "locator",
-                "digest",
-                "if(first IS NULL, doc_id, first_id) AS first_id",
-                "coalesce(first, locator) AS first",
-                "differing",
-            )
-            verdicts.write.parquet(attempt := f"{self.folder}/{storage.unique_name('attempt')}")
-            storage.move(self.spark, attempt, target)
-            storage.release(hit, differing)
-        storage.release(stored)
+        """Store each arrival with its digest's entry of the state, and with its text if that is no true copy."""
+        stored = settle(batch)
+        # A stream's own session plans without adaptive execution.
+        rows = self.spark.read.schema(stored.schema).parquet(*stored.inputFiles())
+        hit = settle(rows.where("seen > 1").select("digest", "first_id", "first", "seen"))
+        arrivals = rows.where("seen IS NULL").select("doc_id", "locator", "digest")
+        looked_up = join_lookup(arrivals, hit, ["digest"], "left", BROADCAST_ROWS)
+        differing = self._compare_bytes(looked_up.where("locator != first"))
+        verdicts = looked_up.join(differing, "locator", "left").selectExpr(
+            *("doc_id", "locator", "digest", "differing"),
+            "if(first IS NULL, doc_id, first_id) AS first_id",
+            "coalesce(first, locator) AS first",
+        )
+        self._outputs.write_batch("verdicts", batch_id, verdicts)
+        storage.release(stored, hit, differing)
 
     def _compare_bytes(self, hits: DataFrame) -> DataFrame:
         """The ``locator`` and the ``differing`` text of each hit that is not really a copy of its digest's first."""

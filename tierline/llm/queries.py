@@ -112,16 +112,11 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def audit_pieces(pieces: DataFrame) -> DataFrame:
-    """Packed pieces with a checksum in place of their ids."""
-    return pieces.selectExpr(
-        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset", "cost"
-    )
-
-
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in cost-balanced sequences of 4096 tokens."""
-    return audit_pieces(pack_documents(read_documents(spark, data_dir), word_tokenizer(spark, tokenizer_dir)))
+    return pack_documents(read_documents(spark, data_dir), word_tokenizer(spark, tokenizer_dir)).selectExpr(
+        "doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens", "sequence_id", "offset", "cost"
+    )
 
 
 def byte_bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
