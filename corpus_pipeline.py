@@ -6,17 +6,20 @@ alone, each later stage treats odd rows as its operator in ``tierline.llm`` says
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tierline.llm.corpus import settle
 from tierline.llm.exact_copies import drop_copies
-from tierline.llm.packing import pack_documents
+from tierline.llm.packing import assemble_sequences, pack_documents
 from tierline.llm.quality import drop_low_quality, plan_cascade
 from tierline.llm.queries import read_documents, word_tokenizer
 from tierline.llm.secret_ledger import SecretLedger, redact_secrets
 from tierline.llm.simhash import drop_near_copies
-from tierline.sources.storage import release
+from tierline.session import start_session
+from tierline.sources.storage import release, write_table
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,3 +63,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         previous, docs = docs, settle(stage(spark, docs, sf_dir))
         release(previous)
     return docs
+
+
+def main(argv: list[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description="Clean a corpus and pack it into training sequences.")
+    parser.add_argument("tables", help="folder that holds documents.parquet")
+    parser.add_argument("output", help="new folder for the tables 'sequences' and 'pieces'")
+    args = parser.parse_args(argv)
+    pieces = run(start_session("corpus-pipeline"), args.tables)
+    write_table(pieces.drop("ids"), f"{args.output}/pieces")
+    sequences = write_table(assemble_sequences(pieces), f"{args.output}/sequences")
+    print(f"{sequences.count()} sequences in {args.output}")
+
+
+if __name__ == "__main__":
+    main()
