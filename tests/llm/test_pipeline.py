@@ -37,9 +37,11 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
 
 def test_a_run_packs_the_cleaned_texts(spark, tmp_path):
     documents(spark, PLANTED).write.parquet(str(tmp_path / "documents.parquet"))
-    packed = defaultdict(list)
-    for row in rows_of(corpus_pipeline.run(spark, str(tmp_path)).orderBy("start")):
-        packed[row["doc_id"]] += np.frombuffer(row["ids"], "<u4").tolist()
+    corpus_pipeline.main([str(tmp_path), str(tmp_path / "out")])
+    packed, sequences = defaultdict(list), spark.read.parquet(str(tmp_path / "out" / "sequences"))
+    ids = {row["sequence_id"]: np.frombuffer(row["ids"], "<u4") for row in rows_of(sequences)}
+    for row in rows_of(spark.read.parquet(str(tmp_path / "out" / "pieces")).orderBy("start")):
+        packed[row["doc_id"]] += ids[row["sequence_id"]][row["offset"] :][: row["length"]].tolist()
     texts = pa.array([PLANTED[0][1], prose(100, "leak") + " [REDACTED] end"])
     assert packed == {n: [*ids, 2] for n, ids in zip((10, 14), word_tokenizer(spark).encoder()(texts).to_pylist())}
 
