@@ -55,10 +55,10 @@ def rows_of(frame):
     return frame.toArrow().to_pylist()
 
 
-def run_sql(statement, data_dir):
+def run_sql(statement, data_dir, tables=TABLE_SCHEMAS):
     """The result of a DuckDB statement over the tables in ``data_dir``, as an Arrow table."""
     with duckdb.connect() as connection:
-        for name in TABLE_SCHEMAS:
+        for name in tables:
             connection.sql(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
         return connection.sql(statement).to_arrow_table()
 
