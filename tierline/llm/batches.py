@@ -4,16 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from itertools import pairwise
-from typing import Any
+from typing import Any, TypeVar
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+Made = TypeVar("Made")
+
 SLICE_BYTES = 4 * 2**20
 
 
@@ -29,6 +31,18 @@ def per_text(prepare: Callable[[], Callable[[str], Any]], ddl: str) -> Callable[
     return F.arrow_udf(apply, result_type)
 
 
+def per_worker(spark: SparkSession, make: Callable[[], Made]) -> Callable[[], Made]:
+    """``make`` for use in tasks, called once per Python worker, which keeps a broadcast value from task to task."""
+    holder = spark.sparkContext.broadcast([])
+
+    def get() -> Made:
+        if not holder.value:
+            holder.value.append(make())
+        return holder.value[0]
+
+    return get
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches to about ``size`` bytes or list items in ``column``, which bounds the arrays derived from it."""
     for batch in batches:
@@ -72,6 +86,8 @@ def split_words(texts: pa.Array) -> pa.ListArray:
     """The runs of characters other than ASCII white space in each text."""
     parts = pc.ascii_split_whitespace(texts)
     is_word = pc.binary_length(parts.values).to_numpy() > 0
+    if is_word.all():
+        return parts
     return list_array(offsets_of(is_word)[parts.offsets.to_numpy()], parts.values.filter(is_word))
 
 
@@ -86,9 +102,15 @@ class PieceEncoder:
         self._pieces, self._ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.int32()))
 
     def __call__(self, texts: pa.ListArray) -> pa.ListArray:
-        n_known = len(self._pieces)
-        coded = pa.concat_arrays([self._pieces, texts.values.cast(pa.string())]).dictionary_encode()
-        ids = pa.concat_arrays([self._ids, self._encode(coded.dictionary[n_known:])])
-        self._pieces, self._ids = coded.dictionary[: self._capacity], ids[: self._capacity]
-        by_piece = ids.take(coded.indices[n_known:])
+        coded = texts.values.cast(pa.string()).dictionary_encode()
+        # The many known strings are looked up among the few of this batch, whose table fits a cache.
+        in_batch = pc.index_in(self._pieces, coded.dictionary).fill_null(-1).to_numpy()
+        places = np.full(len(coded.dictionary), -1)
+        places[in_batch[in_batch >= 0]] = np.flatnonzero(in_batch >= 0)
+        new = coded.dictionary.filter(places < 0)
+        places[places < 0] = len(self._pieces) + np.arange(len(new))
+
+        ids = pa.concat_arrays([self._ids, self._encode(new)])
+        self._pieces, self._ids = pa.concat_arrays([self._pieces, new])[: self._capacity], ids[: self._capacity]
+        by_piece = ids.take(places).take(coded.indices)
         return list_array(by_piece.offsets.to_numpy()[texts.offsets.to_numpy()], by_piece.values)

@@ -12,24 +12,55 @@ import heapq
 import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tierline.llm.batches import PieceEncoder, list_array, offsets_of, slices, split_words
+from tierline.llm.batches import PieceEncoder, list_array, offsets_of, per_worker, slices, split_words
 from tierline.llm.corpus import count_bytes, select_texts
 from tierline.sources.storage import read_text
 
 _PIECE_FIELDS = ("start", "length", "doc_tokens", "sequence_id", "offset")
-_WORDS_PER_CALL = 5000
+_WORDS_PER_CALL = 2000
+_REMEMBERED_WORDS = 1_000_000
 _MAX_TASKS = 200_000
 
 
+class _WordEncoder:
+    """Gets the ids of each of many words from a tokenizer, in few calls."""
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self._tokenizer, suffix = tokenizer, getattr(tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = tokenizer.get_vocab() if suffix else {}
+        self._closing_ids = np.array([number for token, number in vocabulary.items() if token.endswith(suffix)])
+
+    def encode(self, words: pa.Array) -> pa.ListArray:
+        is_plain, ids, lengths = np.asarray(pc.utf8_is_alpha(words)), [], [np.empty(0, np.int64)]
+        for chosen, encode in ((~is_plain, self._apart), (is_plain, self._as_one_text)):
+            for some in batched(np.asarray(words.filter(chosen)), _WORDS_PER_CALL):
+                found, counts = encode(list(some))
+                ids += found
+                lengths.append(counts)
+        encoded = list_array(offsets_of(np.concatenate(lengths)), pa.array(ids, pa.int32()))
+        return encoded.take(np.argsort(np.argsort(is_plain, kind="stable")))
+
+    def _apart(self, words: list[str]) -> tuple[list[int], np.ndarray]:
+        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
+        return encoding.ids, np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
+
+    def _as_one_text(self, words: list[str]) -> tuple[list[int], np.ndarray]:
+        """Nearly twice as fast, for words of letters. It holds if each gives just one token that closes a word."""
+        ids = self._tokenizer.encode_batch_fast([" ".join(words)], add_special_tokens=False)[0].ids
+        ends = np.flatnonzero(np.isin(ids, self._closing_ids)) + 1
+        return (ids, np.diff(ends, prepend=0)) if len(ends) == len(words) else self._apart(words)
+
+
 @dataclass(frozen=True)
 class DocumentTokenizer:
     """A ``tokenizers`` definition (its JSON), and the id that ends each document.
@@ -56,16 +87,7 @@ class DocumentTokenizer:
             ids = [tokenizer.encode(text.as_py(), add_special_tokens=False).ids for text in texts]
             return pa.array(ids, pa.list_(pa.int32()))
 
-        def encode_words(words: pa.Array) -> pa.ListArray:
-            ids, lengths = [], np.zeros(len(words), np.int64)
-            for start in range(0, len(words), _WORDS_PER_CALL):
-                some = np.asarray(words[start : start + _WORDS_PER_CALL]).tolist()
-                encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-                lengths[start : start + len(some)] = np.bincount(np.array(encoding.word_ids, int), minlength=len(some))
-                ids += encoding.ids
-            return list_array(offsets_of(lengths), pa.array(ids, pa.int32()))
-
-        remembering = PieceEncoder(encode_words)
+        remembering = PieceEncoder(_WordEncoder(tokenizer).encode, _REMEMBERED_WORDS)
         return (lambda texts: remembering(split_words(texts))) if self.by_word else encode_texts
 
     def id_type(self) -> np.dtype:
@@ -127,10 +149,10 @@ def pack_documents(docs: DataFrame, tokenizer: DocumentTokenizer, packing: Packi
     consecutive. A null or empty text is the end id alone, and each of repeated rows is packed. The same rows give the
     same pieces, however they are partitioned and whichever tasks are run again.
     """
-    id_type = tokenizer.id_type()
+    id_type, encoder = tokenizer.id_type(), per_worker(docs.sparkSession, tokenizer.encoder)
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = tokenizer.encoder()
+        encode = encoder()
         for batch in slices(batches, "text"):
             encoded = encode(batch["text"])
             offsets = encoded.offsets.to_numpy()
