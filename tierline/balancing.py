@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
@@ -48,7 +47,7 @@ def count_shards(frame: DataFrame, key: str) -> str | None:
     """
     commonest, n_rows = frame.selectExpr(f"approx_top_k({key}, {_MAX_HOT_KEYS})", "count(*)").first()
     n_tasks = max(_cores(frame), int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    shards = {value: math.ceil(n_tasks * count / n_rows) for value, count in commonest or ()}
+    shards = {value: round(n_tasks * count / n_rows) for value, count in commonest or ()}
     cases = " ".join(f"WHEN {literal(value)} THEN {n_shards}" for value, n_shards in shards.items() if n_shards > 1)
     return f"CASE {key} {cases} ELSE 1 END" if cases else None
 

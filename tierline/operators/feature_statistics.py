@@ -144,7 +144,7 @@ def _count_values(scoped: DataFrame, names: Sequence[str]) -> DataFrame:
         scoped.groupBy("start", "tier_code")
         .agg(*columns(n="count(*)", sums=array(f"bigint(sum({name}))" for name in flags)))
         .selectExpr("start", "tier_code", "n", "posexplode(sums) AS (place, ones)")
-        .selectExpr(series(flags), "tier_code", "stack(2, 0D, n - ones, 1D, ones) AS (value, n)")
+        .selectExpr(series(flags), "tier_code", "stack(2, 0D, n - ones, 1D, bigint(ones)) AS (value, n)")
         .where("n > 0")
     )
     of_others = (
