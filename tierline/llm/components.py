@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tierline.balancing import join_salted
 from tierline.llm.corpus import settle
 from tierline.sources.storage import release
 
@@ -20,10 +23,20 @@ def unite(roots: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarra
     return roots
 
 
-def _with_least(links: DataFrame) -> DataFrame:
-    """Add the ``least`` of each node and its neighbours. Adaptive execution splits the join of a hub."""
-    least = links.groupBy("node").agg(F.expr("least(node, min(root)) AS least"))
-    return links.join(least.hint("rebalance"), "node")
+def _relink(links: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Store what ``step`` makes of the links with the ``least`` of each node and its neighbours. Hubs are salted."""
+    least = settle(links.groupBy("node").agg(F.expr("least(node, min(root)) AS least")))
+    relinked = settle(step(join_salted(links, least, ["node"])))
+    release(least)
+    return relinked
+
+
+def _large_star(links: DataFrame) -> DataFrame:
+    return links.where("root > node").selectExpr("root AS node", "least AS root")
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    return links.selectExpr("explode(array(node, root)) AS node", "least AS root").where("node != root").distinct()
 
 
 def _is_settled(links: DataFrame) -> bool:
@@ -41,9 +54,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     links = settle(links.distinct())
     while not _is_settled(links):
-        both_ways = links.union(links.selectExpr("root AS node", "node AS root"))
-        large = settle(_with_least(both_ways).where("root > node").selectExpr("root AS node", "least AS root"))
-        small = _with_least(large).selectExpr("explode(array(node, root)) AS node", "least AS root")
-        previous, links = links, settle(small.where("node != root").distinct())
+        large = _relink(links.union(links.selectExpr("root AS node", "node AS root")), _large_star)
+        previous, links = links, _relink(large, _small_star)
         release(previous, large)
     return links

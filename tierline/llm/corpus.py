@@ -61,7 +61,7 @@ class Sample:
 def sample_strata(docs: DataFrame, stratum: Column, max_bytes: int) -> dict[str, Sample]:
     """Draw about ``max_bytes`` of text from each stratum that is not null, in an order that only the rows decide.
 
-    The text that crosses the bound is cut there, so the driver never gets more than ``max_bytes`` characters each.
+    The text that crosses the bound is cut there, so at most ``max_bytes`` characters of each are collected.
     """
     sized = docs.select(
         stratum.cast("string").alias("stratum"),
