@@ -17,7 +17,6 @@ import numpy as np
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.linalg import DenseVector
-from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +26,7 @@ from tierline.functions.tiers import CODES, price_code
 from tierline.models.base import History
 from tierline.models.examples import Examples
 from tierline.models.multiclass import MulticlassModel
-from tierline.models.trees import Trees
+from tierline.models.trees import LeanForest, Trees
 from tierline.operators.sampling import by_tier
 from tierline.session import map_together
 from tierline.settings import Boosting
@@ -166,9 +165,11 @@ def _advance(rows: DataFrame, block: Sequence[Trees], regression: bool) -> DataF
     return checkpoint(rows.select(*given, "margins").mapInArrow(advance, ddl))
 
 
-def _grow(rows: DataFrame, output: int, curvature: float, n_rounds: int, settings: Boosting, seed: int) -> tuple:
+def _grow(
+    rows: DataFrame, output: int, curvature: float, n_rounds: int, settings: Boosting, seed: int
+) -> tuple[Trees, np.ndarray]:
     """One output's trees for a block, and each feature's share of their split gain."""
-    forest = RandomForestRegressor(
+    forest = LeanForest(
         numTrees=n_rounds,
         bootstrap=False,
         maxDepth=settings.max_depth,

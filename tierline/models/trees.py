@@ -6,13 +6,24 @@ import re
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.ml.regression import RandomForestRegressionModel
+from py4j.java_gateway import JavaObject
+from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 
 _NODE = re.compile(
     r"(?P<root>Tree \d+)|If \(feature (?P<feature>\d+) <= (?P<edge>\S+)\)|(?P<right>Else)|Predict: (?P<leaf>\S+)"
 )
 
 
+class LeanForest(RandomForestRegressor):
+    """MLlib's forest without a Python wrapper for each fitted tree, which can take longer than a small fit itself."""
+
+    class Fitted(RandomForestRegressionModel):
+        trees = None
+
+    def _create_model(self, java_model: JavaObject) -> RandomForestRegressionModel:
+        return self.Fitted(java_model)
+
+
 @dataclass(frozen=True)
 class Trees:
     """Nodes in preorder. A split sends a ``feature`` up to its ``value`` to the next node, and others to the ``right``.

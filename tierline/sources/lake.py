@@ -22,7 +22,7 @@ from tierline.settings import fingerprint
 from tierline.sources import storage
 
 # Raised whenever a change of the code alters what a layer holds, so that older builds count as stale.
-LAYER_VERSION = 1
+LAYER_VERSION = 2
 
 # States that no file system is sure to keep as a folder name share this partition and ride in a column.
 IRREGULAR_STATE = "_irregular"
