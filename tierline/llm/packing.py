@@ -29,6 +29,7 @@ from tierline.sources.storage import read_text
 _PIECE_FIELDS = ("start", "length", "doc_tokens", "sequence_id", "offset")
 _WORDS_PER_CALL = 2000
 _REMEMBERED_WORDS = 1_000_000
+_MAX_POOL_DOCUMENTS = 100_000
 _MAX_TASKS = 200_000
 
 
@@ -134,7 +135,7 @@ def _pools(batches: Iterator[pa.RecordBatch], n_bytes: int) -> Iterator[pa.Recor
     held = []
     for batch in slices(batches, "ids", max(1, n_bytes // 8)):
         held.append(batch)
-        if sum(part["ids"].nbytes for part in held) >= n_bytes:
+        if sum(part["ids"].nbytes for part in held) >= n_bytes or sum(map(len, held)) >= _MAX_POOL_DOCUMENTS:
             yield pa.concat_batches(held)
             held = []
     if held:
