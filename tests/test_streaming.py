@@ -5,8 +5,9 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.support import frame_of, listing, rows_of
+from tests.support import frame_of, listing, rows_of, session_options
 from tierline.errors import DropLimitExceeded
+from tierline.operators.requests import validate_requests
 from tierline.sources.lake import restore_state
 from tierline.sources.schemas import TABLE_SCHEMAS
 from tierline.streaming import jobs
@@ -37,6 +38,16 @@ def test_requests_are_routed_once(spark, tmp_path):
     assert sorted((row["request_id"], row["body"]) for row in rejected) == [(2, "{}"), (4, "{}")]
 
 
+def test_the_last_repeated_key_counts_in_a_session_without_that_option_which_is_left_unset(spark, tmp_path):
+    option = "spark.sql.variant.allowDuplicateKeys"
+    requests = [{"request_id": 1, "body": '{"year": 1, "odometer": 5, "year": 2013}'}]
+    with session_options(spark, {option: "false"}):
+        spark.conf.unset(option)
+        streamed = feed_with_crashes(spark, tmp_path, "score_requests", jobs.gate_requests, requests).read("requests")
+        in_batch = validate_requests(spark.read.parquet(str(tmp_path / "inbox" / "0")))
+        assert (streamed.first().year, in_batch.first().year, spark.conf.get(option, None)) == (2013, 2013, None)
+
+
 def test_facts_are_published_per_batch_and_count_copies_across_batches(spark, tmp_path):
     first, second = [listing(1), listing(2, price=1)], [listing(3), listing(4, year=None)]
     outputs = feed_with_crashes(spark, tmp_path, "listings", jobs.track_facts, first, second)

@@ -15,7 +15,7 @@ _OPTION_LOCK = threading.Lock()
 def with_document(frame: DataFrame, text: str) -> DataFrame:
     """Add ``document``: the column ``text`` as a variant if it is exactly one JSON object, else null.
 
-    Of repeated keys the last counts. The option for that is read when the expression is analysed, and set only then.
+    Of repeated keys the last counts. A session that lacks the option for that has it only while this is analysed.
     """
     with _OPTION_LOCK, default_options(frame.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"}):
         parsed = spread_if_small(frame).selectExpr("*", f"{evaluated_once(sealed_parse(text))} AS sealed")
