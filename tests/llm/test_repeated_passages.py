@@ -52,9 +52,9 @@ def test_the_index_of_repetitive_text_grows_with_its_runs_not_its_length():
 @given(STRINGS, st.integers(1, 9), st.integers(0, 8))
 def test_every_window_is_in_one_piece_whose_anchor_only_its_bytes_decide(strings, length, shorter):
     anchors, found = {}, []
-    for text, start, end, anchor in zip(*Windows(length, max(1, length - shorter)).cut(pa.array(strings))):
+    for text, start, end, anchor, recurs in zip(*Windows(length, max(1, length - shorter)).cut(pa.array(strings))):
         windows = [strings[text][at : at + length] for at in range(start, end - length + 1)]
-        assert len(set(windows)) == len(windows) <= length
+        assert len(windows) <= length and (recurs or len(set(windows)) == len(windows))
         assert all(anchors.setdefault(window, anchor) == anchor for window in windows)
         found += [(text, start + at) for at in range(len(windows))]
     assert found == [(text, at) for text, data in enumerate(strings) for at in range(len(data) - length + 1)]
@@ -77,6 +77,12 @@ def test_crowded_anchors_and_small_indexes_lose_no_match(spark, windows):
     assert tuples(found) == in_order(brute_force(docs, windows.length))
 
 
+def test_overlapping_repeats_are_found_and_periodic_text_gives_few_pieces(spark):
+    docs = [(1, "a" * 200), (2, "b" * 201), (3, f"<{'cd' * 101}>")]
+    assert tuples(remove_repeated_passages(documents(spark, docs)).select("kept")) == [(b"",), (b"<>",), (b"a" * 200,)]
+    assert len(Windows().cut(pa.array([b"x" * 100_000])).start) < 1000
+
+
 def test_odd_rows(odd_docs, no_docs):
     assert tuples(remove_repeated_passages(odd_docs)) == in_order(brute_force(ODD_DOCUMENTS, 200))
     assert remove_repeated_passages(no_docs).isEmpty()

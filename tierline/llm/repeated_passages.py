@@ -2,8 +2,7 @@
 
 No index of a whole corpus fits a task, so the corpus is cut up such that equal windows always meet. A window's
 *anchor* is the least hash of the shorter strings inside it, which depends on its bytes alone. Consecutive windows
-that take their anchor from one place form a *piece*, so equal windows lie in different pieces with the same anchor.
-Pieces go to an index by anchor, and the matching statistics mark their long matches.
+with one anchor form a *piece*. Pieces go to an index by anchor, and the matching statistics mark their long matches.
 
 Three steps keep that small and even, and none loses a match. A piece whose anchor occurs once cannot repeat and stays
 at home. Equal pieces are indexed once, with their number of copies. The pieces of an anchor that has too many are cut
@@ -14,9 +13,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,6 +33,16 @@ _HASHED_BYTES = 64 * 2**10
 _ODD_MULTIPLIER = 0x9E3779B97F4A7C15
 
 
+class Pieces(NamedTuple):
+    """One entry per piece. Only a piece in which the anchor ``recurs`` can hold two equal windows."""
+
+    text: np.ndarray
+    start: np.ndarray
+    end: np.ndarray
+    anchor: np.ndarray
+    recurs: np.ndarray
+
+
 @dataclass(frozen=True)
 class Windows:
     """``length`` decides the result; the other values only decide how the work is divided."""
@@ -41,16 +52,24 @@ class Windows:
     max_anchor_pieces: int = 1000
     index_bytes: int = 512 * 2**10
 
-    def cut(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """The text, start, end and anchor of each piece. Every window of every text lies in exactly one piece."""
+    def cut(self, texts: pa.Array) -> Pieces:
+        """Every window of every text lies in exactly one of these pieces."""
         data, offsets = bytes_of(texts)
         hashes, anchors = self._hash(data)
-        stops, passed = offsets[1:] - self.length + 1, np.flatnonzero(hashes[: len(anchors)] == anchors) + 1
-        cuts = np.unique(np.concatenate([run_starts(anchors), passed, offsets, np.maximum(stops, offsets[:-1])]))
+        stops = np.maximum(offsets[1:] - self.length + 1, offsets[:-1])
+        cuts = np.unique(np.concatenate([run_starts(anchors), offsets, stops]))
         text = np.searchsorted(offsets, cuts[:-1], "right") - 1
-        inside = cuts[:-1] < stops[text]
-        text, starts, ends = text[inside], cuts[:-1][inside], cuts[1:][inside] + self.length - 1
-        return text, starts - offsets[text], ends - offsets[text], anchors[starts]
+
+        # Periodic text keeps one anchor for ever, so long runs are divided.
+        most = self.length - self.anchor_length + 1
+        n_parts = np.where(cuts[:-1] < stops[text], -(-np.diff(cuts) // most), 0)
+        run = np.repeat(np.arange(len(n_parts)), n_parts)
+        starts = cuts[run] + most * (np.arange(len(run)) - offsets_of(n_parts)[run])
+        lasts, base = np.minimum(starts + most, cuts[run + 1]) - 1, offsets[text[run]]
+        # If a window opens with the anchor and the next one still has it, it is there twice.
+        opening = np.flatnonzero(hashes[: len(anchors)] == anchors)
+        recurs = np.searchsorted(opening, starts) < np.searchsorted(opening, lasts)
+        return Pieces(text[run], starts - base, lasts + self.length - base, anchors[starts], recurs)
 
     def _hash(self, data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """At each position, the hash of the short string and the window's anchor. Each step doubles their reach."""
@@ -74,41 +93,42 @@ def _doubling_steps(reach: int) -> Iterator[int]:
         covered += step
 
 
-def _cut_batch(batch: pa.RecordBatch, windows: Windows) -> list[np.ndarray]:
+def _cut_batch(batch: pa.RecordBatch, windows: Windows) -> Pieces:
     parts, first_text = [], 0
     for part in slices([batch], "data", _HASHED_BYTES):
-        text, *rest = windows.cut(part["data"])
-        parts.append((text + first_text, *rest))
+        pieces = windows.cut(part["data"])
+        parts.append(pieces._replace(text=pieces.text + first_text))
         first_text += len(part)
-    return [np.concatenate(column) for column in zip(*parts)]
+    return Pieces(*map(np.concatenate, zip(*parts)))
 
 
 def _shared_pieces(texts: DataFrame, windows: Windows) -> DataFrame:
-    """The pieces whose anchor occurs more than once: ``parent`` and ``start``, ``anchor``, ``copies`` and ``data``."""
+    """The pieces whose anchor occurs more than once, each with the ``parent`` text and the ``start`` it comes from."""
 
     def list_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "data"):
-            text, _, _, anchors = _cut_batch(batch, windows)
-            yield batch.select(["holder", "copies"]).take(text).append_column("anchor", pa.array(anchors))
+            pieces = _cut_batch(batch, windows)
+            uses = batch["copies"].to_numpy()[pieces.text] + pieces.recurs
+            yield pa.record_batch({"holder": batch["holder"].take(pieces.text), "anchor": pieces.anchor, "uses": uses})
 
     def take_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "data"):
-            pieces = _cut_batch(batch, windows)
-            wanted = np.isin(pieces[-1], batch["anchors"].flatten().to_numpy())
-            text, starts, ends, anchors = (column[wanted] for column in pieces)
-            whole = batch["data"].to_pylist()
+            pieces, whole = _cut_batch(batch, windows), batch["data"].to_pylist()
+            wanted = np.isin(pieces.anchor, batch["anchors"].flatten().to_numpy())
+            text, starts, ends, anchors, recurs = (column[wanted] for column in pieces)
             data = [whole[at][start:end] for at, start, end in zip(text.tolist(), starts.tolist(), ends.tolist())]
             parents = batch.select(["key", "copies"]).take(text).columns
-            columns = [*parents, starts, anchors, pa.array(data, pa.binary())]
-            yield pa.record_batch(columns, ["parent", "copies", "start", "anchor", "data"])
+            columns = [*parents, starts, anchors, recurs, pa.array(data, pa.binary())]
+            yield pa.record_batch(columns, ["parent", "copies", "start", "anchor", "recurs", "data"])
 
     held = texts.where(f"length(data) >= {windows.length}").selectExpr("*", "xxhash64(key) AS holder")
-    anchors = settle(held.drop("key").mapInArrow(list_anchors, "holder bigint, copies bigint, anchor bigint"))
-    shared = anchors.groupBy("anchor").agg(F.sum("copies").alias("n")).where("n > 1")
-    wanted = settle(anchors.join(shared, "anchor", "semi").groupBy("holder").agg(F.collect_set("anchor").alias("anchors")))
-    release(anchors)
+    anchors = settle(held.drop("key").mapInArrow(list_anchors, "holder bigint, anchor bigint, uses bigint"))
+    shared = settle(anchors.groupBy("anchor").agg(F.sum("uses").alias("n")).where("n > 1").drop("n"))
+    by_holder = join_salted(anchors, shared, ["anchor"], "semi").groupBy("holder")
+    wanted = settle(by_holder.agg(F.collect_set("anchor").alias("anchors")))
+    release(anchors, shared)
     taken = held.join(wanted.hint("shuffle_hash"), "holder").mapInArrow(
-        take_pieces, "parent binary, copies bigint, start bigint, anchor bigint, data binary"
+        take_pieces, "parent binary, copies bigint, start bigint, anchor bigint, recurs boolean, data binary"
     )
     pieces = settle(taken.selectExpr("*", f"{_key_of('data')} AS key"))
     release(wanted)
@@ -136,11 +156,16 @@ def _index_pieces(pieces: DataFrame, windows: Windows) -> DataFrame:
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _whole_anchors(batches, windows.index_bytes):
-            data, offsets = bytes_of(batch["data"])
-            matched = RunLengthIndex.build(data, offsets).matching_statistics()
-            # An entry that stands for several copies also matches those, up to its end.
-            copy_ends = np.repeat(offsets[1:] * (batch["copies"].to_numpy() > 1), np.diff(offsets))
-            repeated = np.flatnonzero(np.maximum(matched, copy_ends - np.arange(len(data))) >= windows.length)
+            sizes, anchors = pc.binary_length(batch["data"]).to_numpy(), batch["anchor"].to_numpy()
+            offsets, has_partner = offsets_of(sizes), np.isin(anchors, anchors[1:][anchors[1:] == anchors[:-1]])
+            has_partner |= np.asarray(batch["recurs"])
+            # An entry matches its own copies up to its end. That is all, unless its anchor is found elsewhere.
+            matched = np.repeat(offsets[1:] * (batch["copies"].to_numpy() > 1), sizes) - np.arange(offsets[-1])
+            if has_partner.any():
+                index = RunLengthIndex.build(*bytes_of(batch["data"].filter(has_partner)))
+                indexed = has_partner.repeat(sizes)
+                matched[indexed] = np.maximum(matched[indexed], index.matching_statistics())
+            repeated = np.flatnonzero(matched >= windows.length)
 
             piece = np.searchsorted(offsets, repeated, "right") - 1
             firsts = run_starts(repeated + piece - np.arange(len(repeated)))
@@ -156,7 +181,7 @@ def _index_pieces(pieces: DataFrame, windows: Windows) -> DataFrame:
 def _repeated_spans(texts: DataFrame, windows: Windows) -> DataFrame:
     """The repeated stretches, which may overlap, of ``texts`` with a ``key``, ``data`` and a number of ``copies``."""
     pieces = _shared_pieces(texts, windows)
-    distinct = settle(pieces.groupBy("anchor", "key", "data").agg(F.sum("copies").alias("copies")))
+    distinct = settle(pieces.groupBy("anchor", "recurs", "key", "data").agg(F.sum("copies").alias("copies")))
     crowded = settle(distinct.groupBy("anchor").count().where(f"count > {windows.max_anchor_pieces}").drop("count"))
     if windows.anchor_length == windows.length or crowded.isEmpty():
         spans, scratch = _index_pieces(distinct, windows), []
@@ -164,6 +189,7 @@ def _repeated_spans(texts: DataFrame, windows: Windows) -> DataFrame:
         finer = _repeated_spans(join_lookup(distinct, crowded, ["anchor"], "semi").drop("anchor"), windows.narrowed())
         spans = _index_pieces(join_lookup(distinct, crowded, ["anchor"], "anti"), windows).union(finer)
         scratch = [finer]
+    # Both sides are plain shuffles, so adaptive execution splits the places of a much-copied piece.
     placed = pieces.select("key", "parent", "start").join(spans, "key")
     shifted = (f"start + {name} AS {name}" for name in ("span_start", "span_end"))
     found = settle(placed.selectExpr("parent AS key", *shifted))
