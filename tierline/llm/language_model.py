@@ -6,7 +6,8 @@ to the parent that all contexts share, whose own parent is uniform over the voca
 Tokens are dealt once to shards of bounded size, which then stay put in a bucketed table. In a sweep each shard seats
 its (context, dish) cells anew, given the totals of the sweep before. It reports its share of each total to the task
 that owns that counter, which adds the shares up, seats the parent and replies. Several chains run side by side, and a
-token's probability is the mean of theirs. Neither vocabulary nor counts are pruned, broadcast or collected.
+token's probability is the mean of theirs. Most cells have one customer, who cannot move; they are counted once and
+sit the sweeps out. Neither vocabulary nor counts are pruned, broadcast or collected.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
@@ -35,8 +37,9 @@ BASE_SMOOTHING = 0.1
 # The context of a text's first token, and the dish of its last.
 _BOUNDARY = 0
 _NULL_ID = -(2**63)
-# Spark's limit. Beyond it a task works through several shards, one after the other.
-_MAX_BUCKETS = 100_000
+# A task works through the shards of one bucket in turn. Spark allows only so many buckets.
+_SHARDS_PER_BUCKET, _MAX_BUCKETS = 4, 100_000
+_SHARD_PARTS = ("counters", "cells", "moving_counters", "moving_cells", "docs", "tokens")
 # What a counter counts; this is the remainder of its key by four.
 _CONTEXT, _DISH, _SPLIT_CELL = range(3)
 # Log probabilities are added up as whole multiples of this, so that a sum does not depend on its order.
@@ -86,14 +89,20 @@ def _mail(**columns: object) -> pa.Table:
 def _send(rows: np.ndarray, to: np.ndarray, sender: int = 0) -> pa.Table:
     """One parcel per destination, in which the rows keep their order."""
     order = np.argsort(to, kind="stable")
-    starts = run_starts(to[order])
-    return _mail(to=to[order[starts]], sender=np.full(len(starts), sender), rows=parcels.pack(rows[order], starts))
+    rows, starts = rows.take(order, axis=0), run_starts(to[order])
+    return _mail(to=to[order[starts]], sender=np.full(len(starts), sender), rows=parcels.pack(rows, starts))
 
 
 def _sum_by(groups: np.ndarray, values: np.ndarray, n_groups: int) -> np.ndarray:
     return np.column_stack([np.bincount(groups, column, n_groups) for column in values.T]).astype(np.int64)
 
 
+def _used(keys: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The keys that ``places`` point to, and the places among just those."""
+    used = np.bincount(places, minlength=len(keys)) > 0
+    return keys[used], (np.cumsum(used) - 1)[places]
+
+
 @dataclass(frozen=True)
 class _Layout:
     """Where tokens and counters go. A word's key is its rank among the frequent words, or else a 60-bit hash."""
@@ -125,29 +134,29 @@ class _Layout:
             yield from _send(np.column_stack([docs, contexts, 2 * dishes + learnt]), self.place(by)).to_batches()
 
     def build_shard(self, dealt: pa.Table) -> pa.Table:
-        """The keys of a shard's ``counters``, its ``cells`` with their customers, and the cell of each token."""
+        """A shard's cells, those of them whose seating can change, and the document and cell of each token."""
         docs, contexts, dishes = parcels.unpack(dealt["rows"], 3)[0].T
-        context_keys, contexts = np.unique(contexts, return_inverse=True)
-        dish_keys, tokens = np.unique(dishes >> 1, return_inverse=True)
-        pairs, tokens = np.unique(contexts * len(dish_keys) + tokens, return_inverse=True)
-        context, dish = np.divmod(pairs, len(dish_keys))
+        contexts, context_keys = pd.factorize(contexts, sort=True, size_hint=2**16)
+        tokens, dish_keys = pd.factorize(dishes >> 1, sort=True, size_hint=2**16)
+        pairs, tokens = np.unique(contexts << 32 | tokens, return_inverse=True)
+        context, dish = pairs >> 32, pairs & 2**32 - 1
         split = self.is_hot(context_keys)[context] & self.is_hot(dish_keys)[dish]
         split_keys = context_keys[context[split]] << 30 | dish_keys[dish[split]]
-        counters = np.concatenate([4 * context_keys + _CONTEXT, 4 * dish_keys + _DISH, 4 * split_keys + _SPLIT_CELL])
         customers, starts = np.bincount(tokens[dishes & 1 == 1], minlength=len(pairs)), run_starts(docs)
-        return pa.table(
-            {
-                "to": dealt["to"][:1],
-                "counters": parcels.pack(counters[:, None]),
-                "cells": parcels.pack(np.column_stack([context, dish, customers])),
-                "docs": parcels.pack(np.column_stack([docs[starts], np.diff(starts, append=len(docs))])),
-                "tokens": parcels.pack(tokens[None, :]),
-            }
-        )
+
+        def describe(cells: np.ndarray | slice) -> list[pa.Array]:
+            """The keys of the counters that these cells add to, and each cell's context, dish and customers."""
+            (before, rows), (after, columns) = _used(context_keys, context[cells]), _used(dish_keys, dish[cells])
+            counters = np.concatenate([4 * before + _CONTEXT, 4 * after + _DISH, 4 * split_keys + _SPLIT_CELL])
+            return [parcels.pack(counters[:, None]), parcels.pack(np.column_stack([rows, columns, customers[cells]]))]
+
+        cells = describe(slice(None)) + describe(np.flatnonzero(split | (customers > 1)))
+        lengths = parcels.pack(np.column_stack([docs[starts], np.diff(starts, append=len(docs))]))
+        return pa.table([dealt["to"][:1], *cells, lengths, parcels.pack(tokens[None, :])], ["to", *_SHARD_PARTS])
 
 
 class _Shard:
-    """A shard's cells, each seated at a single table until ``receive`` tells of a later sweep."""
+    """All of a shard's cells, or the moving ones. Each has a single table until ``receive`` tells of a later sweep."""
 
     def __init__(self, model: PitmanYor, layout: _Layout, stored: pa.Table) -> None:
         self.model, self.layout, self.stored, self.number = model, layout, stored, stored["to"][0].as_py()
@@ -155,9 +164,9 @@ class _Shard:
         self.context, dish, self.own_customers = parcels.unpack(stored["cells"], 3)[0].T.copy()
         self.dish = dish + np.count_nonzero(self.keys & 3 == _CONTEXT)
         hot = layout.is_hot(self.keys >> 2)
-        self.split_cells = np.flatnonzero(hot[self.context] & hot[self.dish])
-        self.split_counters = np.flatnonzero(self.keys & 3 == _SPLIT_CELL)
-        self.customers = self.own_customers[:, None].copy()
+        split = hot[self.context] & hot[self.dish]
+        self.split_cells, self.split_counters = np.flatnonzero(split), np.flatnonzero(self.keys & 3 == _SPLIT_CELL)
+        self.moving, self.customers = split | (self.own_customers > 1), self.own_customers[:, None].copy()
         self.tables = np.repeat(np.minimum(self.customers, 1), model.chains, axis=1)
 
     def receive(self, replies: pa.Table, totals: _Totals) -> _Shard:
@@ -169,8 +178,7 @@ class _Shard:
         self.parent = self.model.parent.predict(
             self.all_tables, parent_tables, totals.customers, totals.tables, totals.uniform
         )
-        seats, _ = parcels.unpack(replies["seats"].drop_null(), 1 + chains)
-        self.tables[seats[:, 0]] = seats[:, 1:]
+        self.tables[self.moving], _ = parcels.unpack(replies["seats"].drop_null(), chains)
         self.customers[self.split_cells] = self.all_customers[self.split_counters]
         self.tables[self.split_cells] = self.all_tables[self.split_counters]
         return self
@@ -186,34 +194,51 @@ class _Shard:
 
     def report(self) -> pa.Table:
         """This shard's share of each counter, for its owner, and its seating, for itself."""
-        seated, n_counters = np.column_stack([self.own_customers, self.tables]), len(self.keys)
-        shares = _sum_by(self.context, seated, n_counters) + _sum_by(self.dish, seated, n_counters)
+        seated = np.column_stack([self.own_customers, self.tables])
+        shares = self._shares(seated)
         shares[self.split_counters] = seated[self.split_cells]
-        moved = np.flatnonzero(self.customers > 1)
-        seats = _mail(to=[self.number], seats=parcels.pack(np.column_stack([moved, self.tables[moved]])))
         sent = _send(np.column_stack([self.keys, shares]), self.layout.place(self.keys), self.number)
-        return pa.concat_tables([sent, seats])
+        return pa.concat_tables([sent, _mail(to=[self.number], seats=parcels.pack(self.tables))])
+
+    def report_fixed(self) -> pa.Table:
+        """The share of the customers who sit alone for good, under a second number so that it gets its own reply."""
+        alone = self._shares((self.own_customers * ~self.moving)[:, None])
+        rows = np.column_stack([self.keys, *[alone] * (1 + self.model.chains)])
+        return _send(rows, self.layout.place(self.keys), self.layout.n_shards + self.number)
+
+    def _shares(self, by_cell: np.ndarray) -> np.ndarray:
+        return _sum_by(self.context, by_cell, len(self.keys)) + _sum_by(self.dish, by_cell, len(self.keys))
 
     def score(self) -> pa.Table:
         """For each document: its tokens in this shard, the known ones, and their baseline and model scores."""
-        restaurants = self.all_customers[self.context], self.all_tables[self.context]
-        chances = self.model.contexts.predict(self.customers, self.tables, *restaurants, self.parent[self.dish])
-        counts, totals = self.all_customers[self.dish, 0], self.totals
+        restaurants = (figures.take(self.context, axis=0) for figures in (self.all_customers, self.all_tables))
+        parent = self.parent.take(self.dish, axis=0)
+        chances = self.model.contexts.predict(self.customers, self.tables, *restaurants, parent).mean(axis=1)
+        counts, totals = self.all_customers[:, 0], self.totals
         base = (counts + BASE_SMOOTHING) / (totals.n_tokens + BASE_SMOOTHING * (totals.n_words + 1))
-        by_cell = [counts > 0, *(np.rint(np.log10(chance) / _SCORE_UNIT) for chance in (base, chances.mean(axis=1)))]
+        base, chances = (np.rint(np.log10(chance) / _SCORE_UNIT).astype(np.int64) for chance in (base, chances))
+        by_cell = np.column_stack([(counts > 0)[self.dish], base[self.dish], chances])
 
         docs, lengths = parcels.unpack(self.stored["docs"], 2)[0].T
         tokens = parcels.unpack(self.stored["tokens"], lengths.sum())[0][0]
-        sums = [np.add.reduceat(values.astype(np.int64)[tokens], lengths.cumsum() - lengths) for values in by_cell]
+        sums = np.add.reduceat(by_cell.take(tokens, axis=0), lengths.cumsum() - lengths)
         order = np.argsort(docs)
-        return _send(np.column_stack([docs, lengths, *sums])[order], self.layout.place(docs[order]))
+        return _send(np.column_stack([docs, lengths, sums])[order], self.layout.place(docs[order]))
+
+
+def _add_up(mail: pa.Table, n_columns: int) -> np.ndarray:
+    """The rows of all parcels, summed by their first column."""
+    rows = parcels.unpack(mail["rows"], n_columns)[0]
+    rows = rows.take(np.argsort(rows[:, 0]), axis=0)
+    starts = run_starts(rows[:, 0])
+    return np.column_stack([rows[starts, 0], np.add.reduceat(rows[:, 1:], starts)])
 
 
 def _reply(model: PitmanYor, sweep: int, before: _Totals | None, mail: pa.Table) -> pa.Table:
     """Add up the shares of one owner's counters, take the parent's Gibbs step for its dishes, and tell each sender."""
     owner, reports = mail["to"][0].as_py(), mail.filter(pc.field("rows").is_valid()).sort_by("sender")
     shares, starts = parcels.unpack(reports["rows"], 2 + model.chains)
-    keys, firsts, counter = np.unique(shares[:, 0], return_index=True, return_inverse=True)
+    counter, keys = pd.factorize(shares[:, 0])
     sums, dishes = _sum_by(counter, shares[:, 1:], len(keys)), keys & 3 == _DISH
 
     # Before the first sweep there is about one table per word, which makes the weight the discount.
@@ -221,54 +246,59 @@ def _reply(model: PitmanYor, sweep: int, before: _Totals | None, mail: pa.Table)
     customers = sums[:, 1:] * dishes[:, None]
     tables = model.parent.draw_tables(customers, weight, np.random.default_rng([model.seed, sweep, owner, _DISH]))
 
-    replies = np.column_stack([np.zeros_like(keys), sums, tables])[counter]
-    replies[firsts, 0] = 1
-    senders = np.repeat(reports["sender"].to_numpy(), np.diff(starts, append=len(shares)))
+    replies = np.column_stack([np.zeros_like(keys), sums, tables]).take(counter, axis=0)
+    # The first shard to report a counter leads it. Counters are numbered in that order.
+    replies[run_starts(np.maximum.accumulate(counter)), 0] = 1
+    sent = _mail(to=reports["sender"], sender=np.full(len(starts), owner), rows=parcels.pack(replies, starts))
     totals = [sums[dishes, 0].sum(), np.count_nonzero(sums[dishes, 0]), *customers.sum(axis=0), *tables.sum(axis=0)]
     seats = mail.filter(pc.field("seats").is_valid()).cast(_MAIL)
-    return pa.concat_tables([_send(replies, senders, owner), seats, _mail(to=[None], totals=[totals])])
+    return pa.concat_tables([sent, seats, _mail(to=[None], totals=[totals])])
 
 
 class _Sampler:
-    """The stored shards, and the replies and totals of their last sweep."""
+    """Runs the sweeps over the stored shards, and keeps the replies and totals of the last one."""
 
     def __init__(self, model: PitmanYor, layout: _Layout, shards: DataFrame) -> None:
-        self.model, self.layout, self.shards, self.totals = model, layout, shards, None
-        self.cells = shards.select("to", "counters", "cells")
-        reports = self.cells.groupBy("to").applyInArrow(
-            lambda stored: _Shard(model, layout, stored).report(), from_arrow_schema(_MAIL)
-        )
-        self._exchange(reports, 0)
+        self.model, self.layout, self.shards, self.replies, self.totals = model, layout, shards, None, None
+
+    def run(self) -> _Sampler:
+        width, nobody = 2 + self.model.chains, 2 * self.layout.n_shards
+        moving = self.shards.selectExpr("to", "moving_counters AS counters", "moving_cells AS cells")
+        fixed = self._visit(self.shards.select("to", "counters", "cells"), _Shard.report_fixed)
+
+        def merge(mail: pa.Table) -> pa.Table:
+            """All fixed shares of one owner as a single report, from a number that no shard answers to."""
+            return _mail(to=mail["to"][:1], sender=[nobody], rows=parcels.pack(_add_up(mail, width)))
+
+        merged = settle(fixed.groupBy("to").applyInArrow(merge, fixed.schema))
+        for sweep in range(self.model.sweeps + 1):
+            reports = self._visit(moving, lambda it, n=sweep: (it.reseat(n) if n else it).report(), self.replies)
+            # Only after the last sweep does a shard need to hear of all its counters.
+            self._exchange(reports.union(merged if sweep < self.model.sweeps else fixed), sweep)
+        release(merged)
+        return self
+
+    def _visit(self, shards: DataFrame, step: Callable, replies: DataFrame | None = None) -> DataFrame:
+        model, layout, totals, schema = self.model, self.layout, self.totals, from_arrow_schema(_MAIL)
+        if replies is None:
+            return shards.groupBy("to").applyInArrow(lambda stored: step(_Shard(model, layout, stored)), schema)
+        paired = shards.groupBy("to").cogroup(replies.where(f"to < {layout.n_shards}").groupBy("to"))
+        return paired.applyInArrow(lambda own, mail: step(_Shard(model, layout, own).receive(mail, totals)), schema)
 
     def _exchange(self, reports: DataFrame, sweep: int) -> None:
-        model, before = self.model, self.totals
+        model, before, previous = self.model, self.totals, self.replies
         replies = reports.groupBy("to").applyInArrow(lambda mail: _reply(model, sweep, before, mail), reports.schema)
         self.replies = settle(replies)
         self.totals = _Totals.of(self.replies, model.chains)
-
-    def _visit(self, shards: DataFrame, step: Callable[[_Shard], pa.Table]) -> DataFrame:
-        model, layout, totals = self.model, self.layout, self.totals
-        paired = shards.groupBy("to").cogroup(self.replies.where("to IS NOT NULL").groupBy("to"))
-        return paired.applyInArrow(
-            lambda stored, replies: step(_Shard(model, layout, stored).receive(replies, totals)), self.replies.schema
-        )
-
-    def sweep(self, number: int) -> None:
-        previous = self.replies
-        self._exchange(self._visit(self.cells, lambda shard: shard.reseat(number).report()), number)
-        release(previous)
+        if previous is not None:
+            release(previous)
 
     def document_sums(self) -> DataFrame:
-        names = ["doc_id", "n_tokens", "n_known", "base_score", "score"]
-
-        def add_up(mail: pa.Table) -> pa.Table:
-            rows = parcels.unpack(mail["rows"], len(names))[0]
-            rows = rows[np.argsort(rows[:, 0])]
-            starts = run_starts(rows[:, 0])
-            return pa.table([rows[starts, 0], *np.add.reduceat(rows[:, 1:], starts).T], names)
-
-        parts = self._visit(self.shards, _Shard.score)
-        return parts.groupBy("to").applyInArrow(add_up, ", ".join(f"{name} bigint" for name in names))
+        names, n_shards = ["doc_id", "n_tokens", "n_known", "base_score", "score"], self.layout.n_shards
+        replies = self.replies.where(f"to >= {n_shards} OR seats IS NOT NULL").withColumn("to", F.col("to") % n_shards)
+        parts = self._visit(self.shards.drop("moving_counters", "moving_cells"), _Shard.score, replies)
+        ddl = ", ".join(f"{name} bigint" for name in names)
+        return parts.groupBy("to").applyInArrow(lambda mail: pa.table(list(_add_up(mail, len(names)).T), names), ddl)
 
 
 def score_texts(docs: DataFrame, learn: Column | None = None, model: PitmanYor = PitmanYor()) -> DataFrame:
@@ -290,12 +320,12 @@ def score_texts(docs: DataFrame, learn: Column | None = None, model: PitmanYor =
     learn = F.lit(True) if learn is None else F.coalesce(learn, F.lit(False))
     texts = select_texts(docs, learn.alias("learn")).withColumn("doc_id", F.coalesce("doc_id", F.lit(_NULL_ID)))
     dealt = texts.mapInArrow(lambda batches: layout.deal(frequent, batches), from_arrow_schema(_MAIL))
-    shards = dealt.repartition(layout.n_shards, "to").groupBy("to").applyInArrow(
-        lambda tokens: layout.build_shard(tokens), "to int, counters binary, cells binary, docs binary, tokens binary"
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    n_buckets = min(max(layout.n_shards // _SHARDS_PER_BUCKET, 2 * cores), layout.n_shards, _MAX_BUCKETS)
+    shards = dealt.repartition(n_buckets, "to").groupBy("to").applyInArrow(
+        lambda tokens: layout.build_shard(tokens), ", ".join(["to int", *(f"{part} binary" for part in _SHARD_PARTS)])
     )
-    sampler = _Sampler(model, layout, settle(shards, bucket_by=("to", min(layout.n_shards, _MAX_BUCKETS))))
-    for sweep in range(1, model.sweeps + 1):
-        sampler.sweep(sweep)
+    sampler = _Sampler(model, layout, settle(shards, bucket_by=("to", n_buckets))).run()
     sums = settle(sampler.document_sums())
     release(sampler.shards, sampler.replies)
     return sums.select(

@@ -12,47 +12,70 @@ import pyarrow as pa
 from tierline.llm.batches import binary_array, bytes_of, offsets_of
 
 _OPENS_VALUE = 128
+# So many values or bytes are coded at a time, which keeps all arrays in a cache.
+_CHUNK = 2**15
 
 
-def pack(rows: np.ndarray, starts: np.ndarray | None = None) -> pa.Array:
-    """One parcel for the int64 ``rows`` from each of ``starts``, or one for all. Sort by the first column to save."""
-    starts = np.zeros(1, np.int64) if starts is None else starts
-    values, opening = np.array(rows, np.int64, order="C"), starts[starts < len(rows)]
-    values[1:, 0] -= rows[:-1, 0]
-    values[opening, 0] = rows[opening, 0]
-    values = values.reshape(-1).view(np.uint64)
-
-    sizes, digits = np.ones(len(values), np.uint8), []
+def _encode(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of unsigned values, and the offset of each value."""
+    sizes, digits = np.ones(len(values), np.int64), []
     longer = np.flatnonzero(values > 127)
     rest = values[longer] >> 7
     while len(longer):
-        sizes[longer] += 1
         digits.append((longer, rest.astype(np.uint8) & 127))
+        sizes[longer] = len(digits) + 1
         more = np.flatnonzero(rest > 127)
         longer, rest = longer[more], rest[more] >> 7
 
-    offsets = offsets_of(sizes)
-    data = np.empty(offsets[-1], np.uint8)
-    data[offsets[:-1]] = values.astype(np.uint8) | _OPENS_VALUE
+    offsets = np.cumsum(sizes) - sizes
+    data = np.empty(sizes.sum(), np.uint8)
+    data[offsets] = values.astype(np.uint8) | _OPENS_VALUE
     for place, (longer, digit) in enumerate(digits, 1):
-        data[offsets[longer] + place] = digit
-    return binary_array(offsets[np.append(starts, len(rows)) * rows.shape[1]], data)
+        data[place:][offsets[longer]] = digit
+    return data, offsets
+
+
+def _decode(data: np.ndarray, offsets: np.ndarray, values: np.ndarray) -> None:
+    """Fill ``values`` with those that open at ``offsets``. One more must open after the last."""
+    values[:] = data[offsets] & 127
+    longer, place = np.flatnonzero(data[1:][offsets] < _OPENS_VALUE), 1
+    while len(longer):
+        at = offsets[longer]
+        values[longer] |= data[place:][at].astype(np.uint64) << 7 * place
+        longer, place = longer[np.flatnonzero(data[place + 1 :][at] < _OPENS_VALUE)], place + 1
+
+
+def pack(rows: np.ndarray, starts: np.ndarray | None = None) -> pa.Array:
+    """One parcel for the int64 ``rows`` from each of ``starts``, or one for all. Sort by the first column to save."""
+    rows, starts = rows.copy(), np.zeros(1, np.int64) if starts is None else starts
+    differences, opening = np.diff(rows[:, 0], prepend=0), starts[starts < len(rows)]
+    differences[opening] = rows[opening, 0]
+    rows[:, 0] = differences
+    values, firsts = rows.reshape(-1).view(np.uint64), opening * rows.shape[1]
+
+    chunks, bounds, n_bytes = [np.empty(0, np.uint8)], [], 0
+    for low in range(0, len(values), _CHUNK):
+        data, offsets = _encode(values[low : low + _CHUNK])
+        bounds.append(n_bytes + offsets[firsts[slice(*np.searchsorted(firsts, [low, low + _CHUNK]))] - low])
+        chunks.append(data)
+        n_bytes += len(data)
+    bounds.append(np.full(len(starts) - len(opening) + 1, n_bytes))
+    return binary_array(np.concatenate(bounds), np.concatenate(chunks))
 
 
 def unpack(parcels: pa.ChunkedArray, n_columns: int) -> tuple[np.ndarray, np.ndarray]:
     """The rows of all parcels in their order, and the row at which each parcel starts."""
     data, bounds = bytes_of(parcels.combine_chunks())
-    opens = np.append(data >= _OPENS_VALUE, True)
-    offsets = np.flatnonzero(opens[:-1])
-    values = (data[offsets] & 127).astype(np.uint64)
-    longer, place = np.flatnonzero(~opens[1:][offsets]), 1
-    while len(longer):
-        at = offsets[longer] + place
-        values[longer] |= data[at].astype(np.uint64) << 7 * place
-        longer, place = longer[~opens[1:][at]], place + 1
+    opens, closed = data >= _OPENS_VALUE, np.append(data, np.uint8(_OPENS_VALUE))
+    values, n_done = np.empty(np.count_nonzero(opens), np.uint64), 0
+    starts = np.full(len(bounds), len(values))
+    for low in range(0, len(data), _CHUNK):
+        offsets, here = np.flatnonzero(opens[low : low + _CHUNK]), slice(*np.searchsorted(bounds, [low, low + _CHUNK]))
+        _decode(closed[low:], offsets, values[n_done : n_done + len(offsets)])
+        starts[here] = n_done + np.searchsorted(offsets, bounds[here] - low)
+        n_done += len(offsets)
 
-    rows = values.view(np.int64).reshape(-1, n_columns)
-    starts = np.searchsorted(offsets, bounds) // n_columns
+    rows, starts = values.view(np.int64).reshape(-1, n_columns), starts // n_columns
     running = offsets_of(rows[:, 0])
     rows[:, 0] = running[1:] - np.repeat(running[starts[:-1]], np.diff(starts))
     return rows, starts[:-1]
