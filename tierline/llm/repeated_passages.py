@@ -82,8 +82,8 @@ class Windows:
         return hashes, anchors
 
     def narrowed(self) -> Windows:
-        """Anchors that are four times nearer to the length of a window."""
-        return replace(self, anchor_length=self.length - (self.length - self.anchor_length) // 4)
+        """Anchors that are far nearer to the length of a window, as every further cut is several more shuffles."""
+        return replace(self, anchor_length=self.length - (self.length - self.anchor_length) // 32)
 
 
 def _doubling_steps(reach: int) -> Iterator[int]:
@@ -112,7 +112,7 @@ def _shared_pieces(texts: DataFrame, windows: Windows) -> DataFrame:
             yield pa.record_batch({"holder": batch["holder"].take(pieces.text), "anchor": pieces.anchor, "uses": uses})
 
     def take_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "data"):
+        for batch in slices(batches, "data", windows.index_bytes):
             pieces, whole = _cut_batch(batch, windows), batch["data"].to_pylist()
             wanted = np.isin(pieces.anchor, batch["anchors"].flatten().to_numpy())
             text, starts, ends, anchors, recurs = (column[wanted] for column in pieces)
