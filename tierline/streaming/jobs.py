@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from tierline.balancing import drop_repeats
@@ -92,20 +94,26 @@ def guard_layers(
     outputs.snapshot("days", judge_posting_days(listings, settings))
 
 
+def _judge_requests(requests: DataFrame, settings: Settings) -> DataFrame:
+    """The verdict on each request's first delivery. Only rejected bodies go through the shuffle that finds it."""
+    verdict = ["failed_fields", "if(accepted, NULL, body) AS body", "accepted"]
+    kept = ["request_id", "received_at", *REQUEST_FIELDS, *verdict]
+    return once_per_request(validate_requests(requests, settings.quality).selectExpr(*kept))
+
+
 def gate_requests(requests: DataFrame, outputs: StreamOutputs, settings: Settings = DEFAULTS) -> None:
     """Parse every request once into ``requests``: accepted ones with their typed fields, the others with their body.
 
     The table is partitioned by ``accepted``, and both partitions are committed together.
     """
-    verdict = ["failed_fields", "if(accepted, NULL, body) AS body", "accepted"]
-    kept = ["request_id", "received_at", *REQUEST_FIELDS, *verdict]
-    judged = validate_requests(requests, settings.quality).selectExpr(*kept)
-    outputs.append("requests", once_per_request(judged), partition_by="accepted")
+    outputs.append("requests", _judge_requests(requests, settings), partition_by="accepted")
 
 
 def score_requests(requests: DataFrame, outputs: StreamOutputs, predictor: Predictor) -> None:
-    """Route every request, once, to ``predictions`` or to ``rejected``. Each side remembers only its own ids."""
-    validated = validate_requests(requests, predictor.settings.quality)
-    outputs.append("rejected", once_per_request(rejected_requests(validated)))
-    accepted = once_per_request(validated.where("accepted").drop("body", "failed_fields"))
-    outputs.append("predictions", answer_requests(accepted, predictor))
+    """Route every request, once, to ``predictions`` or to ``rejected``. Its body is parsed only once.
+
+    Both tables share one state of seen ids, so a redelivery is ignored even if a newer model would judge it otherwise.
+    """
+    judged = _judge_requests(requests, predictor.settings)
+    answer = partial(answer_requests, predictor=predictor)
+    outputs.route("requests", judged, predictions=answer, rejected=rejected_requests)
