@@ -97,7 +97,7 @@ def _status(lake: Lake, _: Settings, __: argparse.Namespace) -> None:
     _show(to_records(measure_layers(lake)))
     for folder in (folder for layer in lake.layers for folder in layer.superseded_builds()):
         print(f"superseded: {folder}")
-    card = read_model_card(lake.spark, lake.model_folder)
+    card = read_model_card(lake)
     _show([{**card, "n_features": len(card["feature_names"])}], "model", "n_features", "settings_fingerprint")
 
 
@@ -147,7 +147,7 @@ def _reproduce(lake: Lake, settings: Settings, args: argparse.Namespace) -> None
 
 def _score(lake: Lake, _: Settings, args: argparse.Namespace) -> None:
     """Answer a table of requests with the saved model."""
-    predictions = score_batch(scan(lake.spark, args.requests, "score_requests"), lake.model_folder, args.output)
+    predictions = score_batch(scan(lake.spark, args.requests, "score_requests"), Predictor.in_use(lake), args.output)
     print(f"{predictions.count()} predictions in {args.output}")
 
 
@@ -169,7 +169,7 @@ def _stream(lake: Lake, settings: Settings, args: argparse.Namespace) -> None:
         "layers": partial(jobs.extend_layers, settings=settings),
         "guarded-layers": partial(jobs.guard_layers, settings=settings, strict=args.strict),
         "gate": partial(jobs.gate_requests, settings=settings),
-        "score": lambda *given: jobs.score_requests(*given, Predictor.load(lake.spark, lake.model_folder)),
+        "score": lambda *given: jobs.score_requests(*given, Predictor.in_use(lake)),
     }
     starters[args.job](arrivals, outputs)
     outputs.wait()

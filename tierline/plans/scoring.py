@@ -26,14 +26,14 @@ def answer_requests(validated: DataFrame, predictor: Predictor) -> DataFrame:
     )
 
 
-def score_batch(requests: DataFrame, model_folder: str, output_folder: str) -> DataFrame:
+def score_batch(requests: DataFrame, predictor: Predictor, output_folder: str) -> DataFrame:
     """Write the new tables ``predictions`` and ``rejected`` below ``output_folder`` and return the former."""
     spark = requests.sparkSession
-    predictor = Predictor.load(spark, model_folder)
     validated = storage.materialize(validate_requests(once_per_request(requests), predictor.settings.quality))
     predictions, _ = run_together(
         spark,
         lambda: storage.write_table(answer_requests(validated, predictor), f"{output_folder}/predictions"),
         lambda: storage.write_table(rejected_requests(validated), f"{output_folder}/rejected"),
     )
+    storage.release(validated)
     return predictions

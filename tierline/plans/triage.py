@@ -22,7 +22,7 @@ def triage_prices(lake: Lake) -> DataFrame:
     The table is partitioned by verdict, so 'overpriced' and 'underpriced' are the folders to review. The report
     ``price_triage`` names it. ``split`` tells which listings the model has learnt from.
     """
-    predictor = Predictor.load(lake.spark, lake.model_folder)
+    predictor = Predictor.in_use(lake)
     dealt = split_gold(lake.gold.read(), predictor.settings).rows
     predicted = predictor.predict(spread_if_small(dealt), ["id", "split", "tier_code"])
     gap = "tier_code - predicted_code"

@@ -60,8 +60,8 @@ def request_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_requests_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every accepted request's answer from a model that was fitted, saved and loaded again."""
-    requests = read_table(spark, data_dir, "score_requests")
-    return score_batch(requests, save_served_model(spark, data_dir), new_folder(spark, "scores"))
+    predictor = Predictor.load(spark, save_served_model(spark, data_dir))
+    return score_batch(read_table(spark, data_dir, "score_requests"), predictor, new_folder(spark, "scores"))
 
 
 def listing_price_triage(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 Every build of a layer goes into a folder of its own, and the manifest, written last, names the current one.
 So readers never see half a build or rows of an older one, and a failed build leaves the previous one in use.
 A staged view of the lake holds its manifests back, so that several layers and a model can succeed or fail together.
+It commits them by renaming one journal into place, which readers follow until every manifest has been written out.
 """
 
 from __future__ import annotations
@@ -167,15 +168,33 @@ class Lake:
         if self.is_staged:
             self.held_back[path] = document
         else:
+            self._write_out_journal()
             storage.write_json(self.spark, path, document)
 
     def read_document(self, path: str) -> Any | None:
-        return (self.held_back or {}).get(path) or storage.read_json(self.spark, path)
+        return (self.held_back or {}).get(path) or self._journal().get(path) or storage.read_json(self.spark, path)
 
     def commit(self) -> None:
-        """Publish all that was held back. A stop halfway leaves only good builds in use, and the next run finishes."""
-        for path, document in self.held_back.items():
-            storage.write_json(self.spark, path, document)
+        """Publish all that was held back in one step: after a stop, either all of it is in use or none."""
+        self._write_out_journal()
+        journal = {path.removeprefix(f"{self.root}/"): document for path, document in self.held_back.items()}
+        storage.write_json(self.spark, self._journal_path, journal)
+        self._write_out_journal()
+
+    @property
+    def _journal_path(self) -> str:
+        return f"{self.root}/journal.json"
+
+    def _journal(self) -> dict[str, Any]:
+        """The committed documents, by path, that may not have reached their own files yet."""
+        journal = storage.read_json(self.spark, self._journal_path) or {}
+        return {f"{self.root}/{path}": document for path, document in journal.items()}
+
+    def _write_out_journal(self) -> None:
+        if journal := self._journal():
+            for path, document in journal.items():
+                storage.write_json(self.spark, path, document)
+            storage.write_json(self.spark, self._journal_path, {})
 
     @property
     def bronze(self) -> Layer:
@@ -204,4 +223,4 @@ class Lake:
         storage.write_json(self.spark, self.report_path(name), document)
 
     def read_report(self, name: str) -> Any | None:
-        return storage.read_json(self.spark, self.report_path(name))
+        return self.read_document(self.report_path(name))
