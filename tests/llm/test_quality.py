@@ -6,11 +6,11 @@ import pytest
 from tests.llm.support import ODD_DOCUMENTS, documents, in_order, prose, tuples
 from tierline.llm.quality import RULES, Cascade, Estimate, Measures, Rule, drop_low_quality, judge_quality, plan_cascade
 from tierline.llm.queries import quality_verdicts
-from tierline.llm.queries_sql import QUALITY_MEASURES
+from tierline.llm.queries_sql import QUALITY_VERDICTS
 
 
-def assert_measures_equal_statement(verdicts, connection):
-    assert tuples(verdicts.drop("kept")) == in_order(connection.sql(QUALITY_MEASURES).fetchall())
+def assert_verdicts_equal_statement(verdicts, connection):
+    assert tuples(verdicts) == in_order(connection.sql(QUALITY_VERDICTS).fetchall())
     assert verdicts.where("kept AND base_failed").isEmpty()
 
 
@@ -18,7 +18,7 @@ def test_the_query_keeps_what_is_labelled_good_and_drops_the_junk(spark, small_d
     verdicts = quality_verdicts(spark, small_dir)
     with duckdb.connect() as connection:
         connection.sql(f"CREATE VIEW documents AS FROM '{small_dir}/documents.parquet'")
-        assert_measures_equal_statement(verdicts, connection)
+        assert_verdicts_equal_statement(verdicts, connection)
     labelled = verdicts.where("NOT base_failed").join(spark.read.parquet(f"{small_dir}/labels.parquet"), "doc_id")
     assert tuples(labelled.select("quality", "kept").distinct()) == [(0, False), (1, True)]
 
@@ -28,7 +28,7 @@ def test_odd_texts_equal_the_statement(spark, tmp_path):
     documents(spark, list(enumerate(texts)), clashing=True).write.parquet(str(tmp_path / "documents.parquet"))
     with duckdb.connect() as connection:
         connection.sql(f"CREATE VIEW documents AS SELECT doc_id, text FROM '{tmp_path}/documents.parquet/*.parquet'")
-        assert_measures_equal_statement(quality_verdicts(spark, str(tmp_path)), connection)
+        assert_verdicts_equal_statement(quality_verdicts(spark, str(tmp_path)), connection)
 
 
 # Deliberately corrupted, made-up texts.

@@ -10,7 +10,7 @@ FROM normalised
 WINDOW copies AS (PARTITION BY text)
 """
 
-QUALITY_MEASURES = r"""
+QUALITY_VERDICTS = r"""
 WITH parts AS (
     SELECT doc_id, coalesce(text, '') AS whole, regexp_extract_all(whole, '[^\x20\x09-\x0D]+') AS words,
            list_filter(string_split(whole, chr(10)), lambda line: regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
@@ -23,9 +23,18 @@ WITH parts AS (
     SELECT doc_id, place FROM triples WHERE c IS NOT NULL QUALIFY count(*) OVER (PARTITION BY doc_id, a, b, c) > 1
 ), covered AS (
     SELECT doc_id, count(DISTINCT place + step) AS n FROM repeated, range(3) AS steps(step) GROUP BY doc_id
+), measured AS (
+    SELECT doc_id, len(words) AS n_words, length(regexp_replace(whole, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
+           len(regexp_extract_all(whole, '[#*$%&|<>]')) AS n_symbols,
+           len(regexp_extract_all(whole, '[A-Z]')) AS n_capitals,
+           len(regexp_extract_all(whole, '[0-9[:punct:]]')) AS n_digits_and_marks,
+           len(lines) AS n_lines, n_lines - len(list_distinct(lines)) AS n_dup_lines, coalesce(n, 0) AS n_repeat_words
+    FROM parts LEFT JOIN covered USING (doc_id)
 )
-SELECT doc_id, len(words) AS n_words, length(regexp_replace(whole, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
-       len(regexp_extract_all(whole, '[#*$%&|<>]')) AS n_symbols, len(lines) - len(list_distinct(lines)) AS n_dup_lines,
-       coalesce(n, 0) AS n_repeat_words, n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed
-FROM parts LEFT JOIN covered USING (doc_id)
+SELECT doc_id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
+       n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed,
+       NOT base_failed AND 2 * n_dup_lines <= n_lines AND 10 * n_symbols <= n_words
+           AND word_chars BETWEEN 2 * n_words AND 15 * n_words
+           AND 2 * greatest(n_capitals, n_digits_and_marks) <= word_chars AS kept
+FROM measured
 """
