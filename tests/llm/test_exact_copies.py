@@ -2,6 +2,8 @@ import re
 from collections import Counter
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_DOCUMENTS, documents, in_order, tuples
@@ -41,6 +43,21 @@ def test_state_outlives_a_stop_and_colliding_digests_merge_nothing(spark, tmp_pa
     assert list(tmp_path.glob("state/checkpoints/state/state/0/*/*.zip")), "RocksDB keeps its snapshots as archives"
 
 
+def test_files_without_a_hit_are_not_read_again(spark, tmp_path):
+    def deliver(name, doc_id, text):
+        pq.write_table(pa.table({"doc_id": [doc_id], "text": [text]}), tmp_path / "inbox" / name)
+
+    (tmp_path / "inbox").mkdir()
+    stream = CopyStream(spark, f"{tmp_path}/inbox", f"{tmp_path}/state")
+    deliver("hit.parquet", 1, "copied")
+    deliver("missed.parquet", 2, "alone")
+    stream.catch_up()
+    # This damage is made up for the test: it fails any job that opens the file.
+    (tmp_path / "inbox" / "missed.parquet").write_bytes(b"no longer a table")
+    deliver("later.parquet", 3, "copied")
+    assert tuples(stream.catch_up().groups().select("doc_id", "keep_id")) == [(1, 1), (2, 2), (3, 1)]
+
+
 def test_odd_rows(odd_docs, no_docs):
     kept = drop_copies(odd_docs)
     assert kept.dtypes == odd_docs.dtypes

@@ -1,3 +1,5 @@
+import re
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -5,11 +7,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests.llm.support import documents, prose
+from tests.llm.support import documents, prose, tuples
+from tests.support import explained
 from tierline.errors import SettingsError
-from tierline.llm import parcels
+from tierline.llm import corpus, parcels
 from tierline.llm.batches import PieceEncoder, slices, split_words
-from tierline.llm.corpus import MAX_STRATA, sample_strata
+from tierline.llm.corpus import MAX_STRATA, join_texts, sample_strata
 
 INT64 = st.integers(-(2**63), 2**63 - 1)
 
@@ -58,6 +61,19 @@ def test_a_sample_is_bounded_and_does_not_depend_on_partitions(spark):
     assert 1500 < sum(map(len, samples["many"].texts)) <= 2000 < samples["many"].stratum_bytes
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_a_large_table_is_hashed_in_bounded_shares_and_texts_are_never_sorted(spark, monkeypatch, how):
+    monkeypatch.setattr(corpus, "BROADCAST_ROWS", 10)
+    monkeypatch.setattr(corpus, "HASHED_ROWS", 4)
+    texts = documents(spark, [(n, prose(5, n)) for n in (None, *range(60))])
+    table = spark.range(0, 100, 2).selectExpr("id AS doc_id", "-id AS other")
+    joined = join_texts(texts, table, ["doc_id"], how)
+    plan = explained(joined)
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan
+    assert re.findall(r"Exchange .*?(\d+)\), ", plan) == ["13", "13"]
+    assert tuples(joined) == tuples(texts.join(table, "doc_id", how))
+
+
 def test_too_many_strata_are_refused(spark):
     with pytest.raises(SettingsError, match="classes"):
         sample_strata(documents(spark, [(n, "a") for n in range(MAX_STRATA + 1)]), F.col("doc_id"), 10)

@@ -2,10 +2,12 @@ from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
+import pytest
 
 import corpus_pipeline
 from tests.llm.support import ODD_DOCUMENTS, documents, prose, tuples
 from tests.support import rows_of
+from tierline.llm import corpus
 from tierline.llm.queries import word_tokenizer
 
 # The junk and the password are made up for the test.
@@ -35,7 +37,9 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
     assert corpus_pipeline.packing(spark, docs, str(tmp_path)).where("start = 0").count() == 7
 
 
-def test_a_run_packs_the_cleaned_texts(spark, tmp_path):
+@pytest.mark.parametrize("broadcast_rows", [corpus.BROADCAST_ROWS, 0], ids=["broadcast", "shuffled"])
+def test_a_run_packs_the_cleaned_texts(spark, tmp_path, monkeypatch, broadcast_rows):
+    monkeypatch.setattr(corpus, "BROADCAST_ROWS", broadcast_rows)
     documents(spark, PLANTED).write.parquet(str(tmp_path / "documents.parquet"))
     corpus_pipeline.main([str(tmp_path), str(tmp_path / "out")])
     packed, sequences = defaultdict(list), spark.read.parquet(str(tmp_path / "out" / "sequences"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,8 @@ from tierline.sources import storage
 
 # The most narrow rows, of up to about 200 bytes, that are sent to every executor to spare the texts a shuffle.
 BROADCAST_ROWS = 100_000
+# About the most such rows that one task holds in a hash table.
+HASHED_ROWS = 500_000
 MAX_STRATA = 256
 
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -41,13 +44,21 @@ def settle(frame: DataFrame, bucket_by: tuple[str, int] | None = None) -> DataFr
         return storage.materialize_bucketed(frame, *bucket_by) if bucket_by else storage.materialize(frame)
 
 
-def for_text_join(table: DataFrame, n_items: int | None = None) -> DataFrame:
-    """Prepare a stored, narrow table with unique keys for a join to whole texts, which should never be sorted.
+def join_texts(
+    texts: DataFrame, table: DataFrame, keys: list[str], how: str = "inner", n_items: int | None = None
+) -> DataFrame:
+    """Join whole texts, which should never be sorted, to a stored, narrow table with few rows per key.
 
-    It is broadcast if it has few rows (or ``n_items``, where rows hold lists), and hashed per partition otherwise.
+    The table is broadcast if it has few rows (or ``n_items``, where rows hold lists). Otherwise each task hashes its
+    share, and since a hash table cannot spill, there are as many tasks as keep a share within ``HASHED_ROWS``.
     """
-    small = (table.count() if n_items is None else n_items) <= BROADCAST_ROWS
-    return table.hint("broadcast" if small else "shuffle_hash")
+    n_items = table.count() if n_items is None else n_items
+    if n_items <= BROADCAST_ROWS:
+        return texts.join(F.broadcast(table), keys, how)
+    n_tasks = math.ceil(n_items / HASHED_ROWS)
+    if n_tasks > int(table.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        table = table.repartition(n_tasks, *keys)
+    return texts.join(table.hint("shuffle_hash"), keys, how)
 
 
 @dataclass(frozen=True)

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tierline.balancing import join_lookup, spread_if_small
-from tierline.functions.sql import columns, one_of
-from tierline.llm.corpus import BROADCAST_ROWS, for_text_join, settle, whole_text
+from tierline.functions.sql import columns
+from tierline.llm.corpus import BROADCAST_ROWS, join_texts, settle, whole_text
 from tierline.session import default_options
 from tierline.sources import storage
 from tierline.streaming.arrivals import BATCH_BYTES, read_arrivals
@@ -23,6 +23,8 @@ from tierline.streaming.outputs import StreamOutputs
 
 # The hits of one digest are compared in parts of about this many, each with its own copy of the first text.
 HITS_PER_PART = 500
+# Files are skipped by the slot that their name hashes to, so the list of those to read is never longer than this.
+FILE_SLOTS = 2**16
 
 _SOURCE = StructType().add("doc_id", "long").add("text", "string")
 _LOCATOR = "struct<file: string, row: bigint>"
@@ -103,16 +105,21 @@ class CopyStream:
         parted = hits.selectExpr("*", f"pmod(xxhash64(locator), ceil(seen / {HITS_PER_PART})) AS part")
         firsts = parted.selectExpr("first AS locator", "digest", "part", "true AS is_first").distinct()
         wanted = settle(parted.selectExpr("locator", "digest", "part", "false AS is_first").union(firsts))
-        files = [name for (name,) in wanted.select("locator.file").distinct().collect()]
-        source = self.spark.read.schema(_SOURCE).parquet(self.source, recursiveFileLookup=True)
-        located = source.where(one_of("_metadata.file_path", files)).select(_locator(), "text")
-        fetched = located.join(for_text_join(wanted), "locator").withColumn("text", normalised_text())
+        fetched = join_texts(self._read_files_of(wanted), wanted, ["locator"]).withColumn("text", normalised_text())
         first_text = "first(text) OVER (PARTITION BY digest, part ORDER BY is_first DESC ROWS UNBOUNDED PRECEDING)"
         compared = fetched.selectExpr("locator", "text AS differing", f"text = {first_text} AS same")
         differing = settle(compared.where("NOT same").drop("same"))
         storage.release(wanted)
         return differing
 
+    def _read_files_of(self, wanted: DataFrame) -> DataFrame:
+        """``locator`` and ``text`` from the files that ``wanted`` points into, and from others in their slots."""
+        slot = f"pmod(xxhash64({{}}), {FILE_SLOTS})".format
+        slots = [str(number) for (number,) in wanted.selectExpr(slot("locator.file")).distinct().collect()]
+        is_wanted = f"{slot('_metadata.file_path')} IN ({', '.join(slots)})" if slots else "false"
+        source = self.spark.read.schema(_SOURCE).parquet(self.source, recursiveFileLookup=True)
+        return source.where(is_wanted).select(_locator(), "text")
+
     def groups(self) -> DataFrame:
         """Every row so far: ``doc_id``, ``locator``, ``digest``, ``first_id``, ``keep_id``, ``group_size``, ``kept``.
 
@@ -155,6 +162,5 @@ def drop_copies(docs: DataFrame) -> DataFrame:
     renamed = [others.get(name, name) for name in docs.columns]
     carried = docs.toDF(*renamed).withColumn("doc_id", F.col(others["doc_id"]))
     groups, delivered = _stream_rows(carried, *map(F.col, others.values()))
-    dropped = for_text_join(settle(groups.where("NOT kept").select("locator")))
-    kept = delivered.join(dropped, "locator", "anti")
+    kept = join_texts(delivered, settle(groups.where("NOT kept").select("locator")), ["locator"], "anti")
     return kept.select(*renamed).toDF(*docs.columns)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tierline.balancing import join_salted, spread_if_small
 from tierline.functions.sql import array, literal, struct
-from tierline.llm.corpus import for_text_join, settle, whole_text
+from tierline.llm.corpus import join_texts, settle, whole_text
 from tierline.settings import fingerprint
 from tierline.sources import storage
 
@@ -121,7 +121,7 @@ class SecretLedger:
         unseen = settle(blobs.selectExpr("blob", "reader", missing).where("size(rule_versions) > 0"))
         if not unseen.isEmpty():
             # Joining on the place as well spreads the holders of a common blob, and lets just one of them through.
-            texts = addressed.withColumn("reader", F.xxhash64("place")).join(for_text_join(unseen), ["blob", "reader"])
+            texts = join_texts(addressed.withColumn("reader", F.xxhash64("place")), unseen, ["blob", "reader"])
             steps = f"concat({', '.join(rule.steps() for rule in self.rules)}) AS steps"
             scanned = texts.selectExpr("blob", "rule_versions", steps).dropDuplicates(["blob"])
             end = "sum(gap + size) OVER (PARTITION BY blob, rule_version ORDER BY at ROWS UNBOUNDED PRECEDING) AS end"
@@ -154,9 +154,9 @@ def redact_secrets(
     """
     leaking = settle(ledger.scan(docs).where("size(secrets) > 0").dropDuplicates(["doc_id", "blob"]))
     n_secrets = leaking.selectExpr("coalesce(sum(size(secrets)), 0)").first()[0]
-    by_key = for_text_join(leaking.selectExpr("struct(doc_id, blob) AS key", "secrets"), n_secrets)
+    by_key = leaking.selectExpr("struct(doc_id, blob) AS key", "secrets")
     keyed = docs.select(F.struct("doc_id", _blob()).alias("key"), F.struct("*").alias("row"))
-    marked = keyed.join(by_key, "key", "left").selectExpr("row", "secrets", "make_valid_utf8(row.text) AS text")
+    marked = join_texts(keyed, by_key, ["key"], "left", n_secrets).withColumn("text", F.make_valid_utf8("row.text"))
     masked = marked.selectExpr("row", f"if(secrets IS NULL, NULL, {_redacted(mask)}) AS masked")
     row = F.col("row").withField("text", F.coalesce("masked", "row.text"))
     if length_column in docs.columns:

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from tierline.balancing import join_lookup
 from tierline.llm.batches import per_text
 from tierline.llm.components import connected_components, unite
-from tierline.llm.corpus import for_text_join, select_texts, settle, whole_text
+from tierline.llm.corpus import join_texts, select_texts, settle, whole_text
 from tierline.sources.storage import release
 
 # So many pairs are compared at once, which keeps the arrays in a cache.
@@ -161,7 +161,7 @@ def drop_near_copies(docs: DataFrame, simhash: SimHash = SimHash()) -> DataFrame
     named = settle(verdicts.where("NOT leads OR count > 1").selectExpr("struct(doc_id, text_hash) AS key", "leads"))
     key = F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(whole_text()).alias("text_hash"))
     keyed = docs.select(key.alias("key"), F.struct("*").alias("row"))
-    kept = keyed.join(for_text_join(named), "key", "anti")
+    kept = join_texts(keyed, named, ["key"], "anti")
     if not (repeated := named.where("leads")).isEmpty():
-        kept = kept.union(keyed.join(for_text_join(repeated), "key", "semi").dropDuplicates(["key"]))
+        kept = kept.union(join_texts(keyed, repeated, ["key"], "semi").dropDuplicates(["key"]))
     return kept.select("row.*")
