@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tierline.balancing import join_lookup, join_salted
 from tierline.llm.batches import binary_array, bytes_of, list_array, offsets_of, run_starts, slices
-from tierline.llm.corpus import select_texts, settle
+from tierline.llm.corpus import join_texts, select_texts, settle
 from tierline.llm.run_length_index import RunLengthIndex
 from tierline.sources.storage import release
 
@@ -127,7 +127,8 @@ def _shared_pieces(texts: DataFrame, windows: Windows) -> DataFrame:
     by_holder = join_salted(anchors, shared, ["anchor"], "semi").groupBy("holder")
     wanted = settle(by_holder.agg(F.collect_set("anchor").alias("anchors")))
     release(anchors, shared)
-    taken = held.join(wanted.hint("shuffle_hash"), "holder").mapInArrow(
+    n_anchors = wanted.selectExpr("coalesce(sum(size(anchors)), 0)").first()[0]
+    taken = join_texts(held, wanted, ["holder"], n_items=n_anchors).mapInArrow(
         take_pieces, "parent binary, copies bigint, start bigint, anchor bigint, recurs boolean, data binary"
     )
     pieces = settle(taken.selectExpr("*", f"{_key_of('data')} AS key"))
@@ -235,5 +236,5 @@ def remove_repeated_passages(docs: DataFrame, windows: Windows = Windows()) -> D
     texts = select_texts(docs).selectExpr("doc_id", f"{key} AS key", "binary(text) AS data")
     found = _repeated_spans(texts.selectExpr("key", "data", "1L AS copies"), windows)
     spans = found.groupBy("key").agg(F.expr("collect_set(struct(span_start AS start, span_end AS end)) AS spans"))
-    marked = texts.join(spans.hint("shuffle_hash"), "key", "left").drop("key")
+    marked = join_texts(texts, spans, ["key"], "left", found.count()).drop("key")
     return marked.mapInArrow(_cut_out, f"doc_id bigint, n_bytes bigint, spans {_SPANS}, kept binary")
