@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 
 from tierline.balancing import drop_repeats
@@ -114,6 +112,6 @@ def score_requests(requests: DataFrame, outputs: StreamOutputs, predictor: Predi
 
     Both tables share one state of seen ids, so a redelivery is ignored even if a newer model would judge it otherwise.
     """
-    judged = _judge_requests(requests, predictor.settings)
-    answer = partial(answer_requests, predictor=predictor)
-    outputs.route("requests", judged, predictions=answer, rejected=rejected_requests)
+    judged = outputs.relay("judged", _judge_requests(requests, predictor.settings))
+    outputs.append("rejected", rejected_requests(judged))
+    outputs.append("predictions", answer_requests(judged, predictor))

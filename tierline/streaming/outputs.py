@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from tierline.errors import TierlineError
-from tierline.session import default_options, map_together
+from tierline.session import default_options
 from tierline.sources import storage
 
 # Deduplication state grows with the data, so it is kept on disk. No space is reserved ahead for each partition.
@@ -49,6 +49,14 @@ class StreamOutputs:
         writer = rows.writeStream.format("parquet").option("path", f"{self.folder}/{name}")
         self._start(name, writer.partitionBy(partition_by) if partition_by else writer)
 
+    def relay(self, name: str, rows: DataFrame) -> DataFrame:
+        """Append to a table and return it as a stream, so that several queries share the work that made its rows."""
+        self.append(name, rows)
+        if "availableNow" in self._trigger:
+            # Such a query takes only what was there when it started.
+            self.wait()
+        return self.spark.readStream.schema(rows.schema).parquet(f"{self.folder}/{name}")
+
     def for_each_batch(
         self, name: str, rows: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
     ) -> None:
@@ -71,19 +79,6 @@ class StreamOutputs:
             storage.make_folder(self.spark, f"{self.folder}/{name}")
             storage.move(self.spark, draft, target)
 
-    def route(self, name: str, rows: DataFrame, **tables: Callable[[DataFrame], DataFrame]) -> None:
-        """Compute each batch once, and add what each function makes of it to the table of that name."""
-
-        def write_tables(batch: DataFrame, batch_id: int) -> None:
-            stored = storage.materialize(batch)
-            map_together(self.spark, lambda table: self.write_batch(table, batch_id, tables[table](stored)), tables)
-            storage.release(stored)
-
-        for table, derive in tables.items():
-            self._schemas[table] = derive(rows).schema
-            storage.make_folder(self.spark, f"{self.folder}/{table}")
-        self.for_each_batch(name, rows, write_tables)
-
     def write_document(self, name: str, batch_id: int, content: Any) -> None:
         """Publish a small JSON document about one batch. A repeated batch writes the same file again."""
         for path in (f"{name}/batch-{batch_id:012d}.json", f"latest/{name}.json"):
@@ -118,9 +113,8 @@ class StreamOutputs:
                 query.stop()
 
     def read(self, name: str) -> DataFrame:
-        """The committed rows of an appended or routed table, or the latest snapshot."""
-        schema = self._schemas[name]
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{self.latest(name) or name}").select(schema.names)
+        """The committed rows of an appended table, or the latest snapshot."""
+        return self.spark.read.schema(self._schemas[name]).parquet(f"{self.folder}/{self.latest(name) or name}")
 
     def published(self, name: str, ddl_type: str) -> DataFrame:
         """``batch_id`` and, in the column ``name``, what each batch published."""
