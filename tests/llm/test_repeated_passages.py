@@ -9,6 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.support import ODD_DOCUMENTS, documents, in_order, prose, stored_documents, tuples
+from tierline.llm import corpus
 from tierline.llm.batches import bytes_of
 from tierline.llm.queries import repeated_passage_removal
 from tierline.llm.repeated_passages import Windows, remove_repeated_passages
@@ -70,7 +71,8 @@ def test_the_length_is_exact_and_matches_never_cross_texts(spark):
 
 
 @pytest.mark.parametrize("windows", [Windows(14, 4, max_anchor_pieces=3, index_bytes=300), Windows(11)])
-def test_crowded_anchors_and_small_indexes_lose_no_match(spark, windows):
+def test_crowded_anchors_and_small_indexes_lose_no_match(spark, windows, monkeypatch):
+    monkeypatch.setattr(corpus, "BROADCAST_ROWS", 0)
     draw = random.Random(5)
     docs = [(n, "".join(draw.choices("abé", [5, 5, 1], k=draw.randrange(120)))) for n in range(80)]
     found = remove_repeated_passages(documents(spark, docs), windows)
