@@ -6,6 +6,7 @@ from pyspark.ml.regression import RandomForestRegressor
 
 from tests.support import confusion_counts, macro_f1, rows_of
 from tierline.functions.tiers import TIERS
+from tierline.models import boosting
 from tierline.models.base import with_yes_chances
 from tierline.models.boosting import apply_patience, boost, fit_boosted
 from tierline.models.ordinal import OrdinalModel
@@ -13,6 +14,7 @@ from tierline.models.store import Predictor
 from tierline.models.trees import Trees
 from tierline.queries import models
 from tierline.settings import DEFAULTS, Boosting
+from tierline.sources import storage
 
 LABEL = "tier_code > 1"
 SETTINGS = DEFAULTS.with_round_budget(15)
@@ -80,6 +82,16 @@ def test_without_validation_rows_the_same_trees_grow_to_the_budget(examples, sto
     assert val_loss(booster, examples) == pytest.approx(losses[-1])
 
 
+def test_a_fit_keeps_one_version_of_its_rows_and_none_when_it_ends(spark, examples, monkeypatch):
+    def checkpoints():
+        return set(storage.list_names(spark, spark.sparkContext.getCheckpointDir()))
+
+    before, held, grow = checkpoints(), [], boosting._grow
+    monkeypatch.setattr(boosting, "_grow", lambda *job: held.append(len(checkpoints() - before)) or grow(*job))
+    boost(examples.without_validation(), [LABEL], Boosting(learning_rate=0.75, round_budget=3), seed=42)
+    assert held == [1, 1, 1] and not checkpoints() - before
+
+
 def test_a_cut_back_booster_survives_saving(spark, examples, stopped, tmp_path):
     booster, history = stopped
     model = OrdinalModel(members=[booster], histories=[history])
