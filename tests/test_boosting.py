@@ -92,6 +92,23 @@ def test_a_fit_keeps_one_version_of_its_rows_and_none_when_it_ends(spark, exampl
     assert held == [1, 1, 1] and not checkpoints() - before
 
 
+def test_a_large_table_is_fitted_whole_in_fewer_tasks_however_its_rows_lie(examples, monkeypatch):
+    seen, fit = [], RandomForestRegressor.fit
+
+    def watched(forest, rows):
+        seen.append((rows.rdd.getNumPartitions(), rows.count()))
+        return fit(forest, rows)
+
+    monkeypatch.setattr(RandomForestRegressor, "fit", watched)
+    first, second = (
+        boost(replace(examples, rows=rows, n_partitions=16), [LABEL], Boosting(max_depth=2, round_budget=3), seed=42)
+        for rows in (examples.rows.repartition(16), examples.rows)
+    )
+    assert seen == [(8, examples.size("train"))] * 2
+    assert first[1].val_losses == pytest.approx(second[1].val_losses, rel=1e-9)
+    assert val_loss(first[0], examples) == pytest.approx(min(first[1].val_losses))
+
+
 def test_a_cut_back_booster_survives_saving(spark, examples, stopped, tmp_path):
     booster, history = stopped
     model = OrdinalModel(members=[booster], histories=[history])
