@@ -1,4 +1,5 @@
 from types import SimpleNamespace
+from unittest.mock import MagicMock
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -62,6 +63,15 @@ def test_only_scratch_tables_of_this_run_can_be_released(spark, tmp_path):
     assert kept.count() == 3 and not any(storage.exists(spark, path) for path in files)
 
 
+def test_finished_shuffles_are_swept_only_after_a_pause(monkeypatch):
+    session, sweeps = MagicMock(), []
+    monkeypatch.setattr(storage, "time", MagicMock(monotonic=iter([100, 119, 120, 121, 140]).__next__))
+    for _ in range(5):
+        storage.release_shuffles(session)
+        sweeps.append(session._jvm.java.lang.System.gc.call_count)
+    assert sweeps == [0, 0, 1, 1, 2]
+
+
 def test_a_bucketed_table_is_grouped_without_a_shuffle_and_leaves_no_catalogue_entry(spark):
     counted = storage.materialize_bucketed(spark.range(9).selectExpr("id % 3 AS key"), "key", 4).groupBy("key").count()
     assert "Exchange" not in explained(counted) and sorted(counted.collect()) == [(0, 3), (1, 3), (2, 3)]
