@@ -1,3 +1,4 @@
+import tracemalloc
 from dataclasses import replace
 
 import numpy as np
@@ -157,3 +158,17 @@ def test_top_features_come_in_order_of_importance(spark, tiny_dir):
         ranked = sorted((row for row in rows if row["model"] == name), key=lambda row: row["position"])
         shares = [row["importance"] for row in ranked]
         assert len({row["feature"] for row in ranked}) == 15 and shares == sorted(shares, reverse=True)
+
+
+def test_scoring_many_trees_needs_little_more_memory_than_their_outputs():
+    # A lone leaf, and a tree whose left leaf lies one level above its other two.
+    feature, value, right = [-1, 0, -1, 1, -1, -1], [9.0, 0.5, 1.0, 2.5, 2.0, 3.0], [0, 3, 2, 5, 4, 5]
+    trees = Trees(*map(np.array, ([0, 1] * 50, feature, value, right)))
+    features = np.tile([[0.5, 7.0], [0.6, 2.5], [0.6, 2.6], [np.nan, np.nan]], (500, 1))
+    tracemalloc.start()
+    try:
+        outputs, peak = trees.outputs(features), tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert np.array_equal(outputs, np.tile([[9, 1], [9, 2], [9, 3], [9, 3]], (500, 50)))
+    assert peak < 1.5 * outputs.nbytes
