@@ -160,6 +160,19 @@ def test_top_features_come_in_order_of_importance(spark, tiny_dir):
         assert len({row["feature"] for row in ranked}) == 15 and shares == sorted(shares, reverse=True)
 
 
+def test_ranking_features_leaves_no_stored_margins_behind(spark, tiny_dir, monkeypatch):
+    stored = []
+
+    def watched(frame):
+        stored.append(storage.checkpoint(frame))
+        return stored[-1]
+
+    monkeypatch.setattr(boosting, "checkpoint", watched)
+    models.feature_importance_top(spark, tiny_dir, SETTINGS.override({"models.random_forest.n_trees": 5}))
+    folders = [table._jdf.queryExecution().logical().rdd().getCheckpointFile().get() for table in stored]
+    assert [storage.exists(spark, folder) for folder in folders] == [False] * 6
+
+
 def test_scoring_many_trees_needs_little_more_memory_than_their_outputs():
     # A lone leaf, and a tree whose left leaf lies one level above its other two.
     feature, value, right = [-1, 0, -1, 1, -1, -1], [9.0, 0.5, 1.0, 2.5, 2.0, 3.0], [0, 3, 2, 5, 4, 5]
