@@ -45,6 +45,13 @@ def examples(spark, small_dir):
     return examples_of(spark, small_dir)
 
 
+@pytest.fixture
+def as_if_large(monkeypatch):
+    """Fit every table as a large one, whose rows must never reach one of MLlib's forests."""
+    monkeypatch.setattr("tierline.models.examples._LARGE_ROWS", 0)
+    monkeypatch.delattr("tierline.models.boosting.LeanForest")
+
+
 @pytest.fixture
 def lake(spark, tmp_path):
     return Lake(spark, str(tmp_path / "lake"))
