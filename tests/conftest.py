@@ -50,6 +50,7 @@ def as_if_large(monkeypatch):
     """Fit every table as a large one, whose rows must never reach one of MLlib's forests."""
     monkeypatch.setattr("tierline.models.examples._LARGE_ROWS", 0)
     monkeypatch.delattr("tierline.models.boosting.LeanForest")
+    monkeypatch.delattr("tierline.models.multiclass.RandomForestClassifier")
 
 
 @pytest.fixture
