@@ -166,3 +166,19 @@ def test_a_large_fit_keeps_one_checkpoint_and_leaves_nothing_behind(spark, made_
     booster, history = boost(made_up[0].without_validation(), TIER_LABELS, settings, seed=42)
     assert (booster.n_rounds, history.val_losses) == (7, [])
     assert held == [0, 0, 1, 1, 1, 1, 1] and not checkpoints() - before and not cached() - cached_before
+
+
+def test_large_nodes_take_fewer_passes_over_their_rows_for_the_same_sums():
+    draws = np.random.default_rng(5)
+    bins, counts = draws.integers(8, size=(2001, 6), dtype=np.uint8), draws.integers(1, 33, 2001, np.uint8)
+    terms = (draws.integers(-9, 9, 2001) + 1j * draws.integers(9, size=2001)).astype(np.complex64)
+    bundle = histograms.index_bins(bins, [np.arange(7) + 0.5] * 6) | {"counts": counts, "terms": terms[None, None]}
+    assert [len(histograms._cheapest_groups(bundle, n_rows)) for n_rows in (2000, 1)] == [3, 6]
+
+    right = np.where(bins[:, 0] > 3, terms * counts, 0)
+    expected = [*(right[column > rank].sum() for column in bins.T for rank in range(7)), right.sum()]
+    levels = [(np.array([0]), np.array([3])), (np.array([1]), np.array([-1]))]
+    for groups in bundle["groups"]:
+        sums = np.zeros((1, len(expected), 1), complex)
+        histograms._add_bundle(sums, bundle | {"groups": [groups]}, levels, histograms.binomial_quantiles(1.0), [42])
+        assert sums.ravel().tolist() == expected
