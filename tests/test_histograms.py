@@ -1,9 +1,11 @@
 """Boosting as it runs on large tables, held against MLlib and against itself."""
 
+import os
 from dataclasses import astuple, replace
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 
 from tests.support import rows_of
 from tierline.models import boosting, histograms
@@ -182,3 +184,11 @@ def test_large_nodes_take_fewer_passes_over_their_rows_for_the_same_sums():
         sums = np.zeros((1, len(expected), 1), complex)
         histograms._add_bundle(sums, bundle | {"groups": [groups]}, levels, histograms.binomial_quantiles(1.0), [42])
         assert sums.ravel().tolist() == expected
+
+
+def test_tasks_carry_no_trees_of_earlier_blocks_and_none_stay_on_disk(spark, made_up, as_if_large, monkeypatch):
+    sizes, totals, files = [], boosting._totals, set(os.listdir(spark.sparkContext._temp_dir))
+    monkeypatch.setattr(boosting, "_totals", lambda it: sizes.append(len(cloudpickle.dumps(it.func))) or totals(it))
+    boost(made_up[0], TIER_LABELS, replace(UNSAMPLED, max_depth=6, min_leaf_weight=1.0, round_budget=4), seed=42)
+    assert len(sizes) == 3 and max(sizes) < sizes[0] + 1000
+    assert set(os.listdir(spark.sparkContext._temp_dir)) <= files
