@@ -1,5 +1,6 @@
 """Boosting as it runs on large tables, held against MLlib and against itself."""
 
+import gc
 import os
 from dataclasses import astuple, replace
 
@@ -192,3 +193,8 @@ def test_tasks_carry_no_trees_of_earlier_blocks_and_none_stay_on_disk(spark, mad
     boost(made_up[0], TIER_LABELS, replace(UNSAMPLED, max_depth=6, min_leaf_weight=1.0, round_budget=4), seed=42)
     assert len(sizes) == 3 and max(sizes) < sizes[0] + 1000
     assert set(os.listdir(spark.sparkContext._temp_dir)) <= files
+
+
+def test_workers_stop_searching_their_modules_for_garbage_after_every_level(spark, made_up, as_if_large):
+    boost(made_up[0], TIER_LABELS, replace(UNSAMPLED, round_budget=2), seed=42)
+    assert spark.sparkContext.range(100, numSlices=100).map(lambda _: gc.get_freeze_count()).max() > 10_000
