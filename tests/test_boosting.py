@@ -185,3 +185,14 @@ def test_scoring_many_trees_needs_little_more_memory_than_their_outputs():
         tracemalloc.stop()
     assert np.array_equal(outputs, np.tile([[9, 1], [9, 2], [9, 3], [9, 3]], (500, 50)))
     assert peak < 1.5 * outputs.nbytes
+
+
+@pytest.mark.parametrize("depth", [0, 1, 8, 9, 20])
+def test_trees_of_any_depth_share_one_comparison_per_distinct_split(depth):
+    # A ladder: the rows up to each step leave it to the left, with that step as their output.
+    feature, steps = np.array([0, -1] * depth + [-1]), np.arange(2 * depth + 1) // 2 * 1.0
+    trees = Trees(np.zeros(7, int), feature, steps, np.arange(len(feature)) + 2 * (feature >= 0))
+    features = np.append(np.arange(-1, 22, 0.5), np.nan)[:, None]
+    expected = np.nan_to_num(np.ceil(features), nan=depth).clip(0, depth)
+    assert np.array_equal(trees.outputs(features), expected.repeat(7, axis=1))
+    assert len(trees._answers(features)[0]) == depth + 1
