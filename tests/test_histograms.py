@@ -2,6 +2,7 @@
 
 import gc
 import os
+import tracemalloc
 from dataclasses import astuple, replace
 
 import numpy as np
@@ -198,3 +199,17 @@ def test_tasks_carry_no_trees_of_earlier_blocks_and_none_stay_on_disk(spark, mad
 def test_workers_stop_searching_their_modules_for_garbage_after_every_level(spark, made_up, as_if_large):
     boost(made_up[0], TIER_LABELS, replace(UNSAMPLED, round_budget=2), seed=42)
     assert spark.sparkContext.range(100, numSlices=100).map(lambda _: gc.get_freeze_count()).max() > 10_000
+
+
+def test_choosing_the_cuts_of_many_nodes_needs_a_fraction_of_their_size():
+    draws, growth = np.random.default_rng(9), boosting._newton_growth(UNSAMPLED, np.array([1e6]))
+    sums = np.array([draws.normal(size=(4000, 100)), draws.uniform(30, 70, (4000, 100))])
+    sums[:, :, -1], best = [[0], [100]], draws.integers(99, size=4000)
+    sums[:, np.arange(4000), best], allowed = [[50], [50]], np.ones((4000, 100), bool)
+    tracemalloc.start()
+    try:
+        cuts, gains = histograms._best_cuts(sums, allowed, np.arange(4000), growth)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert np.array_equal(cuts, best) and set(gains) == {100} and peak < sums.nbytes / 2
