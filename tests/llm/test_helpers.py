@@ -1,4 +1,6 @@
+import mmap
 import re
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +13,7 @@ from tests.llm.support import documents, prose, tuples
 from tests.support import explained
 from tierline.errors import SettingsError
 from tierline.llm import corpus, parcels
-from tierline.llm.batches import PieceEncoder, slices, split_words
+from tierline.llm.batches import PieceEncoder, returning_memory, slices, split_words
 from tierline.llm.corpus import MAX_STRATA, join_texts, sample_strata
 
 INT64 = st.integers(-(2**63), 2**63 - 1)
@@ -39,6 +41,22 @@ def test_slices_hold_every_row_and_never_cut_one():
     assert [len(part) for part in slices([batch, batch[:0]], "text", 5)] == [2, 1, 3]
 
 
+def test_a_finished_task_gives_back_the_memory_that_it_freed():
+    def resident_mb():
+        return int(Path("/proc/self/statm").read_text().split()[1]) * mmap.PAGESIZE >> 20
+
+    @returning_memory
+    def last_of_many(columns):
+        for column in columns:
+            yield [pa.concat_arrays([column, column]) for _ in range(4000)][-1]
+
+    column = pa.array(range(4096))
+    usual, before = pa.default_memory_pool().backend_name, resident_mb()
+    (result,) = last_of_many(iter([column]))
+    assert resident_mb() - before < 25
+    assert result.to_pylist() == 2 * column.to_pylist() and pa.default_memory_pool().backend_name == usual
+
+
 def test_a_full_piece_encoder_still_encodes_what_it_cannot_remember():
     asked = []
 

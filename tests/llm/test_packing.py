@@ -12,7 +12,8 @@ from tokenizers import Tokenizer
 
 from tests.llm.support import ODD_DOCUMENTS, documents, stored_documents, tuples
 from tests.support import rows_of
-from tierline.llm.packing import Packing, assemble_sequences, pack_documents
+from tierline.llm.batches import SLICE_BYTES
+from tierline.llm.packing import DocumentTokenizer, Packing, assemble_sequences, pack_documents
 from tierline.llm.queries import packed_pieces, word_tokenizer
 
 
@@ -82,6 +83,26 @@ def test_odd_rows_in_many_pools_pack_alike_however_they_are_read(spark, odd_docs
     assert pack_documents(no_docs, tokenizer).isEmpty()
 
 
+def test_a_tokenising_worker_holds_only_a_few_megabytes_of_text(spark):
+    class Weighing(DocumentTokenizer):
+        """Gives each text one id: the bytes of the whole batch that it came in."""
+
+        def encoder(self):
+            return lambda texts: pa.array([[texts.get_total_buffer_size()]] * len(texts), pa.list_(pa.int32()))
+
+    n_docs, options = 120 * spark.sparkContext.defaultParallelism, spark.conf.getAll
+    docs = spark.range(n_docs).selectExpr("id AS doc_id", "rpad(string(id), 100000, ' a') AS text")
+    rows = rows_of(pack_documents(docs, Weighing(word_tokenizer(spark).definition, end_id=2**31)))
+    assert len(rows) == n_docs and spark.conf.getAll == options
+    assert max(np.frombuffer(row["ids"], "<u4")[0] for row in rows) < 1.1 * SLICE_BYTES
+
+
+def test_a_pool_that_leaves_in_many_batches_gives_the_same_pieces(spark, odd_docs, monkeypatch):
+    at_once = tuples(pack_documents(odd_docs, word_tokenizer(spark)))
+    monkeypatch.setattr("tierline.llm.packing.SLICE_BYTES", 1000)
+    assert tuples(pack_documents(odd_docs, word_tokenizer(spark))) == at_once
+
+
 @pytest.mark.parametrize(("words", "padding"), [(2, 0), (3, 5)])
 def test_sequences_are_padded_except_at_a_power_of_two(spark, ids_of, words, padding):
     packing, text = Packing(sequence_tokens=10), "a " * words

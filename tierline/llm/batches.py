@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from contextlib import AbstractContextManager
+from functools import wraps
 from itertools import pairwise
 from typing import Any, TypeVar
 
@@ -14,7 +16,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
+from tierline.session import default_options
+
 Made = TypeVar("Made")
+Batch = TypeVar("Batch", pa.RecordBatch, pa.Array)
+Task = Callable[[Iterator[Batch]], Iterator[Batch]]
 
 SLICE_BYTES = 4 * 2**20
 
@@ -23,6 +29,7 @@ def per_text(prepare: Callable[[], Callable[[str], Any]], ddl: str) -> Callable[
     """A column function of type ``ddl``. ``prepare`` runs once per task and returns what to do with each text."""
     result_type = DataType.fromDDL(ddl)
 
+    @returning_memory
     def apply(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         function = prepare()
         for texts in columns:
@@ -43,6 +50,35 @@ def per_worker(spark: SparkSession, make: Callable[[], Made]) -> Callable[[], Ma
     return get
 
 
+def in_small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have the jobs that run meanwhile send Python about ``SLICE_BYTES`` at a time.
+
+    Spark aims at 10,000 rows. Of whole texts that is tens of megabytes, held several times over outside the heap.
+    """
+    return default_options(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(SLICE_BYTES)})
+
+
+def returning_memory(task: Task[Batch]) -> Task[Batch]:
+    """``task``, giving the memory that it has freed back to the system when it ends.
+
+    Workers outlive their tasks, and Arrow's own allocator would keep most of their peak through all later stages.
+    """
+
+    @wraps(task)
+    def run(batches: Iterator[Batch]) -> Iterator[Batch]:
+        usual, system = pa.default_memory_pool(), pa.system_memory_pool()
+        pa.set_memory_pool(system)
+        try:
+            yield from task(batches)
+        finally:
+            # Arrow only ever releases from its default pool.
+            for pool in (system, usual):
+                pa.set_memory_pool(pool)
+                pool.release_unused()
+
+    return run
+
+
 def slices(batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches to about ``size`` bytes or list items in ``column``, which bounds the arrays derived from it."""
     for batch in batches:
@@ -105,12 +141,14 @@ class PieceEncoder:
         coded = texts.values.cast(pa.string()).dictionary_encode()
         # The many known strings are looked up among the few of this batch, whose table fits a cache.
         in_batch = pc.index_in(self._pieces, coded.dictionary).fill_null(-1).to_numpy()
-        places = np.full(len(coded.dictionary), -1)
-        places[in_batch[in_batch >= 0]] = np.flatnonzero(in_batch >= 0)
+        known, places = np.flatnonzero(in_batch >= 0), np.full(len(coded.dictionary), -1)
+        places[in_batch[known]] = np.arange(len(known))
         new = coded.dictionary.filter(places < 0)
-        places[places < 0] = len(self._pieces) + np.arange(len(new))
+        places[places < 0] = len(known) + np.arange(len(new))
 
-        ids = pa.concat_arrays([self._ids, self._encode(new)])
-        self._pieces, self._ids = pa.concat_arrays([self._pieces, new])[: self._capacity], ids[: self._capacity]
-        by_piece = ids.take(places).take(coded.indices)
+        new_ids = self._encode(new)
+        if room := self._capacity - len(self._pieces):
+            self._pieces = pa.concat_arrays([self._pieces, new[:room]])
+            self._ids = pa.concat_arrays([self._ids, new_ids[:room]])
+        by_piece = pa.concat_arrays([self._ids.take(known), new_ids]).take(places).take(coded.indices)
         return list_array(by_piece.offsets.to_numpy()[texts.offsets.to_numpy()], by_piece.values)

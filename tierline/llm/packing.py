@@ -22,8 +22,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tierline.llm.batches import PieceEncoder, list_array, offsets_of, per_worker, slices, split_words
-from tierline.llm.corpus import count_bytes, select_texts
+from tierline.llm.batches import (
+    SLICE_BYTES,
+    PieceEncoder,
+    bytes_of,
+    in_small_batches,
+    list_array,
+    offsets_of,
+    per_worker,
+    returning_memory,
+    run_starts,
+    slices,
+    split_words,
+)
+from tierline.llm.corpus import count_bytes, select_texts, settle
 from tierline.sources.storage import read_text
 
 _PIECE_FIELDS = ("start", "length", "doc_tokens", "sequence_id", "offset")
@@ -152,6 +164,7 @@ def pack_documents(docs: DataFrame, tokenizer: DocumentTokenizer, packing: Packi
     """
     id_type, encoder = tokenizer.id_type(), per_worker(docs.sparkSession, tokenizer.encoder)
 
+    @returning_memory
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoder()
         for batch in slices(batches, "text"):
@@ -161,20 +174,27 @@ def pack_documents(docs: DataFrame, tokenizer: DocumentTokenizer, packing: Packi
             ids = [ids[start:end].tobytes() for start, end in pairwise(offsets + np.arange(len(offsets)))]
             yield pa.record_batch([batch["doc_id"], pa.array(ids, pa.binary())], ["doc_id", "ids"])
 
+    @returning_memory
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first_sequence = TaskContext.get().partitionId() << 32
         for pool in _pools(batches, packing.pool_tokens * id_type.itemsize):
-            ids = [np.frombuffer(data, id_type) for data in pool["ids"].to_pylist()]
-            sizes = [len(tokens) for tokens in ids]
-            doc, start, length, sequence, offset = np.array(list(packing.assign(sizes))).T
-            data = [ids[at][low : low + n].astype("<u4").tobytes() for at, low, n in zip(doc, start, length)]
-            numbers = [start, length, np.array(sizes)[doc], first_sequence + sequence, offset]
-            columns = [pool["doc_id"].take(doc), *numbers, packing.cost(length), pa.array(data, pa.binary())]
-            yield pa.record_batch(columns, ["doc_id", *_PIECE_FIELDS, "cost", "ids"])
-            first_sequence += sequence.max() + 1
+            stored, bounds = bytes_of(pool["ids"])
+            ids, firsts = stored.view(id_type), bounds // id_type.itemsize
+            sizes = np.diff(firsts)
+            pieces = np.array(list(packing.assign(sizes.tolist())))
+            part = offsets_of(4 * pieces[:, 2])[:-1] // SLICE_BYTES
+            for some in np.split(pieces, run_starts(part)[1:]):
+                doc, start, length, sequence, offset = some.T
+                data = [ids[low : low + n].astype("<u4").tobytes() for low, n in zip(firsts[doc] + start, length)]
+                numbers = [start, length, sizes[doc], first_sequence + sequence, offset]
+                columns = [pool["doc_id"].take(doc), *numbers, packing.cost(length), pa.array(data, pa.binary())]
+                yield pa.record_batch(columns, ["doc_id", *_PIECE_FIELDS, "cost", "ids"])
+            first_sequence += pieces[:, 3].max() + 1
 
     n_tasks = min(max(1, math.ceil(count_bytes(docs) / packing.task_bytes)), _MAX_TASKS)
-    tokenised = select_texts(docs).mapInArrow(tokenise, "doc_id bigint, ids binary")
+    # The size of batches counts when a job runs, so the texts are tokenised now and not when the pieces are read.
+    with in_small_batches(docs.sparkSession):
+        tokenised = settle(select_texts(docs).mapInArrow(tokenise, "doc_id bigint, ids binary"))
     drawn = tokenised.withColumn("draw", F.xxhash64("doc_id", "ids"))
     dealt = drawn.repartition(n_tasks, "draw").sortWithinPartitions("draw", "doc_id").drop("draw")
     numbers = ", ".join(f"{name} bigint" for name in _PIECE_FIELDS)

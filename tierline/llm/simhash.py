@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tierline.balancing import join_lookup
-from tierline.llm.batches import per_text
+from tierline.llm.batches import in_small_batches, per_text
 from tierline.llm.components import connected_components, unite
 from tierline.llm.corpus import join_texts, select_texts, settle, whole_text
 from tierline.sources.storage import release
@@ -126,7 +126,8 @@ def link_fingerprints(fingerprints: DataFrame, simhash: SimHash = SimHash()) ->
 def _group_rows(docs: DataFrame, simhash: SimHash) -> DataFrame:
     """``find_near_copies`` with a ``text_hash``, which tells apart the rows that share an id."""
     fingerprint = per_text(lambda: simhash.fingerprint, "bigint")("text").alias("fingerprint")
-    rows = settle(select_texts(docs).select("doc_id", fingerprint, F.xxhash64("text").alias("text_hash")))
+    with in_small_batches(docs.sparkSession):
+        rows = settle(select_texts(docs).select("doc_id", fingerprint, F.xxhash64("text").alias("text_hash")))
     firsts = [F.expr("min(struct(doc_id, text_hash)) AS first"), F.expr("count(*) AS n_rows")]
     classes = settle(rows.groupBy("fingerprint").agg(*firsts))
     roots = link_fingerprints(classes.select("fingerprint"), simhash)
